@@ -10,7 +10,7 @@ from newsrank.analytics.wording import article_total
 from newsrank.config import NO_TOPIC, Settings
 from newsrank.functions.columns import computed_once
 from newsrank.functions.lexicon import TermMatcher
-from newsrank.functions.text import words
+from newsrank.functions.text import MIN_CONTENT_WORD, words
 from newsrank.operators.classification import final_category, with_relevance
 from newsrank.operators.cleaning import TEXT_COLUMNS, clean_articles
 from newsrank.operators.counting import count_mentions, searchable_articles, searchable_companies
@@ -25,9 +25,6 @@ from newsrank.operators.topics import (
 from newsrank.schemas import Inputs
 from newsrank.sources.scratch import materialize
 
-# Shorter words are nearly all articles, pronouns and prepositions.
-MIN_WORD_LENGTH = 4
-
 _TERM_KEY = ["topic", "term"]
 
 
@@ -89,7 +86,7 @@ def lexicon_candidates(
     occurs there than in all articles.
     """
     # Every article also holds the empty word, whose tally is the number of articles.
-    held = F.array_append(F.array_distinct(words(*TEXT_COLUMNS, min_length=MIN_WORD_LENGTH)), "")
+    held = F.array_append(F.array_distinct(words(*TEXT_COLUMNS, min_length=MIN_CONTENT_WORD)), "")
     tallies = materialize(
         with_article_topic(articles, matcher, settings)
         .select("categoria_2", F.explode(held).alias("word"))
@@ -123,7 +120,7 @@ def uncovered_words(
     tallies = materialize(
         with_article_topic(articles, matcher, settings)
         .where(F.col("categoria_2") == NO_TOPIC)
-        .select(F.explode(words(*TEXT_COLUMNS, min_length=MIN_WORD_LENGTH)).alias("word"))
+        .select(F.explode(words(*TEXT_COLUMNS, min_length=MIN_CONTENT_WORD)).alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("n_occurrences"))
     )

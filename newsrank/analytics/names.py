@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsrank.functions.columns import computed_once
-from newsrank.functions.names import clean_name, fold, folded_words, trade_name
+from newsrank.functions.names import clean_name, folded_texts, folded_words, holds_name, trade_name
 from newsrank.operators.cleaning import clean_articles, distinct_companies, distinct_links
 from newsrank.operators.counting import links_with_text, searchable_articles
 from newsrank.operators.skew import lookup
@@ -53,16 +53,15 @@ def name_match_audit(inputs: Inputs) -> DataFrame:
     Substring only suggests a false mention inside another word; word only, a missed mention.
     """
     companies = _with_trade_name(inputs.companies).select(
-        "nit", clean_name("nombre").alias("name"), _spaced(F.col("trade_name")).alias("phrase")
+        "nit", clean_name("nombre").alias("name"), "trade_name"
     )
-    # Two spaces come between title and body, so no phrase spans both.
-    folded = F.concat(_spaced(fold("news_title")), _spaced(fold("news_text_content")))
+    folded = folded_texts("news_title", "news_text_content")
     articles = searchable_articles(clean_articles(inputs.news).withColumn("folded", folded))
     name = F.nullif("name", F.lit(""))
     rules = links_with_text(inputs.links, companies, articles).select(
         "nit",
         (F.contains("lower_title", name) | F.contains("lower_body", name)).alias("substring"),
-        F.contains("folded", "phrase").alias("word"),
+        holds_name("folded", "trade_name").alias("word"),
     )
     substring, word = F.col("substring"), F.col("word")
     per_company = rules.fillna(False).groupBy("nit")
@@ -78,10 +77,6 @@ def _with_trade_name(companies: DataFrame) -> DataFrame:
     return computed_once(distinct_companies(companies), {"trade_name": trade_name("nombre")})
 
 
-def _spaced(text: Column) -> Column:
-    return F.concat(F.lit(" "), text, F.lit(" "))
-
-
 def _name_words(names: DataFrame) -> DataFrame:
     """Each word of any name, with the lengths in words of the names that begin with it."""
     words = F.split("trade_name", " ")

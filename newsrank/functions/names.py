@@ -31,6 +31,16 @@ def folded_words(text: Column | str) -> Column:
     return F.regexp_extract_all(strip_accents(F.lower(text)), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def folded_texts(*texts: Column | str) -> Column:
+    """The texts folded and joined for `holds_name`. Two spaces part them, so no name spans two."""
+    return F.concat(*(_spaced(fold(text)) for text in texts))
+
+
+def holds_name(folded: Column | str, name: Column | str) -> Column:
+    """Whether `folded_texts` hold a trade name as whole words; false for a null name."""
+    return F.coalesce(F.contains(folded, _spaced(name)), F.lit(False))
+
+
 def trade_name(name: Column | str) -> Column:
     """The folded name up to its first legal form, or null if nothing is left.
 
@@ -38,3 +48,7 @@ def trade_name(name: Column | str) -> Column:
     """
     forms = "|".join(CLOSING_LEGAL_FORMS)
     return F.nullif(F.regexp_replace(fold(name), f" (?:{forms})(?: .*)?$", ""), F.lit(""))
+
+
+def _spaced(text: Column | str) -> Column:
+    return F.concat(F.lit(" "), text, F.lit(" "))

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 ACCENTED_VOWELS = "áéíóúü"
 PLAIN_VOWELS = "aeiouu"
 
+# Shorter words are nearly all articles, pronouns and prepositions.
+MIN_CONTENT_WORD = 4
+
 
 def strip_accents(lowered: Column) -> Column:
     """Turn the accented vowels of lower-case text into plain ones."""

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsrank.queries import clients, loading, model, reports, sites, streams, topics
+from newsrank.queries import clients, learned, loading, model, reports, sites, streams, topics
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -16,7 +16,7 @@ def all_queries() -> dict[str, Query]:
     """Every public function of the query modules."""
     return {
         name: member
-        for module in (model, loading, reports, topics, clients, sites, streams)
+        for module in (model, loading, reports, topics, clients, sites, streams, learned)
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
