@@ -15,6 +15,7 @@ from newsrank.operators.ranking import best_first, best_per_client
 from newsrank.operators.skew import having_key
 from newsrank.operators.topics import lexicon_matcher, with_article_topic
 from newsrank.schemas import INDUSTRY_COLUMNS, LINK_KEY, Inputs
+from newsrank.sources.scratch import materialize
 
 _LINK_DESCRIPTION = ["nit", "nombre", "new_id", "fuente", "news_title"]
 
@@ -97,7 +98,7 @@ def client_links(links: DataFrame, nit: Column | int) -> DataFrame:
 
 def client_candidates(inputs: Inputs, nit: Column | int, settings: Settings) -> DataFrame:
     """One client's candidate articles with title and dominant topic; both null if it is missing."""
-    candidates = (
+    candidates = materialize(
         client_links(inputs.links, nit)
         .where(F.col("new_id").isNotNull())
         .groupBy(LINK_KEY)

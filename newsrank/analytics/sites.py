@@ -92,14 +92,15 @@ def source_authority(links: DataFrame, iterations: int = 10) -> DataFrame:
     naming = links.where(F.col("fuente").isNotNull() & mentions("name"))
     covers = materialize(naming.select("fuente", "nit").distinct())
     sources = covers.groupBy("fuente").agg(F.count("*").alias("n_clients"))
-    # The steps are linear, so dividing by the total once, at the end, gives the same shares. An
-    # iteration multiplies the total by between 1 and the number of edges; this weight centres
-    # that factor, which keeps the values far from both ends of the floating-point range.
-    edges = covers.withColumn("weight", F.lit(max(covers.count(), 1) ** -0.25))
+    edges = covers.withColumn("weight", F.lit(1.0))
 
     def reinforce(values: DataFrame) -> DataFrame:
         return propagate(propagate(values, edges, "fuente", "nit"), edges, "nit", "fuente")
 
-    values = iterate(sources.select("fuente", F.lit(1.0).alias("value")), reinforce, iterations)
-    authority = F.col("value") / values.agg(F.sum("value")).scalar()
-    return sources.join(values, "fuente").select(*sources.columns, authority.alias("authority"))
+    # The steps are linear, so the shares are the same however seldom they are rescaled.
+    def rescale(values: DataFrame) -> DataFrame:
+        return values.withColumn("value", F.col("value") / values.agg(F.sum("value")).scalar())
+
+    start = sources.select("fuente", F.lit(1.0).alias("value"))
+    values = iterate(start, reinforce, iterations, rescale)
+    return sources.join(values.withColumnRenamed("value", "authority"), "fuente")

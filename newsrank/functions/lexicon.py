@@ -23,8 +23,8 @@ from newsrank.functions.text import ACCENTED_VOWELS, PLAIN_VOWELS, strip_accents
 PLURAL_ENDINGS = ("s", "es", "ses")
 
 # A lexicon becomes part of the query plan, so its size is checked when it is read.
-MAX_TOPICS = 500
-MAX_TOPIC_CHARACTERS = 500_000
+MAX_TOPICS = 200
+MAX_CHARACTERS = 500_000
 
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 # Java looks behind by whole code points only if the pattern holds one beyond 16 bits.
@@ -36,14 +36,12 @@ Terms = Mapping[str, Iterable[str | None]]
 
 def collect_terms(lexicon: DataFrame) -> dict[str, list[str | None]]:
     """Fetch a `(topic, terms)` table, refusing one that is too large to compile into a plan."""
-    fits = F.length(F.concat_ws("|", "terms")) <= MAX_TOPIC_CHARACTERS
-    terms = F.when(fits, F.coalesce("terms", F.array()))
-    rows = lexicon.select("topic", terms.alias("terms")).take(MAX_TOPICS + 1)
-    if len(rows) > MAX_TOPICS or any(row.terms is None for row in rows):
-        raise ValueError(
-            f"a lexicon may hold {MAX_TOPICS} topics of {MAX_TOPIC_CHARACTERS} characters each"
-        )
-    return {row.topic: row.terms for row in rows}
+    size = F.length(F.concat_ws(" ", "terms"))
+    terms = F.when(size <= MAX_CHARACTERS, F.col("terms"))
+    rows = lexicon.select("topic", size.alias("size"), terms.alias("terms")).take(MAX_TOPICS + 1)
+    if len(rows) > MAX_TOPICS or sum(row.size for row in rows) > MAX_CHARACTERS:
+        raise ValueError(f"a lexicon may hold {MAX_TOPICS} topics and {MAX_CHARACTERS} characters")
+    return {row.topic: row.terms or [] for row in rows}
 
 
 class TermMatcher:
@@ -63,8 +61,8 @@ class TermMatcher:
         """Shorten lower-case text to the stretches that can hold a hit.
 
         A stretch opens with the character before a possible hit and runs on past the longest one,
-        so both word boundaries survive. Stretches are joined by a character that no term holds,
-        and an underscore, so no hit spans two stretches or begins on an opening character.
+        so both word boundaries survive. Each stretch is preceded by a capital, which no lower-cased
+        term holds, so no hit spans two stretches or begins on an opening character.
         """
         terms = [self._normalize(term) for listed in self.terms.values() for term in listed]
         if not terms:
@@ -72,10 +70,9 @@ class TermMatcher:
         reach = max(self._longest_hit(term) for term in terms) + 1
         start = f"[^a-z](?={_any_prefix({self._prefix(term) for term in terms})})"
         stretch = f"(?s){start}(?:.{{0,{reach}}}?{start})*+.{{0,{reach}}}"
-        gap = _unused_character(terms)
-        text = F.concat(F.lit(gap), strip_accents(lowered) if self.fold_accents else lowered)
+        text = F.concat(F.lit(" "), strip_accents(lowered) if self.fold_accents else lowered)
         stretches = F.regexp_extract_all(text, F.lit(stretch), 0)
-        return F.concat_ws(f"{gap}_", F.lit(""), stretches)
+        return F.concat_ws("X", F.lit(""), stretches)
 
     def hits(self, excerpt: Column | str, topic: str) -> Column:
         """The text of each of the topic's hits in an `excerpt`; none for an unknown topic."""
@@ -128,10 +125,3 @@ def _any_prefix(prefixes: Iterable[str], depth: int = 2) -> str:
             for letter, group in itertools.groupby(prefixes, key=lambda prefix: prefix[:1])
         ]
     return f"(?:{'|'.join(branches)})"
-
-
-def _unused_character(terms: Iterable[str]) -> str:
-    """A character that is not part of a word and occurs in no term."""
-    used = set("".join(terms))
-    private_use = map(chr, range(0xE000, 0xF900))
-    return next(mark for mark in itertools.chain("|", private_use) if mark not in used)

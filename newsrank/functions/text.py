@@ -12,6 +12,9 @@ PLAIN_VOWELS = "aeiouu"
 # Shorter words are nearly all articles, pronouns and prepositions.
 MIN_CONTENT_WORD = 4
 
+# A backslash before a letter other than those of the escapes that all common dialects share.
+_STRAY_BACKSLASH = r"\\[a-zA-Z&&[^abdfnrstuvwxABDSWZ]]"
+
 
 def strip_accents(lowered: Column) -> Column:
     """Turn the accented vowels of lower-case text into plain ones."""
@@ -43,12 +46,14 @@ def as_search_pattern(term: Column) -> Column:
     """`term` as a case-insensitive regular expression, or null if it is null or empty.
 
     A term that does not compile, such as a name with an unclosed bracket, is searched literally,
-    so one bad name cannot fail a run.
+    so one bad name cannot fail a run. So is one with a backslash that only happens to form one of
+    Java's rarer escapes with the next letter.
     """
     pattern = F.concat(F.lit("(?iU)"), term)
     literal = F.concat(F.lit("(?iU)"), F.regexp_replace(term, r"\p{Punct}", r"\\$0"))
     compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
-    return F.when(term != "", F.when(compiled.isNotNull(), pattern).otherwise(literal))
+    is_pattern = compiled.isNotNull() & ~term.rlike(_STRAY_BACKSLASH)
+    return F.when(term != "", F.when(is_pattern, pattern).otherwise(literal))
 
 
 def count_pattern(text: Column, pattern: Column) -> Column:

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +28,13 @@ from newsrank.sources.warehouse import Warehouse
 
 MODEL = "link_ranker"
 
-# Hosts are hashed into this many weights, so the model's size does not depend on their number.
-_N_WEIGHTS = 2**13
+# A trait gets a weight if this many rated links have it, so a seldom rated site gets none.
+_MIN_EXAMPLES = 30
+_MAX_TRAITS = 50_000
 
 
 def link_features(inputs: Inputs, settings: Settings) -> DataFrame:
-    """Every valid link's key and features. Each depends on the link alone, not on other links.
+    """Every valid link's key and `traits`, which depend on no other link.
 
     Beside the rule-based counts and labels they include the site, and whether the client's trade
     name occurs, which catches the mentions that an unusual legal form hides from the rules.
@@ -46,27 +47,28 @@ def link_features(inputs: Inputs, settings: Settings) -> DataFrame:
         articles.withColumn("folded", folded_texts("lower_title", "lower_body")),
         settings,
     )
-    counts = [*MENTION_COLUMNS, *(topic.intensity for topic in settings.topics)]
-    return classify(links, settings).select(
-        *LINK_KEY,
-        F.concat_ws(" ", "categoria_1", holds_name("folded", "trade_name")).alias("evidence"),
-        "categoria_2",
-        urls.host("fuente").alias("host"),
-        urls.extension(urls.host("fuente")).alias("extension"),
-        *(F.log1p(name).alias(name) for name in counts),
-    )
+    facts = {
+        "evidence": F.concat_ws(" ", "categoria_1", holds_name("folded", "trade_name")),
+        "topic": F.col("categoria_2"),
+        "host": urls.host("fuente"),
+        "extension": urls.extension(urls.host("fuente")),
+        **{name: F.least(name, F.lit(2)) for name in MENTION_COLUMNS},
+    }
+    traits = [F.concat_ws("=", F.lit(name), value) for name, value in facts.items()]
+    # Every link has the empty trait, so the model always has one to fit.
+    return classify(links, settings).select(*LINK_KEY, F.array(F.lit(""), *traits).alias("traits"))
 
 
 def train(features: DataFrame, verdicts: DataFrame) -> PipelineModel | None:
     """Fit a logistic regression to the links that have a verdict; None if there are none."""
     examples = materialize(features.join(verdicts.select(*LINK_KEY, "useful"), LINK_KEY))
-    if examples.isEmpty():
+    n_examples = examples.count()
+    if not n_examples:
         return None
-    names = [name for name in features.columns if name not in LINK_KEY]
+    enough = min(_MIN_EXAMPLES, n_examples)
     stages = [
-        FeatureHasher(inputCols=names, outputCol="features", numFeatures=_N_WEIGHTS),
-        # Unstandardized, the penalty keeps the weight of a seldom rated site near zero.
-        LogisticRegression(labelCol="useful", regParam=0.005, standardization=False, tol=1e-4),
+        CountVectorizer(inputCol="traits", outputCol="features", minDF=enough, vocabSize=_MAX_TRAITS),
+        LogisticRegression(labelCol="useful", regParam=0.02, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(examples)
 

@@ -18,18 +18,24 @@ def peer_groups(relevant: DataFrame, passes: int = 3) -> DataFrame:
 
     Clients start alone. In each pass an article takes the commonest group of its clients, and a
     client that of its shared articles (Raghavan, Albert and Kumara, 2007). No clients are paired.
-    A client that shares no article has no group.
+    A client's vote shrinks with the digits in its number of links, or one that is in all the news
+    would draw everyone into its group. A client that shares no article has no group.
     """
     shared = relevant.groupBy("new_id").count().where(F.col("count") > 1)
-    edges = materialize(lookup(relevant.select(LINK_KEY), shared, "new_id", "left_semi"))
+    say = relevant.groupBy("nit").agg(F.floor(60 / F.length(F.count("*"))).alias("votes"))
+    edges = lookup(relevant.select(LINK_KEY), shared, "new_id", "left_semi")
+    edges = materialize(lookup(edges, say, "nit"))
 
-    def vote(groups: DataFrame, voter: str, receiver: str) -> DataFrame:
-        votes = lookup(edges, groups, voter).groupBy(receiver, "peer_group").count()
-        strength = F.struct("count", F.xxhash64("peer_group"))
-        return votes.groupBy(receiver).agg(F.max_by("peer_group", strength).alias("peer_group"))
+    def elect(groups: DataFrame, voter: str, receiver: str) -> DataFrame:
+        ballots = lookup(edges, groups, voter).groupBy(receiver, "peer_group")
+        tallies = ballots.agg(F.sum("votes").alias("votes")).groupBy(receiver)
+        strength = F.struct("votes", F.xxhash64("peer_group"))
+        return tallies.agg(F.max_by("peer_group", strength).alias("peer_group"))
 
-    alone = edges.select("nit", F.col("nit").alias("peer_group")).distinct()
-    return iterate(alone, lambda groups: vote(vote(groups, "nit", "new_id"), "new_id", "nit"), passes)
+    def one_pass(groups: DataFrame) -> DataFrame:
+        return elect(elect(groups, "nit", "new_id"), "new_id", "nit")
+
+    return iterate(say.select("nit", F.col("nit").alias("peer_group")), one_pass, passes)
 
 
 def peer_recommendations(links: DataFrame, k: int = 5) -> DataFrame:

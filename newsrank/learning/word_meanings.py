@@ -7,34 +7,33 @@ word's meaning is the mean of its articles. Being sums only, this needs no model
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsrank.analytics.wording import word_counts, word_rarity
+from newsrank.analytics.wording import with_rarity, word_counts, word_rarity
 from newsrank.functions.lexicon import TermMatcher, collect_terms
 from newsrank.functions.text import MIN_CONTENT_WORD, words
 from newsrank.operators.ordering import top_k
-from newsrank.operators.skew import lookup
 from newsrank.sources.scratch import materialize
 
+DIMENSIONS = 128
+
 
 def word_meanings(news: DataFrame, min_articles: int = 5) -> DataFrame:
-    """A `meaning` of 256 numbers for each content word that occurs in enough articles, stored."""
+    """A `meaning` vector for each content word that occurs in enough articles, stored."""
     counts = word_counts(news)
     vocabulary = word_rarity(counts, news).where(
         (F.col("n_articles") >= min_articles) & (F.length("word") >= MIN_CONTENT_WORD)
     )
-    signed = vocabulary.select("word", "rarity", F.unhex(F.sha2("word", 256)).alias("signature"))
     articles = (
-        lookup(counts, materialize(signed), "word")
+        with_rarity(counts, materialize(vocabulary))
         .groupBy("new_id")
-        .agg(F.collect_list(F.struct(*signed.columns)).alias("words"))
+        .agg(F.collect_list(F.struct("word", "rarity")).alias("words"))
     )
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,20 +42,21 @@ def word_meanings(news: DataFrame, min_articles: int = 5) -> DataFrame:
             codes = held.field("word").dictionary_encode().indices.to_numpy()
             _, firsts, n_articles = np.unique(codes, return_index=True, return_counts=True)
             known = held.take(firsts)
-            packed = np.frombuffer(b"".join(known.field("signature").to_pylist()), np.uint8)
+            hashes = (hashlib.shake_128(word.encode()) for word in known.field("word").to_pylist())
+            packed = np.frombuffer(b"".join(h.digest(DIMENSIONS // 8) for h in hashes), np.uint8)
             signs = np.unpackbits(packed).reshape(len(known), -1) * np.float32(2) - 1
             signs *= known.field("rarity").to_numpy()[:, None]
             sums = np.zeros_like(signs)
             for article in np.split(codes, np.cumsum(batch["words"].value_lengths())[:-1]):
                 vector = signs[article].sum(axis=0)
                 sums[article] += vector / (np.linalg.norm(vector) or 1)
-            means = pa.array(list(sums / n_articles[:, None]), pa.list_(pa.float64()))
+            means = pa.array(list(np.float32(sums / n_articles[:, None])), pa.list_(pa.float32()))
             yield pa.record_batch({"word": known.field("word"), "n": n_articles, "meaning": means})
 
     partial = articles.select("words").mapInArrow(
-        average, "word string, n bigint, meaning array<double>"
+        average, "word string, n bigint, meaning array<float>"
     )
-    return materialize(partial.groupBy("word").agg(F.sum("n").alias("n"), _mean_meaning(F.col("n"))))
+    return materialize(partial.groupBy("word").agg(F.sum("n").alias("n"), _mean_meaning("n")))
 
 
 def term_neighbours(news: DataFrame, lexicon: DataFrame, k: int = 5) -> DataFrame:
@@ -72,13 +72,13 @@ def term_neighbours(news: DataFrame, lexicon: DataFrame, k: int = 5) -> DataFram
     terms = (
         meanings.join(F.broadcast(term_words), "word")
         .groupBy("topic", "term")
-        .agg(F.collect_set("word").alias("words"), _mean_meaning(F.lit(1)))
+        .agg(F.collect_set("word").alias("words"), _mean_meaning("1"))
         .toArrow()
     )
     # What all words have in common would make any two of them look alike.
     common = 0.0
     if terms.num_rows:
-        common = np.array(meanings.agg(_mean_meaning(F.col("n"))).first()[0])
+        common = np.array(meanings.agg(_mean_meaning("n")).first()[0])
     n_best = k + max(map(len, terms["words"]), default=0)
 
     def directions(vectors: pa.Array) -> np.ndarray:
@@ -103,6 +103,7 @@ def term_neighbours(news: DataFrame, lexicon: DataFrame, k: int = 5) -> DataFram
     return top_k(others, ["topic", "term"], [F.desc("similarity"), F.asc("neighbour")], k)
 
 
-def _mean_meaning(weight: Column) -> Column:
-    mean = Summarizer.mean(array_to_vector("meaning"), weight.cast("double"))
-    return vector_to_array(mean).alias("meaning")
+def _mean_meaning(weight: str) -> Column:
+    """One built-in sum per dimension, which is far faster than an aggregate of whole vectors."""
+    means = (f"sum(meaning[{index}] * {weight}) / sum({weight})" for index in range(DIMENSIONS))
+    return F.expr(f"array({', '.join(means)})").cast("array<float>").alias("meaning")

@@ -13,14 +13,21 @@ from newsrank.sources.scratch import materialize
 # Iterations within one plan share the shuffles of their edge tables; longer plans slow planning.
 _ITERATIONS_PER_PLAN = 5
 
+Step = Callable[[DataFrame], DataFrame]
 
-def iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
-    """Apply `step` repeatedly, storing the result now and then to keep the lineage short."""
+
+def iterate(start: DataFrame, step: Step, times: int, settle: Step | None = None) -> DataFrame:
+    """Apply `step` repeatedly, storing the result now and then to keep the lineage short.
+
+    `step` must read its argument once. `settle` is applied to each stored result, the last one
+    included, and may read it often.
+    """
     values = start
     for done in range(1, times + 1):
         values = step(values)
         if done % _ITERATIONS_PER_PLAN == 0 or done == times:
-            values = materialize(values)
+            stored = materialize(values)
+            values = settle(stored) if settle else stored
     return values
 
 

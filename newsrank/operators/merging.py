@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsrank.operators.cleaning import smallest_first
 from newsrank.operators.ordering import first_per_key
+from newsrank.operators.skew import fits_broadcast
+from newsrank.sources.scratch import materialize
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
@@ -16,29 +18,39 @@ INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 def merge_versions(
     stored: DataFrame, changes: DataFrame, key: str, version: Sequence[str]
 ) -> DataFrame:
-    """One row per non-null key of either side: its latest version whole, and the `outcome`.
+    """One row per key of `stored` or non-null key of `changes`: its latest version and `outcome`.
 
-    The greatest `version` wins and the smallest row settles ties, so the same changes can be
+    The greatest `version` wins whole and the smallest row settles ties, so the same changes can be
     merged again, or in any order of batches, with the same result. A stored row that has no
     version is older than any change. The result has the columns of `changes`.
+
+    While the changed keys can be broadcast, the untouched rows pass through without a shuffle.
     """
     values = [name for name in changes.columns if name != key and name not in version]
     order = [*map(F.desc_nulls_last, version), *smallest_first(values)]
-    old = stored.select([name for name in changes.columns if name in stored.columns])
-    both = (
-        changes.withColumn("_is_change", F.lit(True))
-        .unionByName(old.withColumn("_is_change", F.lit(False)), allowMissingColumns=True)
-        .where(F.col(key).isNotNull())
-    )
-    # Each side is cut to one row per key first, so the window below sees at most two.
-    contenders = both.where(~F.col("_is_change")).unionByName(
-        first_per_key(both.where("_is_change"), [key], order)
+    latest = materialize(first_per_key(changes.where(F.col(key).isNotNull()), [key], order))
+    unversioned = {name: F.lit(None) for name in version if name not in stored.columns}
+    stored = stored.withColumns(unversioned).select(latest.columns)
+    if not fits_broadcast(latest, key):
+        return _contest(stored, latest, key, values, order)
+    changed_keys = F.broadcast(latest.select(key))
+    untouched = stored.join(changed_keys, key, "left_anti").withColumn("outcome", F.lit(UNCHANGED))
+    touched = stored.join(changed_keys, key, "left_semi")
+    return _contest(touched, latest, key, values, order).unionByName(untouched)
+
+
+def _contest(
+    stored: DataFrame, latest: DataFrame, key: str, values: Sequence[str], order: Sequence[Column]
+) -> DataFrame:
+    """Keep the first in `order` of each key's one or two rows; the stored one if they are equal."""
+    is_change, content = F.col("_is_change"), F.struct(*values)
+    contenders = latest.withColumn("_is_change", F.lit(True)).unionByName(
+        stored.withColumn("_is_change", F.lit(False))
     )
-    contest = Window.partitionBy(key).orderBy(*order, "_is_change")
-    content = F.struct(*values)
+    contest = Window.partitionBy(key).orderBy(*order, is_change)
     beaten = F.lead(content).over(contest)
     outcome = (
-        F.when(~F.col("_is_change") | content.eqNullSafe(beaten), UNCHANGED)
+        F.when(~is_change | content.eqNullSafe(beaten), UNCHANGED)
         .when(beaten.isNull(), INSERTED)
         .otherwise(UPDATED)
     )

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsrank.sources.scratch import materialize
 
+# The most that a table of keys, each with a few numbers, may take if it is to be broadcast.
+BROADCAST_BYTES = 64 * 1024 * 1024
+_ROW_OVERHEAD = 64
+
 
 def lookup(
     rows: DataFrame, details: DataFrame, keys: str | Sequence[str], how: str = "inner"
@@ -35,6 +39,32 @@ def lacking_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return lookup(rows, others.select(key).distinct(), key, "left_anti")
 
 
+def fits_broadcast(details: DataFrame, key: str) -> bool:
+    """Whether the keys of a stored table, with a few numbers each, are small enough to broadcast."""
+    return details.agg(F.zeroifnull(F.sum(_row_bytes(key)))).first()[0] <= BROADCAST_BYTES
+
+
+def zipf_lookup(
+    rows: DataFrame, details: DataFrame, key: str, frequency: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left `lookup` for keys, such as words, of which a few cover most of the rows.
+
+    If the stored `details` are too large to broadcast whole, those of the most frequent keys are,
+    and only the rows of the long tail are shuffled.
+    """
+    if fits_broadcast(details, key):
+        return rows.join(F.broadcast(details), key, how)
+    # A key gets its share of the budget, so those that fit their share cannot exceed it together.
+    share = F.col(frequency) / details.agg(F.sum(frequency)).scalar()
+    head = F.broadcast(details.where(_row_bytes(key) <= share * BROADCAST_BYTES))
+    tail = lookup(rows.join(head, key, "left_anti"), details, key, how)
+    return rows.join(head, key).unionByName(tail)
+
+
+def _row_bytes(key: str) -> Column:
+    return F.octet_length(F.col(key).cast("string")) + _ROW_OVERHEAD
+
+
 def crowded_keys(rows: DataFrame, key: str, rows_per_task: int) -> DataFrame | None:
     """The keys with more rows than one task should take, or None if there are none.
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsrank.config import Settings
+from newsrank.operators.skew import lookup
 from newsrank.plans.model import publish_counts, rebuild_model
 from newsrank.schemas import LINK_KEY, Inputs
 from newsrank.sources import deliveries, lexicons
@@ -30,17 +31,25 @@ class DeliveryFolders:
     lexicon: str
 
 
-def load_deliveries(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Parse CSV files once, replace the quarantine table, and return the parsed rows."""
-    parsed = materialize(deliveries.parse(files))
-    warehouse.replace(QUARANTINE, deliveries.rejected(parsed))
+def quarantine(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
+    """Store parsed deliveries for reading, and put what was rejected into the quarantine table.
+
+    The entries of a file that has been loaded before are replaced; those of other files stay.
+    """
+    parsed = materialize(parsed)
+    rejected = deliveries.rejected(parsed)
+    if warehouse.exists(QUARANTINE):
+        files = parsed.where(F.col("record_no") == 0)
+        others = lookup(warehouse.read(QUARANTINE), files, ["file_id", "kind"], "left_anti")
+        rejected = rejected.unionByName(others)
+    warehouse.replace(QUARANTINE, rejected)
     return parsed
 
 
 def load_csv_folder(warehouse: Warehouse, folder: str, kind: str) -> DataFrame:
     """The accepted records in a folder of CSV files of one kind; the rest is quarantined."""
-    files = deliveries.read_files(warehouse.spark, folder, kind)
-    return deliveries.accepted(load_deliveries(warehouse, files), kind)
+    parsed = deliveries.parse_folder(warehouse.spark, folder, kind)
+    return deliveries.accepted(quarantine(warehouse, parsed), kind)
 
 
 def load_lexicon_folder(warehouse: Warehouse, folder: str) -> DataFrame:
@@ -58,11 +67,11 @@ def run_from_files(
     All files of a kind are pooled and the newest well-formed lexicon is used. Every output is
     replaced, so after a stop the job is simply run again. It returns the model tables by name.
     """
-    files = [
-        deliveries.read_files(warehouse.spark, getattr(folders, kind), kind)
+    by_kind = [
+        deliveries.parse_folder(warehouse.spark, getattr(folders, kind), kind)
         for kind in deliveries.KINDS
     ]
-    parsed = load_deliveries(warehouse, append_batches(*files))
+    parsed = quarantine(warehouse, append_batches(*by_kind))
     inputs = Inputs(
         companies=deliveries.accepted(parsed, "companies"),
         news=deliveries.accepted(parsed, "news"),
@@ -89,7 +98,7 @@ def append_link_files(warehouse: Warehouse, initial: DataFrame, files: DataFrame
         warehouse.write_partition(LINK_TABLE, "batch", 0, start)
     appended = warehouse.read_partitions(LINK_TABLE).select("file_id").distinct()
     fresh = files.where(F.col("kind") == "links").join(appended, "file_id", "left_anti")
-    links = deliveries.accepted(load_deliveries(warehouse, fresh), "links")
+    links = deliveries.accepted(quarantine(warehouse, deliveries.parse(fresh)), "links")
     if not links.isEmpty():
         warehouse.write_partition(LINK_TABLE, "batch", len(warehouse.partitions(LINK_TABLE)), links)
     return warehouse.read_partitions(LINK_TABLE).select(*LINK_KEY, "file_id")

@@ -15,7 +15,7 @@ from newsrank.operators.counting import count_links
 from newsrank.operators.merging import UNCHANGED, merge_versions
 from newsrank.operators.ranking import recommendation, with_ranks
 from newsrank.operators.skew import having_key
-from newsrank.plans.intake import load_deliveries
+from newsrank.plans.intake import quarantine
 from newsrank.plans.model import COUNTS, RECOMMENDATION, deliver
 from newsrank.plans.stages import score_links
 from newsrank.schemas import LINK_KEY, Inputs
@@ -42,7 +42,7 @@ def merge_companies(warehouse: Warehouse, initial: DataFrame, files: DataFrame)
     The file sent last wins. `outcome` tells what this merge did to each row.
     """
     stored = _stored_or(warehouse, COMPANY_TABLE, distinct_companies(initial))
-    parsed = load_deliveries(warehouse, files.where(F.col("kind") == "companies"))
+    parsed = quarantine(warehouse, deliveries.parse(files.where(F.col("kind") == "companies")))
     version = ["sent_at", "file_id"]
     changes = deliveries.accepted(parsed, "companies", "sent_at")
     changes = changes.select(*schemas.COMPANIES.names, *version)

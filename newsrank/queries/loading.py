@@ -15,7 +15,7 @@ from newsrank.plans import backfill, intake, model, updates
 from newsrank.plans.stages import link_facts
 from newsrank.queries import SETTINGS
 from newsrank.schemas import LINK_KEY
-from newsrank.sources import lexicons
+from newsrank.sources import deliveries, lexicons
 from newsrank.sources.folders import unpack_texts
 from newsrank.sources.tables import read_inputs, read_table
 from newsrank.sources.warehouse import Warehouse
@@ -56,6 +56,11 @@ def read_links_csv(spark: SparkSession, folder: str) -> DataFrame:
     return _load_csv(spark, folder, "links")
 
 
+def delivery_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected file and record of the deliveries with its reason, to send to the supplier."""
+    return deliveries.rejected(deliveries.parse(read_table(spark, folder, "csv_files")))
+
+
 def read_lexicon(spark: SparkSession, folder: str) -> DataFrame:
     """The topics and terms of every well-formed lexicon file, in file order."""
     revisions = intake.load_lexicon_folder(Warehouse.fresh(spark), _restore_json(spark, folder))

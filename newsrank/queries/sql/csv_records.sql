@@ -10,7 +10,7 @@ WITH split AS (
                lambda line: line <> '') AS lines
     FROM csv_files
 ), parsed AS (
-    SELECT file_id, kind, sent_at,
+    SELECT file_id, kind, sent_at, lines,
            list_transform(lines, lambda line: list_transform(
                regexp_extract_all(line || ',', '((?:"[^"]*"|[^",])*),', 1),
                lambda field: nullif(if(field[1] = '"', replace(field[2:-2], '""', '"'), field), '')
@@ -18,5 +18,5 @@ WITH split AS (
     FROM split
 )
 SELECT file_id, kind, sent_at, records[1] AS header, unnest(records) AS fields,
-       generate_subscripts(records, 1) - 1 AS record_no
+       unnest(lines) AS raw, generate_subscripts(records, 1) - 1 AS record_no
 FROM parsed

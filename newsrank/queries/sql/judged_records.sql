@@ -1,13 +1,8 @@
--- uses: csv_records
+-- uses: csv_records, required_columns
 -- The header and records of the files that have their kind's columns, marked if they are good.
 SELECT *,
+       fields[list_position(header, 'nit')] AS tax_id,
        len(fields) = len(header)
-           AND (kind = 'news' OR coalesce(
-               regexp_full_match(fields[list_position(header, 'nit')], '[0-9]{1,18}'), true)) AS good
-FROM csv_records
-WHERE list_has_all(header, CASE kind
-    WHEN 'links' THEN ['nit', 'new_id']
-    WHEN 'companies' THEN ['nit', 'nombre', 'subsec',
-                           'desc_ciiu_division', 'desc_ciuu_grupo', 'desc_ciiuu_clase']
-    WHEN 'news' THEN ['new_id', 'news_url_absolute', 'news_init_date',
-                      'news_final_date', 'news_title', 'news_text_content'] END)
+           AND (kind = 'news' OR tax_id IS NULL OR regexp_full_match(tax_id, '[0-9]{1,18}')) AS good
+FROM csv_records JOIN required_columns USING (kind)
+WHERE list_has_all(header, required)

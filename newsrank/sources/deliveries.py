@@ -1,9 +1,8 @@
 """Delivered CSV files: typed rows for the good records, a reason for every bad file or record.
 
 Spark's CSV reader cannot serve here. It takes columns by position although each file has its own
-order, and it does not tell a missing field from an empty one. So every file is read as text and
-split by built-in expressions. Files are spread over the tasks; as with any CSV that has line
-breaks inside quotes, a single file is not.
+order, and it does not tell a missing field from an empty one. So the files are read as text and
+split by built-in expressions.
 """
 
 from __future__ import annotations
@@ -13,72 +12,54 @@ from pyspark.sql import functions as F
 
 from newsrank import schemas
 from newsrank.functions.columns import choose, computed_once
-from newsrank.sources import folders
+from newsrank.operators.skew import lookup
+from newsrank.sources import csv_records, folders
+from newsrank.sources.scratch import materialize
 
 # The kinds of delivery, with the columns that their files must have.
 KINDS = {"companies": schemas.COMPANIES, "news": schemas.NEWS, "links": schemas.LINKS}
 
-# RFC 4180 fields and records. The quantifiers are possessive, so long texts need no stack.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = f"(?:{_QUOTED})?+{_UNQUOTED}"
-_RECORD = rf"(?!\r?\n|\z|\A\uFEFF){_FIELD}(?:,{_FIELD})*+"
+# A file up to this size is split where it is read, with no shuffle. A larger one is read in blocks.
+WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 _TAX_ID = r"\A[0-9]{1,18}\z"
-
-
-def read_files(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """The `*.csv` files of one kind in a folder, as rows of `schemas.CSV_FILES`."""
-    return _as_deliveries(folders.read_texts(spark, folder, "csv"), F.lit(kind))
-
-
-def watch_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files arriving as `<folder>/<kind>/*.csv`, as a stream of `schemas.CSV_FILES` rows."""
-    texts = folders.stream_texts(spark, f"{folder}/*", "csv")
-    return _as_deliveries(texts, F.split_part("path", F.lit("/"), F.lit(-2)))
+_FILE = ["file_id", "kind", "sent_at"]
+_LAYOUT = ["file_reason", "width", "positions", "nit_position"]
 
 
 def parse(files: DataFrame) -> DataFrame:
-    """Judge every file and record.
+    """Judge every file and record in rows of `schemas.CSV_FILES`.
 
     Each file gives a row with `record_no` 0, and a file that is not rejected whole one more for
     each record. `reason` is null for what is accepted. An accepted record has its `values` in the
     order of its kind's schema; a rejected one, or a rejected file's header, is kept in `raw`.
     """
-    required = {kind: F.lit(schema.names) for kind, schema in KINDS.items()}
-    split = computed_once(files, {"records": F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)})
-    headed = computed_once(
-        split,
-        {
-            "header": F.transform(_fields(F.get("records", 0)), _unquote),
-            "required": choose(F.col("kind"), required),
-        },
-    )
-    judged = headed.withColumns(
-        {
-            "positions": F.transform("required", lambda name: F.array_position("header", name)),
-            "file_reason": _file_reason(),
-        }
-    )
-    read = F.when(F.col("file_reason").isNull(), F.col("records"))
-    records = judged.select(
-        *("file_id", "kind", "sent_at", "file_reason", "positions"),
-        F.size("header").alias("width"),
-        F.array_position("required", "nit").alias("nit_position"),
-        F.posexplode(read.otherwise(F.array(F.get("records", 0)))).alias("record_no", "raw"),
-    )
-    values = F.transform("positions", lambda position: _unquote(_nth("fields", position)))
-    reason = F.when(F.col("record_no") == 0, F.col("file_reason")).otherwise(_record_reason())
-    return (
-        computed_once(records, {"fields": _fields(F.col("raw"))})
-        .withColumn("values", values)
-        .withColumn("reason", reason)
-        .select(
-            *("file_id", "kind", "sent_at", "record_no", "reason"),
-            F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw"),
-            F.when(_is_accepted_record(), F.col("values")).alias("values"),
-        )
-    )
+    header = F.get("records", 0)
+    split = computed_once(files, {"records": csv_records.records("csv_text")})
+    read = F.when(F.col("file_reason").isNull(), F.col("records")).otherwise(F.array(header))
+    numbered = F.posexplode(read).alias("record_no", "raw")
+    return _judge(_with_layout(split, header).select(*_FILE, *_LAYOUT, numbered))
+
+
+def parse_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """`parse` the `*.csv` files of one kind in a folder, however large they are."""
+    texts = folders.read_texts(spark, folder, "csv", WHOLE_FILE_BYTES)
+    small = parse(_as_deliveries(texts, F.lit(kind)))
+    lines = folders.read_lines(spark, folder, "csv", WHOLE_FILE_BYTES)
+    if lines.isEmpty():
+        return small
+    records = _as_deliveries(materialize(csv_records.join_lines(lines)), F.lit(kind))
+    is_header = F.col("record_no") == 0
+    layouts = _with_layout(records.where(is_header), F.col("raw")).select("file_id", *_LAYOUT)
+    placed = lookup(records, materialize(layouts), "file_id")
+    return small.unionByName(_judge(placed.where(is_header | F.col("file_reason").isNull())))
+
+
+def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files arriving as `<folder>/<kind>/*.csv`, as a stream of `schemas.CSV_FILES` rows."""
+    texts = folders.stream_texts(spark, f"{folder}/*", "csv")
+    kind = F.split_part("path", F.lit("/"), F.lit(-2))
+    return _as_deliveries(texts, kind).select(schemas.CSV_FILES.names)
 
 
 def accepted(parsed: DataFrame, kind: str, *kept: str) -> DataFrame:
@@ -107,50 +88,61 @@ def load_log(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _as_deliveries(texts: DataFrame, kind: Column) -> DataFrame:
-    return texts.select(
-        "file_id",
-        kind.alias("kind"),
-        F.col("modified_at").alias("sent_at"),
-        F.col("text").alias("csv_text"),
-    )
-
-
-def _is_accepted_record() -> Column:
-    return (F.col("record_no") > 0) & F.col("reason").isNull()
+def _as_deliveries(rows: DataFrame, kind: Column) -> DataFrame:
+    renamed = rows.withColumnsRenamed({"modified_at": "sent_at", "text": "csv_text"})
+    return renamed.withColumn("kind", kind)
 
 
-def _file_reason() -> Column:
+def _with_layout(files: DataFrame, header: Column) -> DataFrame:
+    """Add where a file's header puts the required columns, or why the file is of no use."""
+    required = {kind: F.lit(schema.names) for kind, schema in KINDS.items()}
+    names = {
+        "header": F.transform(csv_records.fields(header), csv_records.value),
+        "required": choose(F.col("kind"), required),
+    }
     missing = F.array_except("required", "header")
-    return (
+    reason = (
         F.when(F.col("required").isNull(), "unknown kind")
         .when(F.col("header").isNull(), "empty file")
         .when(F.size(missing) > 0, F.concat(F.lit("missing column "), F.array_join(missing, ", ")))
     )
+    return computed_once(files, names).withColumns(
+        {
+            "file_reason": reason,
+            "width": F.size("header"),
+            "positions": F.transform("required", lambda name: F.array_position("header", name)),
+            "nit_position": F.array_position("required", "nit"),
+        }
+    )
 
 
-def _record_reason() -> Column:
-    return (
-        F.when(F.size("fields") < F.col("width"), "too few fields")
+def _judge(records: DataFrame) -> DataFrame:
+    values = F.transform("positions", lambda position: csv_records.value(_nth("fields", position)))
+    reason = (
+        F.when(F.col("record_no") == 0, F.col("file_reason"))
+        .when(F.size("fields") < F.col("width"), "too few fields")
         .when(F.size("fields") > F.col("width"), "too many fields")
-        .when(F.exists("fields", _is_unclosed), "broken quoting")
+        .when(F.exists("fields", csv_records.is_unclosed), "broken quoting")
         .when(~_nth("values", F.col("nit_position")).rlike(_TAX_ID), "bad tax id")
     )
+    return (
+        computed_once(records, {"fields": csv_records.fields(F.col("raw"))})
+        .withColumn("values", values)
+        .withColumn("reason", reason)
+        .select(
+            *_FILE,
+            F.col("record_no").cast("bigint"),
+            "reason",
+            F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw"),
+            F.when(_is_accepted_record(), F.col("values")).alias("values"),
+        )
+    )
 
 
-def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+def _is_accepted_record() -> Column:
+    return (F.col("record_no") > 0) & F.col("reason").isNull()
 
 
 def _nth(array: str, position: Column) -> Column:
     """The element at a position counted from 1, or null if there is none."""
     return F.get(array, position.cast("int") - 1)
-
-
-def _is_unclosed(field: Column) -> Column:
-    return field.startswith('"') & ((field == '"') | ~field.endswith('"'))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

@@ -1,4 +1,7 @@
-"""Folders of UTF-8 text files as tables with one row per file, and back."""
+"""Folders of UTF-8 text files as tables with one row per file or per line, and back.
+
+A file named by a number has that `file_id`; any other gets a hash of its name.
+"""
 
 from __future__ import annotations
 
@@ -11,26 +14,41 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsrank.sources import files
-from newsrank.sources.scratch import new_folder
+from newsrank.sources.scratch import scratch_folder
 
 
-def read_texts(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """One row `(file_id, path, modified_at, text)` per file with the extension.
+def read_texts(
+    spark: SparkSession, folder: str, extension: str, max_bytes: int | None = None
+) -> DataFrame:
+    """One row `(file_id, path, modified_at, text)` per file with the extension, up to a size.
 
-    A file named by a number has that `file_id`; any other gets a hash of its name. Spark lists
-    files of zero bytes but reads no row from them, so they are added from the listing, without
-    `modified_at`, to be reported like any other bad file.
+    Spark lists files of zero bytes but reads no row from them. They are added from the listing,
+    without `modified_at`, so that they can be reported like any other bad file.
     """
-    scan = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*.{extension}")
-    texts = scan.select(_file_columns())
+    reader = spark.read.option("pathGlobFilter", f"*.{extension}")
+    scan = reader.text(folder, wholetext=True)
     listed = spark.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())}))
-    filled = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*.{extension}")
-    empty = listed.withColumn("file_id", _file_id(F.col("path"))).join(
-        filled.select(_file_id(F.col("_metadata.file_path"))), "file_id", "left_anti"
-    )
+    filled = reader.load(folder, "binaryFile").select(_file_id(F.col("_metadata.file_path")))
+    empty = listed.select("path", _file_id(F.col("path"))).join(filled, "file_id", "left_anti")
+    if max_bytes is not None:
+        scan = scan.where(F.col("_metadata.file_size") <= max_bytes)
+    texts = scan.select(_file_columns())
     return texts.unionByName(empty.withColumn("text", F.lit("")), allowMissingColumns=True)
 
 
+def read_lines(spark: SparkSession, folder: str, extension: str, over_bytes: int) -> DataFrame:
+    """The lines of the files above a size, which many tasks read in blocks.
+
+    `block` and `line` give the order within a file. A carriage return stays part of its line.
+    """
+    scan = spark.read.text(folder, lineSep="\n", pathGlobFilter=f"*.{extension}")
+    return scan.where(F.col("_metadata.file_size") > over_bytes).select(
+        *_file_columns(),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+
+
 def stream_texts(spark: SparkSession, pattern: str, extension: str) -> DataFrame:
     """`read_texts` as a stream of arriving files. Files of zero bytes are not seen."""
     scan = spark.readStream.text(pattern, wholetext=True, pathGlobFilter=f"*.{extension}")
@@ -43,11 +61,9 @@ def unpack_texts(archive: DataFrame, number: str, text: str, extension: str) ->
     The tasks write the files byte for byte; a task that runs again writes the same files again.
     """
     spark = archive.sparkSession
-    folder = files.qualify(spark, new_folder(spark, "unpacked"))
-    files.touch(spark, f"{folder}/_unpacked")
-    files.delete_on_exit(spark, folder)
+    folder = scratch_folder(spark)
     # Arrow knows Hadoop's s3a store as s3.
-    address = quote(folder.replace("s3a://", "s3://", 1), safe=":/@")
+    address = quote(files.qualify(spark, folder).replace("s3a://", "s3://", 1), safe=":/@")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = FileSystem.from_uri(address)

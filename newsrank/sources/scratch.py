@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from newsrank.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -24,18 +29,37 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
+def unused_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/newsrank-{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder that is removed when the `scratch_scope`, or else the application, ends."""
+    folder = unused_path(spark, "scratch")
+    system, location = files.resolve(spark, folder)
+    system.mkdirs(location)
+    scope = _scope.get()
+    if scope is None:
+        system.deleteOnExit(location)
+    else:
+        scope.callback(system.delete, location, True)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, as a long-lived job must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and return them as a table that lasts until the application ends.
+    """Compute the rows now and return them as a table in a scratch folder.
 
     This cuts lineage, lets several branches share costly work, and tells Spark the true size.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    files.delete_on_exit(spark, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

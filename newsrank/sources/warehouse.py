@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from newsrank.sources import files
-from newsrank.sources.scratch import materialize, new_folder
+from newsrank.sources.scratch import materialize, unused_path
 
 # RFC 4180: quotes are doubled, backslashes are ordinary, and nothing is trimmed.
 _CSV_DIALECT = {
@@ -41,7 +41,7 @@ class Warehouse:
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse of its own in the cluster's shared folder."""
-        return cls(spark, new_folder(spark, "warehouse"), f"newsrank_{uuid.uuid4().hex}")
+        return cls(spark, unused_path(spark, "warehouse"), f"newsrank_{uuid.uuid4().hex}")
 
     def path(self, area: str, name: str) -> str:
         """The folder of one table, export, model or stream."""

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from newsrank.sources.scratch import scratch_scope
 from newsrank.sources.warehouse import Warehouse
 
 # The partition column of the tables that streams append to.
@@ -25,10 +26,15 @@ def start(
     After a stop, Spark repeats the unfinished batch under the same number and with the same rows,
     so `store_batch` must give the same tables when it runs twice.
     """
+
+    def store_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            store_batch(batch, number)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
-        .foreachBatch(store_batch)
+        .foreachBatch(store_and_tidy)
         .option("checkpointLocation", warehouse.path("streams", name))
         .trigger(**trigger)
         .start()

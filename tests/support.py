@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from newsrank.queries.sql import statement
+from newsrank.sources import files
 from newsrank.sources.tables import TABLE_SCHEMAS
 
 _SPARK_TYPES = {
@@ -34,6 +38,48 @@ def sample_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the shared session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands in for the death of an application."""
+
+
+@contextmanager
+def stopping_at(table: str) -> Iterator[None]:
+    """Stop a job when it has written a table's files but not yet marked them complete."""
+    touch = files.touch
+
+    def touch_or_stop(spark: SparkSession, path: str) -> None:
+        if f"/tables/{table}/" in path:
+            raise Stopped(table)
+        touch(spark, path)
+
+    with mock.patch.object(files, "touch", touch_or_stop):
+        yield
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended with."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().rpartition("\n+- == Initial Plan ==")[0] or printed.getvalue()
+
+
 def arrow_table(rows: Iterable[tuple], schema: StructType) -> pa.Table:
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
