@@ -30,7 +30,8 @@ def sector_fallback(scored: DataFrame, companies: DataFrame, k: int = 3) -> Data
     """
     members = subsectors(companies)
     links = materialize(lookup(scored.select(*LINK_KEY, "score1"), members, "nit"))
-    peer_scores = links.dropna().groupBy("subsec", "new_id").agg(F.max("score1").alias("peer_score"))
+    per_article = links.dropna().groupBy("subsec", "new_id")
+    peer_scores = per_article.agg(F.max("score1").alias("peer_score"))
     order = [F.desc("peer_score"), F.asc("new_id")]
     pool = top_k(peer_scores, ["subsec"], order, k).drop("place")
     sizes = members.join(links.groupBy("nit").count(), "nit", "left").fillna(0, "count")

@@ -13,7 +13,7 @@ from newsrank.functions.lexicon import TermMatcher
 from newsrank.functions.text import MIN_CONTENT_WORD, words
 from newsrank.operators.classification import final_category, with_relevance
 from newsrank.operators.cleaning import TEXT_COLUMNS, clean_articles
-from newsrank.operators.counting import count_mentions, searchable_articles, searchable_companies
+from newsrank.operators.counting import count_mentions
 from newsrank.operators.ordering import top_k
 from newsrank.operators.topics import (
     hit_counts,
@@ -78,7 +78,11 @@ def weighted_topic_scores(news: DataFrame, matcher: TermMatcher, settings: Setti
 
 
 def lexicon_candidates(
-    articles: DataFrame, matcher: TermMatcher, settings: Settings, k: int = 20, min_articles: int = 3
+    articles: DataFrame,
+    matcher: TermMatcher,
+    settings: Settings,
+    k: int = 20,
+    min_articles: int = 3,
 ) -> DataFrame:
     """For each dominant topic, the `k` unmatched words that are most typical of its articles.
 
@@ -133,12 +137,18 @@ def change_impact(inputs: Inputs, revised: DataFrame, settings: Settings) -> Dat
 
     Both lexicons are applied in one pass over the articles, and mentions are counted once.
     """
-    articles = clean_articles(inputs.news, settings.null_text)
-    for name, lexicon in (("old_topic", inputs.lexicon), ("new_topic", revised)):
-        topical = with_article_topic(articles, lexicon_matcher(lexicon, settings), settings)
-        articles = topical.select(*articles.columns, F.col("categoria_2").alias(name))
-    companies = searchable_companies(inputs.companies, settings)
-    links = count_mentions(inputs.links, companies, searchable_articles(articles), settings)
+    matchers = {
+        "old_topic": lexicon_matcher(inputs.lexicon, settings),
+        "new_topic": lexicon_matcher(revised, settings),
+    }
+
+    def with_both_topics(articles: DataFrame) -> DataFrame:
+        for name, matcher in matchers.items():
+            topical = with_article_topic(articles, matcher, settings)
+            articles = topical.select(*articles.columns, F.col("categoria_2").alias(name))
+        return articles
+
+    links = count_mentions(inputs, settings, with_both_topics)
     categories = {
         "old_categoria": final_category(F.col("old_topic")),
         "new_categoria": final_category(F.col("new_topic")),
@@ -156,7 +166,7 @@ def _total_hits(entry: Column) -> Column:
 
 
 def _forms(spark: SparkSession, matcher: TermMatcher) -> DataFrame:
-    """Every term with each of its endings. A form's hits go to the first listed term that has it."""
+    """Every term in each of its forms. The first listed term with a form wins that form's hits."""
     rows, seen = [], set()
     for topic, terms in matcher.terms.items():
         for term in terms:

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsrank.config import Settings
 from newsrank.functions.columns import computed_once
-from newsrank.functions.names import clean_name, folded_texts, folded_words, holds_name, trade_name
-from newsrank.operators.cleaning import clean_articles, distinct_companies, distinct_links
-from newsrank.operators.counting import links_with_text, searchable_articles
+from newsrank.functions.names import folded_texts, folded_words, holds_name, trade_name
+from newsrank.operators.cleaning import (
+    TEXT_COLUMNS,
+    clean_articles,
+    distinct_companies,
+    distinct_links,
+)
+from newsrank.operators.counting import count_mentions, mentions
 from newsrank.operators.skew import lookup
 from newsrank.schemas import LINK_KEY, Inputs
 from newsrank.sources.scratch import materialize
@@ -47,25 +53,16 @@ def discover_links(inputs: Inputs) -> DataFrame:
     )
 
 
-def name_match_audit(inputs: Inputs) -> DataFrame:
+def name_match_audit(inputs: Inputs, settings: Settings) -> DataFrame:
     """Per client, the links on which the substring rule and the trade-name rule agree or differ.
 
     Substring only suggests a false mention inside another word; word only, a missed mention.
     """
-    companies = _with_trade_name(inputs.companies).select(
-        "nit", clean_name("nombre").alias("name"), "trade_name"
-    )
-    folded = folded_texts("news_title", "news_text_content")
-    articles = searchable_articles(clean_articles(inputs.news).withColumn("folded", folded))
-    name = F.nullif("name", F.lit(""))
-    rules = links_with_text(inputs.links, companies, articles).select(
-        "nit",
-        (F.contains("lower_title", name) | F.contains("lower_body", name)).alias("substring"),
-        holds_name("folded", "trade_name").alias("word"),
+    rules = count_mentions(inputs, settings, with_folded_text).select(
+        "nit", mentions("name").alias("substring"), holds_name("folded", "trade_name").alias("word")
     )
     substring, word = F.col("substring"), F.col("word")
-    per_company = rules.fillna(False).groupBy("nit")
-    return per_company.agg(
+    return rules.groupBy("nit").agg(
         F.count("*").alias("n_links"),
         F.count_if(substring & word).alias("n_both"),
         F.count_if(substring & ~word).alias("n_substring_only"),
@@ -73,6 +70,11 @@ def name_match_audit(inputs: Inputs) -> DataFrame:
     )
 
 
+def with_folded_text(articles: DataFrame) -> DataFrame:
+    """Add `folded`: title and body in the form in which `holds_name` searches them."""
+    return articles.withColumn("folded", folded_texts(*TEXT_COLUMNS))
+
+
 def _with_trade_name(companies: DataFrame) -> DataFrame:
     return computed_once(distinct_companies(companies), {"trade_name": trade_name("nombre")})
 
@@ -87,7 +89,7 @@ def _name_words(names: DataFrame) -> DataFrame:
 
 def _possible_names(articles: DataFrame, name_words: DataFrame) -> DataFrame:
     """The runs of name words with the first word and length of some name, by article and field."""
-    fields = F.posexplode(F.array("news_title", "news_text_content")).alias("field", "text")
+    fields = F.posexplode(F.array(*TEXT_COLUMNS)).alias("field", "text")
     words = articles.select("new_id", fields).select(
         "new_id", "field", F.posexplode(folded_words("text")).alias("at", "word")
     )

@@ -1,7 +1,7 @@
 """The network of companies that articles name together.
 
 All functions take the naming links: distinct `(nit, new_id)` where the article names the company.
-A round-up naming n companies stands for n * (n - 1) / 2 pairs. Groups and influence are therefore
+An article naming n companies stands for n * (n - 1) / 2 pairs. Groups and influence are therefore
 computed through the articles, at a cost linear in the links; pairs are formed only where they are
 what is asked for, and then in tiles over many tasks.
 """
@@ -125,7 +125,8 @@ def _partner_counts(shared: DataFrame, nodes: DataFrame) -> DataFrame:
         F.col("new_id") != F.col("largest")
     )
     listed = tiled_join(smaller, members, "new_id").select("nit", "largest", "partner").distinct()
-    further = lookup(listed, members.toDF("largest", "partner"), ["largest", "partner"], "left_anti")
+    membership = ["largest", "partner"]
+    further = lookup(listed, members.toDF(*membership), membership, "left_anti")
     return largest.join(further.groupBy("nit").count(), "nit", "left").select(
         "nit", (F.col("n_others") + F.zeroifnull("count")).alias("n_partners")
     )

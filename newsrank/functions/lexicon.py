@@ -68,7 +68,8 @@ class TermMatcher:
         if not terms:
             return F.lit("")
         reach = max(self._longest_hit(term) for term in terms) + 1
-        start = f"[^a-z](?={_any_prefix({self._prefix(term) for term in terms})})"
+        prefixes = {self._prefix(term) for term in terms}
+        start = f"[^a-z]{_could_begin(prefixes)}(?={_any_prefix(prefixes)})"
         stretch = f"(?s){start}(?:.{{0,{reach}}}?{start})*+.{{0,{reach}}}"
         text = F.concat(F.lit(" "), strip_accents(lowered) if self.fold_accents else lowered)
         stretches = F.regexp_extract_all(text, F.lit(stretch), 0)
@@ -76,10 +77,12 @@ class TermMatcher:
 
     def hits(self, excerpt: Column | str, topic: str) -> Column:
         """The text of each of the topic's hits in an `excerpt`; none for an unknown topic."""
-        forms = [self._pattern(self._normalize(term)) for term in self.terms.get(topic, [])]
-        if not forms:
+        terms = [self._normalize(term) for term in self.terms.get(topic, [])]
+        if not terms:
             return F.array().cast("array<string>")
-        pattern = f"{_NOT_INSIDE_WORD}(?:{'|'.join(forms)}){self._ending}(?!{_WORD_CHARACTER})"
+        start = _could_begin({self._prefix(term) for term in terms}) + _NOT_INSIDE_WORD
+        forms, endings = "|".join(map(self._pattern, terms)), "|".join(self.endings)
+        pattern = f"{start}(?:{forms})(?:{endings})?(?!{_WORD_CHARACTER})"
         return F.regexp_extract_all(excerpt, F.lit(pattern), 0)
 
     def count(self, excerpt: Column | str, topic: str) -> Column:
@@ -95,10 +98,6 @@ class TermMatcher:
         """The term with no ending and with each allowed one, as `hits` would give it."""
         return [self._normalize(term) + ending for ending in ("", *self.endings)]
 
-    @property
-    def _ending(self) -> str:
-        return f"(?:{'|'.join(self.endings)})?"
-
     def _normalize(self, term: str) -> str:
         return term.lower().translate(_UNACCENT) if self.fold_accents else term.lower()
 
@@ -114,6 +113,13 @@ class TermMatcher:
         return len(term) + max(map(len, self.endings), default=0)
 
 
+def _could_begin(prefixes: Iterable[str]) -> str:
+    """A cheap look at the next few characters that rules out most positions."""
+    by_position = itertools.islice(zip(*prefixes, strict=False), 6)
+    classes = (f"[{re.escape(''.join(sorted(set(seen))))}]" for seen in by_position)
+    return f"(?={''.join(classes)})"
+
+
 def _any_prefix(prefixes: Iterable[str], depth: int = 2) -> str:
     """An alternation that branches on the first letters, so that few prefixes are tried in full."""
     prefixes = sorted(prefixes)

@@ -49,8 +49,9 @@ def as_search_pattern(term: Column) -> Column:
     so one bad name cannot fail a run. So is one with a backslash that only happens to form one of
     Java's rarer escapes with the next letter.
     """
-    pattern = F.concat(F.lit("(?iU)"), term)
-    literal = F.concat(F.lit("(?iU)"), F.regexp_replace(term, r"\p{Punct}", r"\\$0"))
+    flags = F.lit("(?diU)")
+    pattern = F.concat(flags, term)
+    literal = F.concat(flags, F.regexp_replace(term, r"\p{Punct}", r"\\$0"))
     compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
     is_pattern = compiled.isNotNull() & ~term.rlike(_STRAY_BACKSLASH)
     return F.when(term != "", F.when(is_pattern, pattern).otherwise(literal))

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,19 +20,19 @@ def cluster_articles(articles: DataFrame, k: int = 12, n_words: int = 4_000) ->
     A word counts once per article, weighted by its rarity, so that a name repeated throughout an
     article does not outweigh its subject.
     """
-    worded = materialize(with_words(articles).select("new_id", F.array_distinct("words").alias("words")))
-    # The small constant gives an article without weighted words a direction.
-    worded = worded.withColumn("constant", F.lit(0.01))
+    held = F.array_distinct("words").alias("words")
+    worded = materialize(with_words(articles).select("new_id", held))
     if worded.isEmpty():
         return worded.select("new_id", F.lit(0).alias("cluster_id"))
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="present", vocabSize=n_words),
-        IDF(inputCol="present", outputCol="weighted"),
-        VectorAssembler(inputCols=["weighted", "constant"], outputCol="directed"),
-        Normalizer(inputCol="directed", outputCol="features"),
-        KMeans(k=k, distanceMeasure="cosine", maxIter=15, seed=SEED, predictionCol="cluster_id"),
-    ]
-    return Pipeline(stages=stages).fit(worded).transform(worded).select("new_id", "cluster_id")
+    vectorizer = CountVectorizer(inputCol="words", outputCol="present", vocabSize=n_words)
+    present = materialize(vectorizer.fit(worded).transform(worded).drop("words"))
+    # The empty word, which every article holds, gives one without other words a direction.
+    rarity = IDF(inputCol="present").fit(present).idf + 0.01
+    weigh = ElementwiseProduct(inputCol="present", outputCol="weighted", scalingVec=rarity)
+    normalize = Normalizer(inputCol="weighted", outputCol="features")
+    points = normalize.transform(weigh.transform(present))
+    means = KMeans(k=k, distanceMeasure="cosine", maxIter=15, seed=SEED, predictionCol="cluster_id")
+    return means.fit(points).transform(points).select("new_id", "cluster_id")
 
 
 def segment_companies(classified: DataFrame, settings: Settings, k: int = 8) -> DataFrame:
@@ -42,7 +41,8 @@ def segment_companies(classified: DataFrame, settings: Settings, k: int = 8) ->
     shares = F.array(*(F.avg((category == label).cast("int")) for label in settings.categories))
     per_client = classified.where(is_relevant()).groupBy("nit")
     profiles = materialize(per_client.agg(F.count("*").alias("n_relevant"), shares.alias("shares")))
-    if profiles.isEmpty():
+    # Spark's k-means needs two different points.
+    if profiles.select("shares").distinct().count() < 2:
         return profiles.select("nit", "n_relevant", F.lit(0).alias("segment_id"))
     points = profiles.withColumn("features", array_to_vector("shares"))
     model = KMeans(k=k, tol=1e-3, seed=SEED, predictionCol="segment_id").fit(points)

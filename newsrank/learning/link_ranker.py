@@ -11,17 +11,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsrank.analytics.names import with_folded_text
 from newsrank.config import Settings
 from newsrank.functions import urls
-from newsrank.functions.names import folded_texts, holds_name, trade_name
-from newsrank.operators.classification import classify
-from newsrank.operators.counting import (
-    MENTION_COLUMNS,
-    count_mentions,
-    counted_articles,
-    searchable_companies,
-)
+from newsrank.functions.names import holds_name
+from newsrank.operators.classification import with_relevance
+from newsrank.operators.counting import MENTION_COLUMNS, count_mentions
 from newsrank.operators.ordering import numbered
+from newsrank.operators.topics import lexicon_matcher, with_article_topic
 from newsrank.schemas import LINK_KEY, Inputs
 from newsrank.sources.scratch import materialize
 from newsrank.sources.warehouse import Warehouse
@@ -39,14 +36,12 @@ def link_features(inputs: Inputs, settings: Settings) -> DataFrame:
     Beside the rule-based counts and labels they include the site, and whether the client's trade
     name occurs, which catches the mentions that an unusual legal form hides from the rules.
     """
-    companies = searchable_companies(inputs.companies, settings)
-    articles = counted_articles(inputs.news, inputs.lexicon, settings)
-    links = count_mentions(
-        inputs.links,
-        companies.withColumn("trade_name", trade_name("nombre")),
-        articles.withColumn("folded", folded_texts("lower_title", "lower_body")),
-        settings,
-    )
+    matcher = lexicon_matcher(inputs.lexicon, settings)
+
+    def describe(articles: DataFrame) -> DataFrame:
+        return with_folded_text(with_article_topic(articles, matcher, settings))
+
+    links = with_relevance(count_mentions(inputs, settings, describe))
     facts = {
         "evidence": F.concat_ws(" ", "categoria_1", holds_name("folded", "trade_name")),
         "topic": F.col("categoria_2"),
@@ -56,7 +51,7 @@ def link_features(inputs: Inputs, settings: Settings) -> DataFrame:
     }
     traits = [F.concat_ws("=", F.lit(name), value) for name, value in facts.items()]
     # Every link has the empty trait, so the model always has one to fit.
-    return classify(links, settings).select(*LINK_KEY, F.array(F.lit(""), *traits).alias("traits"))
+    return links.select(*LINK_KEY, F.array(F.lit(""), *traits).alias("traits"))
 
 
 def train(features: DataFrame, verdicts: DataFrame) -> PipelineModel | None:
@@ -65,9 +60,9 @@ def train(features: DataFrame, verdicts: DataFrame) -> PipelineModel | None:
     n_examples = examples.count()
     if not n_examples:
         return None
-    enough = min(_MIN_EXAMPLES, n_examples)
+    traits = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", minDF=enough, vocabSize=_MAX_TRAITS),
+        traits.setMinDF(min(_MIN_EXAMPLES, n_examples)),
         LogisticRegression(labelCol="useful", regParam=0.02, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(examples)

@@ -29,7 +29,8 @@ def discover_topics(
     """
     held = F.array_distinct(words(*TEXT_COLUMNS, min_length=MIN_CONTENT_WORD)).alias("words")
     worded = materialize(articles.select("new_id", held))
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=n_words, maxDF=0.5)
+    half = max(worded.count() // 2, 1)
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=n_words, maxDF=half)
     vectorizer = counter.fit(worded)
     vocabulary = vectorizer.vocabulary
     if not vocabulary:

@@ -3,6 +3,8 @@
 Meanings are learned by reflective random indexing (Cohen, Schvaneveldt and Widdows, 2010). Every
 word has a fixed random signature, an article is the weighted sum of its words' signatures, and a
 word's meaning is the mean of its articles. Being sums only, this needs no model in any one place.
+
+The two NumPy steps are nested functions, so executors need not have this package installed.
 """
 
 from __future__ import annotations
@@ -23,9 +25,11 @@ from newsrank.sources.scratch import materialize
 
 DIMENSIONS = 128
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def word_meanings(news: DataFrame, min_articles: int = 5) -> DataFrame:
-    """A `meaning` vector for each content word that occurs in enough articles, stored."""
+    """Each content word that occurs in enough articles, with their number `n` and its `meaning`."""
     counts = word_counts(news)
     vocabulary = word_rarity(counts, news).where(
         (F.col("n_articles") >= min_articles) & (F.length("word") >= MIN_CONTENT_WORD)
@@ -35,28 +39,8 @@ def word_meanings(news: DataFrame, min_articles: int = 5) -> DataFrame:
         .groupBy("new_id")
         .agg(F.collect_list(F.struct("word", "rarity")).alias("words"))
     )
-
-    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held = batch["words"].flatten()
-            codes = held.field("word").dictionary_encode().indices.to_numpy()
-            _, firsts, n_articles = np.unique(codes, return_index=True, return_counts=True)
-            known = held.take(firsts)
-            hashes = (hashlib.shake_128(word.encode()) for word in known.field("word").to_pylist())
-            packed = np.frombuffer(b"".join(h.digest(DIMENSIONS // 8) for h in hashes), np.uint8)
-            signs = np.unpackbits(packed).reshape(len(known), -1) * np.float32(2) - 1
-            signs *= known.field("rarity").to_numpy()[:, None]
-            sums = np.zeros_like(signs)
-            for article in np.split(codes, np.cumsum(batch["words"].value_lengths())[:-1]):
-                vector = signs[article].sum(axis=0)
-                sums[article] += vector / (np.linalg.norm(vector) or 1)
-            means = pa.array(list(np.float32(sums / n_articles[:, None])), pa.list_(pa.float32()))
-            yield pa.record_batch({"word": known.field("word"), "n": n_articles, "meaning": means})
-
-    partial = articles.select("words").mapInArrow(
-        average, "word string, n bigint, meaning array<float>"
-    )
-    return materialize(partial.groupBy("word").agg(F.sum("n").alias("n"), _mean_meaning("n")))
+    per_word = _meanings_per_batch(articles.select("words")).groupBy("word")
+    return materialize(per_word.agg(F.sum("n").alias("n"), _mean_meaning("n")))
 
 
 def term_neighbours(news: DataFrame, lexicon: DataFrame, k: int = 5) -> DataFrame:
@@ -75,32 +59,65 @@ def term_neighbours(news: DataFrame, lexicon: DataFrame, k: int = 5) -> DataFram
         .agg(F.collect_set("word").alias("words"), _mean_meaning("1"))
         .toArrow()
     )
-    # What all words have in common would make any two of them look alike.
-    common = 0.0
-    if terms.num_rows:
-        common = np.array(meanings.agg(_mean_meaning("n")).first()[0])
+    average = np.array(meanings.agg(_mean_meaning("n")).first()[0], dtype=float)
+    unmatched = meanings.where(~matcher.hits_any_topic(F.col("word")))
+    proposals = _closest_per_batch(unmatched, terms, average, k)
+    others = proposals.where(~F.array_contains("words", F.col("neighbour"))).drop("words")
+    return top_k(others, ["topic", "term"], [F.desc("similarity"), F.asc("neighbour")], k)
+
+
+def _meanings_per_batch(articles: DataFrame) -> DataFrame:
+    """Each word's number of articles and their mean vector, within each batch of articles."""
+
+    def signatures(names: list[str]) -> np.ndarray:
+        digests = (hashlib.shake_128(name.encode()).digest(DIMENSIONS // 8) for name in names)
+        bits = np.unpackbits(np.frombuffer(b"".join(digests), np.uint8)).reshape(-1, DIMENSIONS)
+        return bits * np.float32(2) - 1
+
+    def average(batches: Batches) -> Batches:
+        for batch in batches:
+            held = batch["words"].flatten()
+            codes = held.field("word").dictionary_encode().indices.to_numpy()
+            _, firsts, n_articles = np.unique(codes, return_index=True, return_counts=True)
+            names, rarities = held.take(firsts).flatten()
+            weighted = signatures(names.to_pylist())
+            weighted *= rarities.to_numpy()[:, None]
+            means = np.zeros_like(weighted)
+            for article in np.split(codes, np.cumsum(batch["words"].value_lengths())[:-1]):
+                vector = weighted[article].sum(axis=0)
+                means[article] += vector / (np.linalg.norm(vector) or 1)
+            means /= n_articles[:, None]
+            yield pa.record_batch({"word": names, "n": n_articles, "meaning": list(means)})
+
+    return articles.mapInArrow(average, "word string, n bigint, meaning array<float>")
+
+
+def _closest_per_batch(
+    meanings: DataFrame, terms: pa.Table, origin: np.ndarray, k: int
+) -> DataFrame:
+    """Each term's closest words within each batch: `k`, and spares for the term's own words.
+
+    Angles are taken from `origin`, the average meaning, or any two words would look alike.
+    """
     n_best = k + max(map(len, terms["words"]), default=0)
 
     def directions(vectors: pa.Array) -> np.ndarray:
-        centred = np.stack(vectors.to_numpy(zero_copy_only=False)) - common
+        centred = np.stack(vectors.to_numpy(zero_copy_only=False)) - origin
         return centred / np.maximum(np.linalg.norm(centred, axis=1, keepdims=True), 1e-9)
 
-    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def closest(batches: Batches) -> Batches:
         for batch in batches:
             candidates = directions(batch["meaning"])
-            for some in filter(len, terms.to_batches(max_chunksize=500)):
-                cosines = directions(some["meaning"]) @ candidates.T
+            for some_terms in filter(len, terms.to_batches(max_chunksize=500)):
+                cosines = directions(some_terms["meaning"]) @ candidates.T
                 best = np.argsort(-cosines, axis=1)[:, :n_best]
-                rows, columns = np.repeat(np.arange(len(some)), best.shape[1]), best.ravel()
-                found = some.drop_columns("meaning").take(rows)
+                rows, columns = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
+                found = some_terms.drop_columns("meaning").take(rows)
                 found = found.append_column("neighbour", batch["word"].take(columns))
                 yield found.append_column("similarity", pa.array(cosines[rows, columns]))
 
-    proposals = meanings.where(~matcher.hits_any_topic(F.col("word"))).mapInArrow(
-        closest, "topic string, term string, words array<string>, neighbour string, similarity double"
-    )
-    others = proposals.where(~F.array_contains("words", F.col("neighbour"))).drop("words")
-    return top_k(others, ["topic", "term"], [F.desc("similarity"), F.asc("neighbour")], k)
+    schema = "topic string, term string, words array<string>, neighbour string, similarity double"
+    return meanings.mapInArrow(closest, schema)
 
 
 def _mean_meaning(weight: str) -> Column:

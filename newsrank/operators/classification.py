@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsrank.config import CLIENT, DISCARDED, NO_TOPIC, OTHER, SECTOR, UNRELATED, Settings
 from newsrank.operators.counting import mentions
-from newsrank.operators.topics import with_dominant_topic, with_intensities, with_topic_flags
+from newsrank.operators.topics import intensities, with_dominant_topic, with_topic_flags
 
 LABEL_COLUMNS = ["categoria_1", "categoria_2", "categoria_2_f"]
 
@@ -38,7 +38,7 @@ def classify(counted: DataFrame, settings: Settings) -> DataFrame:
     return (
         with_relevance(counted)
         .transform(with_topic_flags, settings)
-        .transform(with_intensities, settings)
+        .withColumns(intensities(settings))
         .transform(with_dominant_topic, settings)
         .withColumn("categoria_2_f", final_category(F.col("categoria_2")))
     )

@@ -7,12 +7,16 @@ article, before that join, and the bodies are dropped right after it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsrank.config import Settings
+from newsrank.functions.names import clean_name, trade_name
 from newsrank.functions.text import as_search_pattern, count_literal, count_pattern
-from newsrank.operators.cleaning import clean_articles, company_profiles, distinct_links
+from newsrank.operators.cleaning import clean_articles, distinct_companies, distinct_links
 from newsrank.operators.skew import crowded_keys, lookup, salted_join
 from newsrank.operators.topics import lexicon_matcher, topic_count_columns, with_topic_counts
 from newsrank.schemas import Inputs
@@ -20,9 +24,9 @@ from newsrank.schemas import Inputs
 # An article with more links than this is searched by several tasks.
 SEARCHED_LINKS_PER_TASK = 10_000
 
-# What is searched (company column by count name) and where (prepared text by count name).
+# What is searched (company column by count name) and where (article column by count name).
 _TERMS = {"name": "nombre", "sect": "subsec", "ciiu": "desc_ciuu_grupo"}
-_TEXTS = {"tittle": "lower_title", "text": "lower_body"}
+_TEXTS = {"tittle": "news_title", "text": "news_text_content"}
 
 MENTION_COLUMNS = [f"count_{term}_{text}" for term in _TERMS for text in _TEXTS]
 
@@ -38,64 +42,49 @@ def count_table_columns(settings: Settings) -> list[str]:
     ]
 
 
-def searchable_companies(companies: DataFrame, settings: Settings) -> DataFrame:
-    """One row per company with its cleaned name and its three search terms."""
-    prepare = as_search_pattern if settings.names_as_patterns else F.lower
-    terms = [prepare(F.col(column)).alias(f"{term}_term") for term, column in _TERMS.items()]
-    return company_profiles(companies).select("nit", "nombre", *terms)
-
-
-def searchable_articles(articles: DataFrame) -> DataFrame:
-    """Clean articles with lower-cased copies of title and body, in place of the body."""
-    lowered = {"lower_title": F.lower("news_title"), "lower_body": F.lower("news_text_content")}
-    return articles.withColumns(lowered).drop("news_text_content")
-
-
-def counted_articles(news: DataFrame, lexicon: DataFrame, settings: Settings) -> DataFrame:
-    """Searchable articles with their topic counts: all the work that does not depend on links."""
-    articles = clean_articles(news, settings.null_text)
-    matcher = lexicon_matcher(lexicon, settings)
-    return searchable_articles(with_topic_counts(articles, matcher, settings))
-
-
 def valid_links(links: DataFrame, companies: DataFrame, articles: DataFrame) -> DataFrame:
     """Each distinct link with the one row of its company and its article; others are dropped."""
     return lookup(lookup(distinct_links(links), companies, "nit"), articles, "new_id")
 
 
-def links_with_text(links: DataFrame, companies: DataFrame, articles: DataFrame) -> DataFrame:
-    """`valid_links` for articles that still carry text to be searched."""
-    crowded = crowded_keys(links, "new_id", SEARCHED_LINKS_PER_TASK)
-    return salted_join(lookup(distinct_links(links), companies, "nit"), articles, "new_id", crowded)
+def search_terms(companies: DataFrame, settings: Settings) -> DataFrame:
+    """One row per company with its cleaned name, its trade name and its three search terms."""
+    prepare = as_search_pattern if settings.names_as_patterns else F.lower
+    terms = [prepare(F.col(column)).alias(f"{term}_term") for term, column in _TERMS.items()]
+    names = {"nombre": clean_name("nombre"), "trade_name": trade_name("nombre")}
+    return distinct_companies(companies).withColumns(names).select("nit", *names, *terms)
 
 
 def count_mentions(
-    links: DataFrame, companies: DataFrame, articles: DataFrame, settings: Settings
+    inputs: Inputs, settings: Settings, describe: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
-    """Join raw links to searchable companies and articles, and count each term in each text."""
+    """Every valid link with its company's names, its clean article and the six mention counts.
+
+    `describe` adds columns to the clean articles, once per article, before they meet their links.
+    The lexicon is not read.
+    """
+
+    def prepare(news: DataFrame) -> DataFrame:
+        articles = clean_articles(news, settings.null_text)
+        lowered = {f"lower_{text}": F.lower(column) for text, column in _TEXTS.items()}
+        return (describe(articles) if describe else articles).withColumns(lowered)
+
     count = count_pattern if settings.names_as_patterns else count_literal
     counts = {
-        f"count_{term}_{text}": count(F.col(column), F.col(f"{term}_term"))
+        f"count_{term}_{text}": count(F.col(f"lower_{text}"), F.col(f"{term}_term"))
         for term in _TERMS
-        for text, column in _TEXTS.items()
+        for text in _TEXTS
     }
-    return links_with_text(links, companies, articles).withColumns(counts)
-
-
-def link_mentions(inputs: Inputs, settings: Settings) -> DataFrame:
-    """Mention counts, source and date of every valid link. The lexicon is not read."""
-    companies = searchable_companies(inputs.companies, settings)
-    articles = searchable_articles(clean_articles(inputs.news, settings.null_text))
-    counted = count_mentions(inputs.links, companies, articles, settings)
-    return counted.select("nit", "new_id", *MENTION_COLUMNS, "fuente", "news_date")
+    links = lookup(distinct_links(inputs.links), search_terms(inputs.companies, settings), "nit")
+    crowded = crowded_keys(inputs.links, "new_id", SEARCHED_LINKS_PER_TASK)
+    return salted_join(links, inputs.news, "new_id", crowded, prepare).withColumns(counts)
 
 
 def count_links(inputs: Inputs, settings: Settings) -> DataFrame:
     """The count table: one row per valid link with its mention counts and topic counts."""
-    companies = searchable_companies(inputs.companies, settings)
-    articles = counted_articles(inputs.news, inputs.lexicon, settings)
-    counted = count_mentions(inputs.links, companies, articles, settings)
-    return counted.select(count_table_columns(settings))
+    matcher = lexicon_matcher(inputs.lexicon, settings)
+    count_topics = partial(with_topic_counts, matcher=matcher, settings=settings)
+    return count_mentions(inputs, settings, count_topics).select(count_table_columns(settings))
 
 
 def mentions(term: str) -> Column:

@@ -54,5 +54,5 @@ def _contest(
         .when(beaten.isNull(), INSERTED)
         .otherwise(UPDATED)
     )
-    judged = contenders.withColumns({"outcome": outcome, "_place": F.row_number().over(contest)})
-    return judged.where(F.col("_place") == 1).drop("_place", "_is_change")
+    placed = contenders.withColumns({"outcome": outcome, "_place": F.row_number().over(contest)})
+    return placed.where(F.col("_place") == 1).drop("_place", "_is_change")

@@ -46,8 +46,9 @@ def running_total(
     if crowded is None:
         return rows.withColumn(name, total)
     ordinary = lookup(rows, crowded, key, "left_anti").withColumn(name, total)
-    large = _running_total_by_range(lookup(rows, crowded, key, "left_semi"), key, order, amount, name)
-    return ordinary.unionByName(large).select(*rows.columns, name)
+    large = lookup(rows, crowded, key, "left_semi")
+    split = _running_total_by_range(large, key, order, amount, name)
+    return ordinary.unionByName(split).select(*rows.columns, name)
 
 
 def _running_total_by_range(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,9 @@ from newsrank.sources.scratch import materialize
 BROADCAST_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD = 64
 
+# Up to this many crowded keys become a constant of the plan; more are kept as a stored table.
+_LISTED_KEYS = 1_000
+
 
 def lookup(
     rows: DataFrame, details: DataFrame, keys: str | Sequence[str], how: str = "inner"
@@ -40,7 +43,7 @@ def lacking_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 
 
 def fits_broadcast(details: DataFrame, key: str) -> bool:
-    """Whether the keys of a stored table, with a few numbers each, are small enough to broadcast."""
+    """Whether a stored table's keys, with a few numbers each, are small enough to broadcast."""
     return details.agg(F.zeroifnull(F.sum(_row_bytes(key)))).first()[0] <= BROADCAST_BYTES
 
 
@@ -76,30 +79,38 @@ def crowded_keys(rows: DataFrame, key: str, rows_per_task: int) -> DataFrame | N
         .agg(F.ceil(F.count("*") / rows_per_task).alias("n_slices"))
         .where(F.col("n_slices") > 1)
     )
-    return None if crowded.isEmpty() else materialize(crowded)
+    listed = crowded.limit(_LISTED_KEYS + 1).toArrow()
+    if listed.num_rows > _LISTED_KEYS:
+        return materialize(crowded)
+    return rows.sparkSession.createDataFrame(listed) if listed.num_rows else None
 
 
 def salted_join(
-    rows: DataFrame, details: DataFrame, key: str, crowded: DataFrame | None
+    rows: DataFrame,
+    details: DataFrame,
+    key: str,
+    crowded: DataFrame | None,
+    prepare: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Inner join for wide `details`, one per key, that make every joined row costly to process.
+    """Inner join with `prepare(details)`: one wide row per key that is costly for every match.
 
     The cost is not visible in the size of `rows`, so adaptive execution would not split it. The
-    `crowded` keys are therefore salted and their details repeated once per slice. All other
-    details stay where they are partitioned, and none is ever broadcast.
+    `crowded` keys are therefore salted, and their details prepared apart and repeated once per
+    slice. All other details stay where `prepare` has partitioned them and are never broadcast.
     """
+    prepared = prepare(details).hint("merge")
     if crowded is None:
-        return rows.join(details.hint("merge"), key)
-    ordinary = lookup(rows, crowded, key, "left_anti").join(details.hint("merge"), key)
+        return rows.join(prepared, key)
+    ordinary = lookup(rows, crowded, key, "left_anti").join(prepared, key)
     scattered = lookup(rows, crowded, key).select(
         *rows.columns, F.pmod(F.xxhash64(*rows.columns), "n_slices").alias("_slice")
     )
     repeated = (
-        details.join(crowded, key, "left_semi")
+        prepare(lookup(details, crowded, key, "left_semi"))
         .join(crowded, key)
         .withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
     )
-    salted = scattered.join(repeated.hint("merge"), [key, "_slice"])
+    salted = spread(scattered, key, "_slice").join(repeated.hint("merge"), [key, "_slice"])
     return ordinary.unionByName(salted.drop("_slice", "n_slices"))
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsrank.config import NO_TOPIC, Settings
-from newsrank.functions.lexicon import PLURAL_ENDINGS, TermMatcher, collect_terms
 from newsrank.functions.columns import computed_once
+from newsrank.functions.lexicon import PLURAL_ENDINGS, TermMatcher, collect_terms
 
 _TITLE, _BODY = "_title_excerpt", "_body_excerpt"
 _HITS_BY_TOPIC = "array<struct<topic:string,title_hits:array<string>,body_hits:array<string>>>"
@@ -24,7 +24,7 @@ def with_topic_counts(articles: DataFrame, matcher: TermMatcher, settings: Setti
     for topic in settings.topics:
         counts[topic.title_count] = matcher.count(_TITLE, topic.key)
         counts[topic.body_count] = matcher.count(_BODY, topic.key)
-    return _from_excerpts(articles, matcher, counts)
+    return _with_excerpts(articles, matcher).withColumns(counts).drop(_TITLE, _BODY)
 
 
 def with_topic_hits(articles: DataFrame, matcher: TermMatcher, name: str) -> DataFrame:
@@ -33,7 +33,8 @@ def with_topic_hits(articles: DataFrame, matcher: TermMatcher, name: str) -> Dat
         F.struct(F.lit(topic), matcher.hits(_TITLE, topic), matcher.hits(_BODY, topic))
         for topic in matcher.terms
     ]
-    return _from_excerpts(articles, matcher, {name: F.array(*entries).cast(_HITS_BY_TOPIC)})
+    hits = {name: F.array(*entries).cast(_HITS_BY_TOPIC)}
+    return computed_once(_with_excerpts(articles, matcher), hits).drop(_TITLE, _BODY)
 
 
 def topic_hits(articles: DataFrame, matcher: TermMatcher, *kept: str) -> DataFrame:
@@ -64,15 +65,12 @@ def with_topic_flags(counted: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def with_intensities(counted: DataFrame, settings: Settings) -> DataFrame:
-    """Add, per category, its hits with those in the title weighted up."""
-    return counted.withColumns(
-        {
-            topic.intensity: settings.title_weight * F.col(topic.title_count)
-            + F.col(topic.body_count)
-            for topic in settings.topics
-        }
-    )
+def intensities(settings: Settings) -> dict[str, Column]:
+    """Per category, its counted hits with those in the title weighted up."""
+    return {
+        topic.intensity: settings.title_weight * F.col(topic.title_count) + F.col(topic.body_count)
+        for topic in settings.topics
+    }
 
 
 def with_dominant_topic(rows: DataFrame, settings: Settings) -> DataFrame:
@@ -87,7 +85,7 @@ def with_dominant_topic(rows: DataFrame, settings: Settings) -> DataFrame:
 
 def with_article_topic(articles: DataFrame, matcher: TermMatcher, settings: Settings) -> DataFrame:
     """Add the intensities and the dominant topic, leaving out the counts behind them."""
-    weighed = with_intensities(with_topic_counts(articles, matcher, settings), settings)
+    weighed = computed_once(with_topic_counts(articles, matcher, settings), intensities(settings))
     return with_dominant_topic(weighed, settings).drop(*topic_count_columns(settings))
 
 
@@ -96,11 +94,6 @@ def topic_count_columns(settings: Settings) -> list[str]:
     return [name for topic in settings.topics for name in (topic.title_count, topic.body_count)]
 
 
-def _from_excerpts(
-    articles: DataFrame, matcher: TermMatcher, columns: dict[str, Column]
-) -> DataFrame:
-    excerpts = {
-        _TITLE: matcher.excerpt(F.lower("news_title")),
-        _BODY: matcher.excerpt(F.lower("news_text_content")),
-    }
-    return computed_once(articles.withColumns(excerpts), columns).drop(*excerpts)
+def _with_excerpts(articles: DataFrame, matcher: TermMatcher) -> DataFrame:
+    title, body = F.lower("news_title"), F.lower("news_text_content")
+    return articles.withColumns({_TITLE: matcher.excerpt(title), _BODY: matcher.excerpt(body)})

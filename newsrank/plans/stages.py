@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from newsrank.config import Settings
 from newsrank.operators.classification import classify, with_relevance
-from newsrank.operators.counting import count_links, link_mentions
+from newsrank.operators.counting import count_links, count_mentions
 from newsrank.operators.ranking import with_scores
 from newsrank.operators.signals import signal_inputs, with_signals
 from newsrank.schemas import Inputs
@@ -15,7 +15,7 @@ from newsrank.sources.scratch import materialize
 
 def links_with_relevance(inputs: Inputs, settings: Settings) -> DataFrame:
     """Every valid link with mention counts, source, date and relevance level, but no topics."""
-    return with_relevance(link_mentions(inputs, settings))
+    return with_relevance(count_mentions(inputs, settings))
 
 
 def classified_links(inputs: Inputs, settings: Settings) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsrank.analytics import coverage, names, network, wording
-from newsrank.operators.counting import link_mentions
+from newsrank.operators.counting import count_mentions
 from newsrank.plans.stages import classified_links
 from newsrank.queries import SETTINGS
 from newsrank.sources.tables import read_inputs, read_table
@@ -26,7 +26,7 @@ def sector_topic_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def coverage_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which a client is named far more often than in the two weeks before."""
-    return coverage.coverage_spikes(link_mentions(read_inputs(spark, folder), SETTINGS))
+    return coverage.coverage_spikes(count_mentions(read_inputs(spark, folder), SETTINGS))
 
 
 def trade_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ def discover_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def name_match_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per client, where the substring rule and whole-word matching of its name disagree."""
-    return names.name_match_audit(read_inputs(spark, folder))
+    return names.name_match_audit(read_inputs(spark, folder), SETTINGS)
 
 
 def sector_similarity(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,5 +64,5 @@ def alliance_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def company_influence(spark: SparkSession, folder: str) -> DataFrame:
     """How central each client is among the companies that the news names together."""
-    counted = link_mentions(read_inputs(spark, folder), SETTINGS)
+    counted = count_mentions(read_inputs(spark, folder), SETTINGS)
     return network.company_influence(network.naming_links(counted))

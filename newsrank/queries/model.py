@@ -31,14 +31,14 @@ def clean_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 def mention_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How often each link's title and body hold the client's name, subsector and industry."""
-    counted = counting.link_mentions(read_inputs(spark, folder), SETTINGS)
+    counted = counting.count_mentions(read_inputs(spark, folder), SETTINGS)
     return counted.select(*LINK_KEY, *counting.MENTION_COLUMNS)
 
 
 def mention_counts_as_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Mention counts with names and descriptions read as regular expressions, where they are."""
     settings = replace(SETTINGS, names_as_patterns=True)
-    counted = counting.link_mentions(read_inputs(spark, folder), settings)
+    counted = counting.count_mentions(read_inputs(spark, folder), settings)
     return counted.select(*LINK_KEY, *counting.MENTION_COLUMNS)
 
 

@@ -3,5 +3,6 @@
 SELECT * REPLACE (
     array_to_string(list_filter(
         regexp_extract_all(lower(nombre), '(?s)[\s\v\x{85}\pZ][\pL\pN_]+|.'),
-        lambda piece: NOT (length(piece) > 1 AND piece[2:] IN ('sa', 'ltd', 'ltda'))), '') AS nombre)
+        lambda piece: NOT (length(piece) > 1 AND piece[2:] IN ('sa', 'ltd', 'ltda'))
+    ), '') AS nombre)
 FROM company_rows

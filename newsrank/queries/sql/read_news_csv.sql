@@ -1,4 +1,4 @@
--- uses: judged_records
+-- uses: checked_records
 SELECT file_id,
        fields[list_position(header, 'new_id')] AS new_id,
        fields[list_position(header, 'news_url_absolute')] AS news_url_absolute,
@@ -6,5 +6,5 @@ SELECT file_id,
        fields[list_position(header, 'news_final_date')] AS news_final_date,
        fields[list_position(header, 'news_title')] AS news_title,
        fields[list_position(header, 'news_text_content')] AS news_text_content
-FROM judged_records
+FROM checked_records
 WHERE kind = 'news' AND record_no > 0 AND good

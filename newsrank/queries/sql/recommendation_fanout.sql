@@ -1,7 +1,8 @@
 -- uses: relevant_links, rank_links, valid_links
 SELECT 'equipo_demo' AS nombre_equipo, nit, new_id, participacion, categoria,
        row_number() OVER (
-           PARTITION BY nit ORDER BY score1 DESC NULLS LAST, percentile DESC, new_id) AS recomendacion
+           PARTITION BY nit
+           ORDER BY score1 DESC NULLS LAST, percentile DESC, new_id) AS recomendacion
 FROM (
     SELECT nit, new_id,
            coalesce(CASE categoria_2_f

@@ -5,6 +5,6 @@ FROM (
     SELECT nit,
            trim(regexp_replace(translate(lower(nombre), 'áéíóúü', 'aeiouu'),
                                '[^\pL\pN]+', ' ', 'g')) AS folded,
-           nullif(trim(regexp_split_to_array(folded || ' ', ' (sa|s a|sas|ltd|ltda|y cia) ')[1]), '')
+           nullif(trim(string_split_regex(folded || ' ', ' (sa|s a|sas|ltd|ltda|y cia) ')[1]), '')
                AS trade_name
     FROM company_rows)

@@ -66,10 +66,10 @@ def join_lines(lines: DataFrame) -> DataFrame:
         .select("file_id", "block", "inside", "earlier")
     )
 
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"], "\n")
+    own_lines = F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"]
     return (
         lookup(counted, blocks, ["file_id", "block"])
         .where(filled | (odd != F.col("inside")))
         .groupBy("file_id", "modified_at", (F.col("earlier") + true_ends).alias("record_no"))
-        .agg(F.regexp_replace(text, r"\r\z", "").alias("raw"))
+        .agg(F.regexp_replace(F.array_join(own_lines, "\n"), r"\r\z", "").alias("raw"))
     )

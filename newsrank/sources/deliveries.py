@@ -28,7 +28,7 @@ _LAYOUT = ["file_reason", "width", "positions", "nit_position"]
 
 
 def parse(files: DataFrame) -> DataFrame:
-    """Judge every file and record in rows of `schemas.CSV_FILES`.
+    """Check every file and record in rows of `schemas.CSV_FILES`.
 
     Each file gives a row with `record_no` 0, and a file that is not rejected whole one more for
     each record. `reason` is null for what is accepted. An accepted record has its `values` in the
@@ -38,7 +38,7 @@ def parse(files: DataFrame) -> DataFrame:
     split = computed_once(files, {"records": csv_records.records("csv_text")})
     read = F.when(F.col("file_reason").isNull(), F.col("records")).otherwise(F.array(header))
     numbered = F.posexplode(read).alias("record_no", "raw")
-    return _judge(_with_layout(split, header).select(*_FILE, *_LAYOUT, numbered))
+    return _check_records(_with_layout(split, header).select(*_FILE, *_LAYOUT, numbered))
 
 
 def parse_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
@@ -52,7 +52,8 @@ def parse_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     is_header = F.col("record_no") == 0
     layouts = _with_layout(records.where(is_header), F.col("raw")).select("file_id", *_LAYOUT)
     placed = lookup(records, materialize(layouts), "file_id")
-    return small.unionByName(_judge(placed.where(is_header | F.col("file_reason").isNull())))
+    large = _check_records(placed.where(is_header | F.col("file_reason").isNull()))
+    return small.unionByName(large)
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +117,7 @@ def _with_layout(files: DataFrame, header: Column) -> DataFrame:
     )
 
 
-def _judge(records: DataFrame) -> DataFrame:
+def _check_records(records: DataFrame) -> DataFrame:
     values = F.transform("positions", lambda position: csv_records.value(_nth("fields", position)))
     reason = (
         F.when(F.col("record_no") == 0, F.col("file_reason"))

@@ -62,7 +62,8 @@ def track_recrawl_topics(
         (F.lit("1970-01-01").cast("timestamp_ntz") - F.col("fetched_at")).alias("latest_first"),
         *(part for name in content for part in (F.col(name).isNull(), F.col(name))),
     )
-    readable = recrawls.withColumn("precedence", precedence).fillna(settings.null_text, TEXT_COLUMNS)
+    ordered = recrawls.withColumn("precedence", precedence)
+    readable = ordered.fillna(settings.null_text, TEXT_COLUMNS)
     versions = with_article_topic(readable, lexicon_matcher(lexicon, settings), settings).select(
         "new_id", F.struct("precedence", "fetched_at", "categoria_2").alias("version")
     )

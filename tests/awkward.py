@@ -43,7 +43,7 @@ _URLS = [
     *["https://www.diario.example/economia/1"] * 6,
     *("HTTPS://WWW.Diario.example:80/Economía/2", "http://www.diario.example/medio-ambiente/3"),
     *("https://prensa.test/economia/4", " https://prensa.test/2022/5 ", "https://intranet/a/b"),
-    *("x?u=http://portal.invalid/ir/https://otro.example/", "https://roto\n.example/ http://b.test/"),
+    *("x?u=http://ir.invalid/a/https://otro.example/", "https://roto\n.example/ http://b.test/"),
     *("https://sin-barra.example", "www.sin-esquema.example/x", "http:///x/y/", "", None),
 ]
 _DATES = [
@@ -78,18 +78,18 @@ def awkward_tables() -> dict[str, list[tuple]]:
     news = [article(new_id) for new_id in [*ids, *ids[:8], None, None]]
     news += [(*row[:-1], body) for row in news[8:14] for body in (None, "", row[-1])]
     news += [(f"reprint{number}", *news[20][1:]) for number in range(3)]
-    news += [("roundup", _URLS[0], None, "2022-08-01", "Pacto", "; ".join(filter(None, _NAMES[8:])))]
+    news += [("digest", _URLS[0], None, "2022-08-01", "Pacto", "; ".join(filter(None, _NAMES[8:])))]
 
     link_ids = [*ids, "late1", "late2", "unknown", None]
     links = [(dice.choice([*nits, 99, None]), dice.choice(link_ids)) for _ in range(260)]
-    links += [(5, new_id) for new_id in link_ids] + [(nit, "roundup") for nit in nits * 2]
+    links += [(5, new_id) for new_id in link_ids] + [(nit, "digest") for nit in nits * 2]
 
     recrawls = [(*article(new_id), instant()) for new_id in [*ids[:25], "late1", "late2"] * 3]
     recrawls += [(*row, start) for row in news[30:36] * 2]
     categories = ["Macroeconomia", "Alianzas", "Otra", "Innovacion", "otra", "Ninguna", None]
     rated = [link for link in links if None not in link]
 
-    deliveries = [
+    files = [
         *(("companies", _csv(dice, "companies", companies[at::2])) for at in range(2)),
         *(("news", _csv(dice, "news", news[at::4])) for at in range(4)),
         *(("links", _csv(dice, "links", links[at::5])) for at in range(5)),
@@ -102,14 +102,15 @@ def awkward_tables() -> dict[str, list[tuple]]:
     drafts = [
         json.dumps(LEXICON, indent=2),
         json.dumps({"reputacion": ["mercado", "ñandú"], "alianzas": ["puerto", None], "otro": []}),
-        *('{"alianzas": ["pacto", 1]}', '{"alianzas": null}', '[["pacto"]]', '{"alianzas": ["pa', ""),
+        *('{"alianzas": ["pacto", 1]}', '{"alianzas": null}', '[["pacto"]]'),
+        *('{"alianzas": ["pa', ""),
     ]
     return {
         "companies": companies + companies[:3],
         "news": news,
         "company_news": links,
         "topic_lexicon": list(LEXICON.items()),
-        "csv_files": [(at, kind, instant(), body) for at, (kind, body) in enumerate(deliveries, -1)],
+        "csv_files": [(at, kind, instant(), body) for at, (kind, body) in enumerate(files, -1)],
         "lexicon_files": list(enumerate(drafts)),
         "news_recrawls": recrawls,
         "topic_labels": [(dice.choice(link_ids[:-1]), dice.choice(categories)) for _ in range(150)],

@@ -25,16 +25,21 @@ def either_reader(request, spark, monkeypatch):
 def test_any_text_survives_a_round_trip_through_csv(spark, tmp_path, either_reader):
     dice = random.Random(3)
     pieces = ["a", "ñ", "📈", " ", ",", '"', '""', "\n", "\n\n", "\r\n", "\r", "\\", "nan"]
+    dialects = [("utf-8", csv.QUOTE_MINIMAL), ("utf-8-sig", csv.QUOTE_ALL)]
+
+    def text():
+        return "".join(dice.choices(pieces, k=dice.randint(0, 6))) or None
+
     expected = []
-    for number, encoding in enumerate(["utf-8", "utf-8-sig"]):
-        rows = [["".join(dice.choices(pieces, k=dice.randint(0, 6))) for _ in range(6)] for _ in range(50)]
+    for number, (encoding, quoting) in enumerate(dialects):
+        rows = [[text() for _ in range(6)] for _ in range(50)]
         rows[7][5] = "una línea más larga que un bloque\n" * 30
         columns = dice.sample(schemas.NEWS.names, 6) + ["lote"]
         with open(tmp_path / f"{number}.csv", "w", encoding=encoding, newline="") as file:
-            writer = csv.DictWriter(file, columns, quoting=[csv.QUOTE_MINIMAL, csv.QUOTE_ALL][number])
+            writer = csv.DictWriter(file, columns, quoting=quoting)
             writer.writeheader()
             writer.writerows(dict(zip(schemas.NEWS.names, row, strict=True)) for row in rows)
-        expected += [(number, at, *(text or None for text in row)) for at, row in enumerate(rows, 1)]
+        expected += [(number, at, *row) for at, row in enumerate(rows, 1)]
     parsed = deliveries.parse_folder(spark, str(tmp_path), "news")
     assert rows_of(deliveries.accepted(parsed, "news", "record_no")) == in_order(expected)
 
@@ -71,7 +76,8 @@ def test_a_corrected_file_leaves_the_quarantine(spark, warehouse):
 
 
 def test_files_with_any_name_are_told_apart(spark, tmp_path):
-    for name, text in {"enlaces 1.csv": "a", "007.csv": "b", "7.csv": "c", "sin nada.csv": ""}.items():
+    texts = {"enlaces 1.csv": "a", "007.csv": "b", "7.csv": "c", "sin nada.csv": ""}
+    for name, text in texts.items():
         (tmp_path / name).write_text(text)
     files = read_texts(spark, str(tmp_path), "csv").collect()
     assert sorted(file.text for file in files) == ["", "a", "b", "c"]

@@ -74,7 +74,8 @@ def test_article_date_needs_eight_digits_of_a_real_day(spark):
 
 
 def test_words_are_runs_of_letters(spark):
-    check(spark, text.words, {"Año 2022: CAMIÓN_de i+d": ["año", "camión", "de", "i", "d"], None: []})
+    cases = {"Año 2022: CAMIÓN_de i+d": ["año", "camión", "de", "i", "d"], None: []}
+    check(spark, text.words, cases)
 
 
 @pytest.mark.parametrize(

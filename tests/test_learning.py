@@ -1,4 +1,4 @@
-"""The learned models, judged on data that they were not shown."""
+"""The learned models, measured on data that they were not shown."""
 
 import random
 from datetime import datetime
@@ -74,7 +74,8 @@ def test_the_ranker_puts_useful_links_first_among_later_ratings(spark, sample):
     rated = result.merge(verdicts)
     assert len(rated) == (result.split != "unrated").sum()
     assert ((rated.split == "train") == (rated.rated_at < datetime(2022, 8, 1))).all()
-    useless, useful = (p.to_numpy() for _, p in rated[rated.split == "test"].groupby("useful").probability)
+    held_out = rated[rated.split == "test"]
+    useless, useful = (held_out.probability[held_out.useful == flag].to_numpy() for flag in (0, 1))
     assert np.heaviside(useful[:, None] - useless, 0.5).mean() > 0.75
 
 
@@ -110,7 +111,8 @@ def test_segments_explain_most_of_the_differences_between_clients(spark, sample)
     assert result.n_relevant.to_dict() == links[0].value_counts().to_dict()
     assert result.segment_id.between(0, 7).all()
     within = profiles - profiles.groupby(result.segment_id).transform("mean")
-    assert (within**2).to_numpy().sum() < 0.55 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
+    overall = profiles - profiles.mean()
+    assert (within**2).to_numpy().sum() < 0.55 * (overall**2).to_numpy().sum()
 
 
 def test_peers_recover_hidden_links_far_better_than_popularity(spark, sample):

@@ -22,6 +22,11 @@ def test_counting_reads_and_shuffles_the_articles_once(spark, sample):
     assert "Python" not in plan
 
 
+def test_the_join_reuses_the_order_in_which_articles_were_cleaned(spark, sample):
+    plan = final_plan(count_links(read_inputs(spark, sample), SETTINGS))
+    assert len(re.findall(r"Sort \[new_id#\d+ ASC NULLS FIRST\]", plan)) == 1
+
+
 def test_topics_are_counted_before_the_articles_meet_their_links(spark, sample):
     plan = final_plan(count_links(read_inputs(spark, sample), SETTINGS))
     assert plan.index("SortMergeJoin") < plan.index(EXCERPT)

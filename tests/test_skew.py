@@ -3,7 +3,7 @@
 import random
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsrank.operators import ordering, skew
@@ -55,11 +55,16 @@ def test_salted_join_spreads_a_crowded_key(spark, rows, unmerged):
     assert skew.crowded_keys(rows, "key", N_ROWS) is None
     crowded = skew.crowded_keys(rows, "key", 100)
     assert rows_of(crowded) == [(0, 30)]
-    joined = skew.salted_join(rows, details, "key", crowded)
+    joined = skew.salted_join(rows, details.union(details), "key", crowded, DataFrame.distinct)
     assert rows_of(joined) == rows_of(rows.join(details, "key"))
     assert largest_task_share(joined) < 0.25
 
 
+def test_any_number_of_keys_may_be_crowded(spark):
+    rows = spark.range(6_000).select((F.col("id") % 2_000).alias("key"))
+    assert skew.crowded_keys(rows, "key", 2).count() == 2_000
+
+
 def test_tiled_join_spreads_the_matches_of_one_key(spark, unmerged):
     left = spark.range(90).select((F.col("id") < 80).alias("key"), F.col("id").alias("a"))
     right = spark.range(120).select((F.col("id") < 115).alias("key"), F.col("id").alias("b"))

@@ -7,7 +7,7 @@ import pytest
 
 from newsrank import Inputs, Settings, Topic, schemas
 from newsrank.operators.classification import categorization
-from newsrank.operators.counting import link_mentions
+from newsrank.operators.counting import count_mentions
 from newsrank.operators.ranking import rank_with_fanout, with_ranks
 from newsrank.plans.stages import classified_links, link_facts, scored_links
 from tests.support import assert_same_rows, frame, rows_of
@@ -111,5 +111,5 @@ def test_matching_switches(spark, inputs, switches, in_title, in_body):
         companies=frame(spark, [(1, "N.N SA", "(", None, None, None)], schemas.COMPANIES),
         news=frame(spark, [("n1", None, None, None, "N.N o NÁN", None)], schemas.NEWS),
     )
-    counts = link_mentions(odd, replace(SETTINGS, **switches)).first()
+    counts = count_mentions(odd, replace(SETTINGS, **switches)).first()
     assert (counts.count_name_tittle, counts.count_name_text) == (in_title, in_body)
