@@ -18,7 +18,7 @@ from newsrank.sources.warehouse import Warehouse
 MODEL = "topic_classifier"
 
 
-def train(examples: DataFrame) -> PipelineModel | None:
+def train(examples: DataFrame, n_words: int = 50_000) -> PipelineModel | None:
     """Learn from articles with a `hand_label`; None if there are none.
 
     Complement naive Bayes (Rennie et al., 2003) on the presence of words takes one pass after the
@@ -29,7 +29,7 @@ def train(examples: DataFrame) -> PipelineModel | None:
     if not labels:
         return None
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", binary=True),
+        CountVectorizer(inputCol="words", outputCol="features", binary=True, vocabSize=n_words),
         NaiveBayes(modelType="complement"),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
     ]

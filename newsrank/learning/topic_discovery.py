@@ -19,27 +19,27 @@ MODEL = "discovered_topics"
 
 
 def discover_topics(
-    warehouse: Warehouse, articles: DataFrame, k: int = 12, n_words: int = 4_000, n_top: int = 10
+    warehouse: Warehouse, articles: DataFrame, k: int = 12, n_words: int = 2_000, n_top: int = 10
 ) -> DataFrame:
     """Learn `k` topics by online latent Dirichlet allocation, and save the model.
 
     One row per article and topic: the topic's `share` of the article, and its most likely words
     with their probabilities. Shares sum to 1; an article without known words has equal ones.
-    Words found in over half of all articles describe no subject and are left out.
+    Words found in over a third of all articles describe no subject and are left out.
     """
     held = F.array_distinct(words(*TEXT_COLUMNS, min_length=MIN_CONTENT_WORD)).alias("words")
     worded = materialize(articles.select("new_id", held))
-    half = max(worded.count() // 2, 1)
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=n_words, maxDF=half)
-    vectorizer = counter.fit(worded)
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=n_words)
+    vectorizer = counter.setMaxDF(max(worded.count() // 3, 1)).fit(worded)
     vocabulary = vectorizer.vocabulary
     if not vocabulary:
         return _shares(worded.withColumn("mixture", F.lit([0.0] * k)), [[]] * k, [[]] * k)
 
     vectors = materialize(vectorizer.transform(worded).select("new_id", "features"))
     # Sixteen updates, each from a quarter of the articles, read every article about four times.
-    allocation = LDA(k=k, maxIter=16, subsamplingRate=0.25, learningOffset=1.0, seed=SEED)
-    model = allocation.fit(vectors)
+    schedule = {"maxIter": 16, "subsamplingRate": 0.25, "learningOffset": 1.0}
+    # A flat prior on words keeps the first updates from fixing the topics for good.
+    model = LDA(k=k, topicConcentration=1.0, seed=SEED, **schedule).fit(vectors)
     PipelineModel([vectorizer, model]).write().overwrite().save(warehouse.path("models", MODEL))
 
     topics = sorted(model.describeTopics(n_top).collect())

@@ -64,19 +64,16 @@ def zipf_lookup(
     return rows.join(head, key).unionByName(tail)
 
 
-def _row_bytes(key: str) -> Column:
-    return F.octet_length(F.col(key).cast("string")) + _ROW_OVERHEAD
-
-
 def crowded_keys(rows: DataFrame, key: str, rows_per_task: int) -> DataFrame | None:
     """The keys with more rows than one task should take, or None if there are none.
 
-    `n_slices` says over how many tasks each must be spread.
+    `n_slices` says into how many parts to cut each. A few per partition spread any key evenly.
     """
+    needed, useful = F.ceil(F.count("*") / rows_per_task), F.lit(4 * _shuffle_partitions(rows))
     crowded = (
         rows.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("n_slices"))
+        .agg(F.least(needed, useful).alias("n_slices"))
         .where(F.col("n_slices") > 1)
     )
     listed = crowded.limit(_LISTED_KEYS + 1).toArrow()
@@ -139,4 +136,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Naming the number of partitions keeps adaptive execution from merging them by size.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _row_bytes(key: str) -> Column:
+    return F.octet_length(F.col(key).cast("string")) + _ROW_OVERHEAD

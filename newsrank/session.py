@@ -25,6 +25,8 @@ _STARTUP_OPTIONS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Above 2,000 partitions Spark otherwise reports average block sizes, which hides a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # One batch of a stream generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
             "spark.buffer.pageSize": "1m",
             "spark.log.level": "OFF",
             "spark.sql.shuffle.partitions": "8",

@@ -154,6 +154,14 @@ def test_discovered_topics_are_the_subjects_of_the_news(warehouse, themed_news):
         assert {SUBJECT_OF[word] for word in words} == {new_id.split()[0]}
 
 
+def test_discovered_topics_follow_the_analysts_labels(spark, sample):
+    shares = learned.discovered_topics(spark, sample)
+    leading = dict(shares.groupBy("new_id").agg(F.max_by("topic_id", "share")).collect())
+    labels = dict(stated_rows(sample, "hand_labels"))
+    table = pd.crosstab(pd.Series(leading), pd.Series(labels), normalize=True)
+    assert table.max(axis=1).sum() > table.sum().max() + 0.3
+
+
 def test_a_terms_neighbours_are_the_unlisted_words_of_its_subject(spark, themed_news):
     terms = [("campo", ["cosecha", "SIEMBRA", None, ""]), ("banca", ["credito de ahorro", "nunca"])]
     result = word_meanings.term_neighbours(themed_news, frame(spark, terms, schemas.LEXICON))
