@@ -23,6 +23,9 @@ SIGNALS = "signals"
 RANKED = "ranked"
 RECOMMENDATION = "recommendation"
 
+# The recrawled versions that refreshes have counted since the count table was published.
+COUNTED_RECRAWLS = "counted_recrawls"
+
 # The columns by which the model tables are joined and filtered, and so worth statistics.
 _ANALYZED_COLUMNS = {
     *("nit", "new_id", "fuente", "score1", "recomendacion"),
@@ -34,7 +37,10 @@ def publish_counts(
     warehouse: Warehouse, inputs: Inputs, settings: Settings, name: str = COUNTS
 ) -> DataFrame:
     """Run the counting stage alone, the only one that reads article text, and store its table."""
-    return warehouse.replace(name, count_links(inputs, settings))
+    counts = warehouse.replace(name, count_links(inputs, settings))
+    if name == COUNTS and warehouse.exists(COUNTED_RECRAWLS):
+        warehouse.replace(COUNTED_RECRAWLS, warehouse.read(COUNTED_RECRAWLS).limit(0))
+    return counts
 
 
 def publish(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:

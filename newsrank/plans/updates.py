@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from newsrank import schemas
 from newsrank.config import Settings
 from newsrank.operators.classification import classify
-from newsrank.operators.cleaning import distinct_articles, distinct_companies, one_row_per_key
+from newsrank.operators.cleaning import distinct_articles, distinct_companies
 from newsrank.operators.counting import count_links
 from newsrank.operators.merging import UNCHANGED, merge_versions
 from newsrank.operators.ranking import recommendation, with_ranks
 from newsrank.operators.skew import having_key
 from newsrank.plans.intake import quarantine
-from newsrank.plans.model import COUNTS, RECOMMENDATION, deliver
+from newsrank.plans.model import COUNTED_RECRAWLS, COUNTS, RECOMMENDATION, deliver
 from newsrank.plans.stages import score_links
 from newsrank.schemas import LINK_KEY, Inputs
 from newsrank.sources import deliveries
@@ -60,16 +60,21 @@ def refresh_after_recrawl(
 ) -> DataFrame:
     """Update the stored counts and recommendation for recrawled articles; return the rank moves.
 
-    `inputs` are what the count table was made from, so merge the recrawls into the news table
-    only afterwards. Just the links of new and changed articles are counted again. All links are
-    ranked again, since source volumes, the greatest age and percentiles reach every one of them.
+    `inputs` are what the count table was published from; the versions that refreshes have counted
+    since are kept beside it. Only the links of new and changed articles are counted again. All
+    links are ranked again, since source volumes, the greatest age and percentiles reach every one.
     """
     before = warehouse.read(RECOMMENDATION)
-    known = [name for name in schemas.RECRAWLS.names if name in inputs.news.columns]
-    refetched = one_row_per_key(having_key(inputs.news.select(known), recrawls, "new_id"), "new_id")
-    changed = materialize(_with_recrawls(refetched, recrawls).where(F.col("outcome") != UNCHANGED))
+    counted = distinct_articles(having_key(inputs.news, recrawls, "new_id"))
+    if warehouse.exists(COUNTED_RECRAWLS):
+        earlier = having_key(warehouse.read(COUNTED_RECRAWLS), recrawls, "new_id")
+        counted = _with_recrawls(counted, earlier)
+    current = materialize(_with_recrawls(counted, recrawls))
+
+    changed = current.where(F.col("outcome") != UNCHANGED)
     affected = replace(inputs, news=changed, links=having_key(inputs.links, changed, "new_id"))
     warehouse.upsert(COUNTS, count_links(affected, settings), LINK_KEY)
+    warehouse.upsert(COUNTED_RECRAWLS, current, ["new_id"])
     return rank_moves(before, recommend_from_counts(warehouse, settings))
 
 

@@ -5,6 +5,7 @@ A file named by a number has that `file_id`; any other gets a hash of its name.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -58,7 +59,8 @@ def stream_texts(spark: SparkSession, pattern: str, extension: str) -> DataFrame
 def unpack_texts(archive: DataFrame, number: str, text: str, extension: str) -> str:
     """Restore archived files as `<number>.<extension>` in a new scratch folder, and return it.
 
-    The tasks write the files byte for byte; a task that runs again writes the same files again.
+    The tasks write the files byte for byte. A file gets its name only when it is complete, so a
+    task may die, or run twice at once, without leaving half of one.
     """
     spark = archive.sparkSession
     folder = scratch_folder(spark)
@@ -69,8 +71,10 @@ def unpack_texts(archive: DataFrame, number: str, text: str, extension: str) ->
         system, base = FileSystem.from_uri(address)
         for batch in batches:
             for name, content in zip(batch["name"], batch["content"], strict=True):
-                with system.open_output_stream(f"{base}/{name.as_py()}") as file:
+                unfinished = f"{base}/_{uuid.uuid4().hex}"
+                with system.open_output_stream(unfinished) as file:
                     file.write(content.as_buffer())
+                system.move(unfinished, f"{base}/{name.as_py()}")
             yield batch.select(["name"])
 
     contents = archive.select(

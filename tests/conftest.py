@@ -5,10 +5,8 @@ import uuid
 import pytest
 
 from newsrank import Warehouse, build_session
-from newsrank.operators import counting, ordering, skew
-from newsrank.sources import deliveries
 from tests.awkward import awkward_tables
-from tests.support import sample_folder, session_settings, write_tables
+from tests.support import plans_for_large_data, sample_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,16 +43,6 @@ def awkward(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small tables take the paths of large ones: no broadcasts, split keys, split files."""
-    monkeypatch.setattr(counting, "SEARCHED_LINKS_PER_TASK", 8)
-    monkeypatch.setattr(ordering, "SORTED_ROWS_PER_TASK", 8)
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", 1_500)
-    monkeypatch.setattr(deliveries, "WHOLE_FILE_BYTES", 600)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-    }
-    with session_settings(spark, settings):
+def as_if_large(spark):
+    with plans_for_large_data(spark):
         yield

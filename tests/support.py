@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from newsrank.operators import counting, ordering, skew
 from newsrank.queries.sql import statement
-from newsrank.sources import files
+from newsrank.sources import deliveries, files
 from newsrank.sources.tables import TABLE_SCHEMAS
 
 _SPARK_TYPES = {
@@ -54,6 +55,24 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def plans_for_large_data(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of large ones: no broadcasts, split keys, split files."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+    }
+    with (
+        session_settings(spark, settings),
+        mock.patch.object(counting, "SEARCHED_LINKS_PER_TASK", 8),
+        mock.patch.object(ordering, "SORTED_ROWS_PER_TASK", 8),
+        mock.patch.object(skew, "BROADCAST_BYTES", 1_500),
+        mock.patch.object(deliveries, "WHOLE_FILE_BYTES", 600),
+    ):
+        yield
+
+
 class Stopped(Exception):
     """Stands in for the death of an application."""
 

@@ -1,15 +1,23 @@
 """What the batch jobs store, and that running them again or after a stop changes nothing."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
-from newsrank import read_inputs
+from newsrank import read_inputs, schemas
 from newsrank.plans import backfill, intake, model, updates
 from newsrank.plans.stages import link_facts
 from newsrank.queries import SETTINGS
 from newsrank.sources.tables import read_table
-from tests.support import Stopped, assert_same_rows, rows_of, stated_rows, stopping_at
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    frame,
+    rows_of,
+    stated_rows,
+    stopping_at,
+    write_tables,
+)
 
 
 def assert_as_stated(result, folder, name, columns="*"):
@@ -87,6 +95,29 @@ def test_a_restarted_refresh_recounts_only_changed_articles(spark, warehouse, aw
         assert (row.news_title == row.new_id) == (outcomes[row.new_id] == "unchanged")
 
 
+def test_successive_refreshes_follow_the_latest_version(spark, warehouse, tmp_path):
+    header = ("n1", None, None, "2022-08-01", "Aviso")
+    tables = {
+        "companies": [(1, "ACME SA", None, None, None, None)],
+        "news": [(*header, "acme")],
+        "company_news": [(1, "n1")],
+    }
+    inputs = read_inputs(spark, write_tables(tmp_path, tables))
+
+    def mentions_after(body, day):
+        recrawls = frame(spark, [(*header, body, datetime(2022, 8, day))], schemas.RECRAWLS)
+        updates.refresh_after_recrawl(warehouse, inputs, recrawls, SETTINGS)
+        return warehouse.read(model.COUNTS).first().count_name_text
+
+    model.publish_counts(warehouse, inputs, SETTINGS)
+    updates.recommend_from_counts(warehouse, SETTINGS)
+    assert mentions_after("acme acme", 2) == 2
+    model.publish_counts(warehouse, inputs, SETTINGS)
+    assert mentions_after("acme acme", 2) == 2
+    assert mentions_after("acme", 4) == 1
+    assert mentions_after("acme acme acme", 3) == 1
+
+
 def test_backfilling_one_date_again_replaces_only_that_date(spark, warehouse, awkward):
     facts = link_facts(read_inputs(spark, awkward), SETTINGS)
     first, second = date(2022, 8, 1), date(2022, 8, 8)

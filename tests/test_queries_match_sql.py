@@ -1,19 +1,35 @@
-"""Every query that SQL can state returns the columns and rows of its statement."""
+"""Every query that SQL can state returns the columns and rows of its statement.
+
+The sample tables run as they are; the awkward ones are forced through the plans for large data.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from newsrank.queries.catalog import all_queries
 from newsrank.queries.sql import has_statement, statement
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plans_for_large_data
 
 STATED = {name: query for name, query in all_queries().items() if has_statement(name)}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample, name):
-    assert_matches_sql(STATED[name](spark, sample), sample, statement(name))
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def comparisons(request, spark):
+    """The finished comparisons of the selected queries. Small jobs mostly wait, so they overlap."""
+    folder = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    selected = [case["name"] for case in cases if case["comparisons"] == request.param]
+
+    def compare(name):
+        assert_matches_sql(STATED[name](spark, folder), folder, statement(name))
+
+    plans = plans_for_large_data(spark) if request.param == "awkward" else nullcontext()
+    with plans, ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_with_the_plans_for_large_data(spark, awkward, as_if_large, name):
-    assert_matches_sql(STATED[name](spark, awkward), awkward, statement(name))
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
