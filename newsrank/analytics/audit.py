@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from newsrank.functions.columns import append_batches
 from newsrank.functions.text import is_blank
 from newsrank.operators.cleaning import with_source_and_date
 from newsrank.operators.skew import lookup
@@ -30,10 +31,8 @@ _PROFILE = pa.schema(
 
 def input_audit(inputs: Inputs) -> DataFrame:
     """Twelve independent checks, each with the size of its table and its number of failing rows."""
-    return (
-        _company_checks(inputs.companies)
-        .unionByName(_news_checks(inputs.news))
-        .unionByName(_link_checks(inputs))
+    return append_batches(
+        _company_checks(inputs.companies), _news_checks(inputs.news), _link_checks(inputs)
     )
 
 

@@ -1,8 +1,9 @@
-"""Small helpers for adding and checking columns."""
+"""Small helpers for adding, matching and checking columns."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ def choose(key: Column, values: Mapping[str, Column | float]) -> Column:
     return F.coalesce(*(F.when(key == name, value) for name, value in values.items()))
 
 
+def append_batches(*batches: DataFrame) -> DataFrame:
+    """Concatenate batches by column name, keeping repeated rows."""
+    return reduce(DataFrame.unionByName, batches)
+
+
 def require_columns(rows: DataFrame, required: Iterable[str], table: str) -> None:
     """Refuse a table that lacks a required column."""
     missing = [name for name in required if name not in rows.columns]

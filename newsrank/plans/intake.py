@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +47,7 @@ def quarantine(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
 
 def load_csv_folder(warehouse: Warehouse, folder: str, kind: str) -> DataFrame:
     """The accepted records in a folder of CSV files of one kind; the rest is quarantined."""
-    parsed = deliveries.parse_folder(warehouse.spark, folder, kind)
+    parsed = deliveries.parse_folders(warehouse.spark, {kind: folder})
     return deliveries.accepted(quarantine(warehouse, parsed), kind)
 
 
@@ -67,11 +66,8 @@ def run_from_files(
     All files of a kind are pooled and the newest well-formed lexicon is used. Every output is
     replaced, so after a stop the job is simply run again. It returns the model tables by name.
     """
-    by_kind = [
-        deliveries.parse_folder(warehouse.spark, getattr(folders, kind), kind)
-        for kind in deliveries.KINDS
-    ]
-    parsed = quarantine(warehouse, append_batches(*by_kind))
+    folder_by_kind = {kind: getattr(folders, kind) for kind in deliveries.KINDS}
+    parsed = quarantine(warehouse, deliveries.parse_folders(warehouse.spark, folder_by_kind))
     inputs = Inputs(
         companies=deliveries.accepted(parsed, "companies"),
         news=deliveries.accepted(parsed, "news"),
@@ -82,11 +78,6 @@ def run_from_files(
     return rebuild_model(warehouse, settings)
 
 
-def append_batches(*batches: DataFrame) -> DataFrame:
-    """Concatenate batches by column name, keeping repeated rows."""
-    return reduce(DataFrame.unionByName, batches)
-
-
 def append_link_files(warehouse: Warehouse, initial: DataFrame, files: DataFrame) -> DataFrame:
     """Append delivered link files to the stored link table, which starts as `initial`.
 

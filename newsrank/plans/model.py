@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsrank.config import Settings
-from newsrank.functions.columns import require_columns
+from newsrank.functions.columns import append_batches, require_columns
 from newsrank.operators.classification import categorization, classify
 from newsrank.operators.counting import count_links, count_table_columns
 from newsrank.operators.ranking import rank_links, recommendation
@@ -94,4 +92,4 @@ def stage_report(tables: dict[str, DataFrame]) -> DataFrame:
         )
         for stage, table in tables.items()
     ]
-    return reduce(DataFrame.unionByName, rows)
+    return append_batches(*rows)

@@ -7,11 +7,13 @@ split by built-in expressions.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsrank import schemas
-from newsrank.functions.columns import choose, computed_once
+from newsrank.functions.columns import append_batches, choose, computed_once
 from newsrank.operators.skew import lookup
 from newsrank.sources import csv_records, folders
 from newsrank.sources.scratch import materialize
@@ -41,19 +43,16 @@ def parse(files: DataFrame) -> DataFrame:
     return _check_records(_with_layout(split, header).select(*_FILE, *_LAYOUT, numbered))
 
 
-def parse_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """`parse` the `*.csv` files of one kind in a folder, however large they are."""
-    texts = folders.read_texts(spark, folder, "csv", WHOLE_FILE_BYTES)
-    small = parse(_as_deliveries(texts, F.lit(kind)))
-    lines = folders.read_lines(spark, folder, "csv", WHOLE_FILE_BYTES)
-    if lines.isEmpty():
-        return small
-    records = _as_deliveries(materialize(csv_records.join_lines(lines)), F.lit(kind))
-    is_header = F.col("record_no") == 0
-    layouts = _with_layout(records.where(is_header), F.col("raw")).select("file_id", *_LAYOUT)
-    placed = lookup(records, materialize(layouts), "file_id")
-    large = _check_records(placed.where(is_header | F.col("file_reason").isNull()))
-    return small.unionByName(large)
+def parse_folders(spark: SparkSession, folder_by_kind: Mapping[str, str]) -> DataFrame:
+    """`parse` the `*.csv` files in the folder of each kind, however large they are."""
+    small, large = [], []
+    for kind, folder in folder_by_kind.items():
+        texts = folders.read_texts(spark, folder, "csv", WHOLE_FILE_BYTES)
+        small.append(_as_deliveries(texts, F.lit(kind)))
+        lines = folders.read_lines(spark, folder, "csv", WHOLE_FILE_BYTES)
+        if not lines.isEmpty():
+            large.append(_parse_lines(lines, kind))
+    return append_batches(parse(append_batches(*small)), *large)
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,6 +88,14 @@ def load_log(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _parse_lines(lines: DataFrame, kind: str) -> DataFrame:
+    records = _as_deliveries(materialize(csv_records.join_lines(lines)), F.lit(kind))
+    is_header = F.col("record_no") == 0
+    layouts = _with_layout(records.where(is_header), F.col("raw")).select("file_id", *_LAYOUT)
+    placed = lookup(records, materialize(layouts), "file_id")
+    return _check_records(placed.where(is_header | F.col("file_reason").isNull()))
+
+
 def _as_deliveries(rows: DataFrame, kind: Column) -> DataFrame:
     renamed = rows.withColumnsRenamed({"modified_at": "sent_at", "text": "csv_text"})
     return renamed.withColumn("kind", kind)

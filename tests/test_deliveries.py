@@ -40,7 +40,7 @@ def test_any_text_survives_a_round_trip_through_csv(spark, tmp_path, either_read
             writer.writeheader()
             writer.writerows(dict(zip(schemas.NEWS.names, row, strict=True)) for row in rows)
         expected += [(number, at, *row) for at, row in enumerate(rows, 1)]
-    parsed = deliveries.parse_folder(spark, str(tmp_path), "news")
+    parsed = deliveries.parse_folders(spark, {"news": str(tmp_path)})
     assert rows_of(deliveries.accepted(parsed, "news", "record_no")) == in_order(expected)
 
 
