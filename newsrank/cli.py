@@ -16,7 +16,7 @@ from newsrank.session import build_session
 from newsrank.sources import deliveries
 from newsrank.sources.tables import read_inputs, read_table
 from newsrank.sources.warehouse import Warehouse
-from newsrank.streaming.ingest import ingest_deliveries
+from newsrank.streaming.ingest import ingest_folder
 
 Arguments = argparse.Namespace
 
@@ -57,8 +57,7 @@ def history(spark: SparkSession, args: Arguments) -> None:
 
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Load the CSV files that arrive in the subfolders companies, news and links of a folder."""
-    files = deliveries.watch_folder(spark, args.folder)
-    ingest_deliveries(files, _warehouse(spark, args), args.interval).awaitTermination()
+    ingest_folder(args.folder, _warehouse(spark, args), args.interval).awaitTermination()
 
 
 def query(spark: SparkSession, args: Arguments) -> None:

@@ -43,25 +43,18 @@ def parse(files: DataFrame) -> DataFrame:
     return _check_records(_with_layout(split, header).select(*_FILE, *_LAYOUT, numbered))
 
 
-def parse_folders(spark: SparkSession, folder_by_kind: Mapping[str, str]) -> DataFrame:
+def parse_folders(spark: SparkSession, folder_by_kind: Mapping[str, folders.Location]) -> DataFrame:
     """`parse` the `*.csv` files in the folder of each kind, however large they are."""
     small, large = [], []
     for kind, folder in folder_by_kind.items():
         texts = folders.read_texts(spark, folder, "csv", WHOLE_FILE_BYTES)
-        small.append(_as_deliveries(texts, F.lit(kind)))
+        small.append(_as_deliveries(texts, kind))
         lines = folders.read_lines(spark, folder, "csv", WHOLE_FILE_BYTES)
         if not lines.isEmpty():
             large.append(_parse_lines(lines, kind))
     return append_batches(parse(append_batches(*small)), *large)
 
 
-def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files arriving as `<folder>/<kind>/*.csv`, as a stream of `schemas.CSV_FILES` rows."""
-    texts = folders.stream_texts(spark, f"{folder}/*", "csv")
-    kind = F.split_part("path", F.lit("/"), F.lit(-2))
-    return _as_deliveries(texts, kind).select(schemas.CSV_FILES.names)
-
-
 def accepted(parsed: DataFrame, kind: str, *kept: str) -> DataFrame:
     """The accepted records of one kind as typed rows, with their `file_id`."""
     columns = [
@@ -89,16 +82,16 @@ def load_log(parsed: DataFrame) -> DataFrame:
 
 
 def _parse_lines(lines: DataFrame, kind: str) -> DataFrame:
-    records = _as_deliveries(materialize(csv_records.join_lines(lines)), F.lit(kind))
+    records = _as_deliveries(materialize(csv_records.join_lines(lines)), kind)
     is_header = F.col("record_no") == 0
     layouts = _with_layout(records.where(is_header), F.col("raw")).select("file_id", *_LAYOUT)
     placed = lookup(records, materialize(layouts), "file_id")
     return _check_records(placed.where(is_header | F.col("file_reason").isNull()))
 
 
-def _as_deliveries(rows: DataFrame, kind: Column) -> DataFrame:
+def _as_deliveries(rows: DataFrame, kind: str) -> DataFrame:
     renamed = rows.withColumnsRenamed({"modified_at": "sent_at", "text": "csv_text"})
-    return renamed.withColumn("kind", kind)
+    return renamed.withColumn("kind", F.lit(kind))
 
 
 def _with_layout(files: DataFrame, header: Column) -> DataFrame:

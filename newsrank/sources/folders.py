@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from newsrank.sources import files
 from newsrank.sources.scratch import scratch_folder
 
+# A folder, a single file, or a list of either.
+Location = str | list[str]
+
 
 def read_texts(
-    spark: SparkSession, folder: str, extension: str, max_bytes: int | None = None
+    spark: SparkSession, folder: Location, extension: str, max_bytes: int | None = None
 ) -> DataFrame:
     """One row `(file_id, path, modified_at, text)` per file with the extension, up to a size.
 
@@ -37,7 +40,7 @@ def read_texts(
     return texts.unionByName(empty.withColumn("text", F.lit("")), allowMissingColumns=True)
 
 
-def read_lines(spark: SparkSession, folder: str, extension: str, over_bytes: int) -> DataFrame:
+def read_lines(spark: SparkSession, folder: Location, extension: str, over_bytes: int) -> DataFrame:
     """The lines of the files above a size, which many tasks read in blocks.
 
     `block` and `line` give the order within a file. A carriage return stays part of its line.
@@ -50,10 +53,16 @@ def read_lines(spark: SparkSession, folder: str, extension: str, over_bytes: int
     )
 
 
-def stream_texts(spark: SparkSession, pattern: str, extension: str) -> DataFrame:
-    """`read_texts` as a stream of arriving files. Files of zero bytes are not seen."""
-    scan = spark.readStream.text(pattern, wholetext=True, pathGlobFilter=f"*.{extension}")
-    return scan.select(_file_columns())
+def stream_paths(spark: SparkSession, pattern: str, extension: str, per_batch: int) -> DataFrame:
+    """The `path` of each arriving file, escaped for a reader. Files of zero bytes are not seen."""
+    arrivals = spark.readStream.load(
+        pattern,
+        "binaryFile",
+        "path string, modificationTime timestamp, length bigint, content binary",
+        pathGlobFilter=f"*.{extension}",
+        maxFilesPerTrigger=per_batch,
+    )
+    return arrivals.select(F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0").alias("path"))
 
 
 def unpack_texts(archive: DataFrame, number: str, text: str, extension: str) -> str:

@@ -1,11 +1,16 @@
-"""Loading delivered CSV files as they arrive."""
+"""Loading delivered CSV files as they arrive.
+
+Each file's records are appended to the table of its kind, the rest is quarantined, and the file is
+logged. The log is written last, so a file that it lists has been stored in full.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from newsrank.sources import deliveries
+from newsrank.sources import deliveries, folders
 from newsrank.sources.scratch import materialize
 from newsrank.sources.warehouse import Warehouse
 from newsrank.streaming.runner import BATCH, start
@@ -13,6 +18,9 @@ from newsrank.streaming.runner import BATCH, start
 LOAD_LOG = "load_log"
 INGEST_QUARANTINE = "ingest_quarantine"
 
+# The paths of a batch are gathered into a list, so their number is bounded.
+_FILES_PER_BATCH = 5_000
+
 
 def ingested_table(kind: str) -> str:
     """The table that receives the accepted records of one kind of delivery."""
@@ -22,17 +30,31 @@ def ingested_table(kind: str) -> str:
 def ingest_deliveries(
     files: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each file's records to the table of its kind, quarantine the rest and log the file.
-
-    The log is written last, so a file that it lists has been stored in full.
-    """
+    """Load a stream of `schemas.CSV_FILES` rows, each of which is one arriving file."""
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        parsed = materialize(deliveries.parse(batch))
-        for kind in deliveries.KINDS:
-            records = deliveries.accepted(parsed, kind)
-            warehouse.write_partition(ingested_table(kind), BATCH, number, records)
-        warehouse.write_partition(INGEST_QUARANTINE, BATCH, number, deliveries.rejected(parsed))
-        warehouse.write_partition(LOAD_LOG, BATCH, number, deliveries.load_log(parsed))
+        _store(warehouse, deliveries.parse(batch), number)
 
     return start(files, store_batch, warehouse, LOAD_LOG, interval)
+
+
+def ingest_folder(folder: str, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Load the files, of any size, that are moved into `<folder>/<kind>/` as `*.csv`."""
+    kind = F.split_part("path", F.lit("/"), F.lit(-2))
+
+    def store_batch(batch: DataFrame, number: int) -> None:
+        paths_by_kind = dict(batch.groupBy(kind).agg(F.collect_list("path")).collect())
+        if paths_by_kind:
+            _store(warehouse, deliveries.parse_folders(warehouse.spark, paths_by_kind), number)
+
+    arrivals = folders.stream_paths(warehouse.spark, f"{folder}/*", "csv", _FILES_PER_BATCH)
+    return start(arrivals, store_batch, warehouse, LOAD_LOG, interval)
+
+
+def _store(warehouse: Warehouse, parsed: DataFrame, number: int) -> None:
+    parsed = materialize(parsed)
+    for kind in deliveries.KINDS:
+        records = deliveries.accepted(parsed, kind)
+        warehouse.write_partition(ingested_table(kind), BATCH, number, records)
+    warehouse.write_partition(INGEST_QUARANTINE, BATCH, number, deliveries.rejected(parsed))
+    warehouse.write_partition(LOAD_LOG, BATCH, number, deliveries.load_log(parsed))

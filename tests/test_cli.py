@@ -49,15 +49,19 @@ def test_a_whole_run_replaces_the_deliverables(delivered, output, tmp_path):
     ]
 
 
-def test_watching_a_folder_loads_each_file_once(spark, delivered, output):
+def test_watching_a_folder_loads_each_file_once(spark, delivered, output, as_if_large):
     main(["watch", str(delivered), *output])
     (delivered / "links/2.csv").write_text("new_id\nn3\n")
+    (delivered / "links/grande [1].csv").write_text("nit,new_id\n" + "1,n4\n" * 500)
+    main(["watch", str(delivered), *output])
+    (delivered / "links/vacio.csv").touch()
     main(["watch", str(delivered), *output])
     log = Warehouse(spark, output[1]).read_partitions("load_log").drop("file_id")
     assert rows_of(log) == [
         ("companies", True, 1, 0, 0),
         ("links", False, 0, 0, 1),
         ("links", True, 2, 1, 0),
+        ("links", True, 500, 0, 1),
         ("news", True, 2, 0, 0),
     ]
 
