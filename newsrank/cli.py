@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import argparse
+import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -17,30 +18,38 @@ from newsrank.sources import deliveries
 from newsrank.sources.tables import read_inputs, read_table
 from newsrank.sources.warehouse import Warehouse
 from newsrank.streaming.ingest import ingest_folder
+from newsrank.streaming.jobs import KEPT_TABLES, keep_current
 
-Arguments = argparse.Namespace
+# Each merge job with the input tables that its stored table starts from and is changed by.
+_MERGES = {
+    "news": (updates.merge_news, "news", "news_recrawls"),
+    "companies": (updates.merge_companies, "companies", "csv_files"),
+    "links": (intake.append_link_files, "company_news", "csv_files"),
+}
 
 
-def run(spark: SparkSession, args: Arguments) -> None:
+def run(spark: SparkSession, args: Namespace) -> None:
     """Run the whole recommender on folders of delivered CSV and JSON files."""
     folders = intake.DeliveryFolders(args.companies, args.news, args.links, args.lexicon)
-    tables = intake.run_from_files(folders, _warehouse(spark, args), _settings(args))
-    model.stage_report(tables).show()
+    warehouse = _warehouse(spark, args)
+    model.stage_report(intake.run_from_files(folders, warehouse, _settings(args))).show()
+    warehouse.read(intake.QUARANTINE).groupBy("kind", "reason").count().show(truncate=False)
+    warehouse.read(intake.REJECTED_LEXICONS).show(truncate=False)
 
 
-def count(spark: SparkSession, args: Arguments) -> None:
+def count(spark: SparkSession, args: Namespace) -> None:
     """Build the count table from Parquet input tables."""
     inputs = read_inputs(spark, args.tables)
     model.publish_counts(_warehouse(spark, args), inputs, _settings(args), args.count_table)
 
 
-def rebuild(spark: SparkSession, args: Arguments) -> None:
+def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the model tables and both deliverables from the stored count table."""
     tables = model.rebuild_model(_warehouse(spark, args), _settings(args), args.count_table)
     model.stage_report(tables).show()
 
 
-def refresh(spark: SparkSession, args: Arguments) -> None:
+def refresh(spark: SparkSession, args: Namespace) -> None:
     """Update the stored counts and recommendation for recrawled articles, and store rank moves."""
     warehouse, inputs = _warehouse(spark, args), read_inputs(spark, args.tables)
     recrawls = read_table(spark, args.tables, "news_recrawls")
@@ -48,19 +57,31 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
     warehouse.replace("rank_moves", moves)
 
 
-def history(spark: SparkSession, args: Arguments) -> None:
+def merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge recrawls, client files or link files into the stored copy of their table."""
+    job, *names = _MERGES[args.kind]
+    job(_warehouse(spark, args), *(read_table(spark, args.tables, name) for name in names))
+
+
+def history(spark: SparkSession, args: Namespace) -> None:
     """Store each client's top three as it stood on past dates, from the stored count table."""
     warehouse, settings = _warehouse(spark, args), Settings()
     classified = classify(warehouse.read(args.count_table), settings)
     backfill.backfill(warehouse, classified, args.dates, settings)
 
 
-def watch(spark: SparkSession, args: Arguments) -> None:
+def watch(spark: SparkSession, args: Namespace) -> None:
     """Load the CSV files that arrive in the subfolders companies, news and links of a folder."""
     ingest_folder(args.folder, _warehouse(spark, args), args.interval).awaitTermination()
 
 
-def query(spark: SparkSession, args: Arguments) -> None:
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table current as Parquet input tables grow, resuming where the last run stopped."""
+    warehouse, pace = _warehouse(spark, args), (args.interval, args.files_per_batch)
+    keep_current(args.table, args.tables, warehouse, _settings(args), *pace).awaitTermination()
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over Parquet input tables, and show or save its result."""
     result = all_queries()[args.name](spark, args.tables)
     if args.save:
@@ -75,19 +96,22 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, function in sorted(all_queries().items()):
             print(f"{name}: {function.__doc__}")
     else:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("newsrank").setLevel(logging.INFO)
         args.job(build_session(), args)
 
 
-def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.output, args.database)
 
 
-def _settings(args: Arguments) -> Settings:
+def _settings(args: Namespace) -> Settings:
     return Settings(as_of=args.as_of, team=args.team, names_as_patterns=args.names_as_patterns)
 
 
-def _parser() -> argparse.ArgumentParser:
-    tables, output, counts, rules = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+def _parser() -> ArgumentParser:
+    tables, output, counts, rules, pace = (ArgumentParser(add_help=False) for _ in range(5))
+    pace.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
     tables.add_argument("--tables", required=True, help="folder of the Parquet input tables")
     output.add_argument("--output", required=True, help="folder for tables, exports and progress")
     output.add_argument("--database", default="newsrank", help="catalog database of the tables")
@@ -98,10 +122,10 @@ def _parser() -> argparse.ArgumentParser:
         "--names-as-patterns", action="store_true", help="search names as regular expressions"
     )
 
-    parser = argparse.ArgumentParser(prog="newsrank")
+    parser = ArgumentParser(prog="newsrank")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(job: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(job: Callable, *options: ArgumentParser) -> ArgumentParser:
         command = commands.add_parser(job.__name__, parents=options, help=job.__doc__)
         command.set_defaults(job=job)
         return command
@@ -114,9 +138,11 @@ def _parser() -> argparse.ArgumentParser:
     add(rebuild, output, counts, rules)
     add(refresh, tables, output, rules)
     add(history, output, counts).add_argument("dates", nargs="+", type=date.fromisoformat)
-    watcher = add(watch, output)
-    watcher.add_argument("folder")
-    watcher.add_argument("--interval", help="keep running, e.g. '1 minute'")
+    add(merge, tables, output).add_argument("kind", choices=_MERGES)
+    add(watch, output, pace).add_argument("folder")
+    streamer = add(stream, tables, output, rules, pace)
+    streamer.add_argument("table", choices=KEPT_TABLES)
+    streamer.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
     ready_made = add(query, tables)
     ready_made.add_argument("name", choices=sorted(all_queries()), metavar="name")
     ready_made.add_argument("--save", help="new folder for the result as Parquet")

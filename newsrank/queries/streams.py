@@ -2,66 +2,46 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from newsrank.queries import SETTINGS
-from newsrank.schemas import Inputs
-from newsrank.sources.tables import read_inputs, read_table, stream_table
 from newsrank.sources.warehouse import Warehouse
 from newsrank.streaming import articles, ingest, links
+from newsrank.streaming.jobs import keep_current
 from newsrank.streaming.runner import BATCH
 
 
 def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load delivered files into a table per kind as they arrive; return the load log."""
-    warehouse = Warehouse.fresh(spark)
-    ingest.ingest_deliveries(stream_table(spark, folder, "csv_files"), warehouse).awaitTermination()
-    return warehouse.read_partitions(ingest.LOAD_LOG).drop(BATCH)
+    return _final_table(spark, folder, ingest.LOAD_LOG, appended=True)
 
 
 def stream_categorization(spark: SparkSession, folder: str) -> DataFrame:
     """Categorize candidate links as they arrive."""
-    warehouse = Warehouse.fresh(spark)
-    links.categorize_links(_with_link_stream(spark, folder), warehouse, SETTINGS).awaitTermination()
-    return warehouse.read_partitions(links.LIVE_CATEGORIZATION).drop(BATCH)
+    return _final_table(spark, folder, links.LIVE_CATEGORIZATION, appended=True)
 
 
 def stream_top_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Keep every client's top three current as candidate links arrive."""
-    warehouse, inputs = Warehouse.fresh(spark), _with_link_stream(spark, folder)
-    links.track_top_recommendations(inputs, warehouse, SETTINGS).awaitTermination()
-    return warehouse.read(links.LIVE_TOP)
+    return _final_table(spark, folder, links.LIVE_TOP)
 
 
 def stream_late_article_links(spark: SparkSession, folder: str) -> DataFrame:
     """Match links that wait for a missing article with its first fetch."""
-    warehouse = Warehouse.fresh(spark)
-    links.match_late_articles(
-        stream_table(spark, folder, "company_news"),
-        stream_table(spark, folder, "news_recrawls"),
-        read_table(spark, folder, "news"),
-        warehouse,
-    ).awaitTermination()
-    return warehouse.read(links.LATE_MATCHES)
+    return _final_table(spark, folder, links.LATE_MATCHES)
 
 
 def stream_daily_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the daily numbers of articles per topic current as news arrives."""
-    warehouse, lexicon = Warehouse.fresh(spark), read_table(spark, folder, "topic_lexicon")
-    news = stream_table(spark, folder, "news")
-    articles.count_daily_topics(news, lexicon, warehouse, SETTINGS).awaitTermination()
-    return warehouse.read(articles.DAILY_TOPICS)
+    return _final_table(spark, folder, articles.DAILY_TOPICS)
 
 
 def stream_recrawl_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each recrawled article's dominant topic current as versions arrive in any order."""
-    warehouse, lexicon = Warehouse.fresh(spark), read_table(spark, folder, "topic_lexicon")
-    recrawls = stream_table(spark, folder, "news_recrawls")
-    articles.track_recrawl_topics(recrawls, lexicon, warehouse, SETTINGS).awaitTermination()
-    return warehouse.read(articles.RECRAWL_TOPICS)
+    return _final_table(spark, folder, articles.RECRAWL_TOPICS)
 
 
-def _with_link_stream(spark: SparkSession, folder: str) -> Inputs:
-    return replace(read_inputs(spark, folder), links=stream_table(spark, folder, "company_news"))
+def _final_table(spark: SparkSession, folder: str, table: str, appended: bool = False) -> DataFrame:
+    warehouse = Warehouse.fresh(spark)
+    keep_current(table, folder, warehouse, SETTINGS).awaitTermination()
+    return warehouse.read_partitions(table).drop(BATCH) if appended else warehouse.read(table)

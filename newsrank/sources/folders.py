@@ -61,6 +61,7 @@ def stream_paths(spark: SparkSession, pattern: str, extension: str, per_batch: i
         "path string, modificationTime timestamp, length bigint, content binary",
         pathGlobFilter=f"*.{extension}",
         maxFilesPerTrigger=per_batch,
+        **files.ANY_FILE_AGE,
     )
     return arrivals.select(F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0").alias("path"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import posixpath
 import re
 import uuid
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from newsrank.sources import files
 from newsrank.sources.scratch import materialize, unused_path
 
+_log = logging.getLogger(__name__)
+
 # RFC 4180: quotes are doubled, backslashes are ordinary, and nothing is trimmed.
 _CSV_DIALECT = {
     "header": True,
@@ -68,6 +71,7 @@ class Warehouse:
         folder, table = self._copy(name, generation), self.catalog_name(name)
         rows.write.mode("overwrite").parquet(folder)
         files.touch(self.spark, f"{folder}/{_GENERATION}{generation}")
+        _log.info("stored table %s in %s", table, folder)
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :root", {"root": self.root}
         )
@@ -95,6 +99,7 @@ class Warehouse:
         folder = f"{self.path('tables', name)}/{column}={value}"
         rows.drop(column).write.mode("overwrite").parquet(folder)
         files.touch(self.spark, f"{folder}/{_COMPLETE}")
+        _log.info("stored partition %s", folder)
 
     def partitions(self, name: str) -> list[str]:
         """The folders of a table's completely written partitions."""
@@ -112,6 +117,7 @@ class Warehouse:
         """Write UTF-8 CSV files, each with a header, in place of an earlier export."""
         writer = rows.write.mode("overwrite").options(**_CSV_DIALECT, emptyValue="")
         writer.csv(self.path("exports", name))
+        _log.info("exported %s", self.path("exports", name))
 
     def read_export(self, name: str, schema: StructType) -> DataFrame:
         """Read an export back. CSV cannot tell an empty string from null; both return as null."""

@@ -78,6 +78,17 @@ def test_the_stages_run_as_separate_commands(spark, awkward, output):
     assert not warehouse.read_partitions("recommendation_history").isEmpty()
 
 
+def test_merges_and_streams_resume_in_their_warehouse(spark, awkward, output):
+    for _ in range(2):
+        main(["merge", "links", "--tables", awkward, *output])
+        main(["stream", "daily_topics", "--files-per-batch", "1", "--tables", awkward, *output])
+    warehouse = Warehouse(spark, output[1])
+    links = rows_of(warehouse.read_partitions("links").select("nit", "new_id", "file_id"))
+    assert_same_rows(links, stated_rows(awkward, "append_link_batches"))
+    daily = rows_of(warehouse.read("daily_topics"))
+    assert_same_rows(daily, stated_rows(awkward, "stream_daily_topics"))
+
+
 def test_queries_are_listed_and_saved(spark, awkward, tmp_path, capsys):
     main(["list"])
     assert "trade_names: Each company's commercial name" in capsys.readouterr().out

@@ -1,7 +1,10 @@
 """Each stream ends with the batch result, however its input is cut up and wherever it stops."""
 
+import os
 import random
+import time
 from dataclasses import replace
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -30,7 +33,8 @@ N_BATCHES = 3
 def replay(spark, tmp_path):
     """Deliver shuffled tables in parts, starting the job anew for each.
 
-    The second part's batch is first stopped just before it would complete `table`.
+    Each part was written a month before the one that it follows. The second part's batch is first
+    stopped just before it would complete `table`.
     """
 
     def run(names, table, start_job):
@@ -40,8 +44,10 @@ def replay(spark, tmp_path):
             (tmp_path / f"{name}.parquet").mkdir()
         for part in range(N_BATCHES):
             for name in names:
-                arrived = arrow_table(rows[name][part::N_BATCHES], TABLE_SCHEMAS[name])
-                pq.write_table(arrived, tmp_path / f"{name}.parquet" / f"{part}.parquet")
+                file = tmp_path / f"{name}.parquet" / f"{part}.parquet"
+                pq.write_table(arrow_table(rows[name][part::N_BATCHES], TABLE_SCHEMAS[name]), file)
+                written = time.time() - part * timedelta(days=30).total_seconds()
+                os.utime(file, (written, written))
             streams = [stream_table(spark, str(tmp_path), name) for name in names]
             if part == 1:
                 with pytest.raises(StreamingQueryException, match="Stopped"), stopping_at(table):
