@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsrank.analytics.wording import with_rarity, word_counts, word_rarity
@@ -29,18 +29,23 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def word_meanings(news: DataFrame, min_articles: int = 5) -> DataFrame:
-    """Each content word that occurs in enough articles, with their number `n` and its `meaning`."""
+    """The `meaning` of each content word that occurs in enough articles, stored.
+
+    Every article is taken to hold the empty word too, whose meaning is the average article.
+    """
     counts = word_counts(news)
     vocabulary = word_rarity(counts, news).where(
         (F.col("n_articles") >= min_articles) & (F.length("word") >= MIN_CONTENT_WORD)
     )
-    articles = (
-        with_rarity(counts, materialize(vocabulary))
-        .groupBy("new_id")
-        .agg(F.collect_list(F.struct("word", "rarity")).alias("words"))
-    )
-    per_word = _meanings_per_batch(articles.select("words")).groupBy("word")
-    return materialize(per_word.agg(F.sum("n").alias("n"), _mean_meaning("n")))
+    empty_word = F.struct(F.lit("").alias("word"), F.lit(0.0).alias("rarity"))
+    held = F.array_append(F.collect_list(F.struct("word", "rarity")), empty_word)
+    articles = with_rarity(counts, materialize(vocabulary)).groupBy("new_id")
+    per_word = _sums_per_batch(articles.agg(held.alias("words")).select("words")).groupBy("word")
+    # One built-in sum per dimension is far faster than an aggregate of whole vectors.
+    total = F.array(*(F.expr(f"sum(total[{index}])") for index in range(DIMENSIONS)))
+    sums = per_word.agg(F.sum("n").alias("n"), total.alias("total"))
+    meaning = F.transform("total", lambda part: (part / F.col("n")).cast("float"))
+    return materialize(sums.select("word", meaning.alias("meaning")))
 
 
 def term_neighbours(news: DataFrame, lexicon: DataFrame, k: int = 5) -> DataFrame:
@@ -56,25 +61,25 @@ def term_neighbours(news: DataFrame, lexicon: DataFrame, k: int = 5) -> DataFram
     terms = (
         meanings.join(F.broadcast(term_words), "word")
         .groupBy("topic", "term")
-        .agg(F.collect_set("word").alias("words"), _mean_meaning("1"))
+        .agg(F.collect_list("word").alias("words"), F.collect_list("meaning").alias("meanings"))
         .toArrow()
     )
-    average = np.array(meanings.agg(_mean_meaning("n")).first()[0], dtype=float)
-    unmatched = meanings.where(~matcher.hits_any_topic(F.col("word")))
-    proposals = _closest_per_batch(unmatched, terms, average, k)
+    average = meanings.where(F.col("word") == "").first()
+    unmatched = meanings.where((F.col("word") != "") & ~matcher.hits_any_topic(F.col("word")))
+    proposals = _closest_per_batch(unmatched, terms, np.array(average.meaning if average else 0), k)
     others = proposals.where(~F.array_contains("words", F.col("neighbour"))).drop("words")
     return top_k(others, ["topic", "term"], [F.desc("similarity"), F.asc("neighbour")], k)
 
 
-def _meanings_per_batch(articles: DataFrame) -> DataFrame:
-    """Each word's number of articles and their mean vector, within each batch of articles."""
+def _sums_per_batch(articles: DataFrame) -> DataFrame:
+    """Each word's number of articles and the total of their vectors, within each batch."""
 
     def signatures(names: list[str]) -> np.ndarray:
         digests = (hashlib.shake_128(name.encode()).digest(DIMENSIONS // 8) for name in names)
         bits = np.unpackbits(np.frombuffer(b"".join(digests), np.uint8)).reshape(-1, DIMENSIONS)
         return bits * np.float32(2) - 1
 
-    def average(batches: Batches) -> Batches:
+    def add_up(batches: Batches) -> Batches:
         for batch in batches:
             held = batch["words"].flatten()
             codes = held.field("word").dictionary_encode().indices.to_numpy()
@@ -82,14 +87,13 @@ def _meanings_per_batch(articles: DataFrame) -> DataFrame:
             names, rarities = held.take(firsts).flatten()
             weighted = signatures(names.to_pylist())
             weighted *= rarities.to_numpy()[:, None]
-            means = np.zeros_like(weighted)
+            totals = np.zeros_like(weighted)
             for article in np.split(codes, np.cumsum(batch["words"].value_lengths())[:-1]):
                 vector = weighted[article].sum(axis=0)
-                means[article] += vector / (np.linalg.norm(vector) or 1)
-            means /= n_articles[:, None]
-            yield pa.record_batch({"word": names, "n": n_articles, "meaning": list(means)})
+                totals[article] += vector / (np.linalg.norm(vector) or 1)
+            yield pa.record_batch({"word": names, "n": n_articles, "total": list(totals)})
 
-    return articles.mapInArrow(average, "word string, n bigint, meaning array<float>")
+    return articles.mapInArrow(add_up, "word string, n bigint, total array<float>")
 
 
 def _closest_per_batch(
@@ -101,26 +105,21 @@ def _closest_per_batch(
     """
     n_best = k + max(map(len, terms["words"]), default=0)
 
-    def directions(vectors: pa.Array) -> np.ndarray:
-        centred = np.stack(vectors.to_numpy(zero_copy_only=False)) - origin
+    def directions(vectors: list[np.ndarray]) -> np.ndarray:
+        centred = np.stack(vectors) - origin
         return centred / np.maximum(np.linalg.norm(centred, axis=1, keepdims=True), 1e-9)
 
     def closest(batches: Batches) -> Batches:
         for batch in batches:
-            candidates = directions(batch["meaning"])
+            candidates = directions(list(batch["meaning"].to_pandas()))
             for some_terms in filter(len, terms.to_batches(max_chunksize=500)):
-                cosines = directions(some_terms["meaning"]) @ candidates.T
+                phrases = [np.mean(parts, axis=0) for parts in some_terms["meanings"].to_pylist()]
+                cosines = directions(phrases) @ candidates.T
                 best = np.argsort(-cosines, axis=1)[:, :n_best]
                 rows, columns = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
-                found = some_terms.drop_columns("meaning").take(rows)
+                found = some_terms.drop_columns("meanings").take(rows)
                 found = found.append_column("neighbour", batch["word"].take(columns))
                 yield found.append_column("similarity", pa.array(cosines[rows, columns]))
 
     schema = "topic string, term string, words array<string>, neighbour string, similarity double"
     return meanings.mapInArrow(closest, schema)
-
-
-def _mean_meaning(weight: str) -> Column:
-    """One built-in sum per dimension, which is far faster than an aggregate of whole vectors."""
-    means = (f"sum(meaning[{index}] * {weight}) / sum({weight})" for index in range(DIMENSIONS))
-    return F.expr(f"array({', '.join(means)})").cast("array<float>").alias("meaning")

@@ -162,6 +162,15 @@ def test_discovered_topics_follow_the_analysts_labels(spark, sample):
     assert table.max(axis=1).sum() > table.sum().max() + 0.3
 
 
+def test_neighbours_are_words_of_the_articles_that_analysts_file_under_the_topic(spark, sample):
+    labels = dict(stated_rows(sample, "hand_labels"))
+    words = pd.DataFrame(stated_rows(sample, "article_words", "word, new_id"))
+    commonest_label = pd.crosstab(words[0], words[1].map(labels)).idxmax(axis=1)
+    result = learned.learned_term_neighbours(spark, sample).toPandas()
+    own_label = result.topic.map({topic.key: topic.label for topic in SETTINGS.topics})
+    assert (result.neighbour.map(commonest_label) == own_label).mean() > 0.7
+
+
 def test_a_terms_neighbours_are_the_unlisted_words_of_its_subject(spark, themed_news):
     terms = [("campo", ["cosecha", "SIEMBRA", None, ""]), ("banca", ["credito de ahorro", "nunca"])]
     result = word_meanings.term_neighbours(themed_news, frame(spark, terms, schemas.LEXICON))
