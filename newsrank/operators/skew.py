@@ -117,7 +117,9 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_side: int = 256
     A key's matches form a grid. It is cut into tiles of about `tile_side` rows a side that go to
     different tasks, so no task holds a whole key or produces all of its matches.
     """
-    grids = right.groupBy(key).agg(F.ceil(F.count("*") / tile_side).alias("_tiles"))
+    sizes = right.groupBy(key).agg(F.ceil(F.count("*") / tile_side).alias("_tiles"))
+    # Rows are copied once per tile that they take part in, so keys without a match get no grid.
+    grids = having_key(sizes, left, key)
 
     def tiled(rows: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
         placed = lookup(rows, grids, key).select(

@@ -73,6 +73,14 @@ def test_tiled_join_spreads_the_matches_of_one_key(spark, unmerged):
     assert largest_task_share(joined) < 0.25
 
 
+def test_tiled_join_does_not_copy_a_key_without_matches(spark):
+    left = spark.range(1).select((F.col("id") < 2).alias("key"), F.col("id").alias("a"))
+    # Tiling the unmatched key would make ten billion rows.
+    right = spark.range(100_000).select((F.col("id") < 2).alias("key"), F.col("id").alias("b"))
+    joined = skew.tiled_join(left, right, "key", tile_side=1)
+    assert rows_of(joined) == [(True, 0, 0), (True, 0, 1)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("budget", [0, 2_000, 1_000_000])
 def test_zipf_lookup_is_a_plain_join_whatever_fits(rows, monkeypatch, how, budget):
