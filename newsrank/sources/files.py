@@ -31,3 +31,13 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     system, location = resolve(spark, path)
     system.create(location).close()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
+    system, location = resolve(spark, path)
+    stream = system.create(location)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
