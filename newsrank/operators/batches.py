@@ -6,6 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -29,13 +30,20 @@ Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_shipping = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, present and future, of an application."""
     context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
-    if context in _supplied or not package.is_dir():
-        return
+    with _shipping:
+        if context not in _supplied and package.is_dir():
+            context.addPyFile(_zipped(spark, package))
+            _supplied.add(context)
+
+
+def _zipped(spark: SparkSession, package: Path) -> str:
+    """Pack a package into the shared folder, for as long as the application runs."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
@@ -44,8 +52,7 @@ def ship_package(spark: SparkSession) -> None:
     files.write_bytes(spark, path, content.getvalue())
     system, location = files.resolve(spark, path)
     system.deleteOnExit(location)
-    context.addPyFile(files.qualify(spark, path))
-    _supplied.add(context)
+    return files.qualify(spark, path)
 
 
 def map_batches(
