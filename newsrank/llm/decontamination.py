@@ -43,9 +43,9 @@ _MATCHES = "doc_id long, item_id long, score double, start long, end long"
 class Sensitivity:
     """What counts as a seed and as a copy.
 
-    A seed has `seed_words` words and forms by chance at most once in 2 ** `seed_bits` positions.
-    A passage is a copy if its alignment reaches `min_score` of what the whole item would score,
-    or as much as `verbatim_words` unchanged words do.
+    A seed has `seed_words` words and forms by chance at most once in 2 ** `seed_bits` positions, or
+    in the whole corpus. A passage is a copy if its alignment reaches `min_score` of what the whole
+    item would score, or as much as `verbatim_words` unchanged words do.
     """
 
     seed_words: int = 3
@@ -152,7 +152,9 @@ def _index_seeds(texts: DataFrame, items: pa.Table, sensitivity: Sensitivity) ->
     words, length = Words.plain(items["text"].combine_chunks()), sensitivity.seed_words
     hashes = words.hashes()
     vocabulary, entry = np.unique(hashes, return_inverse=True)
-    running_bits = np.concatenate([[0], np.cumsum(_surprisal(texts, vocabulary)[entry])])
+    uses = _corpus_uses(texts, vocabulary)
+    running_bits = np.concatenate([[0], np.cumsum(np.log2(uses.sum() / uses[entry]))])
+    rare_bits = min(sensitivity.seed_bits, math.log2(uses.sum()))
 
     start = words.gram_starts(length)
     item = owners_of(words.counts)[start]
@@ -162,7 +164,7 @@ def _index_seeds(texts: DataFrame, items: pa.Table, sensitivity: Sensitivity) ->
 
     position = start - words.first[item]
     rarest_first = np.lexsort((-bits, np.maximum(n_items, _ITEMS_PER_RARE_SEED), item))
-    is_seed = (bits >= sensitivity.seed_bits) & (n_items <= _ITEMS_PER_RARE_SEED)
+    is_seed = (bits >= rare_bits) & (n_items <= _ITEMS_PER_RARE_SEED)
     is_seed[rarest_first[position < _GUARANTEED_SEEDS * np.bincount(item)[item]]] = True
 
     postings = np.flatnonzero(is_seed)[np.argsort(gram[is_seed], kind="stable")]
@@ -178,8 +180,8 @@ def _index_seeds(texts: DataFrame, items: pa.Table, sensitivity: Sensitivity) ->
     )
 
 
-def _surprisal(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """For each word hash, minus the binary logarithm of its share of all words of the corpus."""
+def _corpus_uses(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+    """One more than the corpus has of each word hash and, last, of all other words together."""
     shared = texts.sparkSession.sparkContext.broadcast(pd.Index(vocabulary))
     n_slots = len(vocabulary) + 1
 
@@ -195,7 +197,7 @@ def _surprisal(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     shared.destroy()
     counts = np.ones(n_slots)
     counts[totals["slot"].to_numpy()] += totals["n"].to_numpy()
-    return np.log2(counts.sum() / counts[:-1])
+    return counts
 
 
 def _seeded_passages(words: Words, hashes: np.ndarray, index: _SeedIndex, length: int) -> Iterator:
