@@ -273,7 +273,7 @@ def _field(headers: dict[str, str], name: str) -> str:
 def _read_partition(batches: Batches, chunk_bytes: int) -> Iterator[Columns]:
     paths = (path for batch in batches for path in batch["path"].to_pylist())
     held, size = [], 0
-    for row in chain.from_iterable(_read_archive(path, chunk_bytes) for path in paths):
+    for row in chain.from_iterable(stream_archive(path, chunk_bytes) for path in paths):
         held.append(row)
         size += len(row[5]) + 1_024
         if size >= 4 * PIECE_BYTES:
@@ -283,11 +283,12 @@ def _read_partition(batches: Batches, chunk_bytes: int) -> Iterator[Columns]:
         yield [*map(list, zip(*held, strict=True))]
 
 
-def _read_archive(address: str, chunk_bytes: int) -> Iterator[tuple]:
+def stream_archive(address: str, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple]:
+    """The rows that `read_archives` gives for one file, one at a time."""
     system, path = _locate(address)
     with io.BufferedReader(system.open_input_stream(path, None), PIECE_BYTES) as stored:
         packed = stored.peek(2).startswith(_GZIP_MAGIC)
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stored)) if packed else stored
+        stream = gzip.GzipFile(fileobj=stored) if packed else stored
         for record_no in count():
             record_id, chunk_no = None, 0
             try:
