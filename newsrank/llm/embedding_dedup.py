@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsrank.functions.arrays import from_lists, owners_of, portions, ranges, to_lists
+from newsrank.functions.arrays import from_lists, portions, ranges, run_offsets, to_lists
 from newsrank.llm.buckets import Forest, by_tile, into_tiles, partner_ranges
 from newsrank.operators.batches import Batches, Columns, map_batches, whole_groups, with_computed
 from newsrank.operators.graphs import connected_components
@@ -31,6 +31,7 @@ from newsrank.sources.scratch import materialize
 # Substrings are just long enough to leave about so many vectors of the largest label in a bucket.
 BUCKET_SIZE = 32
 
+_CROWDED_TILE = 256
 _MOST_TABLES = 128
 _MOST_KEY_BITS = 24
 _ROTATION_BITS = 64
@@ -197,20 +198,28 @@ def _candidates(tiles: pa.RecordBatch, coder: BinaryCoder) -> Iterator[tuple[np.
     keys = from_lists(tiles["keys"])[0].reshape(len(tiles), coder.n_tables)
     group, table = tiles["group"].to_numpy(), tiles["table"].to_numpy()
     starts, ends = partner_ranges(tiles)
-    counts = ends - starts
-    for part in portions(counts, _VALUES_AT_ONCE // max(coder.n_tables, len(coder.centre))):
-        left, right = owners_of(counts[part]) + part.start, ranges(starts[part], counts[part])
-        distances = np.bitwise_count(keys[left] ^ keys[right])
-        close = (distances.sum(axis=1) <= coder.radius) & (group[left] == group[right])
-        chosen = close & (distances.argmin(axis=1) == table[left])
-        yield left[chosen], right[chosen]
+    for number in np.unique(table):
+        rows = np.flatnonzero(table == number)
+        counts = ends[rows] - starts[rows]
+        for part in portions(counts, _VALUES_AT_ONCE // max(coder.n_tables, len(coder.centre))):
+            left = np.repeat(rows[part], counts[part])
+            right = ranges(starts[rows[part]], counts[part])
+            for earlier in keys.T[:number]:
+                unseen = np.flatnonzero(earlier[left] != earlier[right])
+                left, right = left[unseen], right[unseen]
+            close = np.bitwise_count(keys[left] ^ keys[right]).sum(axis=1) <= coder.radius
+            close &= group[left] == group[right]
+            yield left[close], right[close]
 
 
 def _with_candidate(batches: Batches, coder: BinaryCoder) -> Iterator[Columns]:
+    """The rows whose vector is needed. In a crowded tile that is nearly all, so all are taken."""
     for tiles in whole_groups(batches, "tile"):
-        wanted = np.zeros(len(tiles), bool)
-        for left, right in _candidates(tiles, coder):
-            wanted[left] = wanted[right] = True
+        sizes = np.diff(run_offsets(tiles["tile"].to_numpy()))
+        wanted = np.repeat(sizes > _CROWDED_TILE, sizes)
+        sparse = np.flatnonzero(~wanted)
+        for left, right in _candidates(tiles.take(sparse), coder):
+            wanted[sparse[left]] = wanted[sparse[right]] = True
         yield tiles.filter(wanted).columns
 
 
