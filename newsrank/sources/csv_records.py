@@ -1,30 +1,41 @@
-"""Cutting CSV text into records and fields (RFC 4180) with built-in expressions."""
+"""Cutting CSV text into records and fields (RFC 4180) with built-in expressions.
+
+One grammar holds for a file that is read whole and for one that is read in blocks. A quote opens a
+field only at the field's start, and only if a closing quote follows within `FIELD_LINE_BREAKS`
+line breaks. Any other quote is text, so one stray quote cannot swallow the rest of a file.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from newsrank.functions.text import count_literal
 from newsrank.operators.skew import lookup
 from newsrank.sources.scratch import materialize
 
+FIELD_LINE_BREAKS = 100_000
+
 # The quantifiers are possessive, so long texts need no stack.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = f"(?:{_QUOTED})?+{_UNQUOTED}"
+_QUOTED_LINE = r'(?:[^"\n]++|"")*+'
+_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
 _BYTE_ORDER_MARK = r"\A\uFEFF"
-_RECORD = rf"(?!\r?\n|\z|{_BYTE_ORDER_MARK}){_FIELD}(?:,{_FIELD})*+"
+
+# A line that closes a quote which was open at its start, and one that leaves a new quote open.
+_CLOSES = rf'\A{_QUOTED_LINE}"'
+_LEAVES_OPEN = rf'\A(?:(?:"{_QUOTED_LINE}"|(?!"))[^,]*+,)*+"{_QUOTED_LINE}\z'
+
+_BLOCK = ["file_id", "block"]
 
 
 def records(text: Column | str) -> Column:
     """The records of a whole file, without byte-order mark, line ends and empty lines."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    record = rf"(?!\r?(?:\n|\z)|{_BYTE_ORDER_MARK}){_field()}(?:,{_field()})*+"
+    return F.regexp_extract_all(text, F.lit(record), 0)
 
 
 def fields(record: Column) -> Column:
     """The fields of a record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_field()})"), 1)
 
 
 def is_unclosed(field: Column) -> Column:
@@ -39,37 +50,113 @@ def value(field: Column) -> Column:
 
 
 def join_lines(lines: DataFrame) -> DataFrame:
-    """The records `(file_id, modified_at, record_no, raw)` of files that were read in blocks.
+    """The `records` of files that were read in blocks, as `(file_id, modified_at, record_no, raw)`.
 
-    A line ends a record if the file has an even number of quotes up to its end. A block cannot
-    know whether it begins inside quotes, so it numbers its records for both cases; a running sum
-    over one row per block then picks the right one.
+    A block cannot know whether it begins inside quotes, so it follows its lines and numbers its
+    records for both cases. Going through one row per block then picks the right one. A file
+    without records has the single row of a null header.
     """
-    in_block = Window.partitionBy("file_id", "block").orderBy("line")
-    before_line = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    odd, filled = F.col("odd"), ~F.col("text").isin("", "\r")
-    ends = {"ends_outside": F.count_if(filled & ~odd), "ends_inside": F.count_if(filled & odd)}
-    counted = materialize(
-        lines.withColumn("quotes", count_literal(F.col("text"), F.lit('"')))
-        .withColumn("odd", F.sum("quotes").over(in_block) % 2 == 1)
-        .withColumns({name: count.over(before_line) for name, count in ends.items()})
+    text = F.col("text")
+    stored = materialize(
+        lines.select(
+            *_BLOCK,
+            *("line", "modified_at", "text"),
+            (~text.isin("", "\r")).alias("filled"),
+            text.rlike(_CLOSES).alias("closes"),
+            text.rlike(_LEAVES_OPEN).alias("opens"),
+            F.concat(F.lit('"'), text).rlike(_LEAVES_OPEN).alias("reopens"),
+        )
+    )
+    numbered = stored.join(_record_numbers(stored.drop("text")), [*_BLOCK, "line"])
+    own_lines = F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"]
+    joined = numbered.groupBy("file_id", "modified_at", "record_no").agg(
+        F.regexp_replace(F.array_join(own_lines, "\n"), r"\r\z", "").alias("raw")
     )
+    n_filled = F.count_if("filled").alias("record_no")
+    blank = stored.groupBy("file_id", "modified_at").agg(n_filled).where(F.col("record_no") == 0)
+    return joined.unionByName(blank, allowMissingColumns=True)
 
+
+def _field() -> str:
+    quoted = rf'"{_QUOTED_LINE}(?:\n{_QUOTED_LINE}){{0,{FIELD_LINE_BREAKS}}}+"'
+    return f"(?:{quoted})?+{_UNQUOTED}"
+
+
+def _record_numbers(lines: DataFrame) -> DataFrame:
+    """The `record_no` of each line, leaving out the empty lines between records."""
+    in_block = Window.partitionBy(_BLOCK).orderBy("line")
     in_file = Window.partitionBy("file_id").orderBy("block")
-    before_block = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    true_ends = F.when(F.col("inside"), F.col("ends_inside")).otherwise(F.col("ends_outside"))
-    blocks = (
-        counted.groupBy("file_id", "block")
-        .agg(F.sum("quotes").alias("quotes"), *(count.alias(name) for name, count in ends.items()))
-        .withColumn("inside", F.zeroifnull(F.sum("quotes").over(before_block)) % 2 == 1)
-        .withColumn("earlier", F.zeroifnull(F.sum(true_ends).over(before_block)))
-        .select("file_id", "block", "inside", "earlier")
+    ends = {
+        f"ends_{start}": F.count_if(F.col("filled") & ~F.col(f"open_{start}"))
+        for start in ("outside", "inside")
+    }
+    counted = materialize(
+        _chained(_line_steps(lines), in_block).withColumns(
+            {name: count.over(_before(in_block)) for name, count in ends.items()}
+        )
     )
 
-    own_lines = F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"]
+    def actual(name: str) -> Column:
+        return F.when(F.col("inside"), F.col(f"{name}_inside")).otherwise(F.col(f"{name}_outside"))
+
+    block_steps = counted.groupBy(_BLOCK).agg(
+        *(F.max_by(name, "line").alias(name) for name in ("open_outside", "open_inside")),
+        *(count.alias(name) for name, count in ends.items()),
+    )
+    blocks = (
+        _chained(block_steps, in_file)
+        .withColumn("inside", F.lag("open_outside", default=False).over(in_file))
+        .withColumn("earlier", F.zeroifnull(F.sum(actual("ends")).over(_before(in_file))))
+        .select(*_BLOCK, "inside", "earlier")
+    )
     return (
-        lookup(counted, blocks, ["file_id", "block"])
-        .where(filled | (odd != F.col("inside")))
-        .groupBy("file_id", "modified_at", (F.col("earlier") + true_ends).alias("record_no"))
-        .agg(F.regexp_replace(F.array_join(own_lines, "\n"), r"\r\z", "").alias("raw"))
+        lookup(counted, blocks, _BLOCK)
+        .where(F.col("filled") | actual("open"))
+        .select(*_BLOCK, "line", (F.col("earlier") + actual("ends")).alias("record_no"))
     )
+
+
+def _line_steps(lines: DataFrame) -> DataFrame:
+    """Whether a quote is open after each line, if the line begins outside or inside quotes."""
+    closing_line = F.min(F.when(F.col("closes"), F.col("line")))
+    in_file = Window.partitionBy("file_id")
+    earlier_lines = F.zeroifnull(F.sum("n").over(_before(in_file.orderBy("block"))))
+    later_blocks = _before(in_file.orderBy(F.desc("block")))
+    # Adding `shift` to a block's line numbers gives those of the file.
+    next_closing = F.min(F.col("closing") + F.col("shift")).over(later_blocks) - F.col("shift")
+    blocks = (
+        lines.groupBy(_BLOCK)
+        .agg(F.min("line").alias("start"), F.count("*").alias("n"), closing_line.alias("closing"))
+        .withColumn("shift", earlier_lines - F.col("start"))
+        .select(*_BLOCK, next_closing.alias("closing_after_block"))
+    )
+    later_lines = _before(Window.partitionBy(_BLOCK).orderBy(F.desc("line")))
+    distance = F.coalesce(closing_line.over(later_lines), "closing_after_block") - F.col("line")
+    closable = F.coalesce(distance <= FIELD_LINE_BREAKS, F.lit(False))
+    return lookup(lines, blocks, _BLOCK).select(
+        *_BLOCK,
+        *("line", "filled"),
+        (F.col("opens") & closable).alias("open_outside"),
+        (~F.col("closes") | (F.col("reopens") & closable)).alias("open_inside"),
+    )
+
+
+def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Replace each step's outcome for both start states by that of all steps up to it.
+
+    A step keeps the state, flips it or fixes it. So the state is the last fixed one, or else the
+    start state, flipped as often as it has been since.
+    """
+    outside, inside, flipped = F.col("open_outside"), F.col("open_inside"), F.col("flipped")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    fixed = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(so_far)
+    states = {
+        "open_outside": F.coalesce(fixed, F.lit(False)) != flipped,
+        "open_inside": F.coalesce(fixed, F.lit(True)) != flipped,
+    }
+    n_flips = F.count_if(outside & ~inside).over(so_far)
+    return steps.withColumn("flipped", n_flips % 2 == 1).withColumns(states).drop("flipped")
+
+
+def _before(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, -1)

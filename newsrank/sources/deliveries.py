@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from newsrank import schemas
 from newsrank.functions.columns import append_batches, choose, computed_once
-from newsrank.operators.skew import lookup
+from newsrank.operators.skew import lookup, spread
 from newsrank.sources import csv_records, folders
 from newsrank.sources.scratch import materialize
 
@@ -35,24 +35,28 @@ def parse(files: DataFrame) -> DataFrame:
     Each file gives a row with `record_no` 0, and a file that is not rejected whole one more for
     each record. `reason` is null for what is accepted. An accepted record has its `values` in the
     order of its kind's schema; a rejected one, or a rejected file's header, is kept in `raw`.
+    The records of a large file are checked by many tasks.
     """
-    header = F.get("records", 0)
-    split = computed_once(files, {"records": csv_records.records("csv_text")})
-    read = F.when(F.col("file_reason").isNull(), F.col("records")).otherwise(F.array(header))
-    numbered = F.posexplode(read).alias("record_no", "raw")
-    return _check_records(_with_layout(split, header).select(*_FILE, *_LAYOUT, numbered))
+    is_large = F.zeroifnull(F.octet_length("csv_text")) > WHOLE_FILE_BYTES
+    large = spread(_split(files.where(is_large)), "file_id", "record_no")
+    return _check_records(_split(files.where(~is_large)).unionByName(large))
 
 
 def parse_folders(spark: SparkSession, folder_by_kind: Mapping[str, folders.Location]) -> DataFrame:
-    """`parse` the `*.csv` files in the folder of each kind, however large they are."""
+    """`parse` the `*.csv` files in the folder of each kind, with the same result at any size."""
     small, large = [], []
     for kind, folder in folder_by_kind.items():
-        texts = folders.read_texts(spark, folder, "csv", WHOLE_FILE_BYTES)
-        small.append(_as_deliveries(texts, kind))
-        lines = folders.read_lines(spark, folder, "csv", WHOLE_FILE_BYTES)
-        if not lines.isEmpty():
-            large.append(_parse_lines(lines, kind))
-    return append_batches(parse(append_batches(*small)), *large)
+        listing = folders.Listing(spark, folder, "csv")
+        small.append(as_deliveries(listing.texts(WHOLE_FILE_BYTES), kind))
+        if listing.has_file_over(WHOLE_FILE_BYTES):
+            large.append(_parse_lines(listing.lines(WHOLE_FILE_BYTES), kind))
+    return append_batches(_check_records(_split(append_batches(*small))), *large)
+
+
+def as_deliveries(rows: DataFrame, kind: str | Column) -> DataFrame:
+    """Give the files of a folder their kind, and the column names of `schemas.CSV_FILES`."""
+    renamed = rows.withColumnsRenamed({"modified_at": "sent_at", "text": "csv_text"})
+    return renamed.withColumn("kind", F.lit(kind))
 
 
 def accepted(parsed: DataFrame, kind: str, *kept: str) -> DataFrame:
@@ -82,16 +86,19 @@ def load_log(parsed: DataFrame) -> DataFrame:
 
 
 def _parse_lines(lines: DataFrame, kind: str) -> DataFrame:
-    records = _as_deliveries(materialize(csv_records.join_lines(lines)), kind)
+    records = as_deliveries(materialize(csv_records.join_lines(lines)), kind)
     is_header = F.col("record_no") == 0
     layouts = _with_layout(records.where(is_header), F.col("raw")).select("file_id", *_LAYOUT)
     placed = lookup(records, materialize(layouts), "file_id")
     return _check_records(placed.where(is_header | F.col("file_reason").isNull()))
 
 
-def _as_deliveries(rows: DataFrame, kind: str) -> DataFrame:
-    renamed = rows.withColumnsRenamed({"modified_at": "sent_at", "text": "csv_text"})
-    return renamed.withColumn("kind", F.lit(kind))
+def _split(files: DataFrame) -> DataFrame:
+    header = F.get("records", 0)
+    split = computed_once(files, {"records": csv_records.records("csv_text")})
+    read = F.when(F.col("file_reason").isNull(), F.col("records")).otherwise(F.array(header))
+    numbered = F.posexplode(read).alias("record_no", "raw")
+    return _with_layout(split, header).select(*_FILE, *_LAYOUT, numbered)
 
 
 def _with_layout(files: DataFrame, header: Column) -> DataFrame:

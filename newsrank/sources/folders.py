@@ -21,36 +21,63 @@ from newsrank.sources.scratch import scratch_folder
 Location = str | list[str]
 
 
-def read_texts(
-    spark: SparkSession, folder: Location, extension: str, max_bytes: int | None = None
-) -> DataFrame:
-    """One row `(file_id, path, modified_at, text)` per file with the extension, up to a size.
-
-    Spark lists files of zero bytes but reads no row from them. They are added from the listing,
-    without `modified_at`, so that they can be reported like any other bad file.
-    """
-    reader = spark.read.option("pathGlobFilter", f"*.{extension}")
-    scan = reader.text(folder, wholetext=True)
-    listed = spark.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())}))
-    filled = reader.load(folder, "binaryFile").select(_file_id(F.col("_metadata.file_path")))
-    empty = listed.select("path", _file_id(F.col("path"))).join(filled, "file_id", "left_anti")
-    if max_bytes is not None:
-        scan = scan.where(F.col("_metadata.file_size") <= max_bytes)
-    texts = scan.select(_file_columns())
-    return texts.unionByName(empty.withColumn("text", F.lit("")), allowMissingColumns=True)
-
-
-def read_lines(spark: SparkSession, folder: Location, extension: str, over_bytes: int) -> DataFrame:
-    """The lines of the files above a size, which many tasks read in blocks.
-
-    `block` and `line` give the order within a file. A carriage return stays part of its line.
-    """
-    scan = spark.read.text(folder, lineSep="\n", pathGlobFilter=f"*.{extension}")
-    return scan.where(F.col("_metadata.file_size") > over_bytes).select(
-        *_file_columns(),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-    )
+class Listing:
+    """The files with one extension in a location, listed once for all that is asked about them."""
+
+    def __init__(self, spark: SparkSession, folder: Location, extension: str):
+        self._spark, self._folder, self._pattern = spark, folder, f"*.{extension}"
+        self._files = spark.read.load(folder, "binaryFile", pathGlobFilter=self._pattern)
+
+    def texts(self, max_bytes: int | None = None) -> DataFrame:
+        """One row `(file_id, path, modified_at, text)` per file up to a size, empty ones too."""
+        read = self._files if max_bytes is None else self._files.where(F.col("length") <= max_bytes)
+        texts = read.select(*_file_columns(), F.col("content").cast("string").alias("text"))
+        return texts.unionByName(self.empty_files())
+
+    def empty_files(self) -> DataFrame:
+        """The `texts` of zero bytes, without `modified_at`. Spark lists them but reads no row."""
+        # The paths go from Spark's own file index straight to the tasks, not through Python.
+        spark, jvm = self._spark, self._spark._jvm
+        index = jvm.scala.Predef.genericWrapArray(self._files._jdf.inputFiles())
+        paths = spark._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(index))
+        strings = jvm.org.apache.spark.sql.Encoders.STRING()
+        listed = DataFrame(spark._jsparkSession.createDataset(paths.rdd(), strings).toDF(), spark)
+        filled = self._files.select(F.col("_metadata.file_path").alias("read"))
+        unread = listed.join(filled, _place(F.col("value")) == _place(F.col("read")), "left_anti")
+        return unread.select(
+            _file_id(F.col("value")),
+            F.col("value").alias("path"),
+            F.lit(None).cast("timestamp_ntz").alias("modified_at"),
+            F.lit("").alias("text"),
+        )
+
+    def has_file_over(self, n_bytes: int) -> bool:
+        """Whether a file is larger than that. No file is opened to tell."""
+        return self._files.where(F.col("length") > n_bytes).count() > 0
+
+    def lines(self, over_bytes: int) -> DataFrame:
+        """The lines of the files above a size, which many tasks read in blocks.
+
+        `block` gives the order within a file, and `line` counts up within a block. A carriage
+        return stays part of its line.
+        """
+        scan = self._spark.read.text(self._folder, lineSep="\n", pathGlobFilter=self._pattern)
+        return scan.where(F.col("_metadata.file_size") > over_bytes).select(
+            *_file_columns(),
+            F.col("value").alias("text"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line"),
+        )
+
+
+def read_texts(spark: SparkSession, folder: Location, extension: str) -> DataFrame:
+    """One row `(file_id, path, modified_at, text)` per file with the extension."""
+    return Listing(spark, folder, extension).texts()
+
+
+def file_number(path: Column) -> Column:
+    """The number that a file is named by, or null if it has another name."""
+    return F.regexp_extract(path, r"/(0|-?[1-9][0-9]*)\.[^./]*\z", 1).try_cast("bigint")
 
 
 def stream_paths(spark: SparkSession, pattern: str, extension: str, per_batch: int) -> DataFrame:
@@ -96,8 +123,12 @@ def unpack_texts(archive: DataFrame, number: str, text: str, extension: str) ->
 
 def _file_id(path: Column) -> Column:
     name = F.substring_index(path, "/", -1)
-    number = F.regexp_extract(name, r"\A(0|-?[1-9][0-9]*)\.[^.]*\z", 1).try_cast("bigint")
-    return F.coalesce(number, F.xxhash64(name)).alias("file_id")
+    return F.coalesce(file_number(path), F.xxhash64(name)).alias("file_id")
+
+
+def _place(path: Column) -> Column:
+    """An address without its scheme, after which Spark writes one slash or three."""
+    return F.regexp_replace(path, r"\A[^:/]+:/+", "")
 
 
 def _file_columns() -> list[Column]:
@@ -106,5 +137,4 @@ def _file_columns() -> list[Column]:
         _file_id(path),
         path.alias("path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
-        F.col("value").alias("text"),
     ]

@@ -17,9 +17,15 @@ _LEXICON = rf"\A{_SPACE}\{{(?:{_TOPIC}(?:,{_TOPIC})*+|{_SPACE})\}}{_SPACE}\z"
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `<revision>.json` files of a folder, as rows of `schemas.LEXICON_FILES`."""
-    texts = folders.read_texts(spark, folder, "json")
-    return texts.select(F.col("file_id").alias("revision"), F.col("text").alias("json_text"))
+    """The JSON files of a folder, as rows of `schemas.LEXICON_FILES` with their `name`.
+
+    A file that is not named `<revision>.json` has no revision, and is never used.
+    """
+    return folders.read_texts(spark, folder, "json").select(
+        folders.file_number(F.col("path")).alias("revision"),
+        F.col("text").alias("json_text"),
+        F.substring_index("path", "/", -1).alias("name"),
+    )
 
 
 def accepted(revisions: DataFrame) -> DataFrame:
@@ -31,9 +37,13 @@ def accepted(revisions: DataFrame) -> DataFrame:
 
 
 def rejected(revisions: DataFrame) -> DataFrame:
-    """The revisions that cannot be used, each with its reason."""
+    """Those of `read_files` that cannot be used, each with its reason."""
     is_json = F.try_parse_json("json_text").isNotNull()
-    reason = F.when(is_json, "not one object of term lists").otherwise("not valid JSON")
+    reason = (
+        F.when(F.col("revision").isNull(), F.format_string("%s has no revision number", "name"))
+        .when(is_json, "not one object of term lists")
+        .otherwise("not valid JSON")
+    )
     return revisions.where(~_is_lexicon()).select("revision", reason.alias("reason"))
 
 
@@ -44,4 +54,4 @@ def latest(revisions: DataFrame) -> DataFrame:
 
 
 def _is_lexicon() -> Column:
-    return F.col("json_text").rlike(_LEXICON)
+    return F.col("revision").isNotNull() & F.col("json_text").rlike(_LEXICON)

@@ -42,10 +42,21 @@ def ingest_folder(folder: str, warehouse: Warehouse, interval: str | None = None
     """Load the files, of any size, that are moved into `<folder>/<kind>/` as `*.csv`."""
     kind = F.split_part("path", F.lit("/"), F.lit(-2))
 
+    def unlogged_empty_files(number: int) -> DataFrame:
+        """A file of zero bytes starts a batch like any other, but is no row of it."""
+        empty = folders.Listing(warehouse.spark, f"{folder}/*", "csv").empty_files()
+        empty = deliveries.as_deliveries(empty, kind)
+        if not warehouse.partitions(LOAD_LOG):
+            return empty
+        logged = warehouse.read_partitions(LOAD_LOG).where(F.col(BATCH) != number)
+        return empty.join(logged, ["file_id", "kind"], "left_anti")
+
     def store_batch(batch: DataFrame, number: int) -> None:
         paths_by_kind = dict(batch.groupBy(kind).agg(F.collect_list("path")).collect())
+        parsed = deliveries.parse(unlogged_empty_files(number))
         if paths_by_kind:
-            _store(warehouse, deliveries.parse_folders(warehouse.spark, paths_by_kind), number)
+            parsed = parsed.unionByName(deliveries.parse_folders(warehouse.spark, paths_by_kind))
+        _store(warehouse, parsed, number)
 
     arrivals = folders.stream_paths(warehouse.spark, f"{folder}/*", "csv", _FILES_PER_BATCH)
     return start(arrivals, store_batch, warehouse, LOAD_LOG, interval)

@@ -4,10 +4,11 @@ import csv
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from newsrank import schemas
 from newsrank.plans import intake
-from newsrank.sources import deliveries, lexicons
+from newsrank.sources import csv_records, deliveries, lexicons
 from newsrank.sources.folders import read_texts, unpack_texts
 from tests.support import frame, in_order, rows_of, session_settings
 
@@ -65,6 +66,45 @@ def test_bad_files_and_records_are_quarantined_with_a_reason(warehouse, tmp_path
     ]
 
 
+def test_stray_quotes_cost_no_other_record(spark, tmp_path, either_reader, monkeypatch):
+    monkeypatch.setattr(csv_records, "FIELD_LINE_BREAKS", 10)
+    plain = "".join(f"{nit},n\n" for nit in range(40))
+    text = f'nit,new_id\n1,TV de 55" barata\n{plain}2,"open\n{plain}3,"a\nb"\n4,"open\n{plain}'
+    (tmp_path / "1.csv").write_text(text)
+    parsed = deliveries.parse_folders(spark, {"links": str(tmp_path)})
+    assert rows_of(deliveries.accepted(parsed, "links").groupBy("new_id").count()) == [
+        ('TV de 55" barata', 1),
+        ("a\nb", 1),
+        ("n", 120),
+    ]
+    assert rows_of(deliveries.rejected(parsed).select("raw")) == [('2,"open',), ('4,"open',)]
+
+
+def test_broken_files_read_alike_whole_and_in_blocks_of_any_size(spark, tmp_path, monkeypatch):
+    dice = random.Random(8)
+    pieces = ["1", "1,", ",", '"', ',"', '""', "\n", "\n", "\n\n", "\r\n", "\r", "\ufeff", "ñ"]
+    for number in range(40):
+        start = dice.choice(["", "\ufeff", "\n"]) + "nit,new_id\n"
+        text = start + "".join(dice.choices(pieces, k=70)) if number else "\n\r\n" * 9
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+
+    def parsed():
+        return rows_of(deliveries.parse_folders(spark, {"links": str(tmp_path)}))
+
+    monkeypatch.setattr(csv_records, "FIELD_LINE_BREAKS", 3)
+    whole = parsed()
+    monkeypatch.setattr(deliveries, "WHOLE_FILE_BYTES", 5)
+    for block_bytes in ("47", "1000"):
+        blocks = {"spark.sql.files.maxPartitionBytes": block_bytes}
+        with session_settings(spark, blocks | {"spark.sql.files.maxPartitionNum": "4"}):
+            assert parsed() == whole
+
+
+def test_the_records_of_a_large_archived_file_are_checked_by_many_tasks(spark, as_if_large):
+    files = frame(spark, [(1, "links", None, "nit,new_id\n" + "1,n\n" * 500)], schemas.CSV_FILES)
+    assert deliveries.parse(files).select(F.spark_partition_id()).distinct().count() == 3
+
+
 def test_a_corrected_file_leaves_the_quarantine(spark, warehouse):
     def load(*files):
         rows = [(file_id, "links", None, text) for file_id, text in files]
@@ -113,3 +153,14 @@ def test_an_empty_object_is_the_latest_lexicon(spark):
     drafts = frame(spark, [(1, '{"a": ["x"]}'), (2, " {} "), (3, "{")], schemas.LEXICON_FILES)
     assert rows_of(lexicons.latest(drafts)) == []
     assert rows_of(lexicons.latest(drafts.where("revision <> 2"))) == [("a", ["x"])]
+
+
+def test_a_lexicon_file_without_a_revision_number_is_rejected(warehouse, tmp_path):
+    folder = tmp_path / "lexicon"
+    folder.mkdir()
+    (folder / "7.json").write_text('{"a": ["new"]}')
+    (folder / "old.json").write_text('{"a": ["old"]}')
+    revisions = intake.load_lexicon_folder(warehouse, str(folder))
+    assert rows_of(lexicons.latest(revisions)) == [("a", ["new"])]
+    rejected = rows_of(warehouse.read(intake.REJECTED_LEXICONS))
+    assert rejected == [(None, "old.json has no revision number")]
