@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from newsrank.analytics.wording import article_total
 from newsrank.config import NO_TOPIC, Settings
-from newsrank.functions.columns import computed_once
+from newsrank.functions.columns import append_batches, computed_once
 from newsrank.functions.lexicon import TermMatcher
 from newsrank.functions.text import MIN_CONTENT_WORD, words
 from newsrank.operators.classification import final_category, with_relevance
@@ -30,8 +30,11 @@ _TERM_KEY = ["topic", "term"]
 
 def counts_with_gain(articles: DataFrame, matcher: TermMatcher, usual: TermMatcher) -> DataFrame:
     """Topic counts under `matcher`, with the hits `gained` over `usual` for the same lexicon."""
-    both = with_topic_hits(with_topic_hits(articles, matcher, "tried"), usual, "usual")
-    paired = both.select("new_id", F.inline(F.arrays_zip("tried", "usual")))
+    passes = (
+        with_topic_hits(with_topic_hits(articles, tried, "tried"), plain, "usual")
+        for tried, plain in zip(matcher.passes(), usual.passes(), strict=True)
+    )
+    paired = append_batches(*passes).select("new_id", F.inline(F.arrays_zip("tried", "usual")))
     gained = (_total_hits(F.col("tried")) - _total_hits(F.col("usual"))).alias("gained")
     return paired.select("new_id", "tried.*", gained).select(
         "new_id", "topic", *hit_counts(), "gained"

@@ -10,6 +10,7 @@ read only those. The hits are the same as in the whole text.
 
 from __future__ import annotations
 
+import copy
 import itertools
 import re
 from collections.abc import Iterable, Mapping
@@ -22,9 +23,10 @@ from newsrank.functions.text import ACCENTED_VOWELS, PLAIN_VOWELS, strip_accents
 # The endings with which a term still counts as itself.
 PLURAL_ENDINGS = ("s", "es", "ses")
 
-# A lexicon becomes part of the query plan, so its size is checked when it is read.
-MAX_TOPICS = 200
+# The terms in use become part of the query plan, so their size is checked when they are read.
 MAX_CHARACTERS = 500_000
+# More topics are matched in several passes, which keeps each expression small enough to compile.
+TOPICS_PER_PASS = 50
 
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 # Java looks behind by whole code points only if the pattern holds one beyond 16 bits.
@@ -36,12 +38,15 @@ Terms = Mapping[str, Iterable[str | None]]
 
 def collect_terms(lexicon: DataFrame) -> dict[str, list[str | None]]:
     """Fetch a `(topic, terms)` table, refusing one that is too large to compile into a plan."""
-    size = F.length(F.concat_ws(" ", "terms"))
+    size = F.length(F.concat_ws(" ", "topic", "terms"))
     terms = F.when(size <= MAX_CHARACTERS, F.col("terms"))
-    rows = lexicon.select("topic", size.alias("size"), terms.alias("terms")).take(MAX_TOPICS + 1)
-    if len(rows) > MAX_TOPICS or sum(row.size for row in rows) > MAX_CHARACTERS:
-        raise ValueError(f"a lexicon may hold {MAX_TOPICS} topics and {MAX_CHARACTERS} characters")
-    return {row.topic: row.terms or [] for row in rows}
+    measured = lexicon.select("topic", size.alias("size"), terms.alias("terms"))
+    rows = measured.take(TOPICS_PER_PASS + 1)
+    is_whole = len(rows) <= TOPICS_PER_PASS
+    total = sum(row.size for row in rows) if is_whole else measured.agg(F.sum("size")).first()[0]
+    if total > MAX_CHARACTERS:
+        raise ValueError(f"the topics in use of a lexicon may hold {MAX_CHARACTERS} characters")
+    return {row.topic: row.terms or [] for row in (rows if is_whole else measured.collect())}
 
 
 class TermMatcher:
@@ -92,7 +97,15 @@ class TermMatcher:
     def hits_any_topic(self, lowered: Column) -> Column:
         """Whether a short, lower-case text holds a hit of some topic."""
         text = strip_accents(lowered) if self.fold_accents else lowered
-        return sum((self.count(text, topic) for topic in self.terms), F.lit(0)) > 0
+        return F.array_max(F.array(F.lit(0), *(self.count(text, name) for name in self.terms))) > 0
+
+    def passes(self) -> list[TermMatcher]:
+        """Matchers like this one that share its topics out among them; there is at least one."""
+        topics, matchers = list(self.terms.items()), []
+        for start in range(0, max(len(topics), 1), TOPICS_PER_PASS):
+            matchers.append(copy.copy(self))
+            matchers[-1].terms = dict(topics[start : start + TOPICS_PER_PASS])
+        return matchers
 
     def forms(self, term: str) -> list[str]:
         """The term with no ending and with each allowed one, as `hits` would give it."""

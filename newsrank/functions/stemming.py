@@ -1,7 +1,8 @@
 """Matching lexicon terms by their Spanish stem.
 
-Only the terms are stemmed. Each stem then matches with any known ending, so the articles are
-searched by the same built-in expressions as for plain terms and no word of theirs passes Python.
+Only the terms are stemmed. A word is first put into the singular; its ending then tells its class,
+and the stem matches with the endings of that class alone. So the articles are searched by the same
+built-in expressions as for plain terms and no word of theirs passes Python.
 """
 
 from __future__ import annotations
@@ -10,38 +11,62 @@ import re
 
 from newsrank.functions.lexicon import TermMatcher, Terms
 
-# Spanish endings, unaccented.
-SPANISH_ENDINGS = (
-    # gender and number
-    *("a", "e", "o", "s", "as", "es", "os", "ses", "mente", "amente"),
-    # infinitives, gerunds and participles
-    *("ar", "er", "ir", "ando", "iendo"),
-    *("ado", "ada", "ados", "adas", "ido", "ida", "idos", "idas"),
-    # the finite forms that are common in news
-    *("an", "en", "amos", "emos", "imos", "io", "aron", "ieron", "aba", "aban", "ia", "ian"),
-    *("ara", "aran", "era", "eran", "ira", "iran"),
-    # nouns
-    *("ios", "ias", "eras", "acion", "aciones", "amiento", "amientos", "imiento", "imientos"),
-    *("ador", "adora", "adores", "adoras"),
+# Spanish endings, unaccented: gender and number, then the verb forms that are common in news and
+# the derived nouns of verbs in -ar, and of verbs in -er and -ir.
+GENDER_AND_NUMBER = ("a", "e", "o", "as", "es", "os", "amente", "emente")
+AR_FAMILY = (
+    *GENDER_AND_NUMBER,
+    *("ar", "ando", "ado", "ada", "ados", "adas"),
+    *("an", "en", "amos", "aron", "aba", "aban", "ara", "aran"),
+    *("acion", "aciones", "amiento", "amientos", "ador", "adora", "adores", "adoras"),
+)
+ER_IR_FAMILY = (
+    *GENDER_AND_NUMBER,
+    *("er", "ir", "iendo", "ido", "ida", "idos", "idas"),
+    *("an", "en", "emos", "imos", "io", "ieron", "ia", "ian", "era", "eran", "ira", "iran"),
+    *("eres", "imiento", "imientos"),
+)
+
+# The endings of a singular that show its class, the most telling first.
+WORD_CLASSES = (
+    (("amiento", "acion", "adora", "ador", "ando", "ado", "ada", "ar"), AR_FAMILY),
+    (("imiento", "iendo", "ido", "ida", "er", "ir"), ER_IR_FAMILY),
+    (("a", "e", "o"), AR_FAMILY),
 )
 
-# A shorter stem would match unrelated words.
+# A shorter stem would match unrelated words, so such a word varies in number only.
 MIN_STEM_LENGTH = 4
 
 _LETTERS = re.compile(r"([^\W\d_]+)")
 
 
-def stem(word: str) -> str:
-    """Take the longest ending off a lower-case, unaccented word that leaves a usable stem."""
-    stems = (word.removesuffix(ending) for ending in SPANISH_ENDINGS)
-    return min((rest for rest in stems if len(rest) >= MIN_STEM_LENGTH), key=len, default=word)
+def stem(word: str) -> tuple[str, tuple[str, ...]]:
+    """The stem of a lower-case, unaccented word, and the endings of the forms that match it."""
+    if len(word) < 3:
+        return word, ("",)
+    if word.endswith("z"):
+        return word[:-1], ("z", "ces")
+    # Spelling does not tell 'jueces' from 'indices', or 'leyes' from 'cines'.
+    if re.search(".[aeiou]ces$", word):
+        return word[:-3], ("z", "ce", "ces")
+    if re.search("(?:on|dor|dad)es$", word):
+        return stem(word[:-2])
+    if re.search(".[aeiou][djlnrsy]es$", word):
+        return word[:-2], ("", "e", "es")
+    singular = word[:-1] if re.search("...[aeo]s$", word) else word
+    for signs, endings in WORD_CLASSES:
+        for sign in signs:
+            if singular.endswith(sign) and len(singular) - len(sign) >= MIN_STEM_LENGTH:
+                return singular.removesuffix(sign), endings
+    return singular, ("", "s") if singular[-1] in "aeo" else ("", "s", "es", "mente")
 
 
 class StemMatcher(TermMatcher):
     """Finds inflected forms of the terms, whatever their accents.
 
-    'regulacion' also hits 'regulaciones', 'regulado' and 'reguló'. Every word of a phrase may
-    vary, except short ones such as 'de'. A term as listed always hits, plural endings included.
+    'regulacion' also hits 'regulaciones', 'regulado' and 'reguló', and 'leyes' hits 'ley'. Every
+    word of a phrase may vary, except short ones such as 'de'. A term as listed always hits, plural
+    endings included.
     """
 
     def __init__(self, terms: Terms):
@@ -52,17 +77,16 @@ class StemMatcher(TermMatcher):
 
     def _prefix(self, term: str) -> str:
         lead, *rest = _LETTERS.split(term)
-        return (lead + stem(rest[0]).removesuffix("z")) if rest else term
+        return (lead + stem(rest[0])[0]) if rest else term
 
     def _longest_hit(self, term: str) -> int:
-        room_for_endings = len(_LETTERS.findall(term)) * max(map(len, SPANISH_ENDINGS))
-        return super()._longest_hit(term) + room_for_endings
+        longest_ending = max(map(len, AR_FAMILY + ER_IR_FAMILY))
+        return super()._longest_hit(term) + len(_LETTERS.findall(term)) * longest_ending
 
 
 def _inflections(piece: str) -> str:
     """The expression for every form of a word; other pieces of a term stand literally."""
-    if piece.endswith("z"):
-        return f"{re.escape(piece[:-1])}(?:z|ces)"
-    if len(piece) < MIN_STEM_LENGTH or not piece.isalpha():
+    if not piece.isalpha():
         return re.escape(piece)
-    return f"{stem(piece)}(?:{'|'.join(SPANISH_ENDINGS)})?"
+    root, endings = stem(piece)
+    return f"{root}(?:{'|'.join(dict.fromkeys([piece.removeprefix(root), *endings]))})"

@@ -6,15 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsrank.config import NO_TOPIC, Settings
-from newsrank.functions.columns import computed_once
+from newsrank.functions.columns import append_batches, computed_once
 from newsrank.functions.lexicon import PLURAL_ENDINGS, TermMatcher, collect_terms
 
 _TITLE, _BODY = "_title_excerpt", "_body_excerpt"
 _HITS_BY_TOPIC = "array<struct<topic:string,title_hits:array<string>,body_hits:array<string>>>"
 
 
-def lexicon_matcher(lexicon: DataFrame, settings: Settings) -> TermMatcher:
-    """The matcher that the settings ask for, over a `(topic, terms)` table."""
+def lexicon_matcher(
+    lexicon: DataFrame, settings: Settings, all_topics: bool = False
+) -> TermMatcher:
+    """The matcher that the settings ask for, over their categories in a `(topic, terms)` table."""
+    if not all_topics:
+        lexicon = lexicon.where(F.col("topic").isin([topic.key for topic in settings.topics]))
     return TermMatcher(collect_terms(lexicon), PLURAL_ENDINGS if settings.plurals else ())
 
 
@@ -39,7 +43,8 @@ def with_topic_hits(articles: DataFrame, matcher: TermMatcher, name: str) -> Dat
 
 def topic_hits(articles: DataFrame, matcher: TermMatcher, *kept: str) -> DataFrame:
     """One row per article and lexicon topic, with the text of its hits in title and body."""
-    return with_topic_hits(articles, matcher, "_hits").select("new_id", *kept, F.inline("_hits"))
+    passes = (with_topic_hits(articles, part, "_hits") for part in matcher.passes())
+    return append_batches(*passes).select("new_id", *kept, F.inline("_hits"))
 
 
 def topic_counts(articles: DataFrame, matcher: TermMatcher) -> DataFrame:

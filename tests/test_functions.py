@@ -89,6 +89,9 @@ def test_words_are_runs_of_letters(spark):
         ("tel (sur)", "tel (sur) tel sur tel sur", 1, 2),
         ("tel (sur", "tel (sur tel sur", 1, 1),
         ("fin\\", "fin\\ fin", 1, 1),
+        pytest.param("acme( |.)*x", "acme " + "uno " * 30_000 + "x", 0, 0, id="repeated group"),
+        pytest.param("u.*u.*u.*z", "uno " * 30_000, 0, 0, id="nested scans"),
+        pytest.param("acme.*x", "acme " + "uno " * 30_000 + "x", 0, 1, id="one scan"),
         ("", "nova", 0, 0),
         (None, "nova", 0, 0),
     ],

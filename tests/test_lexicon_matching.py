@@ -9,8 +9,9 @@ from newsrank import schemas
 from newsrank.functions import lexicon
 from newsrank.functions.lexicon import PLURAL_ENDINGS, TermMatcher, collect_terms
 from newsrank.functions.stemming import StemMatcher
-from newsrank.queries.topics import topic_counts_stemmed
-from tests.support import frame, stated_rows
+from newsrank.queries.model import count_table
+from newsrank.queries.topics import topic_counts, topic_counts_stemmed
+from tests.support import frame, rows_of, stated_rows, write_tables
 
 
 def hits_by_scanning(text, terms):
@@ -96,7 +97,30 @@ def test_stemmed_counts_report_their_gain_over_the_usual_ones(spark, sample):
     stemmed = topic_counts_stemmed(spark, sample).collect()
     assert {row[:2]: row.count_tittle + row.count_text - row.gained for row in stemmed} == usual
     assert all(row.count_tittle + row.count_text > 0 for row in stemmed if usual[row[:2]])
-    assert sum(row.gained for row in stemmed) > 0
+    [(by_accents_alone,)] = stated_rows(sample, "topic_counts_accent_folded", "sum(gained)")
+    assert sum(row.gained for row in stemmed) > by_accents_alone > 0
+
+
+def test_a_stem_takes_the_endings_of_its_own_class(spark):
+    matcher = StemMatcher({"topic": ["leyes", "jueces", "premio", "estado", "inversiones"]})
+    texts = ["ley, juez, premiado, estados e inversión", "estadio premier leyó inversionista"]
+    hits = ["ley", "juez", "premiado", "estados", "inversion"]
+    assert hits_by_spark(spark, matcher, texts) == [[hits], [[]]]
+
+
+def test_a_lexicon_may_have_hundreds_of_topics(spark, tmp_path):
+    tables = {
+        "companies": [(1, "ACME", None, None, None, None)],
+        "news": [("n1", None, None, None, "Ley", "x7 x199 x199")],
+        "company_news": [(1, "n1")],
+        "topic_lexicon": [*((f"t{n}", [f"x{n}"]) for n in range(200)), ("regulaciones", ["ley"])],
+    }
+    folder = write_tables(tmp_path, tables)
+    assert count_table(spark, folder).first().count_regulaciones_tittle == 1
+    counts = rows_of(topic_counts(spark, folder).drop("new_id"))
+    assert len(counts) == 201
+    hit = [row for row in counts if any(row[1:])]
+    assert hit == [("regulaciones", 1, 0), ("t199", 0, 2), ("t7", 0, 1)]
 
 
 def test_an_oversized_lexicon_is_refused(spark, monkeypatch):
