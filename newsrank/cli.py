@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from newsrank.config import Settings
 from newsrank.operators.classification import classify
-from newsrank.plans import backfill, intake, model, updates
+from newsrank.plans import backfill, intake, model, recurring, updates
 from newsrank.queries.catalog import all_queries
 from newsrank.session import build_session
 from newsrank.sources import deliveries
@@ -50,11 +50,19 @@ def rebuild(spark: SparkSession, args: Namespace) -> None:
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
-    """Update the stored counts and recommendation for recrawled articles, and store rank moves."""
+    """Update the stored tables and deliverables for recrawled articles, and store rank moves."""
     warehouse, inputs = _warehouse(spark, args), read_inputs(spark, args.tables)
     recrawls = read_table(spark, args.tables, "news_recrawls")
-    moves = updates.refresh_after_recrawl(warehouse, inputs, recrawls, _settings(args))
-    warehouse.replace("rank_moves", moves)
+    updates.refresh_after_recrawl(warehouse, inputs, recrawls, _settings(args))
+
+
+def apply(spark: SparkSession, args: Namespace) -> None:
+    """Apply the new delivered files to the stored inputs, stage tables and both deliverables."""
+    warehouse, settings = _warehouse(spark, args), _settings(args)
+    if not recurring.is_set_up(warehouse):
+        recurring.set_up(warehouse, read_inputs(spark, args.tables), settings)
+    files = read_table(spark, args.tables, "csv_files")
+    model.stage_report(recurring.apply_deliveries(files, warehouse, settings)).show()
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
@@ -137,6 +145,7 @@ def _parser() -> ArgumentParser:
     add(count, tables, output, counts, rules)
     add(rebuild, output, counts, rules)
     add(refresh, tables, output, rules)
+    add(apply, tables, output, rules)
     add(history, output, counts).add_argument("dates", nargs="+", type=date.fromisoformat)
     add(merge, tables, output).add_argument("kind", choices=_MERGES)
     add(watch, output, pace).add_argument("folder")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsrank.config import Settings
-from newsrank.operators.skew import lookup
+from newsrank.operators.skew import lacking_key, lookup
 from newsrank.plans.model import publish_counts, rebuild_model
 from newsrank.schemas import LINK_KEY, Inputs
 from newsrank.sources import deliveries, lexicons
@@ -84,12 +84,26 @@ def append_link_files(warehouse: Warehouse, initial: DataFrame, files: DataFrame
     A run adds one partition, and only with the files that the table does not hold yet, so no file
     is appended twice. A partition that a stop left unfinished is written again by the next run.
     """
+    start_links(warehouse, initial)
+    fresh = _not_appended(warehouse, files.where(F.col("kind") == "links"))
+    links = deliveries.accepted(quarantine(warehouse, deliveries.parse(fresh)), "links")
+    return append_links(warehouse, links)
+
+
+def start_links(warehouse: Warehouse, initial: DataFrame) -> None:
+    """Store the first partition of the link table, unless there is one."""
     if not warehouse.partitions(LINK_TABLE):
         start = initial.select(*LINK_KEY, F.lit(None).cast("bigint").alias("file_id"))
         warehouse.write_partition(LINK_TABLE, "batch", 0, start)
-    appended = warehouse.read_partitions(LINK_TABLE).select("file_id").distinct()
-    fresh = files.where(F.col("kind") == "links").join(appended, "file_id", "left_anti")
-    links = deliveries.accepted(quarantine(warehouse, deliveries.parse(fresh)), "links")
-    if not links.isEmpty():
-        warehouse.write_partition(LINK_TABLE, "batch", len(warehouse.partitions(LINK_TABLE)), links)
+
+
+def append_links(warehouse: Warehouse, links: DataFrame) -> DataFrame:
+    """Append the links of the files that the link table does not hold yet; return the table."""
+    fresh = _not_appended(warehouse, links)
+    if not fresh.isEmpty():
+        warehouse.write_partition(LINK_TABLE, "batch", len(warehouse.partitions(LINK_TABLE)), fresh)
     return warehouse.read_partitions(LINK_TABLE).select(*LINK_KEY, "file_id")
+
+
+def _not_appended(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    return lacking_key(rows, warehouse.read_partitions(LINK_TABLE), "file_id")

@@ -23,6 +23,8 @@ RECOMMENDATION = "recommendation"
 
 # The recrawled versions that refreshes have counted since the count table was published.
 COUNTED_RECRAWLS = "counted_recrawls"
+# The recommendation before a refresh, and its note that says before which one.
+OLD_RANKING, REFRESH_NOTE = "ranking_before_refresh", "refresh"
 
 # The columns by which the model tables are joined and filtered, and so worth statistics.
 _ANALYZED_COLUMNS = {
@@ -38,6 +40,8 @@ def publish_counts(
     counts = warehouse.replace(name, count_links(inputs, settings))
     if name == COUNTS and warehouse.exists(COUNTED_RECRAWLS):
         warehouse.replace(COUNTED_RECRAWLS, warehouse.read(COUNTED_RECRAWLS).limit(0))
+    if name == COUNTS and warehouse.exists(OLD_RANKING):
+        warehouse.write_note(OLD_RANKING, REFRESH_NOTE, None)
     return counts
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -15,8 +16,9 @@ from newsrank.operators.counting import count_links
 from newsrank.operators.merging import UNCHANGED, merge_versions
 from newsrank.operators.ranking import recommendation, with_ranks
 from newsrank.operators.skew import having_key
+from newsrank.plans import model
 from newsrank.plans.intake import quarantine
-from newsrank.plans.model import COUNTED_RECRAWLS, COUNTS, RECOMMENDATION, deliver
+from newsrank.plans.model import COUNTED_RECRAWLS, COUNTS, OLD_RANKING, RECOMMENDATION, deliver
 from newsrank.plans.stages import score_links
 from newsrank.schemas import LINK_KEY, Inputs
 from newsrank.sources import deliveries
@@ -25,6 +27,11 @@ from newsrank.sources.warehouse import Warehouse
 
 NEWS_TABLE = "news"
 COMPANY_TABLE = "companies"
+RANK_MOVES = "rank_moves"
+
+# The columns by which the later of two versions of an article, or of a company, is known.
+NEWS_VERSION = ["fetched_at"]
+COMPANY_VERSION = ["sent_at", "file_id"]
 
 
 def merge_news(warehouse: Warehouse, initial: DataFrame, recrawls: DataFrame) -> DataFrame:
@@ -32,8 +39,9 @@ def merge_news(warehouse: Warehouse, initial: DataFrame, recrawls: DataFrame) ->
 
     The latest fetch of an article wins. `outcome` tells what this merge did to each row.
     """
-    stored = _stored_or(warehouse, NEWS_TABLE, distinct_articles(initial))
-    return warehouse.replace(NEWS_TABLE, _with_recrawls(stored, recrawls))
+    changes = recrawls.select(schemas.RECRAWLS.names)
+    start = distinct_articles(initial)
+    return _merge(warehouse, NEWS_TABLE, start, changes, "new_id", NEWS_VERSION)
 
 
 def merge_companies(warehouse: Warehouse, initial: DataFrame, files: DataFrame) -> DataFrame:
@@ -41,16 +49,41 @@ def merge_companies(warehouse: Warehouse, initial: DataFrame, files: DataFrame)
 
     The file sent last wins. `outcome` tells what this merge did to each row.
     """
-    stored = _stored_or(warehouse, COMPANY_TABLE, distinct_companies(initial))
     parsed = quarantine(warehouse, deliveries.parse(files.where(F.col("kind") == "companies")))
-    version = ["sent_at", "file_id"]
-    changes = deliveries.accepted(parsed, "companies", "sent_at")
-    changes = changes.select(*schemas.COMPANIES.names, *version)
-    return warehouse.replace(COMPANY_TABLE, merge_versions(stored, changes, "nit", version))
+    start = distinct_companies(initial)
+    return _merge(warehouse, COMPANY_TABLE, start, company_changes(parsed), "nit", COMPANY_VERSION)
+
+
+def company_changes(parsed: DataFrame) -> DataFrame:
+    """The accepted client records of parsed deliveries, each with its version."""
+    accepted = deliveries.accepted(parsed, "companies", "sent_at")
+    return accepted.select(*schemas.COMPANIES.names, *COMPANY_VERSION)
+
+
+def stored_rows(warehouse: Warehouse, name: str, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a table whose key occurs in `wanted`, read from their buckets alone."""
+    return having_key(warehouse.read(name, near=wanted), wanted, key)
+
+
+def store_merged(warehouse: Warehouse, name: str, merged: DataFrame, key: str) -> DataFrame:
+    """Upsert the result of `merge_versions`, and return the table with this merge's outcomes.
+
+    Untouched buckets are not written, so a row's stored outcome is that of its `merge_no`.
+    """
+    number = warehouse.generation(name) + 1
+    stored = warehouse.upsert(name, merged.withColumn("merge_no", F.lit(number)), [key])
+    outcome = F.when(F.col("merge_no") == number, F.col("outcome")).otherwise(UNCHANGED)
+    return stored.withColumn("outcome", outcome).drop("merge_no")
 
 
 def recommend_from_counts(warehouse: Warehouse, settings: Settings) -> DataFrame:
-    """Replace the recommendation from the stored count table, skipping the tables in between."""
+    """Replace the recommendation from the stored count table.
+
+    The tables in between are skipped unless one of them is stored, which would then be stale.
+    """
+    between = (model.CLASSIFIED, model.CATEGORIZATION, model.SIGNALS, model.RANKED)
+    if any(map(warehouse.exists, between)):
+        return model.rebuild_model(warehouse, settings)[RECOMMENDATION]
     ranked = with_ranks(score_links(classify(warehouse.read(COUNTS), settings), settings))
     return deliver(warehouse, RECOMMENDATION, recommendation(ranked, settings))
 
@@ -58,24 +91,34 @@ def recommend_from_counts(warehouse: Warehouse, settings: Settings) -> DataFrame
 def refresh_after_recrawl(
     warehouse: Warehouse, inputs: Inputs, recrawls: DataFrame, settings: Settings
 ) -> DataFrame:
-    """Update the stored counts and recommendation for recrawled articles; return the rank moves.
+    """Update the stored tables for recrawled articles; store and return the rank moves.
 
     `inputs` are what the count table was published from; the versions that refreshes have counted
     since are kept beside it. Only the links of new and changed articles are counted again. All
     links are ranked again, since source volumes, the greatest age and percentiles reach every one.
+
+    The moves compare with the ranking before the last refresh that found a change. That ranking is
+    stored first and the counted versions last, so a restart at any point gives the same moves.
     """
-    before = warehouse.read(RECOMMENDATION)
     counted = distinct_articles(having_key(inputs.news, recrawls, "new_id"))
     if warehouse.exists(COUNTED_RECRAWLS):
-        earlier = having_key(warehouse.read(COUNTED_RECRAWLS), recrawls, "new_id")
+        earlier = stored_rows(warehouse, COUNTED_RECRAWLS, recrawls, "new_id")
         counted = _with_recrawls(counted, earlier)
     current = materialize(_with_recrawls(counted, recrawls))
-
     changed = current.where(F.col("outcome") != UNCHANGED)
+
+    number = warehouse.generation(COUNTED_RECRAWLS) + 1
+    kept_for = warehouse.read_note(OLD_RANKING, model.REFRESH_NOTE)
+    if kept_for is None or (kept_for != number and not changed.isEmpty()):
+        warehouse.replace(OLD_RANKING, warehouse.read(RECOMMENDATION))
+        warehouse.write_note(OLD_RANKING, model.REFRESH_NOTE, number)
+
     affected = replace(inputs, news=changed, links=having_key(inputs.links, changed, "new_id"))
     warehouse.upsert(COUNTS, count_links(affected, settings), LINK_KEY)
+    after = recommend_from_counts(warehouse, settings)
+    moves = warehouse.replace(RANK_MOVES, rank_moves(warehouse.read(OLD_RANKING), after))
     warehouse.upsert(COUNTED_RECRAWLS, current, ["new_id"])
-    return rank_moves(before, recommend_from_counts(warehouse, settings))
+    return moves
 
 
 def rank_moves(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -93,8 +136,16 @@ def rank_moves(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _with_recrawls(articles: DataFrame, recrawls: DataFrame) -> DataFrame:
     versions = recrawls.select(schemas.RECRAWLS.names)
-    return merge_versions(articles, versions, "new_id", ["fetched_at"])
+    return merge_versions(articles, versions, "new_id", NEWS_VERSION)
 
 
-def _stored_or(warehouse: Warehouse, name: str, initial: DataFrame) -> DataFrame:
-    return warehouse.read(name) if warehouse.exists(name) else initial
+def _merge(
+    warehouse: Warehouse,
+    name: str,
+    start: DataFrame,
+    changes: DataFrame,
+    key: str,
+    version: Sequence[str],
+) -> DataFrame:
+    stored = stored_rows(warehouse, name, changes, key) if warehouse.exists(name) else start
+    return store_merged(warehouse, name, merge_versions(stored, changes, key, version), key)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import posixpath
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsrank.sources import files
@@ -26,6 +29,9 @@ _CSV_DIALECT = {
 }
 _GENERATION = "_generation_"
 _COMPLETE = "_complete"
+_BUCKETS = "buckets"
+# Bucket b alternates between the slots 2 b and 2 b + 1.
+_SLOT = "bucket_slot"
 
 
 class Warehouse:
@@ -33,7 +39,8 @@ class Warehouse:
 
     A job may stop at any moment, so a write counts only once a marker file follows it. A replaced
     table alternates between two folders: the live copy is never touched, and can be an input of
-    the next one. A partitioned table grows by whole partitions that can each be written again.
+    the next one. An upserted table does the same for each hash bucket of its key. A partitioned
+    table grows by whole partitions that can each be written again.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str = "newsrank"):
@@ -54,45 +61,92 @@ class Warehouse:
         """The name under which SQL finds a table."""
         return f"{self.database}.{_checked_name(name)}"
 
+    def generation(self, name: str) -> int:
+        """How often a table has been written completely."""
+        return self._live(name)[0]
+
     def exists(self, name: str) -> bool:
         """Whether a table has been written completely at least once."""
-        return self._generation(name) > 0
+        return self.generation(name) > 0
+
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """The last complete copy of a table, whichever application wrote it.
 
-    def read(self, name: str) -> DataFrame:
-        """The last complete copy of a table, whichever application wrote it."""
-        generation = self._generation(name)
+        Given rows with its key columns, only the buckets `near` them are read of an upserted table.
+        """
+        generation, folder = self._live(name)
         if not generation:
             raise FileNotFoundError(f"no table {name} under {self.root}")
-        return self.spark.read.parquet(self._copy(name, generation))
+        layout = self._layout(generation, folder)
+        if layout is None:
+            return self.spark.read.parquet(folder)
+        buckets = range(layout["n_buckets"]) if near is None else _buckets_of(near, layout)
+        return self._read_buckets(folder, layout, buckets)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` as the table, in place of an earlier one, and return the stored rows."""
-        generation = self._generation(name) + 1
-        folder, table = self._copy(name, generation), self.catalog_name(name)
+        generation = self.generation(name) + 1
+        folder = f"{self.path('tables', name)}/{'odd' if generation % 2 else 'even'}"
         rows.write.mode("overwrite").parquet(folder)
-        files.touch(self.spark, f"{folder}/{_GENERATION}{generation}")
-        _log.info("stored table %s in %s", table, folder)
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :root", {"root": self.root}
-        )
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        table = self._complete(name, generation, folder)
         return self.spark.catalog.createTable(table, folder, "parquet", rows.schema)
 
-    def upsert(self, name: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def replace_in_buckets(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """`replace` a table by one with a hash bucket of `keys` for each shuffle partition."""
+        n_buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        layout = {"keys": list(keys), "n_buckets": n_buckets, "schema": rows.schema.jsonValue()}
+        return self._write_buckets(name, rows, layout, _buckets_of(rows, layout), kept_slots=[])
+
+    def upsert(
+        self, name: str, changes: DataFrame, keys: Sequence[str], bucket_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Replace the stored rows that have the keys of `changes`, and add the others.
 
-        `changes` is computed once. Upserting the same rows again changes nothing.
+        The first upsert lays the table out in buckets of `keys`, or of the part of them named in
+        `bucket_by`. Later ones read and write only the buckets that they change. `changes` is
+        computed once, and upserting the same rows again changes nothing.
         """
-        if self.exists(name):
-            changes = materialize(changes)
-            kept = self.read(name).join(changes, list(keys), "left_anti")
-            changes = changes.unionByName(kept)
-        return self.replace(name, changes)
+        changes, (generation, folder) = materialize(changes), self._live(name)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            same = [stored[key].eqNullSafe(changes[key]) for key in keys]
+            return stored.join(changes, same, "left_anti").unionByName(changes)
+
+        layout = self._layout(generation, folder)
+        if layout is None:
+            rows = merged(self.read(name)) if generation else changes
+            return self.replace_in_buckets(name, rows, bucket_by or keys)
+        touched = _buckets_of(changes, layout)
+        kept_slots = [slot for slot in layout["slots"] if slot // 2 not in touched]
+        rows = merged(self._read_buckets(folder, layout, touched))
+        return self._write_buckets(name, rows, layout, touched, kept_slots)
 
     def analyze(self, name: str, columns: Sequence[str] | None = None) -> None:
-        """Keep size, row count and the statistics of `columns`, by default all, in the catalog."""
+        """Collect size, row count and the statistics of `columns`, by default all.
+
+        They go into the catalog, which may end with the application, and into the table's note
+        `statistics`, which does not.
+        """
         which = f"COLUMNS {', '.join(map(_checked_name, columns))}" if columns else "ALL COLUMNS"
         self.spark.sql(f"ANALYZE TABLE {self.catalog_name(name)} COMPUTE STATISTICS FOR {which}")
+        state = self.spark._jsparkSession.sessionState()
+        table = state.sqlParser().parseTableIdentifier(self.catalog_name(name))
+        found, by_column = state.catalog().getTableMetadata(table).stats().get(), {}
+        for column in found.colStats().keys().mkString(" ").split():
+            facts = found.colStats().apply(column).toMap(column).mkString("\n")
+            by_column[column] = dict(re.findall(r"(?m)^\w+\.(?!version)(\w+) -> (.*)$", facts))
+        sizes = {"n_rows": found.rowCount().get(), "n_bytes": found.sizeInBytes()}
+        totals = {measure: int(str(size)) for measure, size in sizes.items()}
+        self.write_note(name, "statistics", totals | {"columns": by_column})
+
+    def write_note(self, name: str, subject: str, value: object) -> None:
+        """Keep a small JSON value with the live copy of a table, until it is next written."""
+        generation, folder = self._live(name)
+        self._write_note(generation, folder, subject, value)
+
+    def read_note(self, name: str, subject: str) -> Any:
+        """What `write_note` has kept, or None."""
+        return self._read_note(*self._live(name), subject)
 
     def write_partition(self, name: str, column: str, value: object, rows: DataFrame) -> None:
         """Store `rows` as the partition `column=value` of a table, replacing only that one."""
@@ -124,12 +178,76 @@ class Warehouse:
         reader = self.spark.read.schema(schema).options(**_CSV_DIALECT)
         return reader.csv(self.path("exports", name), multiLine=True, mode="FAILFAST")
 
-    def _generation(self, name: str) -> int:
+    def _live(self, name: str) -> tuple[int, str]:
+        """The number and the folder of a table's last complete write."""
         markers = files.glob(self.spark, f"{self.path('tables', name)}/*/{_GENERATION}*")
-        return max((int(marker.rpartition("_")[2]) for marker in markers), default=0)
+        writes = ((int(marker.rpartition("_")[2]), posixpath.dirname(marker)) for marker in markers)
+        return max(writes, default=(0, ""))
+
+    def _complete(self, name: str, generation: int, folder: str) -> str:
+        """Make a write count, and return the table's name, which is then free in the catalog."""
+        table = self.catalog_name(name)
+        files.touch(self.spark, f"{folder}/{_GENERATION}{generation}")
+        _log.info("stored table %s in %s", table, folder)
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :root", {"root": self.root}
+        )
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        return table
+
+    def _write_note(self, generation: int, folder: str, subject: str, value: object) -> None:
+        path = f"{folder}/_{_checked_name(subject)}_{generation % 2}.json"
+        files.write_bytes(self.spark, path, json.dumps({generation: value}).encode() + b"\n")
+
+    def _read_note(self, generation: int, folder: str, subject: str) -> Any:
+        path = f"{folder}/_{_checked_name(subject)}_{generation % 2}.json"
+        content = files.read_bytes(self.spark, path) if generation else b""
+        return json.loads(content).get(str(generation)) if content.endswith(b"\n") else None
+
+    def _layout(self, generation: int, folder: str) -> dict | None:
+        """The keys, bucket count, schema and live slots of an upserted table; None for others."""
+        in_buckets = posixpath.basename(folder) == _BUCKETS
+        return self._read_note(generation, folder, "layout") if in_buckets else None
+
+    def _read_buckets(self, folder: str, layout: dict, buckets: Container[int]) -> DataFrame:
+        paths = [f"{folder}/{_SLOT}={slot}" for slot in layout["slots"] if slot // 2 in buckets]
+        return self.spark.read.schema(StructType.fromJson(layout["schema"])).parquet(*paths)
+
+    def _write_buckets(
+        self, name: str, rows: DataFrame, layout: dict, buckets: set[int], kept_slots: list[int]
+    ) -> DataFrame:
+        """Write the whole content of some buckets into their spare slots, then switch to these."""
+        live = self._live(name)
+        taken = (self._layout(*live) or {}).get("slots", [])
+        in_first_slot = {slot // 2 for slot in taken if slot % 2 == 0} & buckets
+        generation, folder = live[0] + 1, f"{self.path('tables', name)}/{_BUCKETS}"
+        slot = 2 * _bucket(layout) + _bucket(layout).isin(in_first_slot).cast("int")
+        writer = rows.withColumn(_SLOT, slot).hint("rebalance", _SLOT).write.partitionBy(_SLOT)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
+
+        slots = kept_slots + [2 * bucket + (bucket in in_first_slot) for bucket in buckets]
+        self._write_note(generation, folder, "layout", layout | {"slots": slots})
+        table = self._complete(name, generation, folder)
+        columns = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
+        self.spark.sql(
+            f"CREATE TABLE {table} ({columns}) USING parquet"
+            f" PARTITIONED BY ({_SLOT} int) LOCATION :folder",
+            {"folder": folder},
+        )
+        if slots:
+            partitions = " ".join(f"PARTITION ({_SLOT} = {slot})" for slot in slots)
+            self.spark.sql(f"ALTER TABLE {table} ADD {partitions}")
+        return self.read(name)
+
+
+def _bucket(layout: dict) -> Column:
+    schema = StructType.fromJson(layout["schema"])
+    keys = (F.col(key).cast(schema[key].dataType) for key in layout["keys"])
+    return F.pmod(F.xxhash64(*keys), F.lit(layout["n_buckets"])).cast("int")
+
 
-    def _copy(self, name: str, generation: int) -> str:
-        return f"{self.path('tables', name)}/{'odd' if generation % 2 else 'even'}"
+def _buckets_of(rows: DataFrame, layout: dict) -> set[int]:
+    return {bucket for (bucket,) in rows.select(_bucket(layout)).distinct().collect()}
 
 
 def _checked_name(name: str) -> str:

@@ -1,4 +1,4 @@
-"""Jobs over a stream of articles. Text is searched where it is read; only results are shuffled."""
+"""Jobs over a stream of articles. No text enters the state of a stream."""
 
 from __future__ import annotations
 
@@ -9,12 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from newsrank import schemas
 from newsrank.config import Settings
 from newsrank.operators.cleaning import TEXT_COLUMNS, with_source_and_date
+from newsrank.operators.merging import merge_versions
 from newsrank.operators.topics import lexicon_matcher, topic_hits, with_article_topic
+from newsrank.plans.updates import NEWS_VERSION, stored_rows
+from newsrank.sources.scratch import materialize
 from newsrank.sources.warehouse import Warehouse
 from newsrank.streaming.runner import start
 
 DAILY_TOPICS = "daily_topics"
 RECRAWL_TOPICS = "recrawl_topics"
+RECRAWL_VERSIONS = "recrawl_versions"
+RECRAWL_FETCHES = "recrawl_fetches"
 
 
 def count_daily_topics(
@@ -27,7 +32,7 @@ def count_daily_topics(
     """Keep, per day and topic, the numbers of distinct articles and headlines that hit it."""
     rows = with_source_and_date(news.fillna(settings.null_text, TEXT_COLUMNS))
     dated = rows.dropna(subset=["new_id", "news_date"])
-    hits = topic_hits(dated, lexicon_matcher(lexicon, settings), "news_date")
+    hits = topic_hits(dated, lexicon_matcher(lexicon, settings, all_topics=True), "news_date")
     # A hit in the title counts towards both numbers, so it stands once for each.
     counts_towards = F.when(F.size("title_hits") > 0, F.lit([False, True])).when(
         F.size("body_hits") > 0, F.lit([False])
@@ -42,7 +47,11 @@ def count_daily_topics(
             F.count_if("headlines").alias("n_headlines"),
         )
     )
-    return _start_upserts(daily, key, warehouse, DAILY_TOPICS, interval)
+
+    def store_batch(updated: DataFrame, number: int) -> None:
+        warehouse.upsert(DAILY_TOPICS, updated, key)
+
+    return start(daily, store_batch, warehouse, DAILY_TOPICS, interval)
 
 
 def track_recrawl_topics(
@@ -54,33 +63,27 @@ def track_recrawl_topics(
 ) -> StreamingQuery:
     """Keep each article's latest fetch, the dominant topic of that version and its fetch count.
 
-    The state holds one version per article and one entry per fetch. Versions fetched at the same
-    instant are compared as in the batch jobs: column by column, nulls last.
+    The stream itself has no state. Each batch is merged with the stored versions and fetch times
+    of its own articles, so versions of the same instant are compared as in the batch jobs.
     """
-    content = schemas.NEWS.names[1:]
-    precedence = F.struct(
-        (F.lit("1970-01-01").cast("timestamp_ntz") - F.col("fetched_at")).alias("latest_first"),
-        *(part for name in content for part in (F.col(name).isNull(), F.col(name))),
-    )
-    ordered = recrawls.withColumn("precedence", precedence)
-    readable = ordered.fillna(settings.null_text, TEXT_COLUMNS)
-    versions = with_article_topic(readable, lexicon_matcher(lexicon, settings), settings).select(
-        "new_id", F.struct("precedence", "fetched_at", "categoria_2").alias("version")
-    )
-    fetches = recrawls.select("new_id", "fetched_at").dropDuplicates()
-    current = (
-        versions.unionByName(fetches, allowMissingColumns=True)
-        .groupBy("new_id")
-        .agg(F.min("version").alias("latest"), F.count("fetched_at").alias("n_fetches"))
-        .select("new_id", "latest.fetched_at", "latest.categoria_2", "n_fetches")
-    )
-    return _start_upserts(current, ["new_id"], warehouse, RECRAWL_TOPICS, interval)
+    matcher = lexicon_matcher(lexicon, settings)
 
+    def store_batch(batch: DataFrame, number: int) -> None:
+        batch = batch.select(schemas.RECRAWLS.names)
+        stored = batch.limit(0)
+        if warehouse.exists(RECRAWL_VERSIONS):
+            stored = stored_rows(warehouse, RECRAWL_VERSIONS, batch, "new_id")
+        latest = materialize(merge_versions(stored, batch, "new_id", NEWS_VERSION).drop("outcome"))
+        fetch = ["new_id", "fetched_at"]
+        warehouse.upsert(RECRAWL_VERSIONS, latest, ["new_id"])
+        warehouse.upsert(RECRAWL_FETCHES, batch.select(fetch).distinct(), fetch, ["new_id"])
 
-def _start_upserts(
-    totals: DataFrame, key: list[str], warehouse: Warehouse, table: str, interval: str | None
-) -> StreamingQuery:
-    def store_batch(updated: DataFrame, number: int) -> None:
-        warehouse.upsert(table, updated, key)
+        fetches = stored_rows(warehouse, RECRAWL_FETCHES, latest, "new_id").groupBy("new_id")
+        readable = latest.fillna(settings.null_text, TEXT_COLUMNS)
+        topical = with_article_topic(readable, matcher, settings)
+        current = topical.select(*fetch, "categoria_2").join(
+            fetches.agg(F.count("*").alias("n_fetches")), "new_id"
+        )
+        warehouse.upsert(RECRAWL_TOPICS, current, ["new_id"])
 
-    return start(totals, store_batch, warehouse, table, interval)
+    return start(recrawls, store_batch, warehouse, RECRAWL_TOPICS, interval)

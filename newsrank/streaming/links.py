@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsrank.config import Settings
-from newsrank.operators.classification import categorization
-from newsrank.operators.cleaning import distinct_links
+from newsrank.operators.classification import categorization, classify
+from newsrank.operators.cleaning import clean_articles, distinct_links
+from newsrank.operators.counting import count_mentions, count_table_columns
 from newsrank.operators.ranking import best_per_client
 from newsrank.operators.signals import signal_inputs
 from newsrank.operators.skew import having_key, lacking_key, lookup
-from newsrank.plans.stages import classified_links, score_links
+from newsrank.operators.topics import lexicon_matcher, topic_count_columns, with_topic_counts
+from newsrank.plans.stages import score_links
+from newsrank.plans.updates import stored_rows
 from newsrank.schemas import LINK_KEY, Inputs
 from newsrank.sources.scratch import materialize
 from newsrank.sources.warehouse import Warehouse
@@ -31,9 +35,10 @@ def categorize_links(
     inputs: Inputs, warehouse: Warehouse, settings: Settings, interval: str | None = None
 ) -> StreamingQuery:
     """Append the categorization of each link in the stream `inputs.links` when it first arrives."""
+    classify_batch = _batch_classifier(inputs, warehouse, LIVE_CATEGORIZATION, settings)
 
     def store_batch(links: DataFrame, number: int) -> None:
-        rows = categorization(_classify_batch(inputs, links, settings), settings)
+        rows = categorization(classify_batch(links), settings)
         warehouse.write_partition(LIVE_CATEGORIZATION, BATCH, number, rows)
 
     first_arrivals = distinct_links(inputs.links)
@@ -48,11 +53,12 @@ def track_top_recommendations(
     Text is searched once, when a link first arrives. A new link can shift source volumes, the
     greatest age and percentiles for everyone, so each batch scores the stored facts of all links.
     """
+    classify_batch = _batch_classifier(inputs, warehouse, LIVE_TOP, settings)
 
     def store_batch(links: DataFrame, number: int) -> None:
-        facts = _classify_batch(inputs, links, settings).select(signal_inputs(settings))
-        warehouse.write_partition(LIVE_LINK_FACTS, BATCH, number, facts)
-        best = best_per_client(score_links(warehouse.read_partitions(LIVE_LINK_FACTS), settings))
+        facts = classify_batch(links).select(signal_inputs(settings))
+        all_facts = warehouse.upsert(LIVE_LINK_FACTS, facts, LINK_KEY)
+        best = best_per_client(score_links(all_facts, settings))
         warehouse.replace(LIVE_TOP, best.select(*LINK_KEY, "categoria", "score1", "recomendacion"))
 
     return start(distinct_links(inputs.links), store_batch, warehouse, LIVE_TOP, interval)
@@ -77,10 +83,12 @@ def match_late_articles(
 
     def store_batch(batch: DataFrame, number: int) -> None:
         reduced = batch.groupBy(LINK_KEY).agg(earliest.alias("fetched_at"))
-        unknown = lacking_key(reduced, news, "new_id")
-        warehouse.write_partition(UNMATCHED_ARRIVALS, BATCH, number, unknown)
-        waiting = warehouse.read_partitions(UNMATCHED_ARRIVALS)
-        touched = having_key(waiting, waiting.where(F.col(BATCH) == number), "new_id")
+        touched = materialize(lacking_key(reduced, news, "new_id"))
+        if warehouse.exists(UNMATCHED_ARRIVALS):
+            waiting = stored_rows(warehouse, UNMATCHED_ARRIVALS, touched, "new_id")
+            pooled = touched.unionByName(waiting).groupBy(LINK_KEY)
+            touched = materialize(pooled.agg(earliest.alias("fetched_at")))
+        warehouse.upsert(UNMATCHED_ARRIVALS, touched, LINK_KEY, bucket_by=["new_id"])
         fetches = touched.groupBy("new_id").agg(earliest.alias("first_fetched_at")).dropna()
         matches = lookup(distinct_links(touched), fetches, "new_id")
         warehouse.upsert(LATE_MATCHES, matches.select(*LINK_KEY, "first_fetched_at"), LINK_KEY)
@@ -88,9 +96,24 @@ def match_late_articles(
     return start(arrivals, store_batch, warehouse, LATE_MATCHES, interval)
 
 
-def _classify_batch(inputs: Inputs, links: DataFrame, settings: Settings) -> DataFrame:
-    """Classify some links, cleaning and searching only the companies and articles they name."""
-    links = materialize(links)
-    companies = having_key(inputs.companies, links, "nit")
-    news = having_key(inputs.news, links, "new_id")
-    return classified_links(replace(inputs, companies=companies, news=news, links=links), settings)
+def _batch_classifier(
+    inputs: Inputs, warehouse: Warehouse, job: str, settings: Settings
+) -> Callable[[DataFrame], DataFrame]:
+    """Store the articles, cleaned and with their topics counted, once for each start of a job.
+
+    The function that is returned classifies some links, and reads only their articles' buckets.
+    """
+    table, matcher = f"{job}_articles", lexicon_matcher(inputs.lexicon, settings)
+    articles = with_topic_counts(clean_articles(inputs.news, settings.null_text), matcher, settings)
+    warehouse.replace_in_buckets(table, articles, ["new_id"])
+
+    def classify_batch(links: DataFrame) -> DataFrame:
+        links = materialize(links)
+        companies = having_key(inputs.companies, links, "nit")
+        news = stored_rows(warehouse, table, links, "new_id")
+        named = replace(inputs, companies=companies, news=news, links=links)
+        topics = news.select("new_id", *topic_count_columns(settings))
+        counted = lookup(count_mentions(named, settings), topics, "new_id")
+        return classify(counted.select(count_table_columns(settings)), settings)
+
+    return classify_batch

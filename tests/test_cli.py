@@ -60,6 +60,7 @@ def test_watching_a_folder_loads_each_file_once(spark, delivered, output, as_if_
     assert rows_of(log) == [
         ("companies", True, 1, 0, 0),
         ("links", False, 0, 0, 1),
+        ("links", False, 0, 0, 2),
         ("links", True, 2, 1, 0),
         ("links", True, 500, 0, 1),
         ("news", True, 2, 0, 0),
@@ -76,6 +77,12 @@ def test_the_stages_run_as_separate_commands(spark, awkward, output):
     moves = rows_of(warehouse.read("rank_moves"))
     assert_same_rows(moves, stated_rows(awkward, "refresh_recommendations"))
     assert not warehouse.read_partitions("recommendation_history").isEmpty()
+    categorized, recommended = (
+        warehouse.read_export(name, warehouse.read(name).schema)
+        for name in ("categorization", "recommendation")
+    )
+    relevant = categorized.where("categoria <> 'Descartable'")
+    assert rows_of(relevant) == rows_of(recommended.drop("recomendacion"))
 
 
 def test_merges_and_streams_resume_in_their_warehouse(spark, awkward, output):

@@ -3,11 +3,13 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from newsrank import read_inputs, schemas
-from newsrank.plans import backfill, intake, model, updates
+from newsrank.plans import backfill, intake, model, recurring, updates
 from newsrank.plans.stages import link_facts
 from newsrank.queries import SETTINGS
+from newsrank.schemas import LINK_KEY
 from newsrank.sources.tables import read_table
 from tests.support import (
     Stopped,
@@ -85,10 +87,13 @@ def test_a_restarted_refresh_recounts_only_changed_articles(spark, warehouse, aw
     warehouse.replace(model.COUNTS, counts.withColumn("news_title", counts.new_id))
     updates.recommend_from_counts(warehouse, SETTINGS)
 
-    with pytest.raises(Stopped), stopping_at(model.RECOMMENDATION):
-        updates.refresh_after_recrawl(warehouse, inputs, recrawls, SETTINGS)
-    moves = updates.refresh_after_recrawl(warehouse, inputs, recrawls, SETTINGS)
-    assert_as_stated(moves, awkward, "refresh_recommendations")
+    writes = [model.OLD_RANKING, model.COUNTS, model.RECOMMENDATION, updates.RANK_MOVES]
+    for table in (*writes, model.COUNTED_RECRAWLS):
+        with pytest.raises(Stopped), stopping_at(table):
+            updates.refresh_after_recrawl(warehouse, inputs, recrawls, SETTINGS)
+    for _ in range(2):
+        moves = updates.refresh_after_recrawl(warehouse, inputs, recrawls, SETTINGS)
+        assert_as_stated(moves, awkward, "refresh_recommendations")
 
     outcomes = dict(stated_rows(awkward, "upsert_news", "new_id, outcome"))
     for row in warehouse.read(model.COUNTS).collect():
@@ -118,6 +123,41 @@ def test_successive_refreshes_follow_the_latest_version(spark, warehouse, tmp_pa
     assert mentions_after("acme acme acme", 3) == 1
 
 
+def test_a_restarted_recurring_run_recounts_only_affected_links(spark, warehouse, tmp_path):
+    tables = {
+        "companies": [(nit, "ACME SA", None, None, None, None) for nit in (1, 2)],
+        "news": [("n1", None, None, "2022-08-01", "Aviso", "acme, zorva y zorva")],
+        "company_news": [(1, "n1"), (2, "n1"), (1, "late")],
+    }
+    recurring.set_up(warehouse, read_inputs(spark, write_tables(tmp_path, tables)), SETTINGS)
+    # A stored row keeps this mark unless it is counted again.
+    marked = warehouse.read(model.COUNTS).withColumn("news_title", F.lit("mark"))
+    warehouse.replace(model.COUNTS, marked)
+    texts = {
+        "companies": ",".join(schemas.COMPANIES.names) + "\n1,ACME SA,,,,\n2,ZORVA SA,,,,",
+        "news": ",".join(schemas.NEWS.names) + "\nlate,,,2022-08-02,Tarde,acme",
+        "links": "nit,new_id\n1,n1\n2,late\nbad",
+    }
+    rows = [(n, kind, datetime(2022, 8, 3), text) for n, (kind, text) in enumerate(texts.items())]
+    files = frame(spark, rows, schemas.CSV_FILES)
+
+    for table in (model.COUNTS, updates.NEWS_TABLE, model.SIGNALS):
+        with pytest.raises(Stopped), stopping_at(table):
+            recurring.apply_deliveries(files, warehouse, SETTINGS)
+    for _ in range(2):
+        recurring.apply_deliveries(files, warehouse, SETTINGS)
+    counts = warehouse.read(model.CLASSIFIED).select(*LINK_KEY, "news_title", "count_name_text")
+    assert rows_of(counts) == [
+        (1, "late", "Tarde", 1),
+        (1, "n1", "mark", 1),
+        (2, "late", "Tarde", 0),
+        (2, "n1", "Aviso", 2),
+    ]
+    assert warehouse.read(model.RECOMMENDATION).count() == 3
+    assert warehouse.read_partitions(intake.LINK_TABLE).count() == 5
+    assert rows_of(warehouse.read(intake.QUARANTINE).select("raw")) == [("bad",)]
+
+
 def test_backfilling_one_date_again_replaces_only_that_date(spark, warehouse, awkward):
     facts = link_facts(read_inputs(spark, awkward), SETTINGS)
     first, second = date(2022, 8, 1), date(2022, 8, 8)
