@@ -2,33 +2,36 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsrank.config import Settings
-from newsrank.learning.features import SEED, with_words
+from newsrank.learning.features import SEED, WORD_SLOTS, subject_weight, with_words
 from newsrank.operators.classification import is_relevant
 from newsrank.sources.scratch import materialize
 
 
-def cluster_articles(articles: DataFrame, k: int = 12, n_words: int = 4_000) -> DataFrame:
-    """Each article's `cluster_id`, from spherical k-means on the `n_words` commonest words.
+def cluster_articles(articles: DataFrame, k: int = 12) -> DataFrame:
+    """Each article's `cluster_id`, from spherical k-means on all of its words, hashed.
 
-    A word counts once per article, weighted by its rarity, so that a name repeated throughout an
-    article does not outweigh its subject.
+    A word counts once per article, with its `subject_weight`, so that a name repeated throughout
+    an article does not outweigh its subject.
     """
     held = F.array_distinct("words").alias("words")
     worded = materialize(with_words(articles).select("new_id", held))
     if worded.isEmpty():
         return worded.select("new_id", F.lit(0).alias("cluster_id"))
-    vectorizer = CountVectorizer(inputCol="words", outputCol="present", vocabSize=n_words)
-    present = materialize(vectorizer.fit(worded).transform(worded).drop("words"))
+    vectorizer = HashingTF(inputCol="words", outputCol="present", numFeatures=WORD_SLOTS)
+    present = vectorizer.setBinary(True).transform(worded).drop("words")
+    spread = IDF(inputCol="present").fit(present)
+    rarity = spread.idf.toArray()
     # The empty word, which every article holds, gives one without other words a direction.
-    rarity = IDF(inputCol="present").fit(present).idf + 0.01
-    weigh = ElementwiseProduct(inputCol="present", outputCol="weighted", scalingVec=rarity)
+    weights = subject_weight(rarity, np.exp(-rarity), spread.numDocs) + 0.01
+    weigh = ElementwiseProduct(inputCol="present", outputCol="weighted", scalingVec=weights)
     normalize = Normalizer(inputCol="weighted", outputCol="features")
     points = normalize.transform(weigh.transform(present))
     means = KMeans(k=k, distanceMeasure="cosine", maxIter=15, seed=SEED, predictionCol="cluster_id")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import TypeVar
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsrank.functions.text import words
@@ -10,11 +13,27 @@ from newsrank.operators.cleaning import TEXT_COLUMNS
 
 SEED = 2022
 
+# Every word is hashed to one of so many features, so a model's size does not depend on the corpus.
+WORD_SLOTS = 1 << 17
+
+_FEW_ARTICLES = 60
+
+Weight = TypeVar("Weight", np.ndarray, Column)
+
 
-def with_words(articles: DataFrame, min_length: int = 1) -> DataFrame:
+def with_words(articles: DataFrame) -> DataFrame:
     """Add `words`: those of title and body, and the empty word.
 
-    As every article holds the empty word, no vocabulary is empty, whatever the texts are.
+    As every article holds the empty word, no vector is zero, whatever the texts are.
     """
-    listed = words(*TEXT_COLUMNS, min_length=min_length)
+    listed = words(*TEXT_COLUMNS)
     return articles.withColumn("words", F.concat(listed, F.lit([""])))
+
+
+def subject_weight(rarity: Weight, share: Weight, n_articles: int) -> Weight:
+    """How much a word says about an article's subject, given the `share` of articles that hold it.
+
+    Its `rarity`, -ln(share), discounts a common word. A word of very few articles is discounted
+    too, as it cannot stand for a subject; but no word is left out.
+    """
+    return rarity * share / (share + _FEW_ARTICLES / n_articles)

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +25,9 @@ from newsrank.sources.warehouse import Warehouse
 
 MODEL = "link_ranker"
 
-# A trait gets a weight if this many rated links have it, so a seldom rated site gets none.
-_MIN_EXAMPLES = 30
-_MAX_TRAITS = 50_000
+_TRAIT_SLOTS = 1 << 16
+# All weights are drawn towards 0 alike, so a seldom rated site gets a small one.
+_PRIOR_PRECISION = 5.0
 
 
 def link_features(inputs: Inputs, settings: Settings) -> DataFrame:
@@ -60,10 +60,10 @@ def train(features: DataFrame, verdicts: DataFrame) -> PipelineModel | None:
     n_examples = examples.count()
     if not n_examples:
         return None
-    traits = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
+    penalty = _PRIOR_PRECISION / n_examples
     stages = [
-        traits.setMinDF(min(_MIN_EXAMPLES, n_examples)),
-        LogisticRegression(labelCol="useful", regParam=0.02, tol=1e-4),
+        HashingTF(inputCol="traits", outputCol="features", numFeatures=_TRAIT_SLOTS),
+        LogisticRegression(labelCol="useful", regParam=penalty, standardization=False, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(examples)
 

@@ -6,31 +6,31 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString
+from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsrank.learning.features import with_words
+from newsrank.learning.features import WORD_SLOTS, with_words
 from newsrank.sources.scratch import materialize
 from newsrank.sources.warehouse import Warehouse
 
 MODEL = "topic_classifier"
 
 
-def train(examples: DataFrame, n_words: int = 50_000) -> PipelineModel | None:
+def train(examples: DataFrame) -> PipelineModel | None:
     """Learn from articles with a `hand_label`; None if there are none.
 
-    Complement naive Bayes (Rennie et al., 2003) on the presence of words takes one pass after the
-    vocabulary is known, and holds up with few examples and uneven classes.
+    Complement naive Bayes (Rennie et al., 2003) on the presence of all words, hashed, takes one
+    pass, and holds up with few examples and uneven classes.
     """
     examples = materialize(with_words(examples).select("words", "hand_label"))
     labels = sorted(examples.agg(F.collect_set("hand_label")).first()[0])
     if not labels:
         return None
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", binary=True, vocabSize=n_words),
-        NaiveBayes(modelType="complement"),
+        HashingTF(inputCol="words", outputCol="features", binary=True, numFeatures=WORD_SLOTS),
+        NaiveBayes(modelType="complement", smoothing=0.3),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
     ]
     index = F.array_position(F.lit(labels), F.col("hand_label")) - 1

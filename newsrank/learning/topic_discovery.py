@@ -1,66 +1,148 @@
-"""Learning topics from the news itself, to find subjects beyond the fixed categories."""
+"""Learning topics from the news itself, to find subjects beyond the fixed categories.
+
+This is latent Dirichlet allocation by batch variational inference (Blei, Ng and Jordan, 2003).
+Every pass reads every word of every article, where Spark's online variant would draw samples. The
+words are hashed, so the topics that are broadcast to the tasks have a fixed size.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsrank.functions.text import MIN_CONTENT_WORD, words
-from newsrank.learning.features import SEED
-from newsrank.operators.cleaning import TEXT_COLUMNS
+from newsrank.analytics.wording import with_rarity, word_counts, word_rarity
+from newsrank.functions.arrays import from_lists, offsets_of, to_lists
+from newsrank.learning.features import SEED, WORD_SLOTS, subject_weight
+from newsrank.operators.batches import Batches, Columns, map_batches, pieces
+from newsrank.operators.ordering import top_k
+from newsrank.operators.skew import lookup, spread
 from newsrank.sources.scratch import materialize
 from newsrank.sources.warehouse import Warehouse
 
 MODEL = "discovered_topics"
 
+_MIXTURE_PRIOR = 0.1
+_WORD_PRIOR = 0.01
+_STEPS_PER_ARTICLE = 8
+_WORDS_AT_ONCE = 1 << 16
+
 
 def discover_topics(
-    warehouse: Warehouse, articles: DataFrame, k: int = 12, n_words: int = 2_000, n_top: int = 10
+    warehouse: Warehouse, articles: DataFrame, k: int = 12, n_top: int = 10, passes: int = 12
 ) -> DataFrame:
-    """Learn `k` topics by online latent Dirichlet allocation, and save the model.
+    """Learn `k` topics, and store each word's probability in each of them as a table.
 
     One row per article and topic: the topic's `share` of the article, and its most likely words
-    with their probabilities. Shares sum to 1; an article without known words has equal ones.
-    Words found in over a third of all articles describe no subject and are left out.
+    with their probabilities. Shares sum to 1; an article without words has equal ones. A word
+    counts with its `subject_weight` times 1 + ln of its occurrences.
     """
-    held = F.array_distinct(words(*TEXT_COLUMNS, min_length=MIN_CONTENT_WORD)).alias("words")
-    worded = materialize(articles.select("new_id", held))
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=n_words)
-    vectorizer = counter.setMaxDF(max(worded.count() // 3, 1)).fit(worded)
-    vocabulary = vectorizer.vocabulary
-    if not vocabulary:
-        return _shares(worded.withColumn("mixture", F.lit([0.0] * k)), [[]] * k, [[]] * k)
-
-    vectors = materialize(vectorizer.transform(worded).select("new_id", "features"))
-    # Sixteen updates, each from a quarter of the articles, read every article about four times.
-    schedule = {"maxIter": 16, "subsamplingRate": 0.25, "learningOffset": 1.0}
-    # A flat prior on words keeps the first updates from fixing the topics for good.
-    model = LDA(k=k, topicConcentration=1.0, seed=SEED, **schedule).fit(vectors)
-    PipelineModel([vectorizer, model]).write().overwrite().save(warehouse.path("models", MODEL))
-
-    topics = sorted(model.describeTopics(n_top).collect())
-    return _shares(
-        model.transform(vectors).withColumn("mixture", vector_to_array("topicDistribution")),
-        [[vocabulary[index] for index in topic.termIndices] for topic in topics],
-        [topic.termWeights for topic in topics],
+    vectors, masses = _weighted_words(articles)
+    topics = np.random.default_rng(SEED).gamma(10, size=(k, WORD_SLOTS)).astype(np.float32)
+    for _ in range(passes):
+        topics = _improved(vectors, topics)
+
+    model = warehouse.replace(MODEL, _word_probabilities(masses, topics))
+    best = top_k(model, ["topic_id"], [F.desc("probability"), F.asc("word")], n_top)
+    listed = F.sort_array(F.collect_list(F.struct("place", "word", "probability")))
+    # One row per topic.
+    described = F.broadcast(best.groupBy("topic_id").agg(listed.alias("top")))
+    return (
+        _mixtures(vectors, topics)
+        .select("new_id", F.posexplode("mixture").alias("topic_id", "share"))
+        .join(described, "topic_id", "left")
+        .select(
+            *("new_id", "topic_id", "share"),
+            F.coalesce("top.word", F.array()).alias("top_words"),
+            F.coalesce("top.probability", F.array()).alias("word_probabilities"),
+        )
     )
 
 
-def _shares(mixed: DataFrame, top_words: list[list[str]], weights: list[list[float]]) -> DataFrame:
-    listed = mixed.select(
-        "new_id",
-        (F.array_max("mixture") > 0).alias("has_words"),
-        F.posexplode_outer("mixture").alias("topic_id", "share"),
+def _weighted_words(articles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each article's `slots` and `weights`, stored, and each word's `slot` and total `mass`."""
+    counts = word_counts(articles)
+    vocabulary = materialize(word_rarity(counts, articles))
+    rarity = F.col("rarity")
+    weight = subject_weight(rarity, F.exp(-rarity), max(articles.count(), 1)) + 0.01
+    weighted = with_rarity(counts, vocabulary, "left").withColumns(
+        {
+            "slot": F.pmod(F.hash("word"), F.lit(WORD_SLOTS)),
+            "weight": F.zeroifnull((1 + F.ln("n")) * weight).cast("float"),
+        }
     )
-    topic = F.col("topic_id")
-    return listed.select(
-        "new_id",
-        "topic_id",
-        F.when(F.col("has_words"), F.col("share")).otherwise(1 / len(top_words)).alias("share"),
-        F.lit(top_words).cast("array<array<string>>")[topic].alias("top_words"),
-        F.lit(weights).cast("array<array<double>>")[topic].alias("word_probabilities"),
+    entries = F.sort_array(F.collect_list(F.struct("slot", "weight")))
+    vectors = weighted.groupBy("new_id").agg(
+        entries["slot"].alias("slots"), entries["weight"].alias("weights")
     )
+    masses = weighted.dropna().groupBy("word", "slot").agg(F.sum("weight").alias("mass"))
+    return materialize(spread(vectors, "new_id")), masses
+
+
+def _assignments(articles: pa.RecordBatch, topics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How much of each word's weight, and of each article's, every topic accounts for."""
+    (slots, counts), (weights, _) = from_lists(articles["slots"]), from_lists(articles["weights"])
+    likelihoods, first = topics.take(slots, axis=1), offsets_of(counts)[:-1]
+    totals = np.ones((len(topics), len(counts)), np.float32)
+    for _ in range(_STEPS_PER_ARTICLE):
+        # Close to exp(digamma(total + prior)), which favours few topics per article.
+        pull = (totals + _MIXTURE_PRIOR) ** 2 / (totals + _MIXTURE_PRIOR + 0.5)
+        assigned = np.repeat(pull, counts, axis=1) * likelihoods
+        assigned *= weights / assigned.sum(axis=0)
+        totals = np.add.reduceat(assigned, first, axis=1)
+    return assigned, totals
+
+
+def _improved(vectors: DataFrame, topics: np.ndarray) -> np.ndarray:
+    """The topics after one more pass over all articles."""
+    shared, k = vectors.sparkSession.sparkContext.broadcast(topics), len(topics)
+
+    def count(batches: Batches) -> Iterator[Columns]:
+        totals = np.zeros((k, WORD_SLOTS), np.float32)
+        for articles in pieces(batches, "slots", _WORDS_AT_ONCE):
+            slots, _ = from_lists(articles["slots"])
+            assigned, _ = _assignments(articles, shared.value)
+            for total, weights in zip(totals, assigned, strict=True):
+                np.add.at(total, slots, weights)
+        seen = np.flatnonzero(totals.any(axis=0))
+        yield seen, *totals[:, seen]
+
+    names = [f"topic_{number}" for number in range(k)]
+    layout = ", ".join(["slot int", *(f"{name} float" for name in names)])
+    summed = map_batches(vectors.drop("new_id"), count, layout).groupBy("slot").sum(*names)
+    slots, *totals = (column.to_numpy() for column in summed.toArrow().columns)
+    shared.destroy()
+    # Slots that no word falls into take no part of the prior, but nothing may be quite impossible.
+    improved = np.full(topics.shape, 1e-12, np.float32)
+    improved[:, slots] = np.add(totals, _WORD_PRIOR)
+    return improved / improved.sum(axis=1, keepdims=True)
+
+
+def _mixtures(vectors: DataFrame, topics: np.ndarray) -> DataFrame:
+    shared = vectors.sparkSession.sparkContext.broadcast(topics)
+
+    def mix(batches: Batches) -> Iterator[Columns]:
+        for articles in pieces(batches, "slots", _WORDS_AT_ONCE):
+            totals = _assignments(articles, shared.value)[1].T.astype(float) + _MIXTURE_PRIOR
+            shares = totals / totals.sum(axis=1, keepdims=True)
+            yield articles["new_id"], to_lists(shares.ravel(), np.full(*shares.shape))
+
+    return map_batches(vectors, mix, "new_id string, mixture array<double>")
+
+
+def _word_probabilities(masses: DataFrame, topics: np.ndarray) -> DataFrame:
+    """`(topic_id, word, probability)`. The words of one slot share it in proportion to mass."""
+    shared, masses = masses.sparkSession.sparkContext.broadcast(topics), materialize(masses)
+    totals = masses.groupBy("slot").agg(F.sum("mass").alias("total"))
+    parts = lookup(masses, totals, "slot").selectExpr("word", "slot", "mass / total AS part")
+
+    def divide(batches: Batches) -> Iterator[Columns]:
+        for words in batches:
+            found = (shared.value[:, words["slot"].to_numpy()] * words["part"].to_numpy()).T
+            yield words["word"], to_lists(found.ravel(), np.full(*found.shape))
+
+    by_word = map_batches(parts, divide, "word string, found array<double>")
+    return by_word.select("word", F.posexplode("found").alias("topic_id", "probability"))

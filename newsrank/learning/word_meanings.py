@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from newsrank.analytics.wording import with_rarity, word_counts, word_rarity
 from newsrank.functions.lexicon import TermMatcher, collect_terms
-from newsrank.functions.text import MIN_CONTENT_WORD, words
+from newsrank.functions.text import words
+from newsrank.learning.features import Weight
 from newsrank.operators.ordering import top_k
 from newsrank.sources.scratch import materialize
 
@@ -28,14 +29,14 @@ DIMENSIONS = 128
 Batches = Iterator[pa.RecordBatch]
 
 
-def word_meanings(news: DataFrame, min_articles: int = 5) -> DataFrame:
-    """The `meaning` of each content word that occurs in enough articles, stored.
+def word_meanings(news: DataFrame) -> DataFrame:
+    """The `meaning` of every word, and its number of articles `n`, stored.
 
     Every article is taken to hold the empty word too, whose meaning is the average article.
     """
     counts = word_counts(news)
-    vocabulary = word_rarity(counts, news).where(
-        (F.col("n_articles") >= min_articles) & (F.length("word") >= MIN_CONTENT_WORD)
+    vocabulary = word_rarity(counts, news).withColumn(
+        "rarity", F.col("rarity") * _reliability(F.col("n_articles"))
     )
     empty_word = F.struct(F.lit("").alias("word"), F.lit(0.0).alias("rarity"))
     held = F.array_append(F.collect_list(F.struct("word", "rarity")), empty_word)
@@ -45,13 +46,14 @@ def word_meanings(news: DataFrame, min_articles: int = 5) -> DataFrame:
     total = F.array(*(F.expr(f"sum(total[{index}])") for index in range(DIMENSIONS)))
     sums = per_word.agg(F.sum("n").alias("n"), total.alias("total"))
     meaning = F.transform("total", lambda part: (part / F.col("n")).cast("float"))
-    return materialize(sums.select("word", meaning.alias("meaning")))
+    return materialize(sums.select("word", "n", meaning.alias("meaning")))
 
 
 def term_neighbours(news: DataFrame, lexicon: DataFrame, k: int = 5) -> DataFrame:
     """For each lexicon term, the `k` closest words that the lexicon does not match yet.
 
-    A phrase means the mean of its words. A term without any known word gets no rows.
+    A phrase means the mean of its words, and `similarity` is the cosine of two meanings times the
+    reliability of the neighbour's. Only a term none of whose words is in the news gets no rows.
     """
     matcher = TermMatcher(collect_terms(lexicon))
     meanings = word_meanings(news)
@@ -71,6 +73,11 @@ def term_neighbours(news: DataFrame, lexicon: DataFrame, k: int = 5) -> DataFram
     return top_k(others, ["topic", "term"], [F.desc("similarity"), F.asc("neighbour")], k)
 
 
+def _reliability(n_articles: Weight) -> Weight:
+    """What few articles say about a word is mostly chance, so it counts for less."""
+    return n_articles / (n_articles + 5)
+
+
 def _sums_per_batch(articles: DataFrame) -> DataFrame:
     """Each word's number of articles and the total of their vectors, within each batch."""
 
@@ -112,6 +119,7 @@ def _closest_per_batch(
     def closest(batches: Batches) -> Batches:
         for batch in batches:
             candidates = directions(list(batch["meaning"].to_pandas()))
+            candidates *= batch["reliability"].to_numpy()[:, None]
             for some_terms in filter(len, terms.to_batches(max_chunksize=500)):
                 phrases = [np.mean(parts, axis=0) for parts in some_terms["meanings"].to_pylist()]
                 cosines = directions(phrases) @ candidates.T
@@ -122,4 +130,4 @@ def _closest_per_batch(
                 yield found.append_column("similarity", pa.array(cosines[rows, columns]))
 
     schema = "topic string, term string, words array<string>, neighbour string, similarity double"
-    return meanings.mapInArrow(closest, schema)
+    return meanings.withColumn("reliability", _reliability(F.col("n"))).mapInArrow(closest, schema)

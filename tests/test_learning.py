@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime
+from itertools import islice, product
 
 import numpy as np
 import pandas as pd
@@ -180,3 +181,19 @@ def test_a_terms_neighbours_are_the_unlisted_words_of_its_subject(spark, themed_
         "SIEMBRA": sorted(SUBJECTS["campo"][2:]),
         "credito de ahorro": sorted(SUBJECTS["banca"][2:]),
     }
+
+
+def test_a_short_and_rare_term_has_neighbours(spark, themed_news):
+    rare = frame(spark, [("rare", None, None, None, "Ley", "aduana carga flete")], schemas.NEWS)
+    lexicon = frame(spark, [("normas", ["ley"])], schemas.LEXICON)
+    result = word_meanings.term_neighbours(themed_news.union(rare), lexicon).collect()
+    assert [SUBJECT_OF[row.neighbour] for row in result] == ["puerto"] * 5
+
+
+def test_a_word_of_a_single_article_can_decide_a_prediction(spark):
+    common = " ".join(map("".join, islice(product("abcdefghijklmnop", repeat=4), 60_000)))
+    examples = [("ipc", common, "Macroeconomia"), ("ley", common, "Regulaciones")]
+    texts = "news_title string, news_text_content string"
+    model = topic_classifier.train(frame(spark, examples, f"{texts}, hand_label string"))
+    found = topic_classifier.categorize(model, frame(spark, [("ipc", ""), ("ley", "")], texts))
+    assert [row.predicted for row in found.collect()] == ["Macroeconomia", "Regulaciones"]
