@@ -19,6 +19,9 @@ from newsrank.operators.skew import lookup
 from newsrank.schemas import LINK_KEY, Inputs
 from newsrank.sources.scratch import materialize
 
+# The filter has at most so many rows. With more names it lets more through, but loses none.
+FILTER_SLOTS = 1 << 21
+
 
 def trade_names(companies: DataFrame) -> DataFrame:
     """Each company's trade name, and how many other companies share it."""
@@ -32,12 +35,13 @@ def trade_names(companies: DataFrame) -> DataFrame:
 def discover_links(inputs: Inputs) -> DataFrame:
     """Every company whose trade name stands, as whole words, in the title or body of any article.
 
-    No company is compared with every article. The articles' words are joined with the words of
-    all names; runs of those that could form a name are then joined with the names themselves.
+    No company is compared with every article, and no word is shuffled. Where an article lies, its
+    words and word pairs pass a broadcast hash filter of bounded size; only the distinct runs of
+    them that could form a name are then joined with the names themselves.
     """
     names = materialize(_with_trade_name(inputs.companies).select("nit", "trade_name").dropna())
     found = (
-        _possible_names(clean_articles(inputs.news), _name_words(names))
+        _possible_names(clean_articles(inputs.news), _name_filter(names))
         .groupBy("new_id", "trade_name")
         .agg(
             F.bool_or(F.col("field") == 0).alias("in_title"),
@@ -79,25 +83,45 @@ def _with_trade_name(companies: DataFrame) -> DataFrame:
     return computed_once(distinct_companies(companies), {"trade_name": trade_name("nombre")})
 
 
-def _name_words(names: DataFrame) -> DataFrame:
-    """Each word of any name, with the lengths in words of the names that begin with it."""
-    words = F.split("trade_name", " ")
-    placed = names.select(F.size(words).alias("length"), F.posexplode(words).alias("at", "word"))
-    opening = F.when(F.col("at") == 0, F.col("length"))
-    return materialize(placed.groupBy("word").agg(F.collect_set(opening).alias("lengths")))
+def _pieces(words: str, size: int) -> Column:
+    """The single words of an array, or its pairs of neighbouring words."""
+    if size == 1:
+        return F.col(words)
+    pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+    return F.array_compact(pairs)
+
+
+def _slot(piece: str) -> Column:
+    return F.pmod(F.xxhash64(piece), F.lit(FILTER_SLOTS)).alias("slot")
+
 
+def _name_filter(names: DataFrame) -> DataFrame:
+    """The hash slots of one-word names and of the word pairs within longer ones.
 
-def _possible_names(articles: DataFrame, name_words: DataFrame) -> DataFrame:
-    """The runs of name words with the first word and length of some name, by article and field."""
-    fields = F.posexplode(F.array(*TEXT_COLUMNS)).alias("field", "text")
-    words = articles.select("new_id", fields).select(
-        "new_id", "field", F.posexplode(folded_words("text")).alias("at", "word")
+    Each comes with the lengths, in such pieces, of the names that begin there.
+    """
+    pieces = F.when(F.size("words") == 1, _pieces("words", 1)).otherwise(_pieces("words", 2))
+    placed = names.select(F.split("trade_name", " ").alias("words")).select(
+        F.greatest(F.size("words") - 1, F.lit(1)).alias("length"),
+        F.posexplode(pieces).alias("at", "piece"),
     )
-    # A group is a part of one title or body.
+    opening = F.when(F.col("at") == 0, F.col("length"))
+    return placed.groupBy(_slot("piece")).agg(F.collect_set(opening).alias("lengths"))
+
+
+def _possible_names(articles: DataFrame, name_filter: DataFrame) -> DataFrame:
+    """The runs of pieces that pass the filter and begin like a name, by article and field."""
+    fields = F.posexplode(F.array(*map(folded_words, TEXT_COLUMNS))).alias("field", "words")
+    sizes = F.posexplode(F.array(_pieces("words", 1), _pieces("words", 2))).alias("size", "pieces")
+    # A group is a part of one title or body, and the articles are partitioned by their id already.
     texts = (
-        lookup(words, name_words, "word")
-        .groupBy("new_id", "field")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "word", "lengths"))).alias("kept"))
+        articles.select("new_id", fields)
+        .select("new_id", "field", sizes)
+        .select("new_id", "field", "size", F.posexplode_outer("pieces").alias("at", "piece"))
+        .withColumn("slot", _slot("piece"))
+        .join(F.broadcast(name_filter), "slot")
+        .groupBy("new_id", "field", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("at", "piece", "lengths"))).alias("kept"))
     )
 
     def runs_from(first: Column, index: Column) -> Column:
@@ -105,9 +129,11 @@ def _possible_names(articles: DataFrame, name_words: DataFrame) -> DataFrame:
             return F.get("kept", index + length - 1)["at"] == first["at"] + length - 1
 
         def spell(length: Column) -> Column:
-            return F.array_join(F.slice("kept", index + 1, length)["word"], " ")
+            following = F.slice("kept", index + 2, length - 1)["piece"]
+            last_words = F.transform(following, lambda piece: F.substring_index(piece, " ", -1))
+            return F.concat_ws(" ", first["piece"], last_words)
 
         return F.transform(F.filter(first["lengths"], is_unbroken), spell)
 
-    runs = F.flatten(F.transform("kept", runs_from))
+    runs = F.array_distinct(F.flatten(F.transform("kept", runs_from)))
     return texts.select("new_id", "field", F.explode(runs).alias("trade_name"))

@@ -18,6 +18,10 @@ from newsrank.sources.scratch import materialize
 
 ALLIANCE = "Alianzas"
 
+# Partners are listed for articles that name up to so many companies; larger ones become bitmaps.
+LISTED_PARTNERS = 32
+_BITS_PER_BITMAP = 32_768
+
 
 def naming_links(counted: DataFrame, *carried: str) -> DataFrame:
     """The links whose article names the company, stored for repeated reading."""
@@ -37,6 +41,24 @@ def co_mentions(naming: DataFrame) -> DataFrame:
     return pairs.select("nit_a", "nit_b", "n_articles", "n_alliance", overlap.alias("overlap"))
 
 
+def partners_of(naming: DataFrame, nit: Column | int) -> DataFrame:
+    """The companies named together with one client, with the measures of `co_mentions`.
+
+    The work and the result are linear in the links, however many companies an article names.
+    """
+    own = materialize(naming.where(F.col("nit") == nit).select("nit", "new_id"))
+    others = naming.withColumnRenamed("nit", "partner")
+    together = lookup(others, own, "new_id").where(F.col("nit") != F.col("partner"))
+    counted = together.groupBy("nit", "partner").agg(
+        F.count("*").alias("n_articles"),
+        F.count_if(F.col("categoria_2") == ALLIANCE).alias("n_alliance"),
+    )
+    either = own.agg(F.count("*")).scalar() + F.col("count") - F.col("n_articles")
+    overlap = (F.col("n_articles") / either).alias("overlap")
+    totals = others.groupBy("partner").count()
+    return counted.join(totals, "partner").select(*counted.columns, overlap)
+
+
 def alliance_groups(naming: DataFrame, companies: DataFrame, min_articles: int = 1) -> DataFrame:
     """Every company with the group that chains of alliance news put it in. Needs `categoria_2`.
 
@@ -74,7 +96,6 @@ def company_influence(naming: DataFrame, iterations: int = 20, damping: float =
         shared.groupBy("nit").agg(
             F.sum("n_others").alias("n_shares"),
             F.count("*").alias("n_articles"),
-            F.max(F.struct("n_others", "new_id")).alias("largest"),
         )
     )
     article_pools = shared.select(
@@ -96,7 +117,7 @@ def company_influence(naming: DataFrame, iterations: int = 20, damping: float =
 
     values = iterate(nodes.select("nit", F.lit(even_share).alias("value")), share_out, iterations)
     influence = values.withColumnRenamed("value", "influence")
-    return _partner_counts(shared, nodes).join(influence, "nit")
+    return partner_counts(shared).join(influence, "nit")
 
 
 def _pairs(naming: DataFrame) -> DataFrame:
@@ -113,20 +134,40 @@ def _pairs(naming: DataFrame) -> DataFrame:
     )
 
 
-def _partner_counts(shared: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each company's exact number of distinct partners.
+def partner_counts(shared: DataFrame) -> DataFrame:
+    """Each company's exact number of distinct partners, from naming links with their `n_others`.
 
-    Those in its largest article are known from that article's size. Only the partners from its
-    other articles are listed, and counted if the largest one does not name them too.
+    The companies with the same set of large articles form a circle, and have the same partners
+    there: the union of those articles' bitmaps, which is formed once for the circle. The few
+    partners from small articles are listed, and counted if that union lacks them.
     """
-    members = shared.select("new_id", F.col("nit").alias("partner"))
-    largest = nodes.select("nit", F.col("largest.new_id").alias("largest"), "largest.n_others")
-    smaller = lookup(shared.select("nit", "new_id"), largest.drop("n_others"), "nit").where(
-        F.col("new_id") != F.col("largest")
+    large = shared.where(F.col("n_others") >= LISTED_PARTNERS).select("nit", "new_id")
+    small = shared.where(F.col("n_others") < LISTED_PARTNERS).select("nit", "new_id")
+    circle = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "new_id")) for half in range(2)))
+    circles = large.groupBy("nit").agg(circle.alias("circle"))
+    seats = materialize(circles.withColumn("seat", F.monotonically_increasing_id())).select(
+        "nit",
+        "circle",
+        F.expr(f"seat div {_BITS_PER_BITMAP}").alias("chunk"),
+        (F.col("seat") % _BITS_PER_BITMAP).alias("bit"),
+    )
+    seated = lookup(large, seats, "nit")
+    named = seated.groupBy("new_id", "chunk").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    reached = materialize(
+        lookup(seated.select("circle", "new_id").distinct(), named, "new_id")
+        .groupBy("circle", "chunk")
+        .agg(F.bitmap_or_agg("bits").alias("bits"))
     )
-    listed = tiled_join(smaller, members, "new_id").select("nit", "largest", "partner").distinct()
-    membership = ["largest", "partner"]
-    further = lookup(listed, members.toDF(*membership), membership, "left_anti")
-    return largest.join(further.groupBy("nit").count(), "nit", "left").select(
-        "nit", (F.col("n_others") + F.zeroifnull("count")).alias("n_partners")
+    sizes = reached.groupBy("circle").agg((F.sum(F.bitmap_count("bits")) - 1).alias("n"))
+    from_large = lookup(seats, sizes, "circle").select("nit", "n")
+
+    listed = small.join(small.toDF("partner", "new_id"), "new_id").select("nit", "partner")
+    listed = listed.where(F.col("nit") != F.col("partner")).distinct()
+    listed = lookup(listed, seats.select("nit", "circle"), "nit", "left")
+    listed = lookup(listed, seats.drop("circle").toDF("partner", "chunk", "bit"), "partner", "left")
+    byte = F.substring("bits", (F.col("bit") / 8).cast("int") + 1, 1)
+    is_reached = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), F.col("bit") % 8)
+    from_small = lookup(listed, reached, ["circle", "chunk"], "left").select(
+        "nit", (1 - F.zeroifnull(is_reached)).alias("n")
     )
+    return from_large.unionByName(from_small).groupBy("nit").agg(F.sum("n").alias("n_partners"))

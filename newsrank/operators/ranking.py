@@ -69,21 +69,28 @@ def rank_links(signals: DataFrame, settings: Settings) -> DataFrame:
     return with_ranks(with_scores(signals, settings))
 
 
-def rank_with_fanout(classified: DataFrame, settings: Settings) -> DataFrame:
-    """A ranking in which each relevant link stands once for every link of its article.
+def fanout_ranges(classified: DataFrame, settings: Settings) -> DataFrame:
+    """Each relevant link with the `first_rank` and `last_rank` that its copies would have.
 
-    Older outputs were made that way, and this reconciles with them. Links are ranked with their
-    number of copies as a weight and multiplied only afterwards, so the copies are never sorted.
+    Older outputs repeated a link once for every link of its article, and this reconciles with
+    them. Links are ranked with their number of copies as a weight, so no copy is ever made.
     """
     copies = classified.groupBy("new_id").agg(F.count("*").alias("_copies"))
     n_copies = F.col("_copies")
     signals = with_signals(lookup(classified, copies, "new_id"), settings, weight=n_copies)
-    ranked = running_total(with_scores(signals, settings), "nit", best_first(), n_copies, "_last")
-    first, last, start = F.col("_last") - n_copies + 1, F.col("_last"), F.col("_start")
-    runs = ranked.withColumn("_start", F.explode(F.sequence(first, last, F.lit(_COPIES_PER_ROW))))
+    scored = with_scores(signals, settings)
+    ranked = running_total(scored, "nit", best_first(), n_copies, "last_rank")
+    return ranked.withColumn("first_rank", F.col("last_rank") - n_copies + 1).drop("_copies")
+
+
+def rank_with_fanout(classified: DataFrame, settings: Settings) -> DataFrame:
+    """`fanout_ranges` spelled out as one row per copy, which is quadratic in an article's links."""
+    first, last, start = F.col("first_rank"), F.col("last_rank"), F.col("_start")
+    starts = F.explode(F.sequence(first, last, F.lit(_COPIES_PER_ROW)))
+    runs = fanout_ranges(classified, settings).withColumn("_start", starts)
     ranks = F.sequence(start, F.least(start + _COPIES_PER_ROW - 1, last))
     multiplied = spread(runs, "nit", "_start").withColumn("recomendacion", F.explode(ranks))
-    return multiplied.drop("_copies", "_last", "_start")
+    return multiplied.drop("first_rank", "last_rank", "_start")
 
 
 def recommendation(ranked: DataFrame, settings: Settings) -> DataFrame:

@@ -102,8 +102,13 @@ def salted_join(
     scattered = lookup(rows, crowded, key).select(
         *rows.columns, F.pmod(F.xxhash64(*rows.columns), "n_slices").alias("_slice")
     )
+    listed = [value for (value,) in crowded.select(key).take(_LISTED_KEYS + 1)]
+    # As a filter, a short list reaches the scan, which can then skip most of the details.
+    wanted = details.where(F.col(key).isin(listed))
+    if len(listed) > _LISTED_KEYS:
+        wanted = lookup(details, crowded, key, "left_semi")
     repeated = (
-        prepare(lookup(details, crowded, key, "left_semi"))
+        prepare(wanted)
         .join(crowded, key)
         .withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
     )

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from newsrank.analytics import names, network
 from newsrank.operators import counting, ordering, skew
 from newsrank.queries.sql import statement
 from newsrank.sources import deliveries, files
@@ -69,6 +70,8 @@ def plans_for_large_data(spark: SparkSession) -> Iterator[None]:
         mock.patch.object(ordering, "SORTED_ROWS_PER_TASK", 8),
         mock.patch.object(skew, "BROADCAST_BYTES", 1_500),
         mock.patch.object(deliveries, "WHOLE_FILE_BYTES", 600),
+        mock.patch.object(names, "FILTER_SLOTS", 16),
+        mock.patch.object(network, "LISTED_PARTNERS", 2),
     ):
         yield
 

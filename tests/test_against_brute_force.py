@@ -7,10 +7,14 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from newsrank.analytics import network
+from newsrank import schemas
+from newsrank.analytics import network, related
+from newsrank.functions.columns import append_batches
 from newsrank.queries import learned, model, reports, sites
-from tests.support import frame, in_order, rows_of, stated_rows
+from newsrank.queries.sql import statement
+from tests.support import connect, frame, in_order, rows_of, sample_folder, stated_rows
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -95,6 +99,49 @@ def test_similar_articles_come_close_to_comparing_all_pairs(spark, folder):
     assert [n_found[new_id] for new_id in ids] == list(np.minimum((cosines > 0).sum(axis=1), 5))
 
 
+def test_similar_articles_stay_close_at_ten_times_the_size(spark):
+    folder = sample_folder("sf0.1")
+    with connect(folder) as database:
+        words = database.sql(statement("article_words")).df()
+    (article, ids), word = words.new_id.factorize(), words.word.factorize()[0]
+    weights = words.iloc[:, 2].to_numpy() * np.log(len(ids) / np.bincount(word))[word]
+    weights /= np.sqrt(np.bincount(article, weights**2))[article]
+
+    def best_five(own):
+        vector = np.bincount(word, weights * (article == own))
+        return np.sort(np.delete(np.bincount(article, weights * vector[word]), own))[-5:].sum()
+
+    found = learned.similar_articles(spark, folder).toPandas()
+    best = sum(map(best_five, range(0, len(ids), 100)))
+    assert found.similarity[found.new_id.isin(ids[::100])].sum() >= 0.9 * best
+
+
+def test_many_copies_of_one_text_are_each_others_closest(spark):
+    texts = [*["uno dos tres"] * 2_000, "uno cuatro", "cuatro cinco", "seis"]
+    rows = [(f"n{number:04}", None, None, None, None, text) for number, text in enumerate(texts)]
+    found = related.similar_articles(frame(spark, rows, schemas.NEWS)).toPandas()
+    closest = found.sort_values("place").groupby("new_id").similar_id.agg(list)
+    assert len(found) == 5 * 2_001 + 1
+    assert closest["n0002"] == ["n0000", "n0001", "n0003", "n0004", "n0005"]
+    assert closest["n2000"] == ["n2001", "n0000", "n0001", "n0002", "n0003"]
+
+
+def test_partners_in_overlapping_round_ups_are_counted_without_pairs(spark):
+    def naming(new_id, start, end):
+        return spark.range(start, end).select(F.col("id").alias("nit"), new_id.alias("new_id"))
+
+    # Two reprints and a sequel would make billions of pairs; each company has a small article too.
+    links = append_batches(
+        *(naming(F.lit(name), 0, 60_000) for name in ("round-up", "reprint")),
+        naming(F.lit("sequel"), 40_000, 80_000),
+        naming((F.col("id") % 40_000).cast("string"), 0, 80_000),
+    )
+    sizes = links.groupBy("new_id").agg((F.count("*") - 1).alias("n_others"))
+    counts = network.partner_counts(links.join(sizes, "new_id"))
+    by_quarter = counts.select((F.col("nit") / 20_000).cast("int"), "n_partners").distinct()
+    assert rows_of(by_quarter) == [(0, 59_999), (1, 60_000), (2, 79_999), (3, 40_000)]
+
+
 def test_alliances_that_need_two_articles(spark):
     named = {"a": [1, 2, 3], "b": [1, 2], "c": [2, 4], "d": [2, 4, 5], "other topic": [1, 3]}
     naming = [

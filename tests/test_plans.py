@@ -8,7 +8,7 @@ from newsrank import read_inputs
 from newsrank.operators.counting import count_links
 from newsrank.operators.ranking import with_ranks
 from newsrank.plans.stages import scored_links
-from newsrank.queries import SETTINGS, model, reports, topics
+from newsrank.queries import SETTINGS, clients, model, reports, topics
 from tests.support import final_plan
 
 EXCERPT = "(?s)[^a-z]"
@@ -49,3 +49,9 @@ def test_ranking_gathers_only_aggregates_into_one_task(spark, sample):
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
     gathered = re.findall(r"Exchange SinglePartition.*\n(.*)", plan)
     assert gathered and all("Aggregate" in child for child in gathered)
+
+
+def test_words_are_filtered_where_their_article_lies(spark, sample, as_if_large):
+    plan = final_plan(clients.discover_links(spark, sample))
+    assert "BroadcastHashJoin [slot" in plan
+    assert not re.search(r"Exchange hashpartitioning\([^)]*(piece|slot|field)", plan)
