@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsrank.analytics import coverage, names, network, wording
+from newsrank.analytics import coverage, inspection, names, network, wording
 from newsrank.operators.counting import count_mentions
 from newsrank.plans.stages import classified_links
 from newsrank.queries import SETTINGS
-from newsrank.sources.tables import read_inputs, read_table
+from newsrank.queries.inputs import read_inputs, read_table
 
 
 def company_news_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,6 +55,13 @@ def co_mentions(spark: SparkSession, folder: str) -> DataFrame:
     return network.co_mentions(network.naming_links(classified, "categoria_2"))
 
 
+def client_co_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """The companies that articles name together with the busiest client."""
+    inputs = read_inputs(spark, folder)
+    naming = network.naming_links(classified_links(inputs, SETTINGS), "categoria_2")
+    return network.partners_of(naming, inspection.busiest_client(inputs.links))
+
+
 def alliance_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of clients that alliance news connects, directly or through others."""
     inputs = read_inputs(spark, folder)

@@ -6,22 +6,27 @@ read folders get those files restored into a scratch folder first.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsrank.plans import backfill, intake, model, updates
+from newsrank.operators.merging import INSERTED, UNCHANGED, UPDATED
+from newsrank.plans import backfill, intake, model, recurring, updates
 from newsrank.plans.stages import link_facts
 from newsrank.queries import SETTINGS
+from newsrank.queries.inputs import read_inputs, read_table
 from newsrank.schemas import LINK_KEY
 from newsrank.sources import deliveries, lexicons
 from newsrank.sources.folders import unpack_texts
-from newsrank.sources.tables import read_inputs, read_table
+from newsrank.sources.scratch import materialize
 from newsrank.sources.warehouse import Warehouse
 
 BACKFILL_DATES = [SETTINGS.as_of - timedelta(weeks=weeks) for weeks in range(7)]
 
+# The files sent before this day make the first recurring run, and the others the second.
+SECOND_RUN_FROM = date(2022, 8, 1)
+
 
 def files_to_deliverables(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole recommender on the delivered files; return both CSV exports side by side."""
@@ -41,6 +46,26 @@ def files_to_deliverables(spark: SparkSession, folder: str) -> DataFrame:
     return categorized.join(ranks, LINK_KEY, "left").select(recommended.columns)
 
 
+def apply_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the delivered files to stored tables in two runs; show what became of each link."""
+    warehouse, files = Warehouse.fresh(spark), read_table(spark, folder, "csv_files")
+    labels = F.struct("participacion", "categoria")
+    start = recurring.set_up(warehouse, read_inputs(spark, folder), SETTINGS)
+    before = materialize(start[model.CATEGORIZATION].select(*LINK_KEY, labels.alias("before")))
+    early = F.col("sent_at").cast("date") < SECOND_RUN_FROM
+    recurring.apply_deliveries(files.where(early), warehouse, SETTINGS)
+    tables = recurring.apply_deliveries(files.where(~early), warehouse, SETTINGS)
+
+    recommended = tables[model.RECOMMENDATION]
+    outcome = F.when(F.col("before").isNull(), INSERTED).when(F.col("before") != labels, UPDATED)
+    return (
+        tables[model.CATEGORIZATION]
+        .join(recommended.select(*LINK_KEY, "recomendacion"), LINK_KEY, "left")
+        .join(before, LINK_KEY, "left")
+        .select(*recommended.columns, outcome.otherwise(UNCHANGED).alias("outcome"))
+    )
+
+
 def read_news_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The accepted records of the delivered article files."""
     return _load_csv(spark, folder, "news")

@@ -12,8 +12,8 @@ from newsrank.operators.skew import having_key
 from newsrank.plans import model
 from newsrank.plans.stages import classified_links, link_facts, scored_links
 from newsrank.queries import SETTINGS
+from newsrank.queries.inputs import read_inputs, read_table
 from newsrank.schemas import LINK_KEY
-from newsrank.sources.tables import read_inputs, read_table
 from newsrank.sources.warehouse import Warehouse
 
 _DESCRIPTION = ("nombre", "news_url_absolute", "news_init_date", "news_title")
@@ -103,6 +103,12 @@ def recommendation_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.recommendation(ranking.rank_with_fanout(facts, SETTINGS), SETTINGS)
 
 
+def fanout_rank_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """The first and last rank of each link's copies in older outputs, one row per link."""
+    ranges = ranking.fanout_ranges(link_facts(read_inputs(spark, folder), SETTINGS), SETTINGS)
+    return ranges.select("nit", "new_id", "participacion", "categoria", "first_rank", "last_rank")
+
+
 def rebuild_model_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Store the count table, rebuild the five model tables from it and report their sizes."""
     warehouse = Warehouse.fresh(spark)

@@ -10,7 +10,7 @@ from newsrank.operators.ranking import best_per_client, with_ranks
 from newsrank.plans import model
 from newsrank.plans.stages import classified_links, links_with_relevance, scored_links
 from newsrank.queries import SETTINGS
-from newsrank.sources.tables import read_inputs, read_table
+from newsrank.queries.inputs import read_inputs, read_table
 from newsrank.sources.warehouse import Warehouse
 
 

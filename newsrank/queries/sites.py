@@ -8,7 +8,7 @@ from newsrank.analytics import sites
 from newsrank.operators.cleaning import article_origins
 from newsrank.plans.stages import links_with_relevance
 from newsrank.queries import SETTINGS
-from newsrank.sources.tables import read_inputs, read_table
+from newsrank.queries.inputs import read_inputs, read_table
 
 HOME_EXTENSION = "example"
 

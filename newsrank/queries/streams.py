@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsrank.queries import SETTINGS
+from newsrank.session import tune
 from newsrank.sources.warehouse import Warehouse
 from newsrank.streaming import articles, ingest, links
 from newsrank.streaming.jobs import keep_current
@@ -42,6 +43,6 @@ def stream_recrawl_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _final_table(spark: SparkSession, folder: str, table: str, appended: bool = False) -> DataFrame:
-    warehouse = Warehouse.fresh(spark)
+    warehouse = Warehouse.fresh(tune(spark))
     keep_current(table, folder, warehouse, SETTINGS).awaitTermination()
     return warehouse.read_partitions(table).drop(BATCH) if appended else warehouse.read(table)

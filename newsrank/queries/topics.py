@@ -11,8 +11,8 @@ from newsrank.operators import topics
 from newsrank.operators.cleaning import clean_articles
 from newsrank.operators.skew import having_key
 from newsrank.queries import SETTINGS
+from newsrank.queries.inputs import read_inputs, read_table
 from newsrank.sources import lexicons
-from newsrank.sources.tables import read_inputs, read_table
 
 
 def topic_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsrank import schemas
 from newsrank.schemas import Inputs
-from newsrank.session import tune
 from newsrank.sources.files import ANY_FILE_AGE
 
 TABLE_SCHEMAS = {
@@ -24,14 +23,14 @@ TABLE_SCHEMAS = {
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `<folder>/<name>.parquet`, a file or a folder of files, with its declared schema."""
-    return tune(spark).read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream; files that are added to its folder arrive as new rows."""
-    reader = tune(spark).readStream.schema(TABLE_SCHEMAS[name]).options(**ANY_FILE_AGE)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream wants a folder or a pattern; the pattern also matches a table of one file.

@@ -3,14 +3,15 @@
 import csv
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from newsrank import Warehouse
+from newsrank import Warehouse, read_inputs
 from newsrank.sources.scratch import materialize, scratch_scope, shared_folder
-from tests.support import frame, rows_of
+from tests.support import Stopped, frame, rows_of, stopping_at
 
 
 def failing_rows(spark):
@@ -48,6 +49,41 @@ def test_upsert_replaces_and_adds_by_key(spark, warehouse):
     assert rows_of(stored) == [(1, "a"), (2, "c"), (3, "d")]
 
 
+def test_a_one_row_change_leaves_the_other_buckets_untouched(spark, warehouse):
+    def files_of(table):
+        paths = (Path(unquote(urlparse(address).path)) for address in table.inputFiles())
+        return {(path, path.stat().st_mtime_ns) for path in paths}
+
+    rows = spark.range(200).withColumn("value", F.lit(0))
+    before = files_of(warehouse.upsert("numbers", rows, ["id"]))
+    change = rows.where("id = 7").withColumn("value", F.lit(1))
+    with pytest.raises(Stopped), stopping_at("numbers"):
+        warehouse.upsert("numbers", change, ["id"])
+    assert files_of(warehouse.read("numbers")) == before
+
+    after = files_of(warehouse.upsert("numbers", change, ["id"]))
+    assert (len(after), len(after & before)) == (8, 7)
+    assert files_of(warehouse.read("numbers", near=change)) == after - before
+    by_sql = spark.table(warehouse.catalog_name("numbers")).groupBy("value").count()
+    assert rows_of(by_sql) == [(0, 199), (1, 1)]
+
+
+def test_statistics_outlive_the_catalog_but_not_the_rows(spark, warehouse):
+    warehouse.replace("numbers", spark.range(3, 8))
+    warehouse.analyze("numbers")
+    kept = Warehouse(spark, warehouse.root, "other").read_note("numbers", "statistics")
+    of_id = kept["columns"]["id"]
+    assert (kept["n_rows"], of_id["min"], of_id["max"]) == (5, "3", "7")
+    warehouse.replace("numbers", spark.range(1))
+    assert warehouse.read_note("numbers", "statistics") is None
+
+
+def test_reading_a_table_leaves_the_session_alone(spark, awkward):
+    session = spark.newSession()
+    read_inputs(session, awkward)
+    assert session.conf.get("spark.sql.icu.caseMappings.enabled", None) is None
+
+
 def test_missing_tables_and_unsafe_names_are_refused(spark, warehouse):
     with pytest.raises(FileNotFoundError):
         warehouse.read("absent")
