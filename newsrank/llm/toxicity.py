@@ -3,8 +3,9 @@
 Nearness is the exact cosine of TF-IDF vectors. A few words make a long text toxic, and over all
 words a text's neighbours would merely share its language and subject. So the vectors are taken
 over the telling terms: the words and word beginnings that are significantly more common in toxic
-examples. Votes are weighted by distance, and calibrated on examples that took no part in choosing
-the terms or in voting.
+examples. One more dimension stands for the rest of the text, so a lone telling word in a long text
+finds the harmless examples that have one too. Votes are weighted by distance, and calibrated on
+examples that took no part in choosing the terms or in voting.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ from newsrank.sources.scratch import materialize
 # Beginnings of so many bytes stand for a word's stem, in whatever language.
 STEM_BYTES = (4, 6)
 
+# The rest of a text weighs so much times the root of its words, as the length of a vector would.
+_REST_WEIGHT = 0.35
+
 _FOLDS = 5
 _SIGNATURE_WORDS = 5
 # The weight of a neighbour is its similarity over its distance plus this.
@@ -48,7 +52,7 @@ class Training:
 
     max_examples: int = 20_000
     max_terms: int = 10_000
-    significance: float = 20.0
+    significance: float = 14.0
     lift: float = 10.0
     neighbours: int = 15
 
@@ -66,7 +70,7 @@ class ToxicityModel:
     calibration: np.ndarray
 
     def vectors(self, texts: pa.Array) -> SparseRows:
-        """The texts' unit vectors, with weights (1 + ln count) * IDF."""
+        """The texts' unit vectors, with weights (1 + ln count) * IDF; the rest comes last."""
         return _weighted(_term_counts(texts, self.terms), self.idf)
 
 
@@ -98,9 +102,9 @@ def fit_toxicity(
     for number, telling in enumerate(without_fold):
         vectors = _weighted(counts, idf * telling)
         own, others = np.flatnonzero(fold == number), np.flatnonzero(fold != number)
-        index = BlockMaxIndex(vectors.take(others), len(terms))
+        index = BlockMaxIndex(vectors.take(others), len(terms) + 1)
         votes[own] = _votes(index.search(vectors.take(own), training.neighbours), toxic[others])
-    index = BlockMaxIndex(_weighted(counts, idf * overall), len(terms))
+    index = BlockMaxIndex(_weighted(counts, idf * overall), len(terms) + 1)
     voting = doc_ids, toxic, training.neighbours, _fit_calibration(votes, toxic)
     return ToxicityModel(terms, idf * overall, index, *voting)
 
@@ -166,18 +170,26 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _term_counts(texts: pa.Array, terms: pd.Index) -> SparseRows:
-    owner, hashes = _terms(Words.plain(texts))
+    """How often each text holds each of the terms and, as one more term, its number of words."""
+    words, rest = Words.plain(texts), len(terms)
+    owner, hashes = _terms(words)
     term = terms.get_indexer(hashes)
     known = np.flatnonzero(term >= 0)
-    cells, counts = np.unique(owner[known] * len(terms) + term[known], return_counts=True)
-    owner, term = np.divmod(cells, max(len(terms), 1))
-    return SparseRows(term, counts, np.bincount(owner, minlength=len(texts)))
+    cells = [owner[known] * (rest + 1) + term[known], np.arange(len(texts)) * (rest + 1) + rest]
+    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+    owner, term = np.divmod(cells, rest + 1)
+    counts[term == rest] = words.counts
+    return SparseRows(term, counts, np.bincount(owner))
 
 
 def _weighted(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    weights = (1 + np.log(counts.weights)) * idf[counts.terms]
+    """Unit vectors over the terms with an IDF above 0; a text without any has no vector."""
+    owner, is_rest = owners_of(counts.counts), counts.terms == len(idf)
+    weights = (1 + np.log(np.maximum(counts.weights, 1))) * np.append(idf, 0)[counts.terms]
+    has_term = np.bincount(owner, weights) > 0
+    weights[is_rest] = _REST_WEIGHT * np.sqrt(counts.weights[is_rest]) * has_term
     kept = weights > 0
-    lengths = np.bincount(owners_of(counts.counts)[kept], minlength=len(counts.counts))
+    lengths = np.bincount(owner[kept], minlength=len(counts.counts))
     return SparseRows(counts.terms[kept], weights[kept], lengths).normalised()
 
 
@@ -260,11 +272,10 @@ def _log_likelihood(holders: Column, size: int) -> Column:
 
 def _inverse_document_frequencies(docs: DataFrame, terms: pd.Index) -> np.ndarray:
     def count(batches: Batches) -> Iterator[Columns]:
-        # The last slot counts the documents themselves.
+        # Every text has a rest, so the last slot counts the documents themselves.
         seen = np.zeros(len(terms) + 1, np.int64)
         for piece in pieces(batches, "text"):
             np.add.at(seen, _term_counts(piece["text"], terms).terms, 1)
-            seen[-1] += len(piece)
         yield np.flatnonzero(seen), seen[seen > 0]
 
     partial_counts = map_batches(docs.select("text"), count, "slot long, n long")

@@ -49,7 +49,8 @@ def test_unseen_texts_are_scored_by_their_exact_neighbours(spark):
         return " ".join(writer.words(60) + insults)
 
     rows = [(n, text(n % 4 == 0)) for n in range(600)]
-    odd = [(600, None), (601, ""), (None, "Snargles!"), (602, writer.text(200_000) + " BLORF")]
+    very_long = " ".join([writer.text(200_000), *INSULTS * 2_000]).upper()
+    odd = [(600, None), (601, ""), (None, "Snargles!"), (602, very_long)]
     labels = [(n, int(n % 4 == 0)) for n in range(400)] + [(0, 0), (401, None), (None, 1), (600, 0)]
     docs = with_clashes(documents(spark, rows + odd + rows[:3]), "score", "toxic", "fold")
     model = fit_toxicity(docs, with_clashes(frame(spark, labels, LABELS), "text"))
@@ -59,7 +60,7 @@ def test_unseen_texts_are_scored_by_their_exact_neighbours(spark):
     assert [round(scored[n].score) for n, _ in odd] == [0, 0, 1, 1]
     assert scored[600].evidence == [] and list(model.doc_ids) == [*range(400), 600]
 
-    vectors = dense(model.vectors(pa.array([text for _, text in rows])), len(model.terms))
+    vectors = dense(model.vectors(pa.array([text for _, text in rows])), len(model.terms) + 1)
     for n in range(400, 600, 4):
         cosines = vectors[:400] @ vectors[n]
         evidence = scored[n].evidence
@@ -68,6 +69,16 @@ def test_unseen_texts_are_scored_by_their_exact_neighbours(spark):
         assert evidence == sorted(evidence, key=lambda one: (-one.similarity, one.doc_id))
 
 
+def test_a_lone_ambiguous_word_in_a_long_text_is_harmless(spark):
+    writer = Writer(2)
+    kinds = [(20, " blorf blorf", 1), (900, " blorf", 0), *[(20, "", 0)] * 18]
+    rows = [(n, writer.text(size) + end) for n, (size, end, _) in enumerate(kinds * 31)]
+    labels = [(n, toxic) for n, (*_, toxic) in enumerate(kinds * 30)]
+    model = fit_toxicity(documents(spark, rows), frame(spark, labels, LABELS))
+    scored = with_toxicity(documents(spark, rows[600:603]), model).collect()
+    assert [row.score for row in scored] == pytest.approx([1, 0, 0], abs=0.1)
+
+
 def test_copies_of_one_toxic_text_do_not_make_its_other_words_telling(spark):
     writer = Writer(1)
     rows = [(n, writer.text(40) if n % 2 else "the vexoid weather report") for n in range(200)]
