@@ -111,5 +111,19 @@ def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     return drop_template_lines(docs)
 
 
+QUERIES = (
+    url_verdicts,
+    language_mixtures,
+    simhash_groups,
+    benchmark_contamination,
+    declared_licenses,
+    piece_ids,
+    toxicity_scores,
+    warc_round_trip,
+    embedding_groups,
+    texts_without_boilerplate,
+)
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds

@@ -108,9 +108,12 @@ def write_archives(chunks: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
     Each record is a gzip member of its own, and a new file begins after `file_bytes`. A file gets
     its name only when it is whole, and a task that is run again replaces its files with equal ones.
     A repeated chunk is written once, and the payload of a revisit not at all. A record whose data
-    does not add up to its `Content-Length` fails the job. An empty table gives no file.
+    does not add up to its `Content-Length` fails the job. An empty table gives no file, and a
+    folder that holds such files already is refused.
     """
     target = files.qualify(chunks.sparkSession, folder)
+    if files.glob(chunks.sparkSession, f"{target}/part-*.warc.gz"):
+        raise FileExistsError(f"{folder} holds archives already")
     by_record = spread(chunks.select("record_id", "chunk_no", "headers", "data"), "record_id")
     in_order = by_record.sortWithinPartitions("record_id", "chunk_no")
     write = partial(_write_partition, folder=target, file_bytes=file_bytes)
@@ -229,6 +232,8 @@ def _page_headers(captured: datetime) -> Column:
 
 def _locate(address: str) -> tuple[FileSystem, str]:
     """The file system and path of an address as Spark writes it, which is without escapes."""
+    # Arrow knows Hadoop's s3a store as s3.
+    address = address.replace("s3a://", "s3://", 1)
     return FileSystem.from_uri(address if address.startswith("/") else quote(address, safe="/:@"))
 
 

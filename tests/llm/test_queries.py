@@ -8,6 +8,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from newsrank.llm import piece_encoding, queries, statements
+from newsrank.llm.__main__ import main
 from tests.support import assert_same_rows, sample_folder
 
 TABLES = ("documents", "labels", "benchmark", "pages", "embeddings")
@@ -19,7 +20,6 @@ STATED = {
     queries.benchmark_contamination: statements.VERBATIM_CONTAMINATION,
 }
 MEASURED = (queries.language_mixtures, queries.toxicity_scores, queries.piece_ids)
-OTHERS = (queries.simhash_groups, queries.declared_licenses, queries.texts_without_boilerplate)
 
 
 def run_together(spark, folder_by_query):
@@ -83,5 +83,14 @@ def test_empty_tables_give_empty_results(spark, sample, tmp_path):
     for name in TABLES:
         schema = pq.read_schema(f"{sample}/{name}.parquet")
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
-    empty = run_together(spark, dict.fromkeys([*STATED, *MEASURED, *OTHERS], str(tmp_path)))
+    empty = run_together(spark, dict.fromkeys(queries.QUERIES, str(tmp_path)))
     assert [table.num_rows for table in empty.values()] == [0] * 10
+
+
+def test_the_command_line_saves_a_result(spark, sample, tmp_path):
+    main(["declared_licenses", "--tables", sample, "--save", str(tmp_path / "licenses")])
+    sql = """
+        SELECT DISTINCT contains(text, 'MIT License'), 'MIT' IN licenses
+        FROM documents LEFT JOIN result USING (doc_id) ORDER BY ALL"""
+    _, found = ask(sample, sql, pq.read_table(tmp_path / "licenses"))
+    assert found == [(False, False), (True, True)]
