@@ -7,6 +7,8 @@ any of them may be null, and the table may be empty.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from newsrank.llm.line_templates import drop_template_lines
 from newsrank.llm.queries import read_corpus_table
 from newsrank.llm.selection import one_per_group, packed, without_ids
 from newsrank.llm.simhash import near_duplicate_groups
+from newsrank.session import build_session
 from newsrank.sources.scratch import materialize
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -79,3 +82,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn crawled documents into training tokens.")
+    parser.add_argument("--tables", required=True, help="folder of documents and benchmark")
+    parser.add_argument("--save", required=True, help="new folder for the tokens as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.save)
+
+
+if __name__ == "__main__":
+    main()
