@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from newsrank.functions.arrays import from_lists, portions, ranges, run_offsets, to_lists
 from newsrank.llm.buckets import Forest, by_tile, into_tiles, partner_ranges
+from newsrank.llm.selection import bounded_sample
 from newsrank.operators.batches import Batches, Columns, map_batches, whole_groups, with_computed
 from newsrank.operators.graphs import connected_components
 from newsrank.operators.skew import lookup
@@ -169,8 +170,9 @@ def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndar
 def _links(distinct: DataFrame, threshold: float, recall: float, sample_rows: int) -> DataFrame:
     """Partial link counts of the distinct vectors, each with a `partner` in its component."""
     sizes = distinct.groupBy("group", F.size("embedding").alias("width")).count()
-    largest, width = (value or 1 for value in sizes.agg(F.max("count"), F.max("width")).first())
-    drawn = distinct.orderBy("content").limit(sample_rows).select("embedding").toArrow()
+    totals = sizes.agg(F.sum("count"), F.max("count"), F.max("width")).first()
+    n_vectors, largest, width = (value or 1 for value in totals)
+    drawn = bounded_sample(distinct, F.xxhash64("content"), sample_rows, n_vectors).toArrow()
     sample = _unit_vectors(drawn["embedding"], width) if len(drawn) else np.ones((1, 1))
     key_bits = min(max(math.ceil(math.log2(largest / BUCKET_SIZE)), 1), _MOST_KEY_BITS)
     coder = fit_coder(sample, threshold, recall, key_bits)

@@ -1,14 +1,23 @@
-"""Carrying an operator's verdicts over to the documents, whatever other columns they have."""
+"""Choosing rows: a sample to fit on, or the documents that an operator's verdicts leave."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsrank.operators.skew import fits_broadcast, lookup
 from newsrank.sources.scratch import materialize
 
 
+def bounded_sample(rows: DataFrame, lot: Column, limit: int, n_rows: int) -> DataFrame:
+    """Of about `n_rows` rows, at most `limit`: those with the smallest 64-bit hash `lot`.
+
+    Rows that have no real chance are dropped first, or every task would send its `limit` best.
+    """
+    share = (2 * limit + 100) / max(n_rows, 1)
+    return rows.where(lot <= (share - 0.5) * 2.0**64).orderBy(lot).limit(limit)
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """`doc_id`, `text` and the whole `row`, in which no column that is added later can clash."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from newsrank.functions.arrays import from_lists, owners_of, run_offsets, scramble, to_lists
 from newsrank.llm.neighbours import BlockMaxIndex, Neighbours, SparseRows
+from newsrank.llm.selection import bounded_sample
 from newsrank.llm.words import Words, hash_grams, hash_spans
 from newsrank.operators.batches import Batches, Columns, map_batches, pieces, with_computed
 from newsrank.sources.scratch import materialize
@@ -195,13 +196,10 @@ def _weighted(counts: SparseRows, idf: np.ndarray) -> SparseRows:
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """`(doc_id, text, toxic, fold)` of the sample. Near copies would pass for independent proof."""
-    sample = (
-        labels.where(F.col("toxic").cast("int").isin(0, 1) & F.col("doc_id").isNotNull())
-        .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-        .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
-    )
+    typed = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
+    usable = typed.dropna().where(F.col("toxic").isin(0, 1))
+    settled = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sample = bounded_sample(settled, F.xxhash64("doc_id"), max_examples, usable.count())
     labelled = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(sample), "doc_id")
     return materialize(
         with_computed(labelled, "text", _signatures, "signature long")
