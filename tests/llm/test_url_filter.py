@@ -1,7 +1,6 @@
 """URL rules by hand, and trust against a dense power iteration. All sites are made up."""
 
 import numpy as np
-import pytest
 
 from newsrank.llm import url_filter
 from newsrank.llm.queries import URL_RULES
