@@ -179,12 +179,10 @@ class _Vocabulary:
 
     def transfer(self, window: str, entries: list[Span], exits: list[Span]) -> np.ndarray:
         """The best score after each entry piece, up to and including each exit piece."""
-        inner_start, inner_end = max(end for _, end in entries), min(start for start, _ in exits)
-        skip_from, skip_to = self._settled(window, inner_start, inner_end)
 
         @cache
         def path(start: int, end: int) -> list[int]:
-            return self._raw.encode(window[start:skip_from] + window[skip_to:end])
+            return self._raw.encode(window[start:end])
 
         @cache
         def piece(span: Span) -> list[int]:
@@ -198,11 +196,12 @@ class _Vocabulary:
 
         return np.array([[score(first, last) for last in exits] for first in entries])
 
-    def _settled(self, window: str, start: int, end: int) -> Span:
-        """The whole words within a stretch: all paths agree on them, so they decide nothing."""
+    def rims(self, window: str, begin: int, end: int) -> str:
+        """The window without the whole words far from both cuts, on which all paths agree."""
         word_start = f"(?<=[^{_SPACE}])(?={_SPACE})"
-        words = re.compile(f"{word_start}.*{word_start}", re.DOTALL).search(window, start, end)
-        return words.span() if words and self._parts_words else (start, start)
+        inner = re.compile(f"{word_start}.*{word_start}", re.DOTALL)
+        words = self._parts_words and inner.search(window, begin + self.width, end - self.width)
+        return window[: words.start()] + window[words.end() :] if words else window
 
 
 @lru_cache(maxsize=2)
@@ -223,22 +222,25 @@ def _encode_in_chunks(texts: DataFrame, model: Broadcast, chunk_chars: int) -> D
     """The ids of giant texts, or None if there are none."""
     # The row numbers tell repeated ids apart; they are stored before anything depends on them.
     numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    layout = "row long, doc_id long, digest string, chunk_no int, window string, begin int, end int"
+    layout = (
+        "row long, chunk_no int, doc_id long, digest string, window string,"
+        " rims string, begin int, end int"
+    )
     cut = partial(_cut_into_chunks, model=model, chunk_chars=chunk_chars)
-    stored = materialize(map_batches(numbered, cut, layout))
-    if stored.isEmpty():
+    chunks = materialize(map_batches(numbered, cut, layout))
+    if chunks.isEmpty():
         return None
-    chunks = spread(stored, *_CHUNK)
 
     layout = "row long, chunk_no int, entries array<int>, exits array<int>, scores array<double>"
-    matrices = map_batches(chunks, partial(_transfer_matrices, model=model), layout)
+    rims = spread(chunks.select(*_CHUNK, "rims", "begin", "end"), *_CHUNK)
+    matrices = map_batches(rims, partial(_transfer_matrices, model=model), layout)
     in_order = spread(matrices, "row").sortWithinPartitions(_CHUNK)
     bounds = map_batches(in_order, _scan, "row long, chunk_no int, start int, stop int")
 
-    own_text = F.substring("window", F.col("start") + 1, F.col("stop") - F.col("start"))
-    bounded = chunks.join(bounds, _CHUNK).select(
-        *_CHUNK, "doc_id", "digest", own_text.alias("text")
-    )
+    size = F.length("window") - F.col("start") + F.col("stop")
+    own_text = F.substring("window", F.col("start") + 1, size).alias("text")
+    windows = spread(chunks, *_CHUNK).join(bounds, _CHUNK)
+    bounded = windows.select(*_CHUNK, "doc_id", "digest", own_text)
     layout = "row long, chunk_no int, doc_id long, digest string, ids array<int>"
     parts = F.sort_array(F.collect_list(F.struct("chunk_no", "ids")))
     joined = (
@@ -251,7 +253,10 @@ def _encode_in_chunks(texts: DataFrame, model: Broadcast, chunk_chars: int) -> D
 
 
 def _cut_into_chunks(batches: Batches, model: Broadcast, chunk_chars: int) -> Iterator[Columns]:
-    """A chunk is `window[begin:end]`; the margins hold the pieces that may cross its two cuts."""
+    """Each chunk's `window`, with margins for the pieces that may cross its two cuts.
+
+    Its `rims`, in which the cuts lie at `begin` and `end`, are all that its matrix depends on.
+    """
     vocabulary = _vocabulary(model.value)
     for piece in pieces(batches, "text"):
         chunks = []
@@ -262,23 +267,26 @@ def _cut_into_chunks(batches: Batches, model: Broadcast, chunk_chars: int) -> It
                 begin = min(start, vocabulary.width)
                 window = text[start - begin : start + chunk_chars + vocabulary.width]
                 end = min(begin + chunk_chars, len(window))
-                chunks.append((doc["row"], doc["doc_id"], digest, number, window, begin, end))
+                rims = vocabulary.rims(window, begin, end)
+                cuts = begin, end - len(window) + len(rims)
+                chunks.append((doc["row"], number, doc["doc_id"], digest, window, rims, *cuts))
         yield [*map(list, zip(*chunks, strict=True))]
 
 
 def _transfer_matrices(batches: Batches, model: Broadcast) -> Iterator[Columns]:
     vocabulary = _vocabulary(model.value)
-    for piece in pieces(batches, "window"):
+    for piece in pieces(batches, "rims"):
         found = []
-        for chunk in piece.select(["window", "begin", "end"]).to_pylist():
-            sides = [vocabulary.states(chunk["window"], chunk[cut]) for cut in ("begin", "end")]
-            starts = ([start for start, _ in states] for states in sides)
-            found.append((*starts, vocabulary.transfer(chunk["window"], *sides).ravel()))
+        for chunk in piece.to_pylist():
+            rims = chunk["rims"]
+            entries, exits = (vocabulary.states(rims, chunk[cut]) for cut in ("begin", "end"))
+            starts = [start for start, _ in entries], [start - len(rims) for start, _ in exits]
+            found.append((*starts, vocabulary.transfer(rims, entries, exits).ravel()))
         yield piece["row"], piece["chunk_no"], *map(list, zip(*found, strict=True))
 
 
 def _scan(batches: Batches) -> Iterator[Columns]:
-    """Where in each chunk's window the best path's pieces across its two cuts begin."""
+    """Each chunk's part of the best path: `start` in its window, and `stop` from its end."""
     for chunks in whole_groups(batches, "row"):
         (entries, n_entries), (exits, n_exits), (scores, n_scores) = (
             from_lists(chunks[name]) for name in ("entries", "exits", "scores")
