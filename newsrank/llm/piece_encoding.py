@@ -46,7 +46,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE = "▁"
 # Each distinct word of so much text is segmented once.
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 6 << 20
 # Appended to a model, these protocol-buffer fields (a normalizer_spec without character map, dummy
 # prefix or white-space removal) make it take text that is normalised already.
 _NO_NORMALISATION = bytes.fromhex("1a06 1200 1800 2000")
@@ -152,7 +152,7 @@ class _Vocabulary:
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         distinct = words.dictionary_encode()
-        paths = map(self._raw.encode, distinct.dictionary.to_pylist())
+        paths = self._raw.encode(list(distinct.dictionary.to_numpy(False)), num_threads=1)
         ids = pa.array(paths, pa.list_(pa.int32())).take(distinct.indices)
         first_words = cuts.searchsorted(text_offsets)
         return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
@@ -161,8 +161,9 @@ class _Vocabulary:
         ids, counts = from_lists(lists)
         unusable = lists.is_null().to_numpy(zero_copy_only=False)
         unusable[owners_of(counts)[~((ids >= 0) & (ids < len(self.processor)))]] = True
+        ids = np.nan_to_num(ids).astype(np.int32)
         return [
-            None if skip else self.processor.decode(ids[start:end].astype(int).tolist()) or ""
+            None if skip else self.processor.decode(ids[start:end]) if end > start else ""
             for skip, (start, end) in zip(unusable, pairwise(offsets_of(counts)), strict=True)
         ]
 
