@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -99,13 +101,18 @@ def match_late_articles(
 def _batch_classifier(
     inputs: Inputs, warehouse: Warehouse, job: str, settings: Settings
 ) -> Callable[[DataFrame], DataFrame]:
-    """Store the articles, cleaned and with their topics counted, once for each start of a job.
+    """Store the articles, cleaned and with their topics counted, unless an earlier start has.
 
     The function that is returned classifies some links, and reads only their articles' buckets.
     """
     table, matcher = f"{job}_articles", lexicon_matcher(inputs.lexicon, settings)
-    articles = with_topic_counts(clean_articles(inputs.news, settings.null_text), matcher, settings)
-    warehouse.replace_in_buckets(table, articles, ["new_id"])
+    rules = matcher.terms, matcher.endings, topic_count_columns(settings), settings.null_text
+    edition = repr((_files_of(inputs.news), rules))
+    if warehouse.read_note(table, "edition") != edition:
+        articles = clean_articles(inputs.news, settings.null_text)
+        counted = with_topic_counts(articles, matcher, settings)
+        warehouse.replace_in_buckets(table, counted, ["new_id"])
+        warehouse.write_note(table, "edition", edition)
 
     def classify_batch(links: DataFrame) -> DataFrame:
         links = materialize(links)
@@ -117,3 +124,13 @@ def _batch_classifier(
         return classify(counted.select(count_table_columns(settings)), settings)
 
     return classify_batch
+
+
+def _files_of(table: DataFrame) -> int | None:
+    """A hash of the names, sizes, ages and row counts of a table's files; new if it has none."""
+    facts = ("file_path", "file_size", "file_modification_time")
+    try:
+        files = table.select(*(f"_metadata.{fact}" for fact in facts))
+    except AnalysisException:
+        return uuid.uuid4().int
+    return files.groupBy(*facts).count().agg(F.bit_xor(F.xxhash64(*facts, "count"))).first()[0]

@@ -85,6 +85,7 @@ def test_every_link_is_categorized_once(replay, warehouse, inputs, assert_as_sta
 
     replay(["company_news"], links.LIVE_CATEGORIZATION, start)
     assert_as_stated(warehouse.read_partitions(links.LIVE_CATEGORIZATION), "categorization")
+    assert warehouse.generation(f"{links.LIVE_CATEGORIZATION}_articles") == 1
 
 
 def test_later_links_rescore_earlier_ones(replay, warehouse, inputs, assert_as_stated):
