@@ -8,7 +8,8 @@ finds the best state at every cut, and then each chunk traces its own part of th
 
 For a unigram model this is the Viterbi path. A BPE model's segmentation is the only path whose
 neighbouring pieces all survive being encoded together, so there the other transitions score minus
-infinity, and the ids are exactly those that SentencePiece gives for the whole text.
+infinity, and the ids are exactly those that SentencePiece gives for the whole text. (A model
+without byte fallback gives a run of unknown characters one id, and here one for each chunk.)
 """
 
 from __future__ import annotations
