@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 _RUNTIME_DEFAULTS = {
     # Lookup joins leave hot keys to adaptive execution, even where that adds a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch for a Python task exists several times outside the heap, so it is kept small.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # The JVM never compiles a longer method, and interprets it slower than Spark's own fallback.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Loading ICU's case tables stalls every new JVM for seconds; Java lower-cases Spanish alike.
