@@ -16,6 +16,7 @@ from newsrank.llm.line_templates import drop_template_lines
 from newsrank.llm.simhash import near_duplicate_groups
 from newsrank.llm.toxicity import fit_toxicity, with_toxicity
 from newsrank.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from newsrank.session import tune
 from newsrank.sources.scratch import scratch_folder
 
 URL_RULES = (
@@ -30,8 +31,11 @@ TOXIC_FROM = 0.3
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read `documents`, `labels`, `benchmark`, `pages` or `embeddings` from a data folder."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """Read `documents`, `labels`, `benchmark`, `pages` or `embeddings` from a data folder.
+
+    The queries are entry points, so this applies the library's runtime defaults to the session.
+    """
+    return tune(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
