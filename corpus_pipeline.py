@@ -19,7 +19,7 @@ from newsrank.llm.line_templates import drop_template_lines
 from newsrank.llm.queries import read_corpus_table
 from newsrank.llm.selection import one_per_group, packed, without_ids
 from newsrank.llm.simhash import near_duplicate_groups
-from newsrank.session import build_session
+from newsrank.session import build_session, tune
 from newsrank.sources.scratch import materialize
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -28,8 +28,10 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are mainly in one of the languages that `lang` teaches.
 
-    Texts that are null or have no letter go, and so do all if no row has a `lang`.
+    Texts that are null or have no letter go, and so do all if no row has a `lang`. Being the first,
+    this stage also applies the library's runtime defaults to the session.
     """
+    tune(spark)
     identified = with_languages(packed(docs), fit_languages(docs))
     return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
 
@@ -40,7 +42,9 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     A template stays in its first document, or a text with many copies would be lost altogether.
     `n_chars`, if there is one, follows the text.
     """
-    cleaned = drop_template_lines(packed(docs), keep_first=True)
+    # The rows are shuffled, and need their text only once.
+    rows = packed(docs).withColumn("row", F.col("row").withField("text", F.lit("")))
+    cleaned = drop_template_lines(rows, keep_first=True)
     changed, row = F.col("n_dropped") > 0, F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
