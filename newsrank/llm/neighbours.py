@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from newsrank.functions.arrays import offsets_of, owners_of, portions, ranges
+from newsrank.functions.arrays import offsets_of, owners_of, portions, ranges, run_offsets
 
 _CELLS_AT_ONCE = 1 << 19
 _ROUNDING = 1e-9
@@ -47,7 +47,10 @@ class Neighbours:
 
 
 class BlockMaxIndex:
-    """An inverted index of examples with positive weights on terms below `n_terms`."""
+    """An inverted index of examples with positive weights on terms below `n_terms`.
+
+    A term has a maximum only for the blocks in which it occurs, so the size follows the postings.
+    """
 
     def __init__(self, examples: SparseRows, n_terms: int, block_size: int = 64) -> None:
         owner = owners_of(examples.counts)
@@ -65,9 +68,11 @@ class BlockMaxIndex:
         cell = examples.terms * self.n_blocks + block
         by_cell = np.argsort(cell, kind="stable")
         self._slots, self._weights = slot[by_cell], examples.weights[by_cell]
-        self._first_posting = offsets_of(np.bincount(cell, minlength=n_terms * self.n_blocks))
-        self._block_max = np.zeros((n_terms, self.n_blocks))
-        np.maximum.at(self._block_max, (examples.terms, block), examples.weights)
+        self._cells = cell[by_cell]
+        first_postings = run_offsets(self._cells)[:-1]
+        term, self._blocks = np.divmod(self._cells[first_postings], self.n_blocks)
+        self._block_max = np.maximum.reduceat(self._weights, first_postings)
+        self._first_block = offsets_of(np.bincount(term, minlength=n_terms))
 
     def search(self, queries: SparseRows, k: int) -> Neighbours:
         """The `k` examples with the greatest positive dot products; ties go to earlier examples."""
@@ -94,15 +99,20 @@ class BlockMaxIndex:
         return Neighbours(examples, similarities, blocks_scored)
 
     def _bounds(self, queries: SparseRows) -> np.ndarray:
-        weighted = self._block_max[queries.terms] * queries.weights[:, None]
-        return np.add.reduceat(weighted, offsets_of(queries.counts)[:-1])
+        first = self._first_block[queries.terms]
+        n_listed = self._first_block[queries.terms + 1] - first
+        listed, size = ranges(first, n_listed), self.n_blocks
+        products = np.repeat(queries.weights, n_listed) * self._block_max[listed]
+        targets = np.repeat(owners_of(queries.counts) * size, n_listed) + self._blocks[listed]
+        return np.bincount(targets, products, len(queries.counts) * size).reshape(-1, size)
 
     def _score(self, queries: SparseRows, block: np.ndarray) -> np.ndarray:
         """The dot products of each query with the examples of one block."""
         owner, size = owners_of(queries.counts), self._examples.shape[1]
         cell = queries.terms * self.n_blocks + block[owner]
-        n_postings = self._first_posting[cell + 1] - self._first_posting[cell]
-        posting = ranges(self._first_posting[cell], n_postings)
+        first = np.searchsorted(self._cells, cell)
+        n_postings = np.searchsorted(self._cells, cell, "right") - first
+        posting = ranges(first, n_postings)
         products = np.repeat(queries.weights, n_postings) * self._weights[posting]
         targets = np.repeat(owner * size, n_postings) + self._slots[posting]
         return np.bincount(targets, products, len(block) * size).reshape(-1, size)

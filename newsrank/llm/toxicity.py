@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsrank.functions.arrays import from_lists, owners_of, run_offsets, scramble, to_lists
@@ -46,13 +46,14 @@ _RESULT = "score double, evidence array<struct<doc_id: long, similarity: double,
 class Training:
     """The bounds and thresholds of fitting.
 
-    At most `max_examples` labelled rows, chosen by a hash of their id, are learned from. A term is
-    telling if its G statistic reaches `significance` and the share of toxic examples that hold it
-    is `lift` times that of the others; the `max_terms` most significant ones make the model.
+    The labelled rows are drawn by a hash of their id, until there are `max_examples` or their
+    texts would exceed `max_bytes`. The model holds nothing but terms of these texts, so the two
+    also bound its size. A term is telling if its G statistic reaches `significance` and the share
+    of toxic examples that hold it is `lift` times that of the others. Every telling term is used.
     """
 
     max_examples: int = 20_000
-    max_terms: int = 10_000
+    max_bytes: int = 64 << 20
     significance: float = 14.0
     lift: float = 10.0
     neighbours: int = 15
@@ -81,10 +82,10 @@ def fit_toxicity(
     """Learn from the `(doc_id, text)` rows that `(doc_id, toxic)` marks with 0 or 1.
 
     Document frequencies come from all of `docs`. Null labels and ids are ignored, a document with
-    conflicting labels is toxic, and of equally labelled copies or near copies one is the example.
-    Without examples, every text scores 0.
+    conflicting labels is toxic, and an id with several texts is represented by the smallest. Of
+    equally labelled copies or near copies one is the example. Without examples, all texts score 0.
     """
-    examples = _examples(docs, labels, training.max_examples)
+    examples = _examples(docs, labels, training)
     candidates = _telling_terms(examples, training)
     terms = pd.Index(candidates["term"].to_numpy())
     *without_fold, overall = from_lists(candidates["telling"])[0].reshape(-1, _FOLDS + 1).T
@@ -194,13 +195,19 @@ def _weighted(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     return SparseRows(counts.terms[kept], weights[kept], lengths).normalised()
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """`(doc_id, text, toxic, fold)` of the sample. Near copies would pass for independent proof."""
     typed = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
     usable = typed.dropna().where(F.col("toxic").isin(0, 1))
     settled = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = bounded_sample(settled, F.xxhash64("doc_id"), max_examples, usable.count())
-    labelled = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(sample), "doc_id")
+    lot = F.xxhash64("doc_id")
+    sample = F.broadcast(bounded_sample(settled, lot, training.max_examples, usable.count()))
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(sample, "doc_id")
+    drawn = materialize(texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
+    sizes = drawn.select("doc_id", F.zeroifnull(F.octet_length("text")).alias("size"))
+    running = sizes.withColumn("total", F.sum("size").over(Window.orderBy(lot)))
+    fitting = running.where(F.col("total") <= training.max_bytes)
+    labelled = drawn.join(F.broadcast(fitting), "doc_id", "left_semi")
     return materialize(
         with_computed(labelled, "text", _signatures, "signature long")
         .groupBy("signature", "toxic")
@@ -255,10 +262,9 @@ def _telling_terms(examples: DataFrame, training: Training) -> pa.Table:
         holders.groupBy("term")
         .agg(statistics)
         .where(F.array_max("statistics") >= training.significance)
-        .orderBy(F.array_max("statistics").desc(), "term")
-        .limit(training.max_terms)
         .select("term", telling.alias("telling"))
         .toArrow()
+        .sort_by("term")
     )
 
 

@@ -85,3 +85,21 @@ def test_copies_of_one_toxic_text_do_not_make_its_other_words_telling(spark):
     labels = frame(spark, [(n, 1 - n % 2) for n in range(200)], LABELS)
     model = fit_toxicity(documents(spark, rows), labels, Training(max_examples=150))
     assert len(model.terms) == 0 and 50 < len(model.doc_ids) < 100
+
+
+def test_the_sample_is_bounded_in_bytes_and_by_one_text_for_each_id(spark):
+    writer = Writer(3)
+    rows = [(min(n, 100), writer.text(40)[:100]) for n in range(1_000)]
+    labels = frame(spark, [(n, n % 2) for n in range(101)], LABELS)
+    docs = documents(spark, rows)
+    assert list(fit_toxicity(docs, labels).doc_ids) == [*range(101)]
+    assert len(fit_toxicity(docs, labels, Training(max_bytes=3_050)).doc_ids) == 30
+
+
+def test_every_telling_term_is_used_however_many_there_are(spark):
+    writer, insults = Writer(4), [f"blorf{n}" for n in range(12_000)]
+    toxic = [" ".join(writer.dice.sample(insults, len(insults))) for _ in range(10)]
+    texts = toxic + [writer.text(20) for _ in range(100)]
+    labels = frame(spark, [(n, int(n < 10)) for n in range(110)], LABELS)
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels)
+    assert len(np.unique(model.vectors(pa.array(insults)).terms)) > len(insults)
