@@ -6,6 +6,7 @@ words, it hardly ever forms by chance. Its own frequency is deliberately not use
 leaked most often would lose its seeds.
 
 The items are broadcast in shards of bounded size, so the documents are scanned but not shuffled.
+Items with the same text are searched once.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsrank.functions.arrays import offsets_of, owners_of, ranges, run_offsets
+from newsrank.functions.arrays import offsets_of, owners_of, portions, ranges, run_offsets
 from newsrank.functions.columns import append_batches
 from newsrank.llm.words import Words, hash_grams
 from newsrank.operators.batches import Batches, Columns, map_batches, pieces
@@ -36,7 +37,9 @@ _ITEMS_PER_RARE_SEED = 8
 # However common its wording, an item keeps this share of its n-grams, the rarest, as seeds.
 _GUARANTEED_SEEDS = 0.25
 
-_MATCHES = "doc_id long, item_id long, score double, start long, end long"
+_POSTINGS_AT_ONCE = 1 << 19
+
+_MATCHES = "doc_id long, item_id long, n_copies long, score double, start long, end long"
 
 
 @dataclass(frozen=True)
@@ -63,11 +66,12 @@ def contamination(
     nulls for item and span. Rows that share an id, or that have none, are judged together.
     """
     rank = F.struct(-F.col("score"), "item_id", "start", "end")
+    copies = F.collect_set(F.struct("item_id", "n_copies"))["n_copies"]
     best = (
         benchmark_matches(docs, benchmark, sensitivity)
         .groupBy(F.array("doc_id").alias("key"))
         .agg(
-            F.size(F.collect_set(F.array("item_id"))).cast("long").alias("n_items"),
+            F.aggregate(copies, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_items"),
             F.min_by(F.struct("item_id", "score", "start", "end"), rank).alias("best"),
         )
     )
@@ -86,23 +90,27 @@ def contamination(
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()
 ) -> DataFrame:
-    """`(doc_id, item_id, score, start, end)` for the passages of documents that copy an item.
+    """`(doc_id, item_id, n_copies, score, start, end)` for the passages that copy an item.
 
     Both tables need their id and `text`; other columns are ignored, as are case and punctuation.
     `score` is 1 for a whole, unchanged item, and `text[start:end]` is the aligned passage; of
     copies that directly follow each other the best is given, the first on a tie. Null and empty
-    texts, and items shorter than a seed, match nothing. Repeated items count once, repeated
-    documents match again, and null ids are passed on.
+    texts, and items shorter than a seed, match nothing. A text that `n_copies` item ids share is
+    reported under the smallest. Repeated items count once, repeated documents match again, and
+    null ids are passed on.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    items = benchmark.select(F.col("item_id").cast("long"), "text")
+    items = materialize(
+        benchmark.select(F.col("item_id").cast("long"), "text")
+        .dropna(subset="text")
+        .distinct()
+        .groupBy("text")
+        .agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_copies"))
+    )
     size = items.agg(F.zeroifnull(F.sum(F.octet_length("text") + 8))).first()[0]
     n_shards = max(1, math.ceil(size / SHARD_BYTES))
-    shard_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards))
-    shards = (
-        items.where(F.col("text").isNotNull() & (shard_of == shard)).distinct().toArrow()
-        for shard in range(n_shards)
-    )
+    shard_of = F.pmod(F.xxhash64("text"), F.lit(n_shards))
+    shards = (items.where(shard_of == shard).toArrow() for shard in range(n_shards))
     return append_batches(*(_search(texts, shard, sensitivity) for shard in shards))
 
 
@@ -125,6 +133,7 @@ class _SeedIndex:
     """Some items' words, and for each seed the items and positions at which it stands."""
 
     item_ids: pa.Array
+    n_copies: np.ndarray
     words: np.ndarray
     first_word: np.ndarray
     seeds: pd.Index
@@ -141,7 +150,8 @@ def _search(texts: DataFrame, items: pa.Table, sensitivity: Sensitivity) -> Data
         for piece in pieces(batches, "text"):
             if copies := list(_copies(Words.plain(piece["text"]), index, sensitivity)):
                 text, item, *measures = map(list, zip(*copies, strict=True))
-                yield piece["doc_id"].take(text), index.item_ids.take(item), *measures
+                ids = piece["doc_id"].take(text), index.item_ids.take(item)
+                yield *ids, index.n_copies[item], *measures
 
     matches = materialize(map_batches(texts, search, _MATCHES))
     shared.destroy()
@@ -171,6 +181,7 @@ def _index_seeds(texts: DataFrame, items: pa.Table, sensitivity: Sensitivity) ->
     seeds, n_postings = np.unique(gram[postings], return_counts=True)
     return _SeedIndex(
         item_ids=items["item_id"].combine_chunks(),
+        n_copies=items["n_copies"].to_numpy(),
         words=hashes,
         first_word=words.first,
         seeds=pd.Index(grams[seeds]),
@@ -208,22 +219,30 @@ def _seeded_passages(words: Words, hashes: np.ndarray, index: _SeedIndex, length
     first_posting = index.first_posting[seed[hit]]
     within_text = hit + length <= words.first[text + 1]
     n_postings = (index.first_posting[seed[hit] + 1] - first_posting) * within_text
-    posting = ranges(first_posting, n_postings)
-
-    text, item = np.repeat(text, n_postings), index.posted_item[posting]
-    origin = np.repeat(hit, n_postings) - index.posted_position[posting]
-    order = np.lexsort((origin, item, text))
-    text, item, origin = text[order], item[order], origin[order]
-    # No alignment through a seed reaches further: its gaps would cost more than its matches earn.
-    size = index.first_word[item + 1] - index.first_word[item]
-    reach = size * MATCH // -GAP
-    begin = np.maximum(origin - reach, words.first[text])
-    end = np.minimum(origin + size + reach, words.first[text + 1])
-
-    stretch = np.cumsum(begin > np.roll(end, 1))
-    bounds = run_offsets(text, item, stretch)
+
+    # Wording that many items share multiplies the hits, so they are reduced portion by portion.
+    stretches = [np.empty((4, 0), np.int64)]
+    for part in portions(n_postings, _POSTINGS_AT_ONCE):
+        posting = ranges(first_posting[part], n_postings[part])
+        owner, item = np.repeat(text[part], n_postings[part]), index.posted_item[posting]
+        origin = np.repeat(hit[part], n_postings[part]) - index.posted_position[posting]
+        # No alignment through a seed reaches further: its gaps would cost more than it earns.
+        size = index.first_word[item + 1] - index.first_word[item]
+        reach = size * MATCH // -GAP
+        begin = np.maximum(origin - reach, words.first[owner])
+        end = np.minimum(origin + size + reach, words.first[owner + 1])
+        stretches.append(_merged(np.stack([owner, item, begin, end])))
+    return iter(_merged(np.hstack(stretches)).T)
+
+
+def _merged(stretches: np.ndarray) -> np.ndarray:
+    """Unite the columns `(text, item, first word, end)` of one text and item that overlap."""
+    text, item, begin, end = stretches[:, np.lexsort(stretches[::-1])]
+    shift = owners_of(np.diff(run_offsets(text, item))) * (end.max(initial=0) + 1)
+    reached = np.maximum.accumulate(end + shift) - shift
+    bounds = run_offsets(text, item, np.cumsum(begin > np.roll(reached, 1)))
     first, last = bounds[:-1], bounds[1:] - 1
-    return zip(text[first], item[first], begin[first], end[last], strict=True)
+    return np.stack([text[first], item[first], begin[first], reached[last]])
 
 
 def _copies(words: Words, index: _SeedIndex, sensitivity: Sensitivity) -> Iterator[tuple]:

@@ -67,3 +67,21 @@ def test_odd_rows_and_an_item_that_most_documents_hold(spark):
     assert {row.doc_id for row in found if row.contaminated} == {5, 6, 7, None}
     assert by_id[7][2:5] == (2, 1.0, 4)
     assert [texts[n][by_id[n].start : by_id[n].end] for n in (5, 6)] == [quoted, item]
+
+
+def test_copies_of_an_item_are_searched_once_and_all_counted(spark):
+    writer = Writer(2)
+    item, other = writer.text(20), writer.text(20)
+    docs = documents(spark, [(n, f"{item} {writer.text(30)} {other}") for n in range(200)])
+    items = frame(spark, [*((n, item) for n in range(5, 5_005)), (1, other)], ITEMS)
+    matches = decontamination.benchmark_matches(docs, items).groupBy("item_id", "n_copies").count()
+    assert sorted(matches.collect()) == [(1, 1, 200), (5, 5_000, 200)]
+    assert {row.n_items for row in decontamination.contamination(docs, items).collect()} == {5_001}
+
+
+def test_a_text_that_repeats_the_template_of_many_items_gives_one_passage_for_each(spark):
+    template = Writer(3).text(20)
+    items = frame(spark, [(n, f"{template} case{n}") for n in range(100)], ITEMS)
+    docs = documents(spark, [(1, " ".join([template] * 2_000) + " case42")])
+    matches = decontamination.benchmark_matches(docs, items).select("item_id", "score")
+    assert sorted(matches.collect()) == [(n, 1.0 if n == 42 else 20 / 21) for n in range(100)]
