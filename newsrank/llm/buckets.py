@@ -71,6 +71,15 @@ class Forest:
             while not np.array_equal(above := self._parent[self._parent], self._parent):
                 self._parent = above
 
+    def connect_block(self, rows: np.ndarray, columns: np.ndarray, linked: np.ndarray) -> None:
+        """Record a matrix of links. Each side's first links go first, and leave few others open."""
+        down, across = linked.any(axis=1), linked.any(axis=0)
+        self.connect(rows[down], columns[linked.argmax(axis=1)[down]])
+        self.connect(rows[linked.argmax(axis=0)[across]], columns[across])
+        above, beside = (self._parent[self.node_of_row[side]] for side in (rows, columns))
+        row, column = np.nonzero(linked & (above[:, None] != beside))
+        self.connect(rows[row], columns[column])
+
     @property
     def roots(self) -> np.ndarray:
         """For each of `members`, the smallest one that it is connected to."""

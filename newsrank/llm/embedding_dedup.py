@@ -15,6 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ from newsrank.sources.scratch import materialize
 BUCKET_SIZE = 32
 
 _CROWDED_TILE = 256
+_BLOCK_SIDE = 512
 _MOST_TABLES = 128
 _MOST_KEY_BITS = 24
 _ROTATION_BITS = 64
@@ -60,6 +62,15 @@ class BinaryCoder:
         by_table = bits.reshape(len(vectors), self.n_tables, self.key_bits)
         return by_table @ (1 << np.arange(self.key_bits, dtype=np.int32))
 
+    def distances(self, keys: np.ndarray, other_keys: np.ndarray) -> np.ndarray:
+        """The Hamming distances between two lists of codes, as one product of their signs."""
+        places, signs = np.arange(self.key_bits, dtype=np.int32), np.array([-1, 1], np.float32)
+        left, right = (
+            signs[codes[:, :, None] >> places & 1].reshape(len(codes), -1)
+            for codes in (keys, other_keys)
+        )
+        return (left.shape[1] - left @ right.T) / 2
+
 
 def near_duplicate_vectors(
     vectors: DataFrame, threshold: float = 0.93, recall: float = 0.99, sample_rows: int = 4_096
@@ -214,11 +225,37 @@ def _candidates(tiles: pa.RecordBatch, coder: BinaryCoder) -> Iterator[tuple[np.
             yield left[close], right[close]
 
 
+def _in_crowded_tile(tiles: pa.RecordBatch) -> np.ndarray:
+    sizes = np.diff(run_offsets(tiles["tile"].to_numpy()))
+    return np.repeat(sizes > _CROWDED_TILE, sizes)
+
+
+def _candidate_blocks(tiles: pa.RecordBatch, coder: BinaryCoder) -> Iterator[tuple]:
+    """The same pairs as `_candidates`, as `(rows, columns, matrix)`, which suits crowded tiles."""
+    keys = from_lists(tiles["keys"])[0].reshape(len(tiles), coder.n_tables)
+    group, table = tiles["group"].to_numpy(), tiles["table"].to_numpy()
+    starts, ends = partner_ranges(tiles)
+
+    def cut(first: int, end: int) -> list[np.ndarray]:
+        return [np.arange(at, min(at + _BLOCK_SIDE, end)) for at in range(first, end, _BLOCK_SIDE)]
+
+    strips = pairwise(run_offsets(tiles["tile"].to_numpy(), tiles["side"].to_numpy(), table))
+    for rows in (rows for strip in strips for rows in cut(*strip)):
+        for columns in cut(starts[rows[0]], ends[rows[0]]):
+            own = (columns >= starts[rows, None]) & (group[rows, None] == group[columns])
+            for earlier in keys.T[: table[rows[0]]]:
+                own &= earlier[rows, None] != earlier[columns]
+                if not own.any():
+                    break
+            if own.any():
+                close = coder.distances(keys[rows], keys[columns]) <= coder.radius
+                yield rows, columns, own & close
+
+
 def _with_candidate(batches: Batches, coder: BinaryCoder) -> Iterator[Columns]:
     """The rows whose vector is needed. In a crowded tile that is nearly all, so all are taken."""
     for tiles in whole_groups(batches, "tile"):
-        sizes = np.diff(run_offsets(tiles["tile"].to_numpy()))
-        wanted = np.repeat(sizes > _CROWDED_TILE, sizes)
+        wanted = _in_crowded_tile(tiles)
         sparse = np.flatnonzero(~wanted)
         for left, right in _candidates(tiles.take(sparse), coder):
             wanted[sparse[left]] = wanted[sparse[right]] = True
@@ -227,15 +264,40 @@ def _with_candidate(batches: Batches, coder: BinaryCoder) -> Iterator[Columns]:
 
 def _rerank(batches: Batches, coder: BinaryCoder, threshold: float) -> Iterator[Columns]:
     for tiles in whole_groups(batches, "tile"):
-        vectors = _unit_vectors(tiles["embedding"], len(coder.centre))
-        forest, copies = Forest(tiles["member"].to_numpy()), tiles["copies"].to_numpy()
-        n_links = np.zeros(len(tiles), np.int64)
-        for left, right in _candidates(tiles, coder):
-            similar = np.einsum("ij,ij->i", vectors[left], vectors[right]) >= threshold
-            left, right = left[similar], right[similar]
-            forest.connect(left, right)
-            np.add.at(n_links, left, copies[right])
-            np.add.at(n_links, right, copies[left])
-        linked = tiles.filter(n_links > 0)
-        partners = forest.roots[forest.node_of_row[n_links > 0]]
-        yield linked["content"], linked["member"], partners, n_links[n_links > 0]
+        crowded = _in_crowded_tile(tiles)
+        for chosen, confirm in (~crowded, _confirm_pairs), (crowded, _confirm_blocks):
+            part = tiles.filter(chosen)
+            forest = Forest(part["member"].to_numpy())
+            n_links = confirm(part, forest, coder, threshold)
+            linked = part.filter(n_links > 0)
+            partners = forest.roots[forest.node_of_row[n_links > 0]]
+            yield linked["content"], linked["member"], partners, n_links[n_links > 0]
+
+
+def _confirm_pairs(
+    tiles: pa.RecordBatch, forest: Forest, coder: BinaryCoder, threshold: float
+) -> np.ndarray:
+    """Connect the candidates whose cosine reaches the threshold, and count each row's links."""
+    vectors = _unit_vectors(tiles["embedding"], len(coder.centre))
+    copies, n_links = tiles["copies"].to_numpy(), np.zeros(len(tiles), np.int64)
+    for left, right in _candidates(tiles, coder):
+        similar = np.einsum("ij,ij->i", vectors[left], vectors[right]) >= threshold
+        left, right = left[similar], right[similar]
+        forest.connect(left, right)
+        np.add.at(n_links, left, copies[right])
+        np.add.at(n_links, right, copies[left])
+    return n_links
+
+
+def _confirm_blocks(
+    tiles: pa.RecordBatch, forest: Forest, coder: BinaryCoder, threshold: float
+) -> np.ndarray:
+    """As `_confirm_pairs`, by matrix products that never list the pairs."""
+    vectors = _unit_vectors(tiles["embedding"], len(coder.centre))
+    copies, n_links = tiles["copies"].to_numpy().astype(float), np.zeros(len(tiles))
+    for rows, columns, candidates in _candidate_blocks(tiles, coder):
+        linked = candidates & (vectors[rows] @ vectors[columns].T >= threshold)
+        forest.connect_block(rows, columns, linked)
+        n_links[rows] += linked @ copies[columns]
+        n_links[columns] += copies[rows] @ linked
+    return n_links.astype(np.int64)

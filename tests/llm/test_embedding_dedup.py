@@ -45,6 +45,24 @@ def test_nearly_all_links_are_found_and_no_false_one(spark, monkeypatch):
     assert (kept == (ids == components)).all()
 
 
+def test_crowded_tiles_give_the_same_links_as_matrices_and_as_pairs(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    centres = np.repeat(unit(random.standard_normal((2, 32))), [1_500, 700], axis=0)
+    # The cosines within these two crowds lie on both sides of the threshold.
+    vectors = at_cosine(centres, random.uniform(0.9, 0.999, (2_200, 1)), random)
+    vectors = np.vstack([vectors, vectors[:50]])
+    true_counts = (vectors @ vectors.T >= 0.93).sum(axis=1) - 1
+    rows = frame(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())], VECTORS)
+
+    found = {}
+    for side in (80, 700):
+        monkeypatch.setattr(buckets, "TILE_SIDE", side)
+        found[side] = sorted(embedding_dedup.near_duplicate_vectors(rows).collect())
+    counts = np.array([row.n_links for row in found[700]])
+    assert found[80] == found[700]
+    assert (counts <= true_counts).all() and counts.sum() >= 0.97 * true_counts.sum()
+
+
 def test_odd_vectors_link_with_nothing(spark, as_if_large):
     unusable = [None, [], [0.0, -0.0], *([1.0, x] for x in (None, math.nan, math.inf, -math.inf))]
     alone = [(n, vector, 1) for n, vector in enumerate(unusable * 2, 10)]
