@@ -40,11 +40,11 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Remove lines with a recurring template, and the documents of which nothing else is left.
 
     A template stays in its first document, or a text with many copies would be lost altogether.
-    `n_chars`, if there is one, follows the text.
+    Texts with few copies stay whole for the next stage. `n_chars`, if any, follows the text.
     """
     # The rows are shuffled, and need their text only once.
     rows = packed(docs).withColumn("row", F.col("row").withField("text", F.lit("")))
-    cleaned = drop_template_lines(rows, keep_first=True)
+    cleaned = drop_template_lines(rows, keep_first=True, spare_copies=True)
     changed, row = F.col("n_dropped") > 0, F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))

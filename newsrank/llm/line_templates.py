@@ -44,19 +44,26 @@ _TEMPLATES = "line long, template long"
 class TemplateTree:
     """How lines are parsed, and when a template counts as recurring.
 
+    A template that `min_documents` have is boilerplate. One of over `passage_tokens` tokens does
+    not come twice by chance, so in fewer documents it is a repeated passage.
+
     `leading_tokens` is the depth of the tree below the token count. At least `constant_share` of
     a line's tokens stay as they are; the rarest of these sets the level, and a token that has at
     most `variable_level` of its support is a variable field.
     """
 
     min_documents: int = 5
+    passage_tokens: int = 50
     leading_tokens: int = 2
     constant_share: float = 0.6
     variable_level: float = 0.5
 
 
 def drop_template_lines(
-    docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False
+    docs: DataFrame,
+    tree: TemplateTree = TemplateTree(),
+    keep_first: bool = False,
+    spare_copies: bool = False,
 ) -> DataFrame:
     """Remove the `recurring_lines` from `text`, and add `n_lines` and `n_dropped`.
 
@@ -64,7 +71,7 @@ def drop_template_lines(
     A null text stays null and has no lines, and a text that loses all of its lines becomes empty.
     """
     dropped = (
-        recurring_lines(docs, tree, keep_first)
+        recurring_lines(docs, tree, keep_first, spare_copies)
         .groupBy("row_key")
         .agg(F.collect_set("line_no").alias("dropped"))
     )
@@ -83,34 +90,53 @@ def drop_template_lines(
 
 
 def recurring_lines(
-    docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False
+    docs: DataFrame,
+    tree: TemplateTree = TemplateTree(),
+    keep_first: bool = False,
+    spare_copies: bool = False,
 ) -> DataFrame:
     """`(doc_id, row_key, line_no, template, n_documents)` of each line with a recurring template.
 
     Lines end at line feeds and are numbered from 0; tokens are separated by ASCII white space.
     Blank lines never recur, and a line of nothing but variable tokens recurs only verbatim. A
     template counts once per document, and rows that repeat both id and text are one document;
-    `row_key` is the hash of the two, and the id may be null. With `keep_first` a template stays
-    in its document with the smallest id, so that a group of copies does not vanish altogether.
+    `row_key` is the hash of the two, and the id may be null.
+
+    A repeated passage stays in its document with the smallest id. With `keep_first` boilerplate
+    does too, so that a group of copies does not vanish altogether. With `spare_copies` a document
+    keeps its passages if it shares over half of its tokens outside boilerplate: it is a copy, which
+    near-duplicate detection recognises only while it is whole.
     """
     texts = docs.select(F.col("doc_id").cast("long"), _row_key(), "text")
     layout = "doc_id long, row_key long, line_no int, leaf long, line long, n_tokens int"
     occurrences = materialize(map_batches(texts, partial(_occurrences, tree=tree), layout))
     templates = materialize(_generalised_lines(texts, occurrences, tree))
     parsed = lookup(occurrences, templates, "line", "left").select(
-        "doc_id", "row_key", "line_no", F.coalesce("template", "line").alias("template")
+        "doc_id", "row_key", "line_no", "n_tokens", F.coalesce("template", "line").alias("template")
     )
-    recurring = materialize(
+    shared = materialize(
         parsed.groupBy("template")
         .agg(F.count_distinct("row_key").alias("n_documents"), F.min("doc_id").alias("first_id"))
-        .where(F.col("n_documents") >= tree.min_documents)
+        .where(F.col("n_documents") >= min(tree.min_documents, 2))
     )
-    found = lookup(parsed, recurring, "template")
-    if keep_first:
-        found = found.where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
+    boilerplate = F.zeroifnull("n_documents") >= tree.min_documents
+    later = ~F.col("doc_id").eqNullSafe(F.col("first_id"))
+    recurs = boilerplate | (F.col("n_tokens") > tree.passage_tokens)
+    goes = later if keep_first else later | boilerplate
+    found = lookup(parsed, shared, "template").where(recurs & goes)
+    if spare_copies:
+        copies = _mostly_shared(lookup(parsed, shared, "template", "left").where(~boilerplate))
+        found = lookup(found, copies, "row_key", "left").where(boilerplate | F.isnull("is_copy"))
     return found.select("doc_id", "row_key", "line_no", "template", "n_documents")
 
 
+def _mostly_shared(lines: DataFrame) -> DataFrame:
+    """`(row_key, is_copy)` of the documents with over half of their tokens in shared lines."""
+    in_shared = F.sum(F.when(F.col("n_documents") > 1, F.col("n_tokens")))
+    judged = lines.groupBy("row_key").agg((2 * in_shared > F.sum("n_tokens")).alias("is_copy"))
+    return materialize(judged.where("is_copy"))
+
+
 def _row_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row_key")
 

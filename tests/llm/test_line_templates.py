@@ -73,3 +73,17 @@ def test_the_first_of_many_copies_can_keep_its_lines(spark):
         (0, "one line\nand another", 2, 0),
         *((n, "", 2, 2) for n in range(1, 5)),
     ]
+
+
+@pytest.mark.parametrize("spare_copies", [False, True])
+def test_a_long_passage_stays_only_in_its_first_document(spark, spare_copies):
+    writer = Writer(1)
+    passage, short = writer.words(51), writer.text(50)
+    edited = [*passage[:20], "edited", *passage[21:]]
+    quotes = {1: " ".join(passage), 2: " ".join(passage), None: " ".join(edited)}
+    rows = [(n, f"{writer.text(150)}\n{quote}\n{short}") for n, quote in quotes.items()]
+    copied = "\n".join(writer.text(size) for size in (60, 40, 40))
+    docs = documents(spark, [*rows, (8, copied), (9, copied)])
+    found = line_templates.recurring_lines(docs, spare_copies=spare_copies)
+    expected = [(2, 1), (None, 1)] + ([] if spare_copies else [(9, 0)])
+    assert rows_of(found.select("doc_id", "line_no")) == in_order(expected)

@@ -48,6 +48,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert {row.doc_id: processor.decode(row.ids) for row in tokens} == expected
 
 
+def test_a_quoted_passage_goes_as_a_line_and_a_copy_as_a_whole(spark):
+    writer = Writer(1)
+    passage, first, second = (writer.text(size) for size in (60, 100, 100))
+    copied = f"{writer.text(80)}\n{writer.text(10)}"
+    texts = [f"{first}\n{passage}", f"{second}\n{passage}", copied, copied]
+    docs = frame(spark, [(n, text, "aa") for n, text in enumerate(texts)], DOCUMENTS)
+    for stage in (corpus_pipeline.remove_boilerplate, corpus_pipeline.remove_near_duplicates):
+        docs = materialize(stage(spark, docs, ""))
+    assert [row.text for row in sorted(docs.collect())] == [texts[0], second, copied]
+
+
 def test_a_run_in_which_nothing_passes_the_first_stage(spark, tmp_path):
     frame(spark, [(1, "kaki", None)], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     write_benchmark(spark, tmp_path, [(None, None)])
