@@ -32,8 +32,6 @@ SHARD_BYTES = 16 << 20
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-# Wording that more items share belongs to the benchmark's template rather than to an item.
-_ITEMS_PER_RARE_SEED = 8
 # However common its wording, an item keeps this share of its n-grams, the rarest, as seeds.
 _GUARANTEED_SEEDS = 0.25
 
@@ -170,11 +168,10 @@ def _index_seeds(texts: DataFrame, items: pa.Table, sensitivity: Sensitivity) ->
     item = owners_of(words.counts)[start]
     grams, gram = np.unique(hash_grams(hashes, length)[start], return_inverse=True)
     bits = running_bits[start + length] - running_bits[start]
-    n_items = np.bincount(np.unique(gram * len(items) + item) // max(len(items), 1))[gram]
 
     position = start - words.first[item]
-    rarest_first = np.lexsort((-bits, np.maximum(n_items, _ITEMS_PER_RARE_SEED), item))
-    is_seed = (bits >= rare_bits) & (n_items <= _ITEMS_PER_RARE_SEED)
+    rarest_first = np.lexsort((-bits, item))
+    is_seed = bits >= rare_bits
     is_seed[rarest_first[position < _GUARANTEED_SEEDS * np.bincount(item)[item]]] = True
 
     postings = np.flatnonzero(is_seed)[np.argsort(gram[is_seed], kind="stable")]

@@ -85,3 +85,23 @@ def test_a_text_that_repeats_the_template_of_many_items_gives_one_passage_for_ea
     docs = documents(spark, [(1, " ".join([template] * 2_000) + " case42")])
     matches = decontamination.benchmark_matches(docs, items).select("item_id", "score")
     assert sorted(matches.collect()) == [(n, 1.0 if n == 42 else 20 / 21) for n in range(100)]
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 3_000])
+def test_a_context_that_many_items_share_is_found_for_each(spark, monkeypatch, shard_bytes):
+    writer = Writer(4)
+    context = writer.words(60)
+    items = [[*context, *writer.words(25)] for _ in range(12)]
+    docs = [[*writer.words(20), *words, *writer.words(20)] for words in (context, context[:8])]
+    points = {
+        (doc, item): full_table_score(items[item], docs[doc]) for doc, item in np.ndindex(2, 12)
+    }
+    expected = [(*pair, value / 170) for pair, value in points.items() if value >= 26]
+
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", shard_bytes)
+    matches = decontamination.benchmark_matches(
+        documents(spark, enumerate(map(" ".join, docs))),
+        frame(spark, enumerate(map(" ".join, items)), ITEMS),
+    )
+    assert sorted(matches.select("doc_id", "item_id", "score").collect()) == expected
+    assert len(expected) == 12
