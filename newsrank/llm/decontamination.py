@@ -1,9 +1,9 @@
 """Finding copies of benchmark items in training documents, also where they were edited.
 
-Rare word n-grams of the items are the seeds that join a passage to an item, and Smith-Waterman
-alignment of their words decides. An n-gram is rare if, going by how often the corpus uses its
-words, it hardly ever forms by chance. Its own frequency is deliberately not used: the item that
-leaked most often would lose its seeds.
+Every word n-gram of an item is a seed that joins a passage to it, and Smith-Waterman alignment of
+their words decides. Seeds are not chosen by rarity, since a much-copied leak makes its own wording
+common. Chance hits are ruled out by an upper bound on their score instead, so a document's verdict
+does not depend on the rest of the corpus.
 
 The items are broadcast in shards of bounded size, so the documents are scanned but not shuffled.
 Items with the same text are searched once.
@@ -32,10 +32,8 @@ SHARD_BYTES = 16 << 20
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-# However common its wording, an item keeps this share of its n-grams, the rarest, as seeds.
-_GUARANTEED_SEEDS = 0.25
-
 _POSTINGS_AT_ONCE = 1 << 19
+_WORDS_AT_ONCE = 1 << 17
 
 _MATCHES = "doc_id long, item_id long, n_copies long, score double, start long, end long"
 
@@ -44,16 +42,20 @@ _MATCHES = "doc_id long, item_id long, n_copies long, score double, start long,
 class Sensitivity:
     """What counts as a seed and as a copy.
 
-    A seed has `seed_words` words and forms by chance at most once in 2 ** `seed_bits` positions, or
-    in the whole corpus. A passage is a copy if its alignment reaches `min_score` of what the whole
-    item would score, or as much as `verbatim_words` unchanged words do.
+    A passage is compared with an item if they share a seed, any `seed_words` consecutive words. It
+    is a copy if its alignment reaches `min_score` of what the whole item would score, or as much
+    as `verbatim_words` unchanged words do.
     """
 
     seed_words: int = 3
-    seed_bits: float = 26.0
     min_score: float = 0.5
     verbatim_words: int = 13
 
+    def accepts(self, points: np.ndarray | int, item_words: np.ndarray | int) -> np.ndarray | bool:
+        """Whether alignments with so many points are copies of items of so many words."""
+        score = points / (MATCH * item_words)
+        return (score >= self.min_score) | (points >= MATCH * self.verbatim_words)
+
 
 def contamination(
     docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()
@@ -134,6 +136,8 @@ class _SeedIndex:
     n_copies: np.ndarray
     words: np.ndarray
     first_word: np.ndarray
+    held_words: pd.Index
+    held_pairs: pd.Index
     seeds: pd.Index
     first_posting: np.ndarray
     posted_item: np.ndarray
@@ -141,7 +145,7 @@ class _SeedIndex:
 
 
 def _search(texts: DataFrame, items: pa.Table, sensitivity: Sensitivity) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(_index_seeds(texts, items, sensitivity))
+    shared = texts.sparkSession.sparkContext.broadcast(_index_seeds(items, sensitivity.seed_words))
 
     def search(batches: Batches) -> Iterator[Columns]:
         index = shared.value
@@ -156,60 +160,33 @@ def _search(texts: DataFrame, items: pa.Table, sensitivity: Sensitivity) -> Data
     return matches
 
 
-def _index_seeds(texts: DataFrame, items: pa.Table, sensitivity: Sensitivity) -> _SeedIndex:
-    words, length = Words.plain(items["text"].combine_chunks()), sensitivity.seed_words
-    hashes = words.hashes()
-    vocabulary, entry = np.unique(hashes, return_inverse=True)
-    uses = _corpus_uses(texts, vocabulary)
-    running_bits = np.concatenate([[0], np.cumsum(np.log2(uses.sum() / uses[entry]))])
-    rare_bits = min(sensitivity.seed_bits, math.log2(uses.sum()))
-
-    start = words.gram_starts(length)
-    item = owners_of(words.counts)[start]
-    grams, gram = np.unique(hash_grams(hashes, length)[start], return_inverse=True)
-    bits = running_bits[start + length] - running_bits[start]
-
-    position = start - words.first[item]
-    rarest_first = np.lexsort((-bits, item))
-    is_seed = bits >= rare_bits
-    is_seed[rarest_first[position < _GUARANTEED_SEEDS * np.bincount(item)[item]]] = True
-
-    postings = np.flatnonzero(is_seed)[np.argsort(gram[is_seed], kind="stable")]
-    seeds, n_postings = np.unique(gram[postings], return_counts=True)
+def _index_seeds(items: pa.Table, length: int) -> _SeedIndex:
+    words = Words.plain(items["text"].combine_chunks())
+    hashes, owner, start = words.hashes(), owners_of(words.counts), words.gram_starts(length)
+    grams, held = hash_grams(hashes, length)[start], _for_item(hashes, owner)
+    seeds, n_postings = np.unique(grams, return_counts=True)
+    posted = start[np.argsort(grams, kind="stable")]
     return _SeedIndex(
         item_ids=items["item_id"].combine_chunks(),
         n_copies=items["n_copies"].to_numpy(),
         words=hashes,
         first_word=words.first,
-        seeds=pd.Index(grams[seeds]),
+        held_words=pd.Index(np.unique(held)),
+        held_pairs=pd.Index(np.unique(hash_grams(held, 2)[words.gram_starts(2)])),
+        seeds=pd.Index(seeds),
         first_posting=offsets_of(n_postings),
-        posted_item=item[postings],
-        posted_position=position[postings],
+        posted_item=owner[posted],
+        posted_position=posted - words.first[owner[posted]],
     )
 
 
-def _corpus_uses(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """One more than the corpus has of each word hash and, last, of all other words together."""
-    shared = texts.sparkSession.sparkContext.broadcast(pd.Index(vocabulary))
-    n_slots = len(vocabulary) + 1
-
-    def count(batches: Batches) -> Iterator[Columns]:
-        seen = np.zeros(n_slots, np.int64)
-        for piece in pieces(batches, "text"):
-            # Any other word has the index -1, and so is counted in the last slot.
-            np.add.at(seen, shared.value.get_indexer(Words.plain(piece["text"]).hashes()), 1)
-        yield np.flatnonzero(seen), seen[seen > 0]
-
-    partial_counts = map_batches(texts.select("text"), count, "slot long, n long")
-    totals = partial_counts.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    shared.destroy()
-    counts = np.ones(n_slots)
-    counts[totals["slot"].to_numpy()] += totals["n"].to_numpy()
-    return counts
+def _for_item(hashes: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """A hash of each word together with an item's number."""
+    return hashes + item.astype(np.uint64)
 
 
 def _seeded_passages(words: Words, hashes: np.ndarray, index: _SeedIndex, length: int) -> Iterator:
-    """`(text, item, first word, end)` of each stretch in which seeds suggest a copy of an item."""
+    """Portions of the columns `(text, item, first word, end)` in which seeds suggest a copy."""
     seed = index.seeds.get_indexer(hash_grams(hashes, length))
     hit = np.flatnonzero(seed >= 0)
     text = np.searchsorted(words.first, hit, "right") - 1
@@ -218,7 +195,7 @@ def _seeded_passages(words: Words, hashes: np.ndarray, index: _SeedIndex, length
     n_postings = (index.first_posting[seed[hit] + 1] - first_posting) * within_text
 
     # Wording that many items share multiplies the hits, so they are reduced portion by portion.
-    stretches = [np.empty((4, 0), np.int64)]
+    stretches = np.empty((4, 0), np.int64)
     for part in portions(n_postings, _POSTINGS_AT_ONCE):
         posting = ranges(first_posting[part], n_postings[part])
         owner, item = np.repeat(text[part], n_postings[part]), index.posted_item[posting]
@@ -228,8 +205,11 @@ def _seeded_passages(words: Words, hashes: np.ndarray, index: _SeedIndex, length
         reach = size * MATCH // -GAP
         begin = np.maximum(origin - reach, words.first[owner])
         end = np.minimum(origin + size + reach, words.first[owner + 1])
-        stretches.append(_merged(np.stack([owner, item, begin, end])))
-    return iter(_merged(np.hstack(stretches)).T)
+        stretches = _merged(np.hstack([stretches, np.stack([owner, item, begin, end])]))
+        finished = stretches[0] < text[part.stop - 1]
+        yield stretches[:, finished]
+        stretches = stretches[:, ~finished]
+    yield stretches
 
 
 def _merged(stretches: np.ndarray) -> np.ndarray:
@@ -242,14 +222,45 @@ def _merged(stretches: np.ndarray) -> np.ndarray:
     return np.stack([text[first], item[first], begin[first], reached[last]])
 
 
+def _most_points(stretches: np.ndarray, hashes: np.ndarray, index: _SeedIndex) -> np.ndarray:
+    """For each stretch, a number of points that no alignment with its item exceeds.
+
+    A word that the item lacks can only cost, and two words that are no neighbours in the item can
+    both match only with a gap between them.
+    """
+    _, item, begin, end = stretches
+    stretch = owners_of(end - begin)
+    keys = _for_item(hashes[ranges(begin, end - begin)], item[stretch])
+    held = index.held_words.get_indexer(keys) >= 0
+    gains = np.where(held, MATCH, max(MISMATCH, GAP))
+    pair = np.flatnonzero(held[:-1] & held[1:])
+    gains[pair[index.held_pairs.get_indexer(hash_grams(keys, 2)[pair]) < 0] + 1] += GAP
+    # Each stretch lies below all earlier ones, so that the running minimum starts anew in it.
+    total = np.cumsum(gains) - stretch * np.abs(gains).sum()
+    after_first_word = total - np.minimum.accumulate(total)
+    return MATCH + np.maximum.reduceat(after_first_word, offsets_of(end - begin)[:-1])
+
+
+def _possible_copies(
+    words: Words, hashes: np.ndarray, index: _SeedIndex, sensitivity: Sensitivity
+) -> Iterator[np.ndarray]:
+    """`(text, item, first word, end)` of each seeded stretch that could score as a copy."""
+    for seeded in _seeded_passages(words, hashes, index, sensitivity.seed_words):
+        _, item, begin, end = seeded
+        size = index.first_word[item + 1] - index.first_word[item]
+        for part in portions(end - begin, _WORDS_AT_ONCE):
+            points = _most_points(seeded[:, part], hashes, index)
+            yield from seeded.T[part][sensitivity.accepts(points, size[part])]
+
+
 def _copies(words: Words, index: _SeedIndex, sensitivity: Sensitivity) -> Iterator[tuple]:
     hashes = words.hashes()
-    for text, item, begin, end in _seeded_passages(words, hashes, index, sensitivity.seed_words):
+    for text, item, begin, end in _possible_copies(words, hashes, index, sensitivity):
         wanted = index.words[index.first_word[item] : index.first_word[item + 1]]
         passage = hashes[begin:end]
         points, item_end, passage_end = align(wanted, passage)
         score = points / (MATCH * len(wanted))
-        if score >= sensitivity.min_score or points >= MATCH * sensitivity.verbatim_words:
+        if sensitivity.accepts(points, len(wanted)):
             *_, n_words = align(wanted[:item_end][::-1], passage[:passage_end][::-1])
             after = begin + passage_end
             span = words.starts[after - n_words], words.ends[after - 1]

@@ -105,3 +105,39 @@ def test_a_context_that_many_items_share_is_found_for_each(spark, monkeypatch, s
     )
     assert sorted(matches.select("doc_id", "item_id", "score").collect()) == expected
     assert len(expected) == 12
+
+
+@pytest.mark.parametrize("n_quoted, edit_every", [(28, 99), (40, 6), (40, 4)])
+def test_a_partial_or_edited_copy_is_found_in_a_third_of_all_rows(spark, n_quoted, edit_every):
+    writer = Writer(5)
+    # The item and its corrupted copies are made up for the test.
+    item = [f"term{n}" for n in range(40)]
+    leak = [word if at % edit_every else "edited" for at, word in enumerate(item[:n_quoted], 1)]
+    copy = [*writer.words(30), *leak, *writer.words(30)]
+    # The other rows use the leaked words backwards, which makes them common even in few rows.
+    rows = [(n, " ".join(leak[::-1] * 4 if n % 3 else copy)) for n in range(1_500)]
+    items = frame(spark, [(1, " ".join(item))], ITEMS)
+    matches = decontamination.benchmark_matches(documents(spark, rows), items)
+    score = full_table_score(item, copy) / 80
+    expected = [(n, score) for n in range(0, 1_500, 3)]
+    assert sorted(matches.select("doc_id", "score").collect()) == expected
+
+
+def test_copies_made_of_common_words_are_found_as_by_aligning_every_pair(spark):
+    random = np.random.default_rng(6)
+    items, docs = (
+        ["".join(random.choice(list("abcdefghijkl"), random.integers(3, most))) for _ in range(60)]
+        for most in (14, 40)
+    )
+    expected = {
+        (doc_id, item_id)
+        for doc_id, doc in enumerate(docs)
+        for item_id, item in enumerate(items)
+        if full_table_score(item, doc) >= len(item)
+    }
+    matches = decontamination.benchmark_matches(
+        documents(spark, enumerate(map(" ".join, docs))),
+        frame(spark, enumerate(map(" ".join, items)), ITEMS),
+        decontamination.Sensitivity(seed_words=1),
+    )
+    assert set(matches.select("doc_id", "item_id").collect()) == expected
