@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsrank.functions.arrays import (
@@ -44,8 +44,9 @@ _TEMPLATES = "line long, template long"
 class TemplateTree:
     """How lines are parsed, and when a template counts as recurring.
 
-    A template that `min_documents` have is boilerplate. One of over `passage_tokens` tokens does
-    not come twice by chance, so in fewer documents it is a repeated passage.
+    A template that `min_documents` have is boilerplate. Over `passage_tokens` tokens do not come
+    twice by chance, so a line or run of lines of that length is a repeated passage if one earlier
+    document has all of its templates. Blank lines do not end a run.
 
     `leading_tokens` is the depth of the tree below the token count. At least `constant_share` of
     a line's tokens stay as they are; the rarest of these sets the level, and a token that has at
@@ -108,11 +109,12 @@ def recurring_lines(
     near-duplicate detection recognises only while it is whole.
     """
     texts = docs.select(F.col("doc_id").cast("long"), _row_key(), "text")
-    layout = "doc_id long, row_key long, line_no int, leaf long, line long, n_tokens int"
+    layout = "doc_id long, row_key long, line_no int, place int, leaf long, line long, n_tokens int"
     occurrences = materialize(map_batches(texts, partial(_occurrences, tree=tree), layout))
     templates = materialize(_generalised_lines(texts, occurrences, tree))
+    template = F.coalesce("template", "line").alias("template")
     parsed = lookup(occurrences, templates, "line", "left").select(
-        "doc_id", "row_key", "line_no", "n_tokens", F.coalesce("template", "line").alias("template")
+        "doc_id", "row_key", "line_no", "place", "n_tokens", template
     )
     shared = materialize(
         parsed.groupBy("template")
@@ -121,15 +123,44 @@ def recurring_lines(
     )
     boilerplate = F.zeroifnull("n_documents") >= tree.min_documents
     later = ~F.col("doc_id").eqNullSafe(F.col("first_id"))
-    recurs = boilerplate | (F.col("n_tokens") > tree.passage_tokens)
-    goes = later if keep_first else later | boilerplate
-    found = lookup(parsed, shared, "template").where(recurs & goes)
+    repeated = materialize(lookup(parsed, shared, "template").distinct())
+    common = repeated.where(boilerplate & later if keep_first else boilerplate)
+    found = common.unionByName(_passage_lines(repeated, tree))
     if spare_copies:
         copies = _mostly_shared(lookup(parsed, shared, "template", "left").where(~boilerplate))
         found = lookup(found, copies, "row_key", "left").where(boilerplate | F.isnull("is_copy"))
     return found.select("doc_id", "row_key", "line_no", "template", "n_documents")
 
 
+def _passage_lines(repeated: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Of the lines with a shared template, those in a repeated passage that are no boilerplate."""
+    in_few = F.col("n_documents") < tree.min_documents
+    holders = repeated.where(in_few).groupBy("template").agg(F.collect_set("doc_id").alias("ids"))
+    # Boilerplate has too many holders to list, and only those of the lines around it matter.
+    above, below = (
+        F.last("ids", ignorenulls=True).over(Window.partitionBy("row_key").orderBy(order))
+        for order in (F.asc("place"), F.desc("place"))
+    )
+    possible = (
+        lookup(repeated, holders, "template", "left")
+        .withColumns({"above": above, "below": below})
+        .withColumn("ids", F.flatten(F.array_compact(F.array("above", "below"))))
+        .select(*repeated.columns, F.explode(F.array_distinct("ids")).alias("source"))
+        .where(F.isnull("doc_id") | (F.col("source") < F.col("doc_id")))
+    )
+    held = repeated.select("template", F.col("doc_id").alias("source"))
+    in_order = Window.partitionBy("row_key", "source").orderBy("place")
+    run_tokens = F.sum("n_tokens").over(Window.partitionBy("row_key", "source", "run"))
+    return (
+        lookup(possible, held, ["template", "source"], "left_semi")
+        .withColumn("run", F.col("place") - F.row_number().over(in_order))
+        .withColumn("run_tokens", run_tokens)
+        .where(in_few & (F.col("run_tokens") > tree.passage_tokens))
+        .select(repeated.columns)
+        .distinct()
+    )
+
+
 def _mostly_shared(lines: DataFrame) -> DataFrame:
     """`(row_key, is_copy)` of the documents with over half of their tokens in shared lines."""
     in_shared = F.sum(F.when(F.col("n_documents") > 1, F.col("n_tokens")))
@@ -186,6 +217,7 @@ class _Lines:
         self.counts = counts[filled]
         self.text = np.searchsorted(first_line, filled, "right") - 1
         self.number = filled - first_line[self.text]
+        self.place = ranges(0, np.bincount(self.text))
         self.tokens = _masked_tokens(words, self.counts)
         self.key = _sequence_keys(self.tokens, self.counts)
         depth = np.minimum(self.counts, tree.leading_tokens)
@@ -218,7 +250,7 @@ def _occurrences(batches: Batches, tree: TemplateTree) -> Iterator[Columns]:
     for piece in pieces(batches, "text"):
         lines = _Lines(piece["text"], tree)
         owners = (piece[name].take(lines.text) for name in ("doc_id", "row_key"))
-        yield *owners, lines.number, lines.leaf, lines.key, lines.counts
+        yield *owners, lines.number, lines.place, lines.leaf, lines.key, lines.counts
 
 
 def _distinct_lines(batches: Batches, tree: TemplateTree) -> Iterator[Columns]:

@@ -85,5 +85,32 @@ def test_a_long_passage_stays_only_in_its_first_document(spark, spare_copies):
     copied = "\n".join(writer.text(size) for size in (60, 40, 40))
     docs = documents(spark, [*rows, (8, copied), (9, copied)])
     found = line_templates.recurring_lines(docs, spare_copies=spare_copies)
-    expected = [(2, 1), (None, 1)] + ([] if spare_copies else [(9, 0)])
+    expected = [(2, 1), (2, 2), (None, 1), (None, 2)]
+    expected += [] if spare_copies else [(9, 0), (9, 1), (9, 2)]
     assert rows_of(found.select("doc_id", "line_no")) == in_order(expected)
+
+
+def test_a_passage_of_several_short_lines_stays_only_in_its_first_document(spark):
+    writer = Writer(2)
+    a, b, c, d, e, f, g, h, i, j = map(writer.text, (23, 28, 25, 25, 30, 30, 30, 30, 20, 20))
+    footer, lone = writer.text(11), writer.text(45)
+    lines_and_dropped = [
+        ([a, b, c, d, e, f, g, i, footer, j], []),
+        ([h, lone], []),
+        ([writer.text(9), a, "", b, writer.text(9)], [a, b]),
+        # Exactly 50 tokens, an interrupted run, and lines from two documents are no passage.
+        ([c, d], []),
+        ([e, writer.text(9), f], []),
+        ([g, h], []),
+        # Boilerplate is part of a passage only if the earlier document has it too.
+        ([i, footer, j], [i, j]),
+        ([lone, footer], []),
+        *[([footer], [])] * 2,
+    ]
+    rows = [(n, "\n".join(lines)) for n, (lines, _) in enumerate(lines_and_dropped)]
+    expected = [
+        (n, "\n".join(line for line in lines if line not in (footer, *dropped)))
+        for n, (lines, dropped) in enumerate(lines_and_dropped)
+    ]
+    cleaned = drop_template_lines(documents(spark, rows * 2)).select("doc_id", "text")
+    assert rows_of(cleaned) == in_order(expected * 2)
