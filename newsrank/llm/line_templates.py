@@ -27,6 +27,7 @@ from newsrank.functions.arrays import (
     scramble,
     to_lists,
 )
+from newsrank.llm.simhash import near_duplicate_groups
 from newsrank.llm.words import NOT_BLANK, Words, byte_class
 from newsrank.operators.batches import Batches, Columns, map_batches, pieces, whole_groups
 from newsrank.operators.skew import lookup, spread
@@ -71,11 +72,11 @@ def drop_template_lines(
     Every row is returned with its other columns; the two new ones replace any of the same name.
     A null text stays null and has no lines, and a text that loses all of its lines becomes empty.
     """
-    dropped = (
-        recurring_lines(docs, tree, keep_first, spare_copies)
-        .groupBy("row_key")
-        .agg(F.collect_set("line_no").alias("dropped"))
-    )
+    return _without_lines(docs, recurring_lines(docs, tree, keep_first, spare_copies))
+
+
+def _without_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    dropped = lines.groupBy("row_key").agg(F.collect_set("line_no").alias("dropped"))
     whole_row = F.struct("*").alias("row")
     keyed = docs.drop("n_lines", "n_dropped").select(_row_key(), whole_row)
     split = lookup(keyed, dropped, "row_key", "left").select(
@@ -104,9 +105,12 @@ def recurring_lines(
     `row_key` is the hash of the two, and the id may be null.
 
     A repeated passage stays in its document with the smallest id. With `keep_first` boilerplate
-    does too, so that a group of copies does not vanish altogether. With `spare_copies` a document
-    keeps its passages if it shares over half of its tokens outside boilerplate: it is a copy, which
-    near-duplicate detection recognises only while it is whole.
+    does too, so that a group of copies does not vanish altogether.
+
+    `spare_copies` is for texts that go on to `near_duplicate_groups`, which recognises a copy only
+    while it is whole. A copy is a document that, without boilerplate, this puts in the group of a
+    smaller id, and it keeps its passages. If the group's first document loses a passage, though,
+    the link may break, and so all lines of its copies are returned, recurring or not.
     """
     texts = docs.select(F.col("doc_id").cast("long"), _row_key(), "text")
     layout = "doc_id long, row_key long, line_no int, place int, leaf long, line long, n_tokens int"
@@ -121,14 +125,19 @@ def recurring_lines(
         .agg(F.count_distinct("row_key").alias("n_documents"), F.min("doc_id").alias("first_id"))
         .where(F.col("n_documents") >= min(tree.min_documents, 2))
     )
-    boilerplate = F.zeroifnull("n_documents") >= tree.min_documents
+    boilerplate = F.col("n_documents") >= tree.min_documents
     later = ~F.col("doc_id").eqNullSafe(F.col("first_id"))
     repeated = materialize(lookup(parsed, shared, "template").distinct())
     common = repeated.where(boilerplate & later if keep_first else boilerplate)
-    found = common.unionByName(_passage_lines(repeated, tree))
+    passages = _passage_lines(repeated, tree)
     if spare_copies:
-        copies = _mostly_shared(lookup(parsed, shared, "template", "left").where(~boilerplate))
-        found = lookup(found, copies, "row_key", "left").where(boilerplate | F.isnull("is_copy"))
+        passages = materialize(passages)
+        copies = _copies(_without_lines(texts.drop("row_key"), common), passages)
+        cut_off = lookup(parsed, copies.where("first_changes"), "doc_id", "left_semi")
+        passages = lookup(passages, copies, "doc_id", "left_anti").unionByName(
+            lookup(cut_off, shared, "template", "left").fillna(1, "n_documents").distinct()
+        )
+    found = common.unionByName(passages)
     return found.select("doc_id", "row_key", "line_no", "template", "n_documents")
 
 
@@ -161,11 +170,12 @@ def _passage_lines(repeated: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _mostly_shared(lines: DataFrame) -> DataFrame:
-    """`(row_key, is_copy)` of the documents with over half of their tokens in shared lines."""
-    in_shared = F.sum(F.when(F.col("n_documents") > 1, F.col("n_tokens")))
-    judged = lines.groupBy("row_key").agg((2 * in_shared > F.sum("n_tokens")).alias("is_copy"))
-    return materialize(judged.where("is_copy"))
+def _copies(texts: DataFrame, passages: DataFrame) -> DataFrame:
+    """`(doc_id, first_changes)` of near duplicates: whether their group's first has `passages`."""
+    copies = near_duplicate_groups(texts).where(F.col("component_id") < F.col("doc_id"))
+    changing = passages.select(F.col("doc_id").alias("component_id"), F.lit(True).alias("changes"))
+    judged = lookup(copies, changing.distinct(), "component_id", "left")
+    return materialize(judged.select("doc_id", F.isnotnull("changes").alias("first_changes")))
 
 
 def _row_key() -> Column:

@@ -59,6 +59,26 @@ def test_a_quoted_passage_goes_as_a_line_and_a_copy_as_a_whole(spark):
     assert [row.text for row in sorted(docs.collect())] == [texts[0], second, copied]
 
 
+def test_no_repeated_passage_outlasts_the_line_and_near_duplicate_stages(spark):
+    writer = Writer(2)
+    a, b, c, d, e, own, long = map(writer.text, (100, 100, 100, 100, 400, 70, 900))
+    texts_and_left = [
+        (f"{a}\n{b}", f"{a}\n{b}"),
+        (f"{c}\n{d}\n{e}", f"{c}\n{d}\n{e}"),
+        # Mostly quoted, but no near duplicate of either source.
+        (f"{a}\n{own}\n{c}", own),
+        # A text that loses a passage, and its exact and near copy.
+        (f"{e}\n{long}", long),
+        (f"{e}\n{long}", None),
+        (f"{e}\n{long} kaki", None),
+    ]
+    docs = frame(spark, [(n, text, "aa") for n, (text, _) in enumerate(texts_and_left)], DOCUMENTS)
+    for stage in (corpus_pipeline.remove_boilerplate, corpus_pipeline.remove_near_duplicates):
+        docs = materialize(stage(spark, docs, ""))
+    expected = [(n, left, "aa") for n, (_, left) in enumerate(texts_and_left) if left]
+    assert sorted(docs.collect()) == expected
+
+
 def test_a_run_in_which_nothing_passes_the_first_stage(spark, tmp_path):
     frame(spark, [(1, "kaki", None)], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     write_benchmark(spark, tmp_path, [(None, None)])
