@@ -125,8 +125,9 @@ def learn_rotation(centred: np.ndarray, random: np.random.Generator) -> np.ndarr
 def fit_coder(sample: np.ndarray, threshold: float, recall: float, key_bits: int) -> BinaryCoder:
     """Learn codes from half of some unit vectors, and choose the tables with the other half.
 
-    Each of those is paired with a made-up neighbour exactly at the threshold, and tables are added
-    until `recall` of the pairs share a key. Keys are shortened if that would take too many tables.
+    Each of those is paired with two made-up neighbours exactly at the threshold: one in any
+    direction, and one in a direction in which the vectors themselves differ. Tables are added until
+    `recall` of each kind share a key. Keys are shortened if that would take too many tables.
     """
     random = np.random.default_rng(0)
     training, probes = sample[::2], random.choice(sample[min(1, len(sample) - 1) :: 2], 2_048)
@@ -134,9 +135,11 @@ def fit_coder(sample: np.ndarray, threshold: float, recall: float, key_bits: int
     # moves at most half way to the sphere.
     centre = training.mean(axis=0) / max(1, 2 * np.linalg.norm(training.mean(axis=0)))
     centred = training - centre
-    principal = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_ROTATION_BITS:]
 
-    aside = random.standard_normal(probes.shape)
+    noise = random.standard_normal(probes.shape)
+    # A trace of noise gives a direction to the difference of two equal vectors.
+    differences = np.subtract(*random.choice(sample, (2, len(probes)))) + 1e-9 * noise
+    probes, aside = np.vstack([probes, probes]), np.vstack([noise, differences])
     aside = _unit_rows(aside - probes * (aside * probes).sum(axis=1, keepdims=True))
     pairs = np.stack([probes, threshold * probes + math.sqrt(1 - threshold**2) * aside]) - centre
 
@@ -145,14 +148,16 @@ def fit_coder(sample: np.ndarray, threshold: float, recall: float, key_bits: int
         found = np.zeros(len(probes), bool)
         for n_tables in range(1, _MOST_TABLES + 1):
             while projection.shape[1] < (length := bits * n_tables):
-                planes = principal @ learn_rotation(centred @ principal, random)
+                # Each rotation has its own random subspace, so the codes see all directions alike.
+                basis = np.linalg.qr(random.standard_normal((len(centre), _ROTATION_BITS))).Q
+                planes = basis @ learn_rotation(centred @ basis, random)
                 projection = np.hstack([projection, planes])
                 flips = np.hstack([flips, np.not_equal(*(pairs @ planes > 0))])
             found |= ~flips[:, length - bits : length].any(axis=1)
-            if found.mean() >= recall:
+            if (retrieved := found.reshape(2, -1).mean(axis=1).min()) >= recall:
                 distances = flips[:, :length].sum(axis=1)
                 radius = math.ceil(distances.max() + distances.std())
-                fitted = n_tables, bits, radius, float(found.mean())
+                fitted = n_tables, bits, radius, float(retrieved)
                 return BinaryCoder(centre, projection[:, :length], *fitted)
     raise ValueError("the recall must be at most 1")
 

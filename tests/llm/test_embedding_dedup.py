@@ -97,3 +97,19 @@ def test_the_recall_holds_for_the_long_keys_of_large_tables(key_bits):
     coder = embedding_dedup.fit_coder(sample, 0.93, 0.99, key_bits)
     distances = np.bitwise_count(coder.keys(unseen) ^ coder.keys(at_cosine(unseen, 0.93, random)))
     assert ((distances.min(axis=1) == 0) & (distances.sum(axis=1) <= coder.radius)).mean() > 0.97
+
+
+@pytest.mark.parametrize("key_bits, n_differing", [(6, 768), (14, 768), (22, 768), (14, 32)])
+def test_the_recall_holds_for_wide_vectors_of_uneven_variance(key_bits, n_differing):
+    random = np.random.default_rng(4)
+    spread = np.arange(1, 769) ** -0.5
+    sample, bases, aside = (unit(random.standard_normal((1_000, 768)) * spread) for _ in range(3))
+    aside[:, n_differing:] = 0
+    aside = unit(aside - bases * (aside * bases).sum(axis=1, keepdims=True))
+    vectors = np.vstack([bases, 0.9301 * bases + math.sqrt(1 - 0.9301**2) * aside])
+    left, right = np.nonzero(np.triu(vectors @ vectors.T >= 0.93, 1))
+
+    coder = embedding_dedup.fit_coder(sample, 0.93, 0.99, key_bits)
+    keys = coder.keys(vectors)
+    distances = np.bitwise_count(keys[left] ^ keys[right])
+    assert ((distances.min(axis=1) == 0) & (distances.sum(axis=1) <= coder.radius)).mean() > 0.97
