@@ -1,8 +1,9 @@
 """Cutting CSV text into records and fields (RFC 4180) with built-in expressions.
 
-One grammar holds for a file that is read whole and for one that is read in blocks. A quote opens a
-field only at the field's start, and only if a closing quote follows within `FIELD_LINE_BREAKS`
-line breaks. Any other quote is text, so one stray quote cannot swallow the rest of a file.
+One grammar holds for a file that is read whole and for one that is read in blocks. A quote at the
+start of a field is judged by the next quote that is not doubled, however far off that is. If a
+comma or a line end follows it, the two enclose a field. Any other quote is text, so a stray quote
+spoils its own line and no other.
 """
 
 from __future__ import annotations
@@ -10,51 +11,61 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from newsrank.operators.skew import lookup
 from newsrank.sources.scratch import materialize
 
-FIELD_LINE_BREAKS = 100_000
+# A record becomes one row, and Spark cannot hold a row of twice this size.
+LONGEST_RECORD_BYTES = 1 << 30
 
 # The quantifiers are possessive, so long texts need no stack.
-_QUOTED_LINE = r'(?:[^"\n]++|"")*+'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
 _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
-_BYTE_ORDER_MARK = r"\A\uFEFF"
-
-# A line that closes a quote which was open at its start, and one that leaves a new quote open.
-_CLOSES = rf'\A{_QUOTED_LINE}"'
-_LEAVES_OPEN = rf'\A(?:(?:"{_QUOTED_LINE}"|(?!"))[^,]*+,)*+"{_QUOTED_LINE}\z'
+_LINE_END = r"\r?(?:\n|\z)"
+_QUOTED = f'"{_IN_QUOTES}"(?=,|{_LINE_END})'
+_FIELD = f"(?>{_QUOTED}|{_UNQUOTED})"
+_RECORD = rf"(?!{_LINE_END}|\A\uFEFF){_FIELD}(?:,{_FIELD})*+"
+_FIELD_OF_RECORD = rf',("{_IN_QUOTES}"(?=,|\z)|[^,]*+)'
+
+# Of a single line: it has a quote that is not doubled; that quote can end a field; the line's last
+# field has an opening quote but no closing one.
+_HAS_LONE_QUOTE = rf'\A{_IN_QUOTES}"'
+_CLOSES = rf"{_HAS_LONE_QUOTE}(?:,|{_LINE_END})"
+_OPEN_FIELD = rf'"{_IN_QUOTES}\z'
+_LEAVES_OPEN = rf"\A(?:(?>{_QUOTED}|(?!{_OPEN_FIELD})[^,]*+),)*+{_OPEN_FIELD}"
 
 _BLOCK = ["file_id", "block"]
+_NUMBERED = ["file_id", "modified_at", "record_no"]
 
 
 def records(text: Column | str) -> Column:
     """The records of a whole file, without byte-order mark, line ends and empty lines."""
-    record = rf"(?!\r?(?:\n|\z)|{_BYTE_ORDER_MARK}){_field()}(?:,{_field()})*+"
-    return F.regexp_extract_all(text, F.lit(record), 0)
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
 def fields(record: Column) -> Column:
     """The fields of a record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_field()})"), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_OF_RECORD), 1)
 
 
-def is_unclosed(field: Column) -> Column:
-    """Whether a field opens with a quote but does not end with one."""
-    return field.startswith('"') & ((field == '"') | ~field.endswith('"'))
+def is_broken(field: Column) -> Column:
+    """Whether a field opens with a quote that does not close at its very end."""
+    closes_early = F.replace(_inner(field), F.lit('""')).contains('"')
+    return field.startswith('"') & ((field == '"') | ~field.endswith('"') | closes_early)
 
 
 def value(field: Column) -> Column:
     """The text that a field stands for; null if it is empty, quoted or not."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    inner = F.replace(_inner(field), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
 def join_lines(lines: DataFrame) -> DataFrame:
-    """The `records` of files that were read in blocks, as `(file_id, modified_at, record_no, raw)`.
+    """The `records` of files that were read in blocks.
+
+    The result is `(file_id, modified_at, record_no, raw, too_long)`. A file without records has the
+    single row of a null header. Of a record that is `too_long` for a row, `raw` is the first line.
 
-    A block cannot know whether it begins inside quotes, so it follows its lines and numbers its
-    records for both cases. Going through one row per block then picks the right one. A file
-    without records has the single row of a null header.
+    Each block puts its own records together, which shuffles the text once. Only the parts of the
+    records that cross the edge of a block move a second time.
     """
     text = F.col("text")
     stored = materialize(
@@ -62,85 +73,102 @@ def join_lines(lines: DataFrame) -> DataFrame:
             *_BLOCK,
             *("line", "modified_at", "text"),
             (~text.isin("", "\r")).alias("filled"),
-            text.rlike(_CLOSES).alias("closes"),
+            F.when(text.rlike(_HAS_LONE_QUOTE), text.rlike(_CLOSES)).alias("closes"),
             text.rlike(_LEAVES_OPEN).alias("opens"),
             F.concat(F.lit('"'), text).rlike(_LEAVES_OPEN).alias("reopens"),
         )
     )
-    numbered = stored.join(_record_numbers(stored.drop("text")), [*_BLOCK, "line"])
-    own_lines = F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"]
-    joined = numbered.groupBy("file_id", "modified_at", "record_no").agg(
-        F.regexp_replace(F.array_join(own_lines, "\n"), r"\r\z", "").alias("raw")
-    )
+    parts = materialize(_record_parts(stored.join(_block_starts(stored), _BLOCK)))
+    uncut = parts.where(~F.col("is_cut")).select(*_NUMBERED, "text", F.lit(False).alias("too_long"))
+    whole = uncut.unionByName(_rejoined(parts.where("is_cut")))
+    joined = whole.select(*_NUMBERED, F.regexp_replace(text, r"\r\z", "").alias("raw"), "too_long")
     n_filled = F.count_if("filled").alias("record_no")
     blank = stored.groupBy("file_id", "modified_at").agg(n_filled).where(F.col("record_no") == 0)
     return joined.unionByName(blank, allowMissingColumns=True)
 
 
-def _field() -> str:
-    quoted = rf'"{_QUOTED_LINE}(?:\n{_QUOTED_LINE}){{0,{FIELD_LINE_BREAKS}}}+"'
-    return f"(?:{quoted})?+{_UNQUOTED}"
+def _inner(field: Column) -> Column:
+    """A field without its first and last byte. Cutting bytes spares counting characters."""
+    return field.cast("binary").substr(F.lit(2), F.octet_length(field) - 2).cast("string")
 
 
-def _record_numbers(lines: DataFrame) -> DataFrame:
-    """The `record_no` of each line, leaving out the empty lines between records."""
-    in_block = Window.partitionBy(_BLOCK).orderBy("line")
-    in_file = Window.partitionBy("file_id").orderBy("block")
-    ends = {
-        f"ends_{start}": F.count_if(F.col("filled") & ~F.col(f"open_{start}"))
-        for start in ("outside", "inside")
-    }
-    counted = materialize(
-        _chained(_line_steps(lines), in_block).withColumns(
-            {name: count.over(_before(in_block)) for name, count in ends.items()}
-        )
-    )
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """What a block cannot see by itself.
 
-    def actual(name: str) -> Column:
-        return F.when(F.col("inside"), F.col(f"{name}_inside")).otherwise(F.col(f"{name}_outside"))
-
-    block_steps = counted.groupBy(_BLOCK).agg(
-        *(F.max_by(name, "line").alias(name) for name in ("open_outside", "open_inside")),
-        *(count.alias(name) for name, count in ends.items()),
+    That is whether it begins `inside` quotes, how many records end `earlier`, and whether a quote
+    that it leaves open `closes_later`. Every block follows its lines for both beginnings, and going
+    through one row per block then picks the right one.
+    """
+    of_file = Window.partitionBy("file_id")
+    forwards, backwards = of_file.orderBy("block"), of_file.orderBy(F.desc("block"))
+    first_lone_quote = F.min_by("closes", F.when(F.col("closes").isNotNull(), F.col("line")))
+    outlooks = (
+        lines.groupBy(_BLOCK)
+        .agg(first_lone_quote.alias("closes"))
+        .select(*_BLOCK, _next_closes(backwards).alias("closes_later"))
     )
-    blocks = (
-        _chained(block_steps, in_file)
-        .withColumn("inside", F.lag("open_outside", default=False).over(in_file))
-        .withColumn("earlier", F.zeroifnull(F.sum(actual("ends")).over(_before(in_file))))
-        .select(*_BLOCK, "inside", "earlier")
+    outcomes = []
+    for start in ("outside", "inside"):
+        is_open = F.col(f"open_{start}")
+        outcomes.append(F.max_by(is_open, "line").alias(f"open_{start}"))
+        outcomes.append(F.count_if(F.col("filled") & ~is_open).alias(f"ends_{start}"))
+    steps = _followed(lines.join(outlooks, _BLOCK)).groupBy(*_BLOCK, "closes_later").agg(*outcomes)
+    return (
+        _chained(steps, forwards)
+        .withColumn("inside", F.lag("open_outside", default=False).over(forwards))
+        .withColumn("earlier", F.zeroifnull(F.sum(_actual("ends")).over(_before(forwards))))
+        .select(*_BLOCK, "closes_later", "inside", "earlier")
     )
+
+
+def _record_parts(lines: DataFrame) -> DataFrame:
+    """The `text` that each record has in each block; it `is_cut` if it goes on in another."""
+    is_open, filled = F.col("open"), F.col("filled")
+    ended = F.count_if(filled & ~is_open).over(_before(Window.partitionBy(_BLOCK).orderBy("line")))
+    own_lines = F.sort_array(F.collect_list(F.struct("line", "text")))["text"]
+    began_before = F.bool_or(F.col("inside") & (F.col("record_no") == F.col("earlier")))
     return (
-        lookup(counted, blocks, _BLOCK)
-        .where(F.col("filled") | actual("open"))
-        .select(*_BLOCK, "line", (F.col("earlier") + actual("ends")).alias("record_no"))
+        _followed(lines)
+        .withColumn("open", _actual("open"))
+        .withColumn("record_no", F.col("earlier") + ended)
+        .where(filled | is_open)
+        .groupBy("block", *_NUMBERED)
+        .agg(
+            F.array_join(own_lines, "\n").alias("text"),
+            (began_before | F.max_by(is_open, "line")).alias("is_cut"),
+        )
     )
 
 
-def _line_steps(lines: DataFrame) -> DataFrame:
-    """Whether a quote is open after each line, if the line begins outside or inside quotes."""
-    closing_line = F.min(F.when(F.col("closes"), F.col("line")))
-    in_file = Window.partitionBy("file_id")
-    earlier_lines = F.zeroifnull(F.sum("n").over(_before(in_file.orderBy("block"))))
-    later_blocks = _before(in_file.orderBy(F.desc("block")))
-    # Adding `shift` to a block's line numbers gives those of the file.
-    next_closing = F.min(F.col("closing") + F.col("shift")).over(later_blocks) - F.col("shift")
-    blocks = (
-        lines.groupBy(_BLOCK)
-        .agg(F.min("line").alias("start"), F.count("*").alias("n"), closing_line.alias("closing"))
-        .withColumn("shift", earlier_lines - F.col("start"))
-        .select(*_BLOCK, next_closing.alias("closing_after_block"))
+def _rejoined(parts: DataFrame) -> DataFrame:
+    """Put the parts of records together. They are measured first, so that no group is unbounded."""
+    sizes = parts.groupBy("file_id", "record_no").agg(
+        (F.sum(F.octet_length("text") + 1) > LONGEST_RECORD_BYTES).alias("too_long"),
+        F.min("block").alias("first_block"),
     )
-    later_lines = _before(Window.partitionBy(_BLOCK).orderBy(F.desc("line")))
-    distance = F.coalesce(closing_line.over(later_lines), "closing_after_block") - F.col("line")
-    closable = F.coalesce(distance <= FIELD_LINE_BREAKS, F.lit(False))
-    return lookup(lines, blocks, _BLOCK).select(
-        *_BLOCK,
-        *("line", "filled"),
-        (F.col("opens") & closable).alias("open_outside"),
-        (~F.col("closes") | (F.col("reopens") & closable)).alias("open_inside"),
+    too_long = F.col("too_long")
+    kept = F.when(too_long, F.substring_index("text", "\n", 1)).otherwise(F.col("text"))
+    own_parts = F.sort_array(F.collect_list(F.struct("block", kept.alias("text"))))["text"]
+    return (
+        parts.join(sizes, ["file_id", "record_no"])
+        .where(~too_long | (F.col("block") == F.col("first_block")))
+        .groupBy(*_NUMBERED, too_long)
+        .agg(F.array_join(own_parts, "\n").alias("text"))
     )
 
 
+def _followed(lines: DataFrame) -> DataFrame:
+    """Add whether a field is open after each line, if its block begins outside or inside one."""
+    of_block = Window.partitionBy(_BLOCK)
+    in_this_block = _next_closes(of_block.orderBy(F.desc("line")))
+    will_close = F.coalesce(in_this_block, "closes_later", F.lit(False))
+    steps = {
+        "open_outside": F.col("opens") & will_close,
+        "open_inside": F.col("closes").isNull() | (F.col("reopens") & will_close),
+    }
+    return _chained(lines.withColumns(steps), of_block.orderBy("line"))
+
+
 def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
     """Replace each step's outcome for both start states by that of all steps up to it.
 
@@ -158,5 +186,14 @@ def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
     return steps.withColumn("flipped", n_flips % 2 == 1).withColumns(states).drop("flipped")
 
 
+def _next_closes(backwards: WindowSpec) -> Column:
+    """Whether the first lone quote after a line, or after a block, can end a field."""
+    return F.last("closes", ignorenulls=True).over(_before(backwards))
+
+
+def _actual(name: str) -> Column:
+    return F.when(F.col("inside"), F.col(f"{name}_inside")).otherwise(F.col(f"{name}_outside"))
+
+
 def _before(order: WindowSpec) -> WindowSpec:
     return order.rowsBetween(Window.unboundedPreceding, -1)

@@ -98,7 +98,8 @@ def _split(files: DataFrame) -> DataFrame:
     split = computed_once(files, {"records": csv_records.records("csv_text")})
     read = F.when(F.col("file_reason").isNull(), F.col("records")).otherwise(F.array(header))
     numbered = F.posexplode(read).alias("record_no", "raw")
-    return _with_layout(split, header).select(*_FILE, *_LAYOUT, numbered)
+    records = _with_layout(split, header).select(*_FILE, *_LAYOUT, numbered)
+    return records.withColumn("too_long", F.lit(False))
 
 
 def _with_layout(files: DataFrame, header: Column) -> DataFrame:
@@ -128,9 +129,10 @@ def _check_records(records: DataFrame) -> DataFrame:
     values = F.transform("positions", lambda position: csv_records.value(_nth("fields", position)))
     reason = (
         F.when(F.col("record_no") == 0, F.col("file_reason"))
+        .when(F.col("too_long"), "record too long")
+        .when(F.exists("fields", csv_records.is_broken), "broken quoting")
         .when(F.size("fields") < F.col("width"), "too few fields")
         .when(F.size("fields") > F.col("width"), "too many fields")
-        .when(F.exists("fields", csv_records.is_unclosed), "broken quoting")
         .when(~_nth("values", F.col("nit_position")).rlike(_TAX_ID), "bad tax id")
     )
     return (

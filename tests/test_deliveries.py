@@ -66,8 +66,7 @@ def test_bad_files_and_records_are_quarantined_with_a_reason(warehouse, tmp_path
     ]
 
 
-def test_stray_quotes_cost_no_other_record(spark, tmp_path, either_reader, monkeypatch):
-    monkeypatch.setattr(csv_records, "FIELD_LINE_BREAKS", 10)
+def test_stray_quotes_cost_no_other_record(spark, tmp_path, either_reader):
     plain = "".join(f"{nit},n\n" for nit in range(40))
     text = f'nit,new_id\n1,TV de 55" barata\n{plain}2,"open\n{plain}3,"a\nb"\n4,"open\n{plain}'
     (tmp_path / "1.csv").write_text(text)
@@ -80,6 +79,75 @@ def test_stray_quotes_cost_no_other_record(spark, tmp_path, either_reader, monke
     assert rows_of(deliveries.rejected(parsed).select("raw")) == [('2,"open',), ('4,"open',)]
 
 
+@pytest.mark.parametrize("read_whole", [10**9, 5])
+def test_a_quoted_field_may_have_any_number_of_lines(spark, tmp_path, monkeypatch, read_whole):
+    # Every line of the body would pass for an article.
+    body = "a,b,c,d,e,f\n" * 250_000
+    (tmp_path / "1.csv").write_text(f'{",".join(schemas.NEWS.names)}\nn1,,,,,"{body}"\nn2,,,,,x\n')
+    monkeypatch.setattr(deliveries, "WHOLE_FILE_BYTES", read_whole)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "400k"}):
+        parsed = deliveries.parse_folders(spark, {"news": str(tmp_path)})
+        articles = deliveries.accepted(parsed, "news").select("new_id", "news_text_content")
+        assert rows_of(articles) == [("n1", body), ("n2", "x")]
+
+
+def test_a_quote_that_closes_inside_a_field_is_quarantined(spark, tmp_path, either_reader):
+    broken = ['1,"a"b"', '2,"a,b"c', '3,"a" ', '4,"""', '5,"']
+    (tmp_path / "1.csv").write_text("\n".join(["nit,new_id", '6,"a""b"', *broken[:3], "7,x"]))
+    for number, record in enumerate(broken[3:], 2):
+        (tmp_path / f"{number}.csv").write_text(f"nit,new_id\n{record}")
+    parsed = deliveries.parse_folders(spark, {"links": str(tmp_path)})
+    assert rows_of(deliveries.accepted(parsed, "links")) == [(1, 6, 'a"b'), (1, 7, "x")]
+    rejected = rows_of(deliveries.rejected(parsed).select("reason", "raw"))
+    assert rejected == [("broken quoting", record) for record in broken]
+
+
+def test_a_record_too_long_for_a_row_is_reported_and_invents_none(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "WHOLE_FILE_BYTES", 5)
+    monkeypatch.setattr(csv_records, "LONGEST_RECORD_BYTES", 1_000)
+    (tmp_path / "1.csv").write_text('nit,new_id\n1,"a\n' + "2,b\n" * 500 + 'c"\n3,d\n')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        parsed = deliveries.parse_folders(spark, {"links": str(tmp_path)})
+    assert rows_of(deliveries.accepted(parsed, "links")) == [(1, 3, "d")]
+    assert rows_of(deliveries.rejected(parsed)) == [(1, "links", 1, "record too long", '1,"a')]
+
+
+def records_by_scanning(text):
+    """The grammar, one character at a time."""
+
+    def ends_field(position):
+        return text[position:] in ("", "\r") or text.startswith((",", "\n", "\r\n"), position)
+
+    def end_of_field(position):
+        if text.startswith('"', position):
+            after = position + 1
+            while text.startswith('""', after) or (after < len(text) and text[after] != '"'):
+                after += 2 if text[after] == '"' else 1
+            if after < len(text) and ends_field(after + 1):
+                return after + 1
+        while not ends_field(position):
+            position += 1
+        return position
+
+    text, found, start = text.removeprefix("\ufeff"), [], 0
+    while start < len(text):
+        end = end_of_field(start)
+        while text.startswith(",", end):
+            end = end_of_field(end + 1)
+        found += [text[start:end]] if end > start else []
+        start = end + (2 if text.startswith("\r", end) else 1)
+    return found
+
+
+def test_broken_files_are_cut_as_by_a_plain_scan(spark):
+    dice = random.Random(5)
+    pieces = ["a", ",", '"', ',"', '",', '""', "\n", '"\n', "\r\n", "\r", "\ufeff"]
+    texts = ["".join(dice.choices(pieces, k=dice.randint(0, 25))) for _ in range(5_000)]
+    files = frame(spark, [(text,) for text in texts], "text string")
+    found = files.select(csv_records.records("text")).collect()
+    assert [records for (records,) in found] == list(map(records_by_scanning, texts))
+
+
 def test_broken_files_read_alike_whole_and_in_blocks_of_any_size(spark, tmp_path, monkeypatch):
     dice = random.Random(8)
     pieces = ["1", "1,", ",", '"', ',"', '""', "\n", "\n", "\n\n", "\r\n", "\r", "\ufeff", "ñ"]
@@ -91,7 +159,6 @@ def test_broken_files_read_alike_whole_and_in_blocks_of_any_size(spark, tmp_path
     def parsed():
         return rows_of(deliveries.parse_folders(spark, {"links": str(tmp_path)}))
 
-    monkeypatch.setattr(csv_records, "FIELD_LINE_BREAKS", 3)
     whole = parsed()
     monkeypatch.setattr(deliveries, "WHOLE_FILE_BYTES", 5)
     for block_bytes in ("47", "1000"):
