@@ -13,7 +13,7 @@ from newsrank.operators.cleaning import clean_articles, company_profiles
 from newsrank.operators.ordering import top_k
 from newsrank.operators.ranking import best_first, best_per_client
 from newsrank.operators.skew import having_key
-from newsrank.operators.topics import lexicon_matcher, with_article_topic
+from newsrank.operators.topics import lexicon_search, with_article_topic
 from newsrank.schemas import INDUSTRY_COLUMNS, LINK_KEY, Inputs
 from newsrank.sources.scratch import materialize
 
@@ -105,7 +105,7 @@ def client_candidates(inputs: Inputs, nit: Column | int, settings: Settings) ->
         .agg(F.count("*").alias("n_copies"))
     )
     articles = clean_articles(having_key(inputs.news, candidates, "new_id"), settings.null_text)
-    topical = with_article_topic(articles, lexicon_matcher(inputs.lexicon, settings), settings)
+    topical = with_article_topic(articles, lexicon_search(inputs.lexicon, settings), settings)
     return candidates.join(topical.hint("merge"), "new_id", "left").select(
         *LINK_KEY, "n_copies", "news_title", "categoria_2"
     )

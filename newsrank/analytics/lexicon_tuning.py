@@ -2,87 +2,58 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsrank.analytics.wording import article_total
 from newsrank.config import NO_TOPIC, Settings
-from newsrank.functions.columns import append_batches, computed_once
-from newsrank.functions.lexicon import TermMatcher
+from newsrank.functions.columns import computed_once
 from newsrank.functions.text import MIN_CONTENT_WORD, words
 from newsrank.operators.classification import final_category, with_relevance
 from newsrank.operators.cleaning import TEXT_COLUMNS, clean_articles
 from newsrank.operators.counting import count_mentions
 from newsrank.operators.ordering import top_k
-from newsrank.operators.topics import (
-    hit_counts,
-    lexicon_matcher,
-    topic_hits,
-    with_article_topic,
-    with_topic_hits,
-)
+from newsrank.operators.skew import lookup
+from newsrank.operators.term_search import TermSearch
+from newsrank.operators.topics import lexicon_search, with_article_topic
 from newsrank.schemas import Inputs
 from newsrank.sources.scratch import materialize
 
 _TERM_KEY = ["topic", "term"]
 
 
-def counts_with_gain(articles: DataFrame, matcher: TermMatcher, usual: TermMatcher) -> DataFrame:
-    """Topic counts under `matcher`, with the hits `gained` over `usual` for the same lexicon."""
-    passes = (
-        with_topic_hits(with_topic_hits(articles, tried, "tried"), plain, "usual")
-        for tried, plain in zip(matcher.passes(), usual.passes(), strict=True)
-    )
-    paired = append_batches(*passes).select("new_id", F.inline(F.arrays_zip("tried", "usual")))
-    gained = (_total_hits(F.col("tried")) - _total_hits(F.col("usual"))).alias("gained")
-    return paired.select("new_id", "tried.*", gained).select(
-        "new_id", "topic", *hit_counts(), "gained"
-    )
-
-
-def term_hits(articles: DataFrame, matcher: TermMatcher) -> DataFrame:
-    """The title hits and body hits that each term won in each article, where it won any."""
-    hits = topic_hits(articles, matcher).select(
-        "new_id",
-        "topic",
-        F.size("title_hits").alias("n_title"),
-        F.posexplode(F.concat("title_hits", "body_hits")).alias("index", "form"),
-    )
-    in_title = F.col("index") < F.col("n_title")
-    winners = F.broadcast(_forms(articles.sparkSession, matcher).where("wins"))
-    credited = hits.join(winners, ["topic", "form"]).groupBy("new_id", *_TERM_KEY)
-    return credited.agg(
-        F.count_if(in_title).alias("title_hits"), F.count_if(~in_title).alias("body_hits")
-    )
+def counts_with_gain(articles: DataFrame, search: TermSearch, usual: TermSearch) -> DataFrame:
+    """Topic counts under `search`, with the hits `gained` over `usual` for the same lexicon."""
+    key, total = ["new_id", "topic"], F.col("count_tittle") + F.col("count_text")
+    before = usual.topic_counts(articles).select(*key, total.alias("before"))
+    paired = search.topic_counts(articles).join(before.hint("merge"), key)
+    return paired.withColumn("gained", total - F.col("before")).drop("before")
 
 
-def term_usage(articles: DataFrame, matcher: TermMatcher) -> DataFrame:
+def term_usage(articles: DataFrame, search: TermSearch) -> DataFrame:
     """Every term's hits and articles; zeros expose terms that are unused or hidden by others."""
-    per_term = term_hits(articles, matcher).groupBy(_TERM_KEY)
+    per_term = search.term_hits(articles).groupBy(_TERM_KEY)
     used = per_term.agg(
         F.sum("title_hits").alias("title_hits"),
         F.sum("body_hits").alias("body_hits"),
         F.count("*").alias("n_articles"),
     )
-    terms = _forms(articles.sparkSession, matcher).select(_TERM_KEY).distinct()
-    return terms.join(used, _TERM_KEY, "left").fillna(0)
+    return search.terms.select(_TERM_KEY).join(used, _TERM_KEY, "left").fillna(0)
 
 
-def weighted_topic_scores(news: DataFrame, matcher: TermMatcher, settings: Settings) -> DataFrame:
+def weighted_topic_scores(news: DataFrame, search: TermSearch, settings: Settings) -> DataFrame:
     """Topic scores in which a hit weighs ln(all articles / the articles that its term hits)."""
-    hits = materialize(term_hits(clean_articles(news, settings.null_text), matcher))
-    # One row per term of the lexicon.
-    spread = F.broadcast(hits.groupBy(_TERM_KEY).agg(F.count("*").alias("n_articles")))
+    hits = materialize(search.term_hits(clean_articles(news, settings.null_text)))
+    spread = hits.groupBy(_TERM_KEY).agg(F.count("*").alias("n_articles"))
     weight = F.ln(article_total(news) / F.col("n_articles"))
     points = weight * (settings.title_weight * F.col("title_hits") + F.col("body_hits"))
-    weighed = hits.join(spread, _TERM_KEY).withColumn("points", points)
+    weighed = lookup(hits, spread, _TERM_KEY).withColumn("points", points)
     return weighed.groupBy("new_id", "topic").agg(F.sum("points").alias("score"))
 
 
 def lexicon_candidates(
     articles: DataFrame,
-    matcher: TermMatcher,
+    search: TermSearch,
     settings: Settings,
     k: int = 20,
     min_articles: int = 3,
@@ -95,7 +66,7 @@ def lexicon_candidates(
     # Every article also holds the empty word, whose tally is the number of articles.
     held = F.array_append(F.array_distinct(words(*TEXT_COLUMNS, min_length=MIN_CONTENT_WORD)), "")
     tallies = materialize(
-        with_article_topic(articles, matcher, settings)
+        with_article_topic(articles, search, settings)
         .select("categoria_2", F.explode(held).alias("word"))
         .groupBy("categoria_2", "word")
         .agg(F.count("*").alias("n_topic"))
@@ -113,19 +84,19 @@ def lexicon_candidates(
         .select(*tallies.columns, score.alias("score"))
         .where(F.col("score") > 0)
     )
-    unmatched = typical.where(~matcher.hits_any_topic(F.col("word")))
+    unmatched = search.unmatched(typical, "word")
     return top_k(unmatched, ["categoria_2"], [F.desc("score"), F.asc("word")], k)
 
 
 def uncovered_words(
-    articles: DataFrame, matcher: TermMatcher, settings: Settings, one_in: int = 1_000
+    articles: DataFrame, search: TermSearch, settings: Settings, one_in: int = 1_000
 ) -> DataFrame:
     """The words that make up at least one in `one_in` of the words of articles without a topic.
 
     Each task sums its own words before the shuffle, which makes exact counts as cheap as a sketch.
     """
     tallies = materialize(
-        with_article_topic(articles, matcher, settings)
+        with_article_topic(articles, search, settings)
         .where(F.col("categoria_2") == NO_TOPIC)
         .select(F.explode(words(*TEXT_COLUMNS, min_length=MIN_CONTENT_WORD)).alias("word"))
         .groupBy("word")
@@ -140,14 +111,14 @@ def change_impact(inputs: Inputs, revised: DataFrame, settings: Settings) -> Dat
 
     Both lexicons are applied in one pass over the articles, and mentions are counted once.
     """
-    matchers = {
-        "old_topic": lexicon_matcher(inputs.lexicon, settings),
-        "new_topic": lexicon_matcher(revised, settings),
+    searches = {
+        "old_topic": lexicon_search(inputs.lexicon, settings),
+        "new_topic": lexicon_search(revised, settings),
     }
 
     def with_both_topics(articles: DataFrame) -> DataFrame:
-        for name, matcher in matchers.items():
-            topical = with_article_topic(articles, matcher, settings)
+        for name, search in searches.items():
+            topical = with_article_topic(articles, search, settings)
             articles = topical.select(*articles.columns, F.col("categoria_2").alias(name))
         return articles
 
@@ -162,20 +133,3 @@ def change_impact(inputs: Inputs, revised: DataFrame, settings: Settings) -> Dat
         F.count_distinct("new_id").alias("n_articles"),
         F.count_distinct("nit").alias("n_clients"),
     )
-
-
-def _total_hits(entry: Column) -> Column:
-    return (F.size(entry["title_hits"]) + F.size(entry["body_hits"])).cast("bigint")
-
-
-def _forms(spark: SparkSession, matcher: TermMatcher) -> DataFrame:
-    """Every term in each of its forms. The first listed term with a form wins that form's hits."""
-    rows, seen = [], set()
-    for topic, terms in matcher.terms.items():
-        for term in terms:
-            for form in matcher.forms(term):
-                wins = (topic, form) not in seen
-                rows.append({"topic": topic, "term": term, "form": form, "wins": wins})
-                seen.add((topic, form))
-    columns = {"topic": pa.string(), "term": pa.string(), "form": pa.string(), "wins": pa.bool_()}
-    return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(columns)))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsrank.config import Settings
 from newsrank.functions.columns import computed_once
+from newsrank.functions.lexicon import TermRules
 from newsrank.functions.names import folded_texts, folded_words, holds_name, trade_name
 from newsrank.operators.cleaning import (
     TEXT_COLUMNS,
@@ -14,8 +17,10 @@ from newsrank.operators.cleaning import (
     distinct_companies,
     distinct_links,
 )
-from newsrank.operators.counting import count_mentions, mentions
+from newsrank.operators.counting import TERMS, count_mentions, mentions, term_reading
+from newsrank.operators.patterns import LITERAL
 from newsrank.operators.skew import lookup
+from newsrank.operators.term_search import JoinedSearch
 from newsrank.schemas import LINK_KEY, Inputs
 from newsrank.sources.scratch import materialize
 
@@ -74,6 +79,48 @@ def name_match_audit(inputs: Inputs, settings: Settings) -> DataFrame:
     )
 
 
+def pattern_effects(inputs: Inputs, settings: Settings) -> DataFrame:
+    """What reading names and descriptions as patterns does, for each with a special character.
+
+    `mode` is how the term is read, `n_mentioned` the links that then mention it, and `n_gained` and
+    `n_lost` the links on which that differs from searching it as plain text.
+    """
+    counted = count_mentions(inputs, replace(settings, names_as_patterns=True))
+    readings = (
+        term_reading(term, found=mentions(term), as_text=mentions(term, "literal_count"))
+        for term in TERMS
+    )
+    special = counted.select(F.inline(F.array(*readings))).where(F.col("mode") != LITERAL)
+    found, as_text = F.col("found"), F.col("as_text")
+    return special.groupBy("field", "term", "mode").agg(
+        F.count("*").alias("n_links"),
+        F.count_if(found).alias("n_mentioned"),
+        F.count_if(found & ~as_text).alias("n_gained"),
+        F.count_if(~found & as_text).alias("n_lost"),
+    )
+
+
+def subsector_mentions(companies: DataFrame, news: DataFrame) -> DataFrame:
+    """How often each article names companies of each subsector, and how many different names.
+
+    News about competitors is news about a sector, even if it never uses the sector's description.
+    The client list serves as a lexicon: a subsector is a topic whose terms are the trade names of
+    its companies, the longest first. Accents are ignored. Pairs without a hit have no row.
+    """
+    terms = _with_trade_name(companies).select(
+        F.col("subsec").alias("topic"),
+        F.col("trade_name").alias("term"),
+        (-F.length("trade_name")).alias("position"),
+    )
+    search = JoinedSearch(terms.where("topic <> ''"), TermRules(endings=(), fold_accents=True))
+    by_subsector = search.term_hits(clean_articles(news)).withColumnRenamed("topic", "subsec")
+    return by_subsector.groupBy("new_id", "subsec").agg(
+        F.sum("title_hits").alias("count_tittle"),
+        F.sum("body_hits").alias("count_text"),
+        F.count("*").alias("n_names"),
+    )
+
+
 def with_folded_text(articles: DataFrame) -> DataFrame:
     """Add `folded`: title and body in the form in which `holds_name` searches them."""
     return articles.withColumn("folded", folded_texts(*TEXT_COLUMNS))

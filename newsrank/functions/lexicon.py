@@ -3,19 +3,19 @@
 A hit is a term plus an allowed ending that stands as whole words, in any case. Within a topic,
 hits are taken from the left without overlap and the first listed term wins; topics are independent.
 
-One regular expression per topic would read every text once per topic. Instead a single pass cuts
-out the short stretches in which any term begins (`excerpt`), and the exact per-topic expressions
-read only those. The hits are the same as in the whole text.
+`TermMatcher` compiles a small lexicon. One regular expression per topic would read every text once
+per topic. Instead a single pass cuts out the short stretches in which any term begins (`excerpt`),
+and the exact per-topic expressions read only those. The hits are the same as in the whole text.
 """
 
 from __future__ import annotations
 
-import copy
 import itertools
 import re
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from newsrank.functions.text import ACCENTED_VOWELS, PLAIN_VOWELS, strip_accents
@@ -23,12 +23,7 @@ from newsrank.functions.text import ACCENTED_VOWELS, PLAIN_VOWELS, strip_accents
 # The endings with which a term still counts as itself.
 PLURAL_ENDINGS = ("s", "es", "ses")
 
-# The terms in use become part of the query plan, so their size is checked when they are read.
-MAX_CHARACTERS = 500_000
-# More topics are matched in several passes, which keeps each expression small enough to compile.
-TOPICS_PER_PASS = 50
-
-_WORD_CHARACTER = r"[\p{L}\p{N}_]"
+WORD_CHARACTER = r"[\p{L}\p{N}_]"
 # Java looks behind by whole code points only if the pattern holds one beyond 16 bits.
 _NOT_INSIDE_WORD = r"(?<![\p{L}\p{N}_" + "\N{MATHEMATICAL BOLD CAPITAL A}])"
 _UNACCENT = str.maketrans(ACCENTED_VOWELS, PLAIN_VOWELS)
@@ -36,27 +31,51 @@ _UNACCENT = str.maketrans(ACCENTED_VOWELS, PLAIN_VOWELS)
 Terms = Mapping[str, Iterable[str | None]]
 
 
-def collect_terms(lexicon: DataFrame) -> dict[str, list[str | None]]:
-    """Fetch a `(topic, terms)` table, refusing one that is too large to compile into a plan."""
-    size = F.length(F.concat_ws(" ", "topic", "terms"))
-    terms = F.when(size <= MAX_CHARACTERS, F.col("terms"))
-    measured = lexicon.select("topic", size.alias("size"), terms.alias("terms"))
-    rows = measured.take(TOPICS_PER_PASS + 1)
-    is_whole = len(rows) <= TOPICS_PER_PASS
-    total = sum(row.size for row in rows) if is_whole else measured.agg(F.sum("size")).first()[0]
-    if total > MAX_CHARACTERS:
-        raise ValueError(f"the topics in use of a lexicon may hold {MAX_CHARACTERS} characters")
-    return {row.topic: row.terms or [] for row in (rows if is_whole else measured.collect())}
+@dataclass(frozen=True)
+class TermRules:
+    """The forms in which a term counts: with which endings, and whether accents matter."""
+
+    endings: tuple[str, ...] = PLURAL_ENDINGS
+    fold_accents: bool = False
+
+    def normalize(self, term: str) -> str:
+        """A term as it is compared with `folded` text."""
+        return term.lower().translate(_UNACCENT) if self.fold_accents else term.lower()
+
+    def folded(self, lowered: Column) -> Column:
+        """Lower-case text as it is searched."""
+        return strip_accents(lowered) if self.fold_accents else lowered
+
+    def forms(self, term: str) -> list[str]:
+        """Ways to write a term, among which every one of its hits finds its `key`."""
+        return [self.normalize(term) + ending for ending in ("", *self.endings)]
+
+    def key(self, form: Column) -> Column:
+        """What a hit has in common with one of the `forms` of its term."""
+        return form
+
+    def unlisted_forms(self, term: str) -> str | None:
+        """An expression that matches the hits which `forms` does not list, if there are any."""
+        return None
+
+    def pattern(self, term: str) -> str:
+        """The expression for a normalized term up to its final ending."""
+        return re.escape(term)
+
+    def prefix(self, term: str) -> str:
+        """The text with which every hit of a normalized term begins."""
+        return term
+
+    def longest_hit(self, term: str) -> int:
+        """The most characters that a hit of a normalized term can have."""
+        return len(term) + max(map(len, self.endings), default=0)
 
 
 class TermMatcher:
     """Builds the expressions that find each topic's terms. Null and empty terms are ignored."""
 
-    def __init__(
-        self, terms: Terms, endings: Iterable[str] = PLURAL_ENDINGS, fold_accents: bool = False
-    ):
-        self.endings = tuple(endings)
-        self.fold_accents = fold_accents
+    def __init__(self, terms: Terms, rules: TermRules = TermRules()):
+        self.rules = rules
         self.terms = {
             topic: list(dict.fromkeys(term for term in listed if term))
             for topic, listed in terms.items()
@@ -69,25 +88,27 @@ class TermMatcher:
         so both word boundaries survive. Each stretch is preceded by a capital, which no lower-cased
         term holds, so no hit spans two stretches or begins on an opening character.
         """
-        terms = [self._normalize(term) for listed in self.terms.values() for term in listed]
+        rules = self.rules
+        terms = [rules.normalize(term) for listed in self.terms.values() for term in listed]
         if not terms:
             return F.lit("")
-        reach = max(self._longest_hit(term) for term in terms) + 1
-        prefixes = {self._prefix(term) for term in terms}
+        reach = max(map(rules.longest_hit, terms)) + 1
+        prefixes = set(map(rules.prefix, terms))
         start = f"[^a-z]{_could_begin(prefixes)}(?={_any_prefix(prefixes)})"
         stretch = f"(?s){start}(?:.{{0,{reach}}}?{start})*+.{{0,{reach}}}"
-        text = F.concat(F.lit(" "), strip_accents(lowered) if self.fold_accents else lowered)
+        text = F.concat(F.lit(" "), rules.folded(lowered))
         stretches = F.regexp_extract_all(text, F.lit(stretch), 0)
         return F.concat_ws("X", F.lit(""), stretches)
 
     def hits(self, excerpt: Column | str, topic: str) -> Column:
         """The text of each of the topic's hits in an `excerpt`; none for an unknown topic."""
-        terms = [self._normalize(term) for term in self.terms.get(topic, [])]
+        rules = self.rules
+        terms = [rules.normalize(term) for term in self.terms.get(topic, [])]
         if not terms:
             return F.array().cast("array<string>")
-        start = _could_begin({self._prefix(term) for term in terms}) + _NOT_INSIDE_WORD
-        forms, endings = "|".join(map(self._pattern, terms)), "|".join(self.endings)
-        pattern = f"{start}(?:{forms})(?:{endings})?(?!{_WORD_CHARACTER})"
+        start = _could_begin(set(map(rules.prefix, terms))) + _NOT_INSIDE_WORD
+        forms, endings = "|".join(map(rules.pattern, terms)), "|".join(rules.endings)
+        pattern = f"{start}(?:{forms})(?:{endings})?(?!{WORD_CHARACTER})"
         return F.regexp_extract_all(excerpt, F.lit(pattern), 0)
 
     def count(self, excerpt: Column | str, topic: str) -> Column:
@@ -96,35 +117,9 @@ class TermMatcher:
 
     def hits_any_topic(self, lowered: Column) -> Column:
         """Whether a short, lower-case text holds a hit of some topic."""
-        text = strip_accents(lowered) if self.fold_accents else lowered
+        text = self.rules.folded(lowered)
         return F.array_max(F.array(F.lit(0), *(self.count(text, name) for name in self.terms))) > 0
 
-    def passes(self) -> list[TermMatcher]:
-        """Matchers like this one that share its topics out among them; there is at least one."""
-        topics, matchers = list(self.terms.items()), []
-        for start in range(0, max(len(topics), 1), TOPICS_PER_PASS):
-            matchers.append(copy.copy(self))
-            matchers[-1].terms = dict(topics[start : start + TOPICS_PER_PASS])
-        return matchers
-
-    def forms(self, term: str) -> list[str]:
-        """The term with no ending and with each allowed one, as `hits` would give it."""
-        return [self._normalize(term) + ending for ending in ("", *self.endings)]
-
-    def _normalize(self, term: str) -> str:
-        return term.lower().translate(_UNACCENT) if self.fold_accents else term.lower()
-
-    def _pattern(self, term: str) -> str:
-        """The expression for a term up to its final ending."""
-        return re.escape(term)
-
-    def _prefix(self, term: str) -> str:
-        """The text with which every hit of the term begins."""
-        return term
-
-    def _longest_hit(self, term: str) -> int:
-        return len(term) + max(map(len, self.endings), default=0)
-
 
 def _could_begin(prefixes: Iterable[str]) -> str:
     """A cheap look at the next few characters that rules out most positions."""

@@ -8,8 +8,12 @@ built-in expressions as for plain terms and no word of theirs passes Python.
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
-from newsrank.functions.lexicon import TermMatcher, Terms
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from newsrank.functions.lexicon import TermRules
 
 # Spanish endings, unaccented: gender and number, then the verb forms that are common in news and
 # the derived nouns of verbs in -ar, and of verbs in -er and -ir.
@@ -61,32 +65,51 @@ def stem(word: str) -> tuple[str, tuple[str, ...]]:
     return singular, ("", "s") if singular[-1] in "aeo" else ("", "s", "es", "mente")
 
 
-class StemMatcher(TermMatcher):
-    """Finds inflected forms of the terms, whatever their accents.
+@dataclass(frozen=True)
+class StemRules(TermRules):
+    """Lets inflected forms of the terms count, whatever their accents.
 
     'regulacion' also hits 'regulaciones', 'regulado' and 'reguló', and 'leyes' hits 'ley'. Every
     word of a phrase may vary, except short ones such as 'de'. A term as listed always hits, plural
     endings included.
     """
 
-    def __init__(self, terms: Terms):
-        super().__init__(terms, fold_accents=True)
+    fold_accents: bool = True
+
+    def forms(self, term: str) -> list[str]:
+        """The term with its first word in every form; those of a whole phrase are too many."""
+        pieces = _LETTERS.split(self.normalize(term))
+        first = next((at for at, piece in enumerate(pieces) if piece.isalpha()), 0)
+        before, after = "".join(pieces[:first]), "".join(pieces[first + 1 :])
+        root, own_endings = _inflections(pieces[first])
+        endings = ("", *self.endings)
+        return [before + root + own + after + last for own in own_endings for last in endings]
+
+    def key(self, form: Column) -> Column:
+        """Of the later words only two letters are kept, which no inflection changes."""
+        return F.regexp_replace(form, r"(\A\P{L}*+\p{L}++)|(\p{L}{2})\p{L}*+", "$1$2")
+
+    def unlisted_forms(self, term: str) -> str | None:
+        if len(_LETTERS.findall(term := self.normalize(term))) < 2:
+            return None
+        return rf"\A{self.pattern(term)}(?:{'|'.join(self.endings)})?\z"
 
-    def _pattern(self, term: str) -> str:
-        return "".join(map(_inflections, _LETTERS.split(term)))
+    def pattern(self, term: str) -> str:
+        pieces = map(_inflections, filter(None, _LETTERS.split(term)))
+        return "".join(f"{re.escape(root)}(?:{'|'.join(endings)})" for root, endings in pieces)
 
-    def _prefix(self, term: str) -> str:
+    def prefix(self, term: str) -> str:
         lead, *rest = _LETTERS.split(term)
         return (lead + stem(rest[0])[0]) if rest else term
 
-    def _longest_hit(self, term: str) -> int:
+    def longest_hit(self, term: str) -> int:
         longest_ending = max(map(len, AR_FAMILY + ER_IR_FAMILY))
-        return super()._longest_hit(term) + len(_LETTERS.findall(term)) * longest_ending
+        return super().longest_hit(term) + len(_LETTERS.findall(term)) * longest_ending
 
 
-def _inflections(piece: str) -> str:
-    """The expression for every form of a word; other pieces of a term stand literally."""
+def _inflections(piece: str) -> tuple[str, list[str]]:
+    """The root and every ending of a word; other pieces of a term stand as they are."""
     if not piece.isalpha():
-        return re.escape(piece)
+        return piece, [""]
     root, endings = stem(piece)
-    return f"{root}(?:{'|'.join(dict.fromkeys([piece.removeprefix(root), *endings]))})"
+    return root, list(dict.fromkeys([piece.removeprefix(root), *endings]))

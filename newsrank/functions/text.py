@@ -12,18 +12,6 @@ PLAIN_VOWELS = "aeiouu"
 # Shorter words are nearly all articles, pronouns and prepositions.
 MIN_CONTENT_WORD = 4
 
-# What puts a term outside the safe pattern dialect; see `as_search_pattern`.
-_WIDE_REPETITION = r"(?:\.|\]|\\[dswDSW])[*+{]"
-_UNSAFE_PATTERN = "|".join(
-    [
-        r"\\[a-zA-Z0-9&&[^abdfnrstuvwxABDSWZ]]",
-        r"\)[*+{]|\(\?",
-        f"{_WIDE_REPETITION}.*{_WIDE_REPETITION}",
-        r"\A(?:[^|?*+{]*+[|?*+{]){9}",
-        r"\A.{1001}",
-    ]
-)
-
 
 def strip_accents(lowered: Column) -> Column:
     """Turn the accented vowels of lower-case text into plain ones."""
@@ -49,24 +37,3 @@ def count_literal(text: Column, term: Column) -> Column:
     removed = F.octet_length(text) - F.octet_length(F.replace(text, term))
     occurs = (term != "") & F.contains(text, term)
     return F.when(occurs, removed / F.octet_length(term)).otherwise(0).cast("bigint")
-
-
-def as_search_pattern(term: Column) -> Column:
-    """`term` as a case-insensitive regular expression, or null if it is null or empty.
-
-    So that one bad name cannot fail or stall a run, a term is searched literally unless it compiles
-    and keeps to a safe dialect: only the common escapes, no repeated group and no `(?`, one
-    repetition of a class at most, eight alternatives and quantifiers in all, and 1,000 characters.
-    Java matches a repeated group by recursion, which a long text would overflow.
-    """
-    flags = F.lit("(?diU)")
-    pattern = F.concat(flags, term)
-    literal = F.concat(flags, F.regexp_replace(term, r"\p{Punct}", r"\\$0"))
-    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
-    is_pattern = compiled.isNotNull() & ~term.rlike(f"(?s){_UNSAFE_PATTERN}")
-    return F.when(term != "", F.when(is_pattern, pattern).otherwise(literal))
-
-
-def count_pattern(text: Column, pattern: Column) -> Column:
-    """Non-overlapping matches of `pattern` in `text`; 0 for a null pattern."""
-    return F.when(pattern.isNotNull(), F.regexp_count(text, pattern)).otherwise(0).cast("bigint")

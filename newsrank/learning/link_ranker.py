@@ -18,7 +18,7 @@ from newsrank.functions.names import holds_name
 from newsrank.operators.classification import with_relevance
 from newsrank.operators.counting import MENTION_COLUMNS, count_mentions
 from newsrank.operators.ordering import numbered
-from newsrank.operators.topics import lexicon_matcher, with_article_topic
+from newsrank.operators.topics import lexicon_search, with_article_topic
 from newsrank.schemas import LINK_KEY, Inputs
 from newsrank.sources.scratch import materialize
 from newsrank.sources.warehouse import Warehouse
@@ -36,10 +36,10 @@ def link_features(inputs: Inputs, settings: Settings) -> DataFrame:
     Beside the rule-based counts and labels they include the site, and whether the client's trade
     name occurs, which catches the mentions that an unusual legal form hides from the rules.
     """
-    matcher = lexicon_matcher(inputs.lexicon, settings)
+    search = lexicon_search(inputs.lexicon, settings)
 
     def describe(articles: DataFrame) -> DataFrame:
-        return with_folded_text(with_article_topic(articles, matcher, settings))
+        return with_folded_text(with_article_topic(articles, search, settings))
 
     links = with_relevance(count_mentions(inputs, settings, describe))
     facts = {

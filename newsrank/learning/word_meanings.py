@@ -18,14 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsrank.analytics.wording import with_rarity, word_counts, word_rarity
-from newsrank.functions.lexicon import TermMatcher, collect_terms
+from newsrank.functions.columns import append_batches
 from newsrank.functions.text import words
 from newsrank.learning.features import Weight
 from newsrank.operators.ordering import top_k
+from newsrank.operators.skew import bounded_blocks, lookup
+from newsrank.operators.term_search import term_search
 from newsrank.sources.scratch import materialize
 
 DIMENSIONS = 128
 
+# The terms go to the tasks in blocks of so many words, whose meanings take 10 MB.
+WORDS_PER_BLOCK = 20_000
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -55,22 +60,24 @@ def term_neighbours(news: DataFrame, lexicon: DataFrame, k: int = 5) -> DataFram
     A phrase means the mean of its words, and `similarity` is the cosine of two meanings times the
     reliability of the neighbour's. Only a term none of whose words is in the news gets no rows.
     """
-    matcher = TermMatcher(collect_terms(lexicon))
-    meanings = word_meanings(news)
-    listed = lexicon.select("topic", F.explode(F.array_distinct("terms")).alias("term"))
-    term_words = listed.withColumn("word", F.explode(words("term")))
-    # One row per term; `collect_terms` has checked the lexicon's size.
-    terms = (
-        meanings.join(F.broadcast(term_words), "word")
+    search, meanings = term_search(lexicon), word_meanings(news)
+    term_words = search.terms.withColumn("word", F.explode(words("term")))
+    terms = materialize(
+        lookup(term_words, meanings, "word")
         .groupBy("topic", "term")
         .agg(F.collect_list("word").alias("words"), F.collect_list("meaning").alias("meanings"))
-        .toArrow()
     )
     average = meanings.where(F.col("word") == "").first()
-    unmatched = meanings.where((F.col("word") != "") & ~matcher.hits_any_topic(F.col("word")))
-    proposals = _closest_per_batch(unmatched, terms, np.array(average.meaning if average else 0), k)
-    others = proposals.where(~F.array_contains("words", F.col("neighbour"))).drop("words")
-    return top_k(others, ["topic", "term"], [F.desc("similarity"), F.asc("neighbour")], k)
+    origin = np.array(average.meaning if average else 0)
+    unmatched = search.unmatched(meanings.where(F.col("word") != ""), "word")
+
+    def neighbours(block: DataFrame) -> DataFrame:
+        proposals = _closest_per_batch(unmatched, block.toArrow(), origin, k)
+        others = proposals.where(~F.array_contains("words", F.col("neighbour"))).drop("words")
+        return top_k(others, ["topic", "term"], [F.desc("similarity"), F.asc("neighbour")], k)
+
+    blocks = bounded_blocks(terms, F.struct("topic", "term"), F.size("words"), WORDS_PER_BLOCK)
+    return append_batches(*(materialize(neighbours(block)) for block in blocks))
 
 
 def _reliability(n_articles: Weight) -> Weight:

@@ -15,20 +15,24 @@ from pyspark.sql import functions as F
 
 from newsrank.config import Settings
 from newsrank.functions.names import clean_name, trade_name
-from newsrank.functions.text import as_search_pattern, count_literal, count_pattern
+from newsrank.functions.text import count_literal
+from newsrank.operators import patterns
 from newsrank.operators.cleaning import clean_articles, distinct_companies, distinct_links
 from newsrank.operators.skew import crowded_keys, lookup, salted_join
-from newsrank.operators.topics import lexicon_matcher, topic_count_columns, with_topic_counts
+from newsrank.operators.topics import lexicon_search, topic_count_columns
 from newsrank.schemas import Inputs
 
 # An article with more links than this is searched by several tasks.
 SEARCHED_LINKS_PER_TASK = 10_000
+# The patterns of about so many of an article's links are searched together.
+LINKS_PER_BUNDLE = 1_000
 
 # What is searched (company column by count name) and where (article column by count name).
-_TERMS = {"name": "nombre", "sect": "subsec", "ciiu": "desc_ciuu_grupo"}
+TERMS = {"name": "nombre", "sect": "subsec", "ciiu": "desc_ciuu_grupo"}
 _TEXTS = {"tittle": "news_title", "text": "news_text_content"}
 
-MENTION_COLUMNS = [f"count_{term}_{text}" for term in _TERMS for text in _TEXTS]
+MENTION_COLUMNS = [f"count_{term}_{text}" for term in TERMS for text in _TEXTS]
+MODE_COLUMNS = [f"{term}_mode" for term in TERMS]
 
 
 def count_table_columns(settings: Settings) -> list[str]:
@@ -48,11 +52,36 @@ def valid_links(links: DataFrame, companies: DataFrame, articles: DataFrame) ->
 
 
 def search_terms(companies: DataFrame, settings: Settings) -> DataFrame:
-    """One row per company with its cleaned name, its trade name and its three search terms."""
-    prepare = as_search_pattern if settings.names_as_patterns else F.lower
-    terms = [prepare(F.col(column)).alias(f"{term}_term") for term, column in _TERMS.items()]
+    """One row per company with its cleaned name, its trade name and its three search terms.
+
+    If names are patterns, each term comes with the mode in which it is read, and is kept as
+    written.
+    """
     names = {"nombre": clean_name("nombre"), "trade_name": trade_name("nombre")}
-    return distinct_companies(companies).withColumns(names).select("nit", *names, *terms)
+    terms = {f"{term}_term": F.lower(column) for term, column in TERMS.items()}
+    if settings.names_as_patterns:
+        for term, column in TERMS.items():
+            terms[f"{term}_written"] = F.col(column)
+            terms[f"{term}_mode"] = patterns.reading_of(companies.sparkSession, F.col(column))
+    named = distinct_companies(companies).withColumns(names)
+    return named.withColumns(terms).select("nit", *names, *terms)
+
+
+def unusable_patterns(companies: DataFrame) -> DataFrame:
+    """`(nit, field, term, mode)` for the terms that cannot be read as patterns."""
+    terms = search_terms(companies, Settings(names_as_patterns=True))
+    listed = terms.select("nit", F.inline(F.array(*map(term_reading, TERMS))))
+    return listed.where(F.col("mode").isin(patterns.INVALID, patterns.MATCHES_EMPTY))
+
+
+def term_reading(term: str, **more: Column) -> Column:
+    """`(field, term, mode, *more)` for one of the terms of a row that was searched by patterns."""
+    reading = {
+        "field": F.lit(TERMS[term]),
+        "term": F.col(f"{term}_written"),
+        "mode": F.col(f"{term}_mode"),
+    }
+    return F.struct(*(column.alias(name) for name, column in (reading | more).items()))
 
 
 def count_mentions(
@@ -61,7 +90,8 @@ def count_mentions(
     """Every valid link with its company's names, its clean article and the six mention counts.
 
     `describe` adds columns to the clean articles, once per article, before they meet their links.
-    The lexicon is not read.
+    The lexicon is not read. If names are patterns, the `MODE_COLUMNS` tell how each term was read,
+    and `literal_<count>` what it counts as plain text.
     """
 
     def prepare(news: DataFrame) -> DataFrame:
@@ -69,24 +99,70 @@ def count_mentions(
         lowered = {f"lower_{text}": F.lower(column) for text, column in _TEXTS.items()}
         return (describe(articles) if describe else articles).withColumns(lowered)
 
-    count = count_pattern if settings.names_as_patterns else count_literal
-    counts = {
-        f"count_{term}_{text}": count(F.col(f"lower_{text}"), F.col(f"{term}_term"))
-        for term in _TERMS
+    literal = {
+        f"count_{term}_{text}": count_literal(F.col(f"lower_{text}"), F.col(f"{term}_term"))
+        for term in TERMS
         for text in _TEXTS
     }
-    links = lookup(distinct_links(inputs.links), search_terms(inputs.companies, settings), "nit")
+    terms = search_terms(inputs.companies, settings)
+    links = lookup(distinct_links(inputs.links), terms, "nit")
     crowded = crowded_keys(inputs.links, "new_id", SEARCHED_LINKS_PER_TASK)
-    return salted_join(links, inputs.news, "new_id", crowded, prepare).withColumns(counts)
+    if not settings.names_as_patterns:
+        return salted_join(links, inputs.news, "new_id", crowded, prepare).withColumns(literal)
+    bundles = _bundles(links, inputs.links)
+    matched = _with_matches(salted_join(bundles, inputs.news, "new_id", crowded, prepare))
+    counts = {
+        name: F.coalesce(F.get("matches", position), f"literal_{name}")
+        for position, name in enumerate(MENTION_COLUMNS)
+    }
+    as_text = {f"literal_{name}": count for name, count in literal.items()}
+    return matched.withColumns(as_text).withColumns(counts).drop("matches")
 
 
 def count_links(inputs: Inputs, settings: Settings) -> DataFrame:
     """The count table: one row per valid link with its mention counts and topic counts."""
-    matcher = lexicon_matcher(inputs.lexicon, settings)
-    count_topics = partial(with_topic_counts, matcher=matcher, settings=settings)
+    search = lexicon_search(inputs.lexicon, settings)
+    count_topics = partial(search.with_counts, topics=settings.topics)
     return count_mentions(inputs, settings, count_topics).select(count_table_columns(settings))
 
 
-def mentions(term: str) -> Column:
+def mentions(term: str, counts: str = "count") -> Column:
     """Whether a counted link's title or body holds the term: 'name', 'sect' or 'ciiu'."""
-    return (F.col(f"count_{term}_tittle") > 0) | (F.col(f"count_{term}_text") > 0)
+    return (F.col(f"{counts}_{term}_tittle") > 0) | (F.col(f"{counts}_{term}_text") > 0)
+
+
+def _bundles(links: DataFrame, candidates: DataFrame) -> DataFrame:
+    """`(new_id, links)`: an article's links in one row, or in as many as keep the rows small.
+
+    The article's text then leaves the JVM once for all of them, and a sector that they share is
+    searched once. The raw `candidates` tell how many links there can be.
+    """
+    needed = F.ceil(F.count("*") / LINKS_PER_BUNDLE).alias("n_bundles")
+    busy = candidates.groupBy("new_id").agg(needed).where(F.col("n_bundles") > 1)
+    bundle = F.pmod(F.xxhash64("nit"), "n_bundles")
+    own_links = F.sort_array(F.collect_list(F.struct(*links.drop("new_id").columns)))
+    bundled = lookup(links, busy, "new_id", "left").groupBy("new_id", bundle)
+    return bundled.agg(own_links.alias("links")).select("new_id", "links")
+
+
+def _with_matches(bundles: DataFrame) -> DataFrame:
+    """One row per link again, with the `matches` of its patterns in the order of the counts."""
+
+    def own_patterns(link: Column) -> Column:
+        usable = (
+            F.when(link[f"{term}_mode"] == patterns.PATTERN, link[f"{term}_written"])
+            for term in TERMS
+        )
+        return F.array(*usable)
+
+    def with_own_matches(link: Column, index: Column) -> Column:
+        width = len(MENTION_COLUMNS)
+        return link.withField("matches", F.slice("all_matches", index * width + 1, width))
+
+    searched = F.flatten(F.transform("links", own_patterns))
+    texts = [F.col(f"lower_{text}") for text in _TEXTS]
+    matched = bundles.withColumn(
+        "all_matches", patterns.match_counts(bundles.sparkSession, searched, texts)
+    )
+    unbundled = matched.select("*", F.inline(F.transform("links", with_own_matches)))
+    return unbundled.drop("links", "all_matches")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -138,6 +139,16 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_side: int = 256
     return tiles.drop("_x", "_y")
 
 
+def bounded_blocks(rows: DataFrame, key: Column, size: Column, limit: int) -> list[DataFrame]:
+    """Cut a stored table by `key` into blocks whose rows' `size` adds up to about `limit` at most.
+
+    Each can then be sent to all tasks in its turn. There is at least one block.
+    """
+    n_blocks = max(math.ceil(rows.agg(F.zeroifnull(F.sum(size))).first()[0] / limit), 1)
+    block = F.pmod(F.xxhash64(key), F.lit(n_blocks))
+    return [rows.where(block == number) for number in range(n_blocks)]
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all shuffle partitions, for rows that are small now but about to multiply.
 

@@ -1,4 +1,4 @@
-"""Topic counts, intensities and the dominant topic of articles. Nothing here shuffles."""
+"""Topic counts, intensities and the dominant topic of articles."""
 
 from __future__ import annotations
 
@@ -6,58 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsrank.config import NO_TOPIC, Settings
-from newsrank.functions.columns import append_batches, computed_once
-from newsrank.functions.lexicon import PLURAL_ENDINGS, TermMatcher, collect_terms
+from newsrank.functions.columns import computed_once
+from newsrank.functions.lexicon import PLURAL_ENDINGS, TermRules
+from newsrank.operators.term_search import TermSearch, term_search
 
-_TITLE, _BODY = "_title_excerpt", "_body_excerpt"
-_HITS_BY_TOPIC = "array<struct<topic:string,title_hits:array<string>,body_hits:array<string>>>"
 
-
-def lexicon_matcher(
-    lexicon: DataFrame, settings: Settings, all_topics: bool = False
-) -> TermMatcher:
-    """The matcher that the settings ask for, over their categories in a `(topic, terms)` table."""
+def lexicon_search(lexicon: DataFrame, settings: Settings, all_topics: bool = False) -> TermSearch:
+    """The search that the settings ask for, over their categories in a `(topic, terms)` table."""
     if not all_topics:
         lexicon = lexicon.where(F.col("topic").isin([topic.key for topic in settings.topics]))
-    return TermMatcher(collect_terms(lexicon), PLURAL_ENDINGS if settings.plurals else ())
-
-
-def with_topic_counts(articles: DataFrame, matcher: TermMatcher, settings: Settings) -> DataFrame:
-    """Add a title count and a body count per category; 0 for one that the lexicon lacks."""
-    counts = {}
-    for topic in settings.topics:
-        counts[topic.title_count] = matcher.count(_TITLE, topic.key)
-        counts[topic.body_count] = matcher.count(_BODY, topic.key)
-    return _with_excerpts(articles, matcher).withColumns(counts).drop(_TITLE, _BODY)
-
-
-def with_topic_hits(articles: DataFrame, matcher: TermMatcher, name: str) -> DataFrame:
-    """Add the array `name` of `(topic, title_hits, body_hits)`, one entry per lexicon topic."""
-    entries = [
-        F.struct(F.lit(topic), matcher.hits(_TITLE, topic), matcher.hits(_BODY, topic))
-        for topic in matcher.terms
-    ]
-    hits = {name: F.array(*entries).cast(_HITS_BY_TOPIC)}
-    return computed_once(_with_excerpts(articles, matcher), hits).drop(_TITLE, _BODY)
-
-
-def topic_hits(articles: DataFrame, matcher: TermMatcher, *kept: str) -> DataFrame:
-    """One row per article and lexicon topic, with the text of its hits in title and body."""
-    passes = (with_topic_hits(articles, part, "_hits") for part in matcher.passes())
-    return append_batches(*passes).select("new_id", *kept, F.inline("_hits"))
-
-
-def topic_counts(articles: DataFrame, matcher: TermMatcher) -> DataFrame:
-    """One row per article and lexicon topic with its numbers of hits, zeros included."""
-    return topic_hits(articles, matcher).select("new_id", "topic", *hit_counts())
-
-
-def hit_counts() -> list[Column]:
-    """`count_tittle` and `count_text` of a row of `topic_hits`."""
-    return [
-        F.size("title_hits").cast("bigint").alias("count_tittle"),
-        F.size("body_hits").cast("bigint").alias("count_text"),
-    ]
+    return term_search(lexicon, TermRules(PLURAL_ENDINGS if settings.plurals else ()))
 
 
 def with_topic_flags(counted: DataFrame, settings: Settings) -> DataFrame:
@@ -88,17 +46,12 @@ def with_dominant_topic(rows: DataFrame, settings: Settings) -> DataFrame:
     return rows.withColumn("categoria_2", F.coalesce(*labels, F.lit(NO_TOPIC)))
 
 
-def with_article_topic(articles: DataFrame, matcher: TermMatcher, settings: Settings) -> DataFrame:
+def with_article_topic(articles: DataFrame, search: TermSearch, settings: Settings) -> DataFrame:
     """Add the intensities and the dominant topic, leaving out the counts behind them."""
-    weighed = computed_once(with_topic_counts(articles, matcher, settings), intensities(settings))
+    weighed = computed_once(search.with_counts(articles, settings.topics), intensities(settings))
     return with_dominant_topic(weighed, settings).drop(*topic_count_columns(settings))
 
 
 def topic_count_columns(settings: Settings) -> list[str]:
-    """The columns that `with_topic_counts` adds."""
+    """The columns that `TermSearch.with_counts` adds."""
     return [name for topic in settings.topics for name in (topic.title_count, topic.body_count)]
-
-
-def _with_excerpts(articles: DataFrame, matcher: TermMatcher) -> DataFrame:
-    title, body = F.lower("news_title"), F.lower("news_text_content")
-    return articles.withColumns({_TITLE: matcher.excerpt(title), _BODY: matcher.excerpt(body)})

@@ -44,6 +44,17 @@ def name_match_audit(spark: SparkSession, folder: str) -> DataFrame:
     return names.name_match_audit(read_inputs(spark, folder), SETTINGS)
 
 
+def pattern_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """The links that each name or description gains and loses if it is read as a pattern."""
+    return names.pattern_effects(read_inputs(spark, folder), SETTINGS)
+
+
+def subsector_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each article names the companies of each subsector."""
+    inputs = read_inputs(spark, folder)
+    return names.subsector_mentions(inputs.companies, inputs.news)
+
+
 def sector_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """How close each link's article is in wording to the client's industry descriptions."""
     return wording.sector_similarity(read_inputs(spark, folder))

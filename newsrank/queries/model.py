@@ -36,10 +36,10 @@ def mention_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mention_counts_as_patterns(spark: SparkSession, folder: str) -> DataFrame:
-    """Mention counts with names and descriptions read as regular expressions, where they are."""
+    """Mention counts with names and descriptions read as patterns, and how each was read."""
     settings = replace(SETTINGS, names_as_patterns=True)
     counted = counting.count_mentions(read_inputs(spark, folder), settings)
-    return counted.select(*LINK_KEY, *counting.MENTION_COLUMNS)
+    return counted.select(*LINK_KEY, *counting.MENTION_COLUMNS, *counting.MODE_COLUMNS)
 
 
 def count_table(spark: SparkSession, folder: str) -> DataFrame:

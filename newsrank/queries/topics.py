@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsrank.analytics import evaluation, lexicon_tuning, sites
-from newsrank.functions.lexicon import TermMatcher, Terms, collect_terms
-from newsrank.functions.stemming import StemMatcher
+from newsrank.functions.lexicon import TermRules
+from newsrank.functions.stemming import StemRules
 from newsrank.operators import topics
 from newsrank.operators.cleaning import clean_articles
 from newsrank.operators.skew import having_key
+from newsrank.operators.term_search import TermSearch, term_search
 from newsrank.queries import SETTINGS
 from newsrank.queries.inputs import read_inputs, read_table
 from newsrank.sources import lexicons
@@ -17,38 +18,33 @@ from newsrank.sources import lexicons
 
 def topic_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each topic's whole-word hits, plurals included, in every article's title and body."""
-    return topics.topic_counts(_articles(spark, folder), _matcher(spark, folder))
+    return _search(spark, folder).topic_counts(_articles(spark, folder))
 
 
 def topic_counts_no_plurals(spark: SparkSession, folder: str) -> DataFrame:
     """Topic counts with the terms in their listed form only."""
-    matcher = TermMatcher(_terms(spark, folder), endings=())
-    return topics.topic_counts(_articles(spark, folder), matcher)
+    return _search(spark, folder, TermRules(endings=())).topic_counts(_articles(spark, folder))
 
 
 def topic_counts_accent_folded(spark: SparkSession, folder: str) -> DataFrame:
     """Topic counts regardless of accents, with the hits gained over the usual match."""
-    terms = _terms(spark, folder)
-    folded = TermMatcher(terms, fold_accents=True)
-    return lexicon_tuning.counts_with_gain(_articles(spark, folder), folded, TermMatcher(terms))
+    return _counts_with_gain(spark, folder, TermRules(fold_accents=True))
 
 
 def topic_counts_stemmed(spark: SparkSession, folder: str) -> DataFrame:
     """Topic counts by Spanish stem, with the hits gained over the usual match."""
-    terms = _terms(spark, folder)
-    stemmed = StemMatcher(terms)
-    return lexicon_tuning.counts_with_gain(_articles(spark, folder), stemmed, TermMatcher(terms))
+    return _counts_with_gain(spark, folder, StemRules())
 
 
 def article_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Every article's six topic intensities and its dominant topic."""
-    topical = topics.with_article_topic(_articles(spark, folder), _matcher(spark, folder), SETTINGS)
+    topical = topics.with_article_topic(_articles(spark, folder), _search(spark, folder), SETTINGS)
     return topical.select("new_id", *(topic.intensity for topic in SETTINGS.topics), "categoria_2")
 
 
 def url_section_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Each article's own topic beside the commonest topic of the site section in its URL."""
-    topical = topics.with_article_topic(_articles(spark, folder), _matcher(spark, folder), SETTINGS)
+    topical = topics.with_article_topic(_articles(spark, folder), _search(spark, folder), SETTINGS)
     return sites.section_topics(topical)
 
 
@@ -56,31 +52,31 @@ def topic_rule_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """The confusion table of the lexicon's dominant topic against the analysts' labels."""
     labels = read_table(spark, folder, "topic_labels")
     labelled = clean_articles(having_key(read_table(spark, folder, "news"), labels, "new_id"))
-    topical = topics.with_article_topic(labelled, _matcher(spark, folder), SETTINGS)
+    topical = topics.with_article_topic(labelled, _search(spark, folder), SETTINGS)
     return evaluation.rule_confusion(topical, labels, SETTINGS)
 
 
 def term_usage(spark: SparkSession, folder: str) -> DataFrame:
     """The hits and articles that each lexicon term wins."""
-    return lexicon_tuning.term_usage(_articles(spark, folder), _matcher(spark, folder))
+    return lexicon_tuning.term_usage(_articles(spark, folder), _search(spark, folder))
 
 
 def weighted_topic_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Topic scores of articles in which rare terms count for more than common ones."""
     news = read_table(spark, folder, "news")
-    return lexicon_tuning.weighted_topic_scores(news, _matcher(spark, folder), SETTINGS)
+    return lexicon_tuning.weighted_topic_scores(news, _search(spark, folder), SETTINGS)
 
 
 def lexicon_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty words most typical of each topic's articles that the lexicon does not match."""
     articles = _articles(spark, folder)
-    return lexicon_tuning.lexicon_candidates(articles, _matcher(spark, folder), SETTINGS)
+    return lexicon_tuning.lexicon_candidates(articles, _search(spark, folder), SETTINGS)
 
 
 def approx_uncovered_words(spark: SparkSession, folder: str) -> DataFrame:
     """The frequent words of the articles that match no topic."""
     articles = _articles(spark, folder)
-    return lexicon_tuning.uncovered_words(articles, _matcher(spark, folder), SETTINGS)
+    return lexicon_tuning.uncovered_words(articles, _search(spark, folder), SETTINGS)
 
 
 def lexicon_change_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,9 +89,10 @@ def _articles(spark: SparkSession, folder: str) -> DataFrame:
     return clean_articles(read_table(spark, folder, "news"))
 
 
-def _terms(spark: SparkSession, folder: str) -> Terms:
-    return collect_terms(read_table(spark, folder, "topic_lexicon"))
+def _search(spark: SparkSession, folder: str, rules: TermRules = TermRules()) -> TermSearch:
+    return term_search(read_table(spark, folder, "topic_lexicon"), rules)
 
 
-def _matcher(spark: SparkSession, folder: str) -> TermMatcher:
-    return TermMatcher(_terms(spark, folder))
+def _counts_with_gain(spark: SparkSession, folder: str, rules: TermRules) -> DataFrame:
+    tried, usual = _search(spark, folder, rules), _search(spark, folder)
+    return lexicon_tuning.counts_with_gain(_articles(spark, folder), tried, usual)

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from newsrank import Warehouse
 from newsrank.analytics import names, network
-from newsrank.operators import counting, ordering, skew
+from newsrank.operators import counting, ordering, skew, term_search
 from newsrank.queries.sql import statement
 from newsrank.sources import deliveries, files
 from newsrank.sources.tables import TABLE_SCHEMAS
@@ -67,6 +68,7 @@ def plans_for_large_data(spark: SparkSession) -> Iterator[None]:
     with (
         session_settings(spark, settings),
         mock.patch.object(counting, "SEARCHED_LINKS_PER_TASK", 8),
+        mock.patch.object(counting, "LINKS_PER_BUNDLE", 5),
         mock.patch.object(ordering, "SORTED_ROWS_PER_TASK", 8),
         mock.patch.object(skew, "BROADCAST_BYTES", 1_500),
         mock.patch.object(deliveries, "WHOLE_FILE_BYTES", 600),
@@ -76,6 +78,16 @@ def plans_for_large_data(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def lexicons_as_tables() -> Iterator[None]:
+    """Make small lexicons take the path of large ones, with texts cut into short stretches."""
+    with (
+        mock.patch.object(term_search, "COMPILED_CHARACTERS", -1),
+        mock.patch.object(term_search, "WORDS_PER_STRETCH", 7),
+    ):
+        yield
+
+
 class Stopped(Exception):
     """Stands in for the death of an application."""
 
@@ -94,6 +106,45 @@ def stopping_at(table: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def stopping_once_at_each_write() -> Iterator[list[str]]:
+    """Stop a job before a table is complete, or in the midst of an export, once for each.
+
+    Running the job until it ends thus tries all of its writes. They are listed as they stop it.
+    """
+    touch, export_csv, stops = files.touch, Warehouse.export_csv, []
+
+    def stop_if_first(write: str) -> None:
+        if write not in stops:
+            stops.append(write)
+            raise Stopped(write)
+
+    def touch_or_stop(spark: SparkSession, path: str) -> None:
+        stop_if_first(path.rpartition("/tables/")[2].partition("/")[0])
+        touch(spark, path)
+
+    def export_or_stop(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+        export_csv(warehouse, name, rows if f"{name}.csv" in stops else rows.limit(1))
+        stop_if_first(f"{name}.csv")
+
+    with (
+        mock.patch.object(files, "touch", touch_or_stop),
+        mock.patch.object(Warehouse, "export_csv", export_or_stop),
+    ):
+        yield stops
+
+
+def stored_files(warehouse: Warehouse, table: str) -> dict[Path, int]:
+    """The size of every data file in a table's folder. A file written anew has a new name."""
+    folder = Path(warehouse.path("tables", table).removeprefix("file:"))
+    return {file: file.stat().st_size for file in folder.rglob("*.parquet")}
+
+
+def share_written(before: dict[Path, int], after: dict[Path, int]) -> float:
+    """The bytes written between two looks at `stored_files`, relative to those stored before."""
+    return sum(size for file, size in after.items() if file not in before) / sum(before.values())
+
+
 def final_plan(result: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution ended with."""
     result.collect()

@@ -79,27 +79,21 @@ def test_words_are_runs_of_letters(spark):
 
 
 @pytest.mark.parametrize(
-    ("term", "searched", "literally", "as_pattern"),
+    ("term", "searched", "count"),
     [
-        ("nova", "renovar de nova", 2, 2),
-        ("aa", "aaaaa", 2, 2),
-        ("camión", "camión camion", 1, 1),
-        ("a.b", "a.b axb", 1, 2),
-        ("i+d", "i+d id iid", 1, 2),
-        ("tel (sur)", "tel (sur) tel sur tel sur", 1, 2),
-        ("tel (sur", "tel (sur tel sur", 1, 1),
-        ("fin\\", "fin\\ fin", 1, 1),
-        pytest.param("acme( |.)*x", "acme " + "uno " * 30_000 + "x", 0, 0, id="repeated group"),
-        pytest.param("u.*u.*u.*z", "uno " * 30_000, 0, 0, id="nested scans"),
-        pytest.param("acme.*x", "acme " + "uno " * 30_000 + "x", 0, 1, id="one scan"),
-        ("", "nova", 0, 0),
-        (None, "nova", 0, 0),
+        ("nova", "renovar de nova", 2),
+        ("aa", "aaaaa", 2),
+        ("camión", "camión camion", 1),
+        ("a.b", "a.b axb", 1),
+        ("i+d", "i+d id iid", 1),
+        ("tel (sur)", "tel (sur) tel sur tel sur", 1),
+        ("tel (sur", "tel (sur tel sur", 1),
+        ("fin\\", "fin\\ fin", 1),
+        pytest.param("acme.*x", "acme " + "uno " * 30_000 + "x", 0, id="long text"),
+        ("", "nova", 0),
+        (None, "nova", 0),
     ],
 )
-def test_counting_a_term(spark, term, searched, literally, as_pattern):
+def test_counting_a_term_as_plain_text(spark, term, searched, count):
     row = frame(spark, [(term, searched)], "term string, text string")
-    counts = row.withColumn("pattern", text.as_search_pattern(F.col("term"))).select(
-        text.count_literal(F.col("text"), F.col("term")),
-        text.count_pattern(F.col("text"), F.col("pattern")),
-    )
-    assert tuple(counts.first()) == (literally, as_pattern)
+    assert row.select(text.count_literal(F.col("text"), F.col("term"))).first()[0] == count

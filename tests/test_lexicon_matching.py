@@ -1,17 +1,28 @@
-"""The excerpting matcher against a scan of the whole text, character by character."""
+"""Both ways of matching a lexicon against a scan of the whole text, character by character."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from newsrank import schemas
-from newsrank.functions import lexicon
-from newsrank.functions.lexicon import PLURAL_ENDINGS, TermMatcher, collect_terms
-from newsrank.functions.stemming import StemMatcher
+from newsrank.functions.lexicon import PLURAL_ENDINGS, TermMatcher, TermRules
+from newsrank.functions.stemming import StemRules
+from newsrank.operators.term_search import CompiledSearch, JoinedSearch, term_search
 from newsrank.queries.model import count_table
-from newsrank.queries.topics import topic_counts, topic_counts_stemmed
-from tests.support import frame, rows_of, stated_rows, write_tables
+from newsrank.queries.topics import term_usage, topic_counts, topic_counts_stemmed
+from tests.support import (
+    final_plan,
+    frame,
+    in_order,
+    lexicons_as_tables,
+    rows_of,
+    stated_rows,
+    write_tables,
+)
+
+ARTICLES = "new_id string, news_title string, news_text_content string"
 
 
 def hits_by_scanning(text, terms):
@@ -40,6 +51,15 @@ def hits_by_spark(spark, matcher, texts):
     return [list(row) for row in hits.collect()]
 
 
+def stem_matcher(*terms):
+    return TermMatcher({"topic": terms}, StemRules())
+
+
+def random_string(dice, longest, extra=()):
+    pieces = ["a", "b", "É", "es", "s", " ", " ", " ", "+", "_", "|", "1", "𝐀", "\n"]
+    return "".join(dice.choices([*pieces, *extra], k=dice.randint(0, longest)))
+
+
 @pytest.mark.parametrize(
     ("terms", "text", "expected"),
     [
@@ -60,11 +80,7 @@ def test_known_hits(spark, terms, text, expected):
 @pytest.mark.parametrize("seed", range(25))
 def test_random_lexicons_hit_as_in_a_full_scan(spark, seed):
     dice = random.Random(seed)
-    pieces = ["a", "b", "É", "es", "s", " ", " ", " ", "+", "_", "|", "1", "𝐀", "\n"]
-
-    def string(longest, extra=()):
-        return "".join(dice.choices([*pieces, *extra], k=dice.randint(0, longest)))
-
+    string = partial(random_string, dice)
     terms = {topic: [string(4) for _ in range(dice.randint(1, 4))] for topic in "xyz"}
     fillers = [term for listed in terms.values() for term in listed] + ["z" * 9, "z" * 13]
     texts = [string(40, fillers) for _ in range(300)]
@@ -79,7 +95,7 @@ def test_a_very_long_text_is_searched_to_its_end(spark):
 
 
 def test_stems_match_inflected_forms_but_not_other_words(spark):
-    matcher = StemMatcher({"topic": ["regulacion", "ley", "banco central", "juez", "i+d"]})
+    matcher = stem_matcher("regulacion", "ley", "banco central", "juez", "i+d")
     texts = [
         "Regulación, regulaciones, regulado y reguló",
         "leyes de los bancos centrales, jueces e I+D",
@@ -102,7 +118,7 @@ def test_stemmed_counts_report_their_gain_over_the_usual_ones(spark, sample):
 
 
 def test_a_stem_takes_the_endings_of_its_own_class(spark):
-    matcher = StemMatcher({"topic": ["leyes", "jueces", "premio", "estado", "inversiones"]})
+    matcher = stem_matcher("leyes", "jueces", "premio", "estado", "inversiones")
     texts = ["ley, juez, premiado, estados e inversión", "estadio premier leyó inversionista"]
     hits = ["ley", "juez", "premiado", "estados", "inversion"]
     assert hits_by_spark(spark, matcher, texts) == [[hits], [[]]]
@@ -123,8 +139,81 @@ def test_a_lexicon_may_have_hundreds_of_topics(spark, tmp_path):
     assert hit == [("regulaciones", 1, 0), ("t199", 0, 2), ("t7", 0, 1)]
 
 
-def test_an_oversized_lexicon_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(lexicon, "MAX_CHARACTERS", 10)
-    for topics in ([("a", ["x" * 11])], [("a", ["x" * 6]), ("b", ["x" * 6])]):
-        with pytest.raises(ValueError, match="lexicon"):
-            collect_terms(frame(spark, topics, schemas.LEXICON))
+@pytest.mark.parametrize("too_large_to_broadcast", [False, True])
+def test_a_joined_lexicon_counts_as_a_full_scan(spark, request, too_large_to_broadcast):
+    if too_large_to_broadcast:
+        request.getfixturevalue("as_if_large")
+    dice = random.Random(1)
+    string = partial(random_string, dice)
+    terms = {f"t{n}": [string(5) for _ in range(dice.randint(0, 6))] + [None] for n in range(120)}
+    terms |= {"chained": ["a a", "a"], "nothing": None}
+    fillers = ["a a a ", *filter(None, dice.sample(sum(filter(None, terms.values()), []), 60))]
+    rows = [(str(n), string(6, fillers), string(40, fillers)) for n in range(60)]
+    with lexicons_as_tables():
+        search = term_search(frame(spark, terms.items(), schemas.LEXICON))
+        counts = rows_of(search.topic_counts(frame(spark, rows, ARTICLES)))
+    assert counts == in_order(
+        (new_id, topic, *(len(hits_by_scanning(text, listed or [])) for text in texts))
+        for new_id, *texts in rows
+        for topic, listed in terms.items()
+    )
+
+
+@pytest.mark.parametrize(
+    "rules", [TermRules(endings=()), TermRules(fold_accents=True), StemRules()]
+)
+def test_both_plans_credit_the_same_terms_under_any_rules(spark, rules):
+    dice = random.Random(6)
+    words = ["banco", "bancos", "bancario", "central", "centrales", "centro", "de", "luz", "luces"]
+    words += ["reguló", "Regulación", "regulado", "g20", "g20es", "g20estado", "i", "d", "ds", "m²"]
+
+    def phrase(longest):
+        chosen = dice.choices(words, k=dice.randint(1, longest))
+        return "".join(word + dice.choice("      +2") for word in chosen)[:-1]
+
+    topics = [(f"t{n}", [phrase(3) for _ in range(8)]) for n in range(12)]
+    lexicon = frame(spark, topics, schemas.LEXICON)
+    articles = frame(spark, [(str(n), phrase(5), phrase(60)) for n in range(200)], ARTICLES)
+    compiled = term_search(lexicon, rules)
+    with lexicons_as_tables():
+        joined = term_search(lexicon, rules)
+        hits, counts = rows_of(joined.term_hits(articles)), rows_of(joined.topic_counts(articles))
+    assert (type(compiled), type(joined)) == (CompiledSearch, JoinedSearch)
+    assert len(hits) > 3_000 and hits == rows_of(compiled.term_hits(articles))
+    assert counts == rows_of(compiled.topic_counts(articles))
+
+
+def test_in_a_lexicon_of_a_million_characters_the_first_listed_term_wins(spark, tmp_path):
+    filler = [f"banco de prueba {n}" for n in range(30_000)]
+    body = "el Banco Central, los bancos y el banco de prueba 29999. " + "banco de nada " * 10_000
+    tables = {
+        "companies": [(1, "ACME", None, None, None, None)],
+        "news": [("n1", None, None, None, "Banco central", body), ("n2", *[None] * 5)],
+        "company_news": [(1, "n1"), (1, "n2")],
+        "topic_lexicon": [
+            ("alianzas", ["banco", *filler, "banco central", "central"]),
+            ("regulaciones", [*filler, "banco central", "banco", "central"]),
+        ],
+    }
+    folder = write_tables(tmp_path, tables)
+    assert rows_of(term_usage(spark, folder).where("n_articles > 0").drop("n_articles")) == [
+        ("alianzas", "banco", 1, 10_003),
+        ("alianzas", "central", 1, 1),
+        ("regulaciones", "banco central", 1, 1),
+        ("regulaciones", "banco de prueba 29999", 0, 1),
+        ("regulaciones", "banco", 0, 10_001),
+    ]
+    counts = count_table(spark, folder).select("count_alianzas_text", "count_regulaciones_text")
+    assert rows_of(counts) == [(0, 0), (10_004, 10_003)]
+
+
+def test_any_number_of_topics_takes_one_pass_over_the_text(spark, tmp_path):
+    tables = {
+        "news": [(f"n{n}", None, None, None, "Ley", f"x{n} x{n}") for n in range(5)],
+        "topic_lexicon": [(f"t{n}", [f"x{n}"]) for n in range(5_000)],
+    }
+    counts = topic_counts(spark, write_tables(tmp_path, tables))
+    plan = final_plan(counts)
+    assert plan.count("FileScan parquet [new_id") == 1
+    assert plan.count("regexp_extract_all(concat(text") == 1
+    assert rows_of(counts.groupBy("count_text").count()) == [(0, 24_995), (2, 5)]

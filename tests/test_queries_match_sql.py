@@ -1,6 +1,7 @@
 """Every query that SQL can state returns the columns and rows of its statement.
 
 The sample tables run as they are; the awkward ones are forced through the plans for large data.
+Each way of asking a lexicon is also tried with the lexicon as a table.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -10,7 +11,7 @@ import pytest
 
 from newsrank.queries.catalog import all_queries
 from newsrank.queries.sql import has_statement, statement
-from tests.support import assert_matches_sql, plans_for_large_data
+from tests.support import assert_matches_sql, lexicons_as_tables, plans_for_large_data
 
 STATED = {name: query for name, query in all_queries().items() if has_statement(name)}
 
@@ -19,7 +20,8 @@ STATED = {name: query for name, query in all_queries().items() if has_statement(
 def comparisons(request, spark):
     """The finished comparisons of the selected queries. Small jobs mostly wait, so they overlap."""
     folder = request.getfixturevalue(request.param)
-    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    items = request.session.items
+    cases = [item.callspec.params for item in items if "comparisons" in item.fixturenames]
     selected = [case["name"] for case in cases if case["comparisons"] == request.param]
 
     def compare(name):
@@ -33,3 +35,17 @@ def comparisons(request, spark):
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(comparisons, name):
     comparisons[name].result()
+
+
+def test_queries_match_their_statements_with_the_lexicon_as_a_table(spark, awkward):
+    names = [
+        *("count_table", "topic_counts_accent_folded", "weighted_topic_scores", "term_usage"),
+        *("lexicon_candidates", "lexicon_change_impact"),
+        *("stream_daily_topics", "stream_recrawl_topics", "stream_categorization"),
+    ]
+
+    def compare(name):
+        assert_matches_sql(STATED[name](spark, awkward), awkward, statement(name))
+
+    with lexicons_as_tables(), ThreadPoolExecutor(4) as pool:
+        list(pool.map(compare, names))
