@@ -71,6 +71,12 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     job(_warehouse(spark, args), *(read_table(spark, args.tables, name) for name in names))
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the layers of changes that stored tables have gained into one."""
+    for name in args.names:
+        _warehouse(spark, args).compact(name)
+
+
 def history(spark: SparkSession, args: Namespace) -> None:
     """Store each client's top three as it stood on past dates, from the stored count table."""
     warehouse, settings = _warehouse(spark, args), Settings()
@@ -148,6 +154,7 @@ def _parser() -> ArgumentParser:
     add(apply, tables, output, rules)
     add(history, output, counts).add_argument("dates", nargs="+", type=date.fromisoformat)
     add(merge, tables, output).add_argument("kind", choices=_MERGES)
+    add(compact, output).add_argument("names", nargs="+", metavar="table")
     add(watch, output, pace).add_argument("folder")
     streamer = add(stream, tables, output, rules, pace)
     streamer.add_argument("table", choices=KEPT_TABLES)

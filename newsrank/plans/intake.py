@@ -18,6 +18,7 @@ from newsrank.sources.warehouse import Warehouse
 QUARANTINE = "quarantine"
 REJECTED_LEXICONS = "rejected_lexicons"
 LINK_TABLE = "links"
+LINK_LEDGER = "link_ledger"
 
 
 @dataclass(frozen=True)
@@ -37,11 +38,16 @@ def quarantine(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
     """
     parsed = materialize(parsed)
     rejected = deliveries.rejected(parsed)
-    if warehouse.exists(QUARANTINE):
-        files = parsed.where(F.col("record_no") == 0)
-        others = lookup(warehouse.read(QUARANTINE), files, ["file_id", "kind"], "left_anti")
-        rejected = rejected.unionByName(others)
-    warehouse.replace(QUARANTINE, rejected)
+    if not warehouse.exists(QUARANTINE):
+        warehouse.replace(QUARANTINE, rejected)
+        return parsed
+    files, file_key = parsed.where(F.col("record_no") == 0), ["file_id", "kind"]
+    stored = warehouse.read(QUARANTINE)
+    if lookup(stored, files, file_key, "left_semi").isEmpty():
+        warehouse.upsert(QUARANTINE, rejected, [*file_key, "record_no"])
+    else:
+        others = lookup(stored, files, file_key, "left_anti")
+        warehouse.replace(QUARANTINE, rejected.unionByName(others))
     return parsed
 
 
@@ -93,17 +99,34 @@ def append_link_files(warehouse: Warehouse, initial: DataFrame, files: DataFrame
 def start_links(warehouse: Warehouse, initial: DataFrame) -> None:
     """Store the first partition of the link table, unless there is one."""
     if not warehouse.partitions(LINK_TABLE):
-        start = initial.select(*LINK_KEY, F.lit(None).cast("bigint").alias("file_id"))
-        warehouse.write_partition(LINK_TABLE, "batch", 0, start)
+        no_file = F.lit(None).cast("bigint").alias("file_id")
+        _append_batch(warehouse, initial.select(*LINK_KEY, no_file))
 
 
 def append_links(warehouse: Warehouse, links: DataFrame) -> DataFrame:
     """Append the links of the files that the link table does not hold yet; return the table."""
     fresh = _not_appended(warehouse, links)
     if not fresh.isEmpty():
-        warehouse.write_partition(LINK_TABLE, "batch", len(warehouse.partitions(LINK_TABLE)), fresh)
+        _append_batch(warehouse, fresh)
     return warehouse.read_partitions(LINK_TABLE).select(*LINK_KEY, "file_id")
 
 
+def appended_files(warehouse: Warehouse) -> DataFrame:
+    """The ledger of the link table: `(file_id, n_links, batch)` for each file with links in it.
+
+    An append consults only this, so its cost does not grow with the links that are stored.
+    """
+    n_batches = len(warehouse.partitions(LINK_TABLE))
+    return warehouse.read_partitions(LINK_LEDGER).where(F.col("batch") < n_batches)
+
+
+def _append_batch(warehouse: Warehouse, links: DataFrame) -> None:
+    """Store a batch's ledger entries, then its links. The entries count once the links do."""
+    number = len(warehouse.partitions(LINK_TABLE))
+    entries = links.dropna(subset="file_id").groupBy("file_id").agg(F.count("*").alias("n_links"))
+    warehouse.write_partition(LINK_LEDGER, "batch", number, entries)
+    warehouse.write_partition(LINK_TABLE, "batch", number, links)
+
+
 def _not_appended(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    return lacking_key(rows, warehouse.read_partitions(LINK_TABLE), "file_id")
+    return lacking_key(rows, appended_files(warehouse), "file_id")

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from newsrank.config import Settings
 from newsrank.functions.columns import append_batches, require_columns
 from newsrank.operators.classification import categorization, classify
-from newsrank.operators.counting import count_links, count_table_columns
+from newsrank.operators.counting import count_links, count_table_columns, unusable_patterns
 from newsrank.operators.ranking import rank_links, recommendation
 from newsrank.operators.signals import link_signals
-from newsrank.schemas import Inputs
+from newsrank.schemas import LINK_KEY, Inputs
+from newsrank.sources.scratch import materialize
 from newsrank.sources.warehouse import Warehouse
 
 COUNTS = "counts"
@@ -21,10 +22,14 @@ SIGNALS = "signals"
 RANKED = "ranked"
 RECOMMENDATION = "recommendation"
 
+# If names are patterns: the terms that were searched as plain text instead, and why.
+UNUSABLE_PATTERNS = "unusable_patterns"
 # The recrawled versions that refreshes have counted since the count table was published.
 COUNTED_RECRAWLS = "counted_recrawls"
 # The recommendation before a refresh, and its note that says before which one.
 OLD_RANKING, REFRESH_NOTE = "ranking_before_refresh", "refresh"
+# The categorization's note of the counts and rules that it and the classified table come from.
+_ORIGIN_NOTE = "origin"
 
 # The columns by which the model tables are joined and filtered, and so worth statistics.
 _ANALYZED_COLUMNS = {
@@ -38,6 +43,7 @@ def publish_counts(
 ) -> DataFrame:
     """Run the counting stage alone, the only one that reads article text, and store its table."""
     counts = warehouse.replace(name, count_links(inputs, settings))
+    report_patterns(warehouse, inputs.companies, settings)
     if name == COUNTS and warehouse.exists(COUNTED_RECRAWLS):
         warehouse.replace(COUNTED_RECRAWLS, warehouse.read(COUNTED_RECRAWLS).limit(0))
     if name == COUNTS and warehouse.exists(OLD_RANKING):
@@ -45,6 +51,12 @@ def publish_counts(
     return counts
 
 
+def report_patterns(warehouse: Warehouse, companies: DataFrame, settings: Settings) -> None:
+    """If names are patterns, store those that are not usable; the count table does not show it."""
+    if settings.names_as_patterns:
+        warehouse.replace(UNUSABLE_PATTERNS, unusable_patterns(companies))
+
+
 def publish(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Replace a model table, collect its statistics and return the stored rows."""
     stored = warehouse.replace(name, rows)
@@ -72,16 +84,30 @@ def rebuild_model(
 
     classified = publish(warehouse, CLASSIFIED, classify(counts, settings))
     categorized = deliver(warehouse, CATEGORIZATION, categorization(classified, settings))
-    signals = publish(warehouse, SIGNALS, link_signals(classified, settings))
-    ranked = publish(warehouse, RANKED, rank_links(signals, settings))
-    recommended = deliver(warehouse, RECOMMENDATION, recommendation(ranked, settings))
-    return {
-        CLASSIFIED: classified,
-        CATEGORIZATION: categorized,
-        SIGNALS: signals,
-        RANKED: ranked,
-        RECOMMENDATION: recommended,
-    }
+    warehouse.write_note(CATEGORIZATION, _ORIGIN_NOTE, _origin(warehouse, settings, count_table))
+    return _rank(warehouse, classified, categorized, settings)
+
+
+def update_model(
+    warehouse: Warehouse, recounted: DataFrame, settings: Settings
+) -> dict[str, DataFrame]:
+    """Upsert rows of the count table, and leave all else as `rebuild_model` would.
+
+    A link's labels depend on its own counts alone, so they are upserted too. Signals and ranks
+    depend on all links and are replaced. Labels that come from other counts or rules, as they do
+    after a stop, are rebuilt.
+    """
+    in_step = warehouse.read_note(CATEGORIZATION, _ORIGIN_NOTE) == _origin(warehouse, settings)
+    recounted = materialize(recounted)
+    warehouse.upsert(COUNTS, recounted, LINK_KEY)
+    if not in_step:
+        return rebuild_model(warehouse, settings)
+    labelled = classify(recounted, settings)
+    classified = warehouse.upsert(CLASSIFIED, labelled, LINK_KEY)
+    categorized = warehouse.upsert(CATEGORIZATION, categorization(labelled, settings), LINK_KEY)
+    warehouse.export_csv(CATEGORIZATION, categorized)
+    warehouse.write_note(CATEGORIZATION, _ORIGIN_NOTE, _origin(warehouse, settings))
+    return _rank(warehouse, classified, categorized, settings)
 
 
 def stage_report(tables: dict[str, DataFrame]) -> DataFrame:
@@ -97,3 +123,23 @@ def stage_report(tables: dict[str, DataFrame]) -> DataFrame:
         for stage, table in tables.items()
     ]
     return append_batches(*rows)
+
+
+def _rank(
+    warehouse: Warehouse, classified: DataFrame, categorized: DataFrame, settings: Settings
+) -> dict[str, DataFrame]:
+    signals = publish(warehouse, SIGNALS, link_signals(classified, settings))
+    ranked = publish(warehouse, RANKED, rank_links(signals, settings))
+    recommended = deliver(warehouse, RECOMMENDATION, recommendation(ranked, settings))
+    return {
+        CLASSIFIED: classified,
+        CATEGORIZATION: categorized,
+        SIGNALS: signals,
+        RANKED: ranked,
+        RECOMMENDATION: recommended,
+    }
+
+
+def _origin(warehouse: Warehouse, settings: Settings, count_table: str = COUNTS) -> str:
+    writes = {name: warehouse.generation(name) for name in (count_table, CLASSIFIED)}
+    return repr((writes, settings.team, settings.topics, settings.title_weight))

@@ -60,7 +60,8 @@ def apply_deliveries(
 
     Of a client the version sent last wins, of an article the smallest, and links are appended.
     Only the links that are new, or whose client or article is new or changed, are counted. The
-    model tables, which are returned, and both exports then equal those of a full rebuild.
+    model tables, which are returned, and both exports then equal those of a full rebuild. Clients,
+    articles, links, counts and labels are not written again, only what changes in them.
 
     The counts are stored before the inputs, and the list of applied files last. So whatever a
     restart no longer sees as changed has been counted, and applying a file again changes nothing.
@@ -77,18 +78,18 @@ def apply_deliveries(
 
     new_links = sent_links.select(LINK_KEY)
     links = warehouse.read_partitions(intake.LINK_TABLE).select(LINK_KEY).unionByName(new_links)
-    uncounted = new_links.join(warehouse.read(model.COUNTS, near=new_links), LINK_KEY, "left_anti")
+    counted = updates.stored_rows(warehouse, model.COUNTS, new_links, "new_id")
+    uncounted = new_links.join(counted, LINK_KEY, "left_anti")
     affected = materialize(
         distinct_links(append_batches(uncounted, companies.affecting(links), news.affecting(links)))
     )
     lexicon = warehouse.read(LEXICON_TABLE)
     current = Inputs(companies.named_by(affected), news.named_by(affected), affected, lexicon)
-    warehouse.upsert(model.COUNTS, count_links(current, settings), LINK_KEY)
+    tables = model.update_model(warehouse, count_links(current, settings), settings)
 
-    companies.store()
+    model.report_patterns(warehouse, companies.store(), settings)
     news.store()
     intake.append_links(warehouse, sent_links)
-    tables = model.rebuild_model(warehouse, settings)
     applied = parsed.where(F.col("record_no") == 0).select("file_id")
     warehouse.upsert(APPLIED_FILES, applied, ["file_id"])
     return tables
@@ -110,9 +111,10 @@ class _Pending:
 
     def named_by(self, links: DataFrame) -> DataFrame:
         """The rows that links point to, as they will be stored."""
-        stored = self._warehouse.read(self._name, near=links).select(self._merged.columns)
-        current = lacking_key(stored, self._merged, self._key).unionByName(self._merged)
-        return having_key(current, links, self._key)
+        stored = updates.stored_rows(self._warehouse, self._name, links, self._key)
+        untouched = lacking_key(stored.select(self._merged.columns), self._merged, self._key)
+        return untouched.unionByName(having_key(self._merged, links, self._key))
 
-    def store(self) -> None:
-        updates.store_merged(self._warehouse, self._name, self._merged, self._key)
+    def store(self) -> DataFrame:
+        """Upsert the changes, and return the table."""
+        return updates.store_merged(self._warehouse, self._name, self._merged, self._key)

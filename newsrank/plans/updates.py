@@ -61,14 +61,14 @@ def company_changes(parsed: DataFrame) -> DataFrame:
 
 
 def stored_rows(warehouse: Warehouse, name: str, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of a table whose key occurs in `wanted`, read from their buckets alone."""
-    return having_key(warehouse.read(name, near=wanted), wanted, key)
+    """The rows of a table whose key occurs in `wanted`, read from their files alone."""
+    return warehouse.read(name, wanted.select(key))
 
 
 def store_merged(warehouse: Warehouse, name: str, merged: DataFrame, key: str) -> DataFrame:
     """Upsert the result of `merge_versions`, and return the table with this merge's outcomes.
 
-    Untouched buckets are not written, so a row's stored outcome is that of its `merge_no`.
+    Untouched rows are not written, so a row's stored outcome is that of its `merge_no`.
     """
     number = warehouse.generation(name) + 1
     stored = warehouse.upsert(name, merged.withColumn("merge_no", F.lit(number)), [key])
@@ -81,8 +81,7 @@ def recommend_from_counts(warehouse: Warehouse, settings: Settings) -> DataFrame
 
     The tables in between are skipped unless one of them is stored, which would then be stale.
     """
-    between = (model.CLASSIFIED, model.CATEGORIZATION, model.SIGNALS, model.RANKED)
-    if any(map(warehouse.exists, between)):
+    if _has_stage_tables(warehouse):
         return model.rebuild_model(warehouse, settings)[RECOMMENDATION]
     ranked = with_ranks(score_links(classify(warehouse.read(COUNTS), settings), settings))
     return deliver(warehouse, RECOMMENDATION, recommendation(ranked, settings))
@@ -114,8 +113,12 @@ def refresh_after_recrawl(
         warehouse.write_note(OLD_RANKING, model.REFRESH_NOTE, number)
 
     affected = replace(inputs, news=changed, links=having_key(inputs.links, changed, "new_id"))
-    warehouse.upsert(COUNTS, count_links(affected, settings), LINK_KEY)
-    after = recommend_from_counts(warehouse, settings)
+    recounted = count_links(affected, settings)
+    if _has_stage_tables(warehouse):
+        after = model.update_model(warehouse, recounted, settings)[RECOMMENDATION]
+    else:
+        warehouse.upsert(COUNTS, recounted, LINK_KEY)
+        after = recommend_from_counts(warehouse, settings)
     moves = warehouse.replace(RANK_MOVES, rank_moves(warehouse.read(OLD_RANKING), after))
     warehouse.upsert(COUNTED_RECRAWLS, current, ["new_id"])
     return moves
@@ -134,6 +137,11 @@ def rank_moves(before: DataFrame, after: DataFrame) -> DataFrame:
     return old.join(new, LINK_KEY, "full")
 
 
+def _has_stage_tables(warehouse: Warehouse) -> bool:
+    between = (model.CLASSIFIED, model.CATEGORIZATION, model.SIGNALS, model.RANKED)
+    return any(map(warehouse.exists, between))
+
+
 def _with_recrawls(articles: DataFrame, recrawls: DataFrame) -> DataFrame:
     versions = recrawls.select(schemas.RECRAWLS.names)
     return merge_versions(articles, versions, "new_id", NEWS_VERSION)

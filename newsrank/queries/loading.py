@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsrank.operators.merging import INSERTED, UNCHANGED, UPDATED
@@ -52,9 +52,8 @@ def apply_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     labels = F.struct("participacion", "categoria")
     start = recurring.set_up(warehouse, read_inputs(spark, folder), SETTINGS)
     before = materialize(start[model.CATEGORIZATION].select(*LINK_KEY, labels.alias("before")))
-    early = F.col("sent_at").cast("date") < SECOND_RUN_FROM
-    recurring.apply_deliveries(files.where(early), warehouse, SETTINGS)
-    tables = recurring.apply_deliveries(files.where(~early), warehouse, SETTINGS)
+    recurring.apply_deliveries(files.where(_is_early()), warehouse, SETTINGS)
+    tables = recurring.apply_deliveries(files.where(~_is_early()), warehouse, SETTINGS)
 
     recommended = tables[model.RECOMMENDATION]
     outcome = F.when(F.col("before").isNull(), INSERTED).when(F.col("before") != labels, UPDATED)
@@ -98,6 +97,15 @@ def append_link_batches(spark: SparkSession, folder: str) -> DataFrame:
     return intake.append_link_files(Warehouse.fresh(spark), links, files)
 
 
+def link_file_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the early link files, then all of them; list the batch that took in each file."""
+    links, files = read_table(spark, folder, "company_news"), read_table(spark, folder, "csv_files")
+    warehouse = Warehouse.fresh(spark)
+    for offered in (files.where(_is_early()), files):
+        intake.append_link_files(warehouse, links, offered)
+    return intake.appended_files(warehouse)
+
+
 def upsert_news(spark: SparkSession, folder: str) -> DataFrame:
     """The stored news table after the recrawls have been merged into it."""
     news, recrawls = read_table(spark, folder, "news"), read_table(spark, folder, "news_recrawls")
@@ -126,6 +134,10 @@ def recommendation_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return backfill.backfill(Warehouse.fresh(spark), facts, BACKFILL_DATES, SETTINGS)
 
 
+def _is_early() -> Column:
+    return F.col("sent_at").cast("date") < SECOND_RUN_FROM
+
+
 def _load_csv(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     return intake.load_csv_folder(Warehouse.fresh(spark), _restore_csv(spark, folder, kind), kind)
 

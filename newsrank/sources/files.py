@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 # By default a file stream silently skips a file that is a week older than the newest one seen.
@@ -21,12 +24,24 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def for_arrow(address: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for an address from `qualify`, as a Python task needs them."""
+    # Arrow knows Hadoop's s3a store as s3.
+    return FileSystem.from_uri(quote(address.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
     system, location = resolve(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     system, location = resolve(spark, path)

@@ -7,10 +7,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,11 +99,10 @@ def unpack_texts(archive: DataFrame, number: str, text: str, extension: str) ->
     """
     spark = archive.sparkSession
     folder = scratch_folder(spark)
-    # Arrow knows Hadoop's s3a store as s3.
-    address = quote(files.qualify(spark, folder).replace("s3a://", "s3://", 1), safe=":/@")
+    address = files.qualify(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = FileSystem.from_uri(address)
+        system, base = files.for_arrow(address)
         for batch in batches:
             for name, content in zip(batch["name"], batch["content"], strict=True):
                 unfinished = f"{base}/_{uuid.uuid4().hex}"

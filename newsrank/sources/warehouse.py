@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import logging
 import posixpath
 import re
 import uuid
-from collections.abc import Container, Sequence
+from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from newsrank.sources import files
+from newsrank.sources import files, layers
 from newsrank.sources.scratch import materialize, unused_path
 
 _log = logging.getLogger(__name__)
@@ -29,18 +29,15 @@ _CSV_DIALECT = {
 }
 _GENERATION = "_generation_"
 _COMPLETE = "_complete"
-_BUCKETS = "buckets"
-# Bucket b alternates between the slots 2 b and 2 b + 1.
-_SLOT = "bucket_slot"
 
 
 class Warehouse:
     """Tables under `root`, listed in the catalog as `<database>.<name>`, for one writer at a time.
 
-    A job may stop at any moment, so a write counts only once a marker file follows it. A replaced
-    table alternates between two folders: the live copy is never touched, and can be an input of
-    the next one. An upserted table does the same for each hash bucket of its key. A partitioned
-    table grows by whole partitions that can each be written again.
+    A job may stop at any moment, so a write counts only once a marker file follows it. Every write
+    goes to a folder that the live table does not use, so that table stays readable and can be an
+    input of the next one. An upserted table gains `layers` of changes, and a partitioned table
+    whole partitions that can each be written again.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str = "newsrank"):
@@ -69,57 +66,44 @@ class Warehouse:
         """Whether a table has been written completely at least once."""
         return self.generation(name) > 0
 
-    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
-        """The last complete copy of a table, whichever application wrote it.
+    def read(self, name: str, wanted: DataFrame | None = None) -> DataFrame:
+        """The last complete state of a table, whichever application wrote it.
 
-        Given rows with its key columns, only the buckets `near` them are read of an upserted table.
+        `wanted` holds values of one of the table's key columns; only their rows are then read.
         """
-        generation, folder = self._live(name)
-        if not generation:
+        keys, folders = self._layers(name)
+        if not folders:
             raise FileNotFoundError(f"no table {name} under {self.root}")
-        layout = self._layout(generation, folder)
-        if layout is None:
-            return self.spark.read.parquet(folder)
-        buckets = range(layout["n_buckets"]) if near is None else _buckets_of(near, layout)
-        return self._read_buckets(folder, layout, buckets)
-
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store `rows` as the table, in place of an earlier one, and return the stored rows."""
-        generation = self.generation(name) + 1
-        folder = f"{self.path('tables', name)}/{'odd' if generation % 2 else 'even'}"
-        rows.write.mode("overwrite").parquet(folder)
-        table = self._complete(name, generation, folder)
-        return self.spark.catalog.createTable(table, folder, "parquet", rows.schema)
-
-    def replace_in_buckets(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """`replace` a table by one with a hash bucket of `keys` for each shuffle partition."""
-        n_buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        layout = {"keys": list(keys), "n_buckets": n_buckets, "schema": rows.schema.jsonValue()}
-        return self._write_buckets(name, rows, layout, _buckets_of(rows, layout), kept_slots=[])
-
-    def upsert(
-        self, name: str, changes: DataFrame, keys: Sequence[str], bucket_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Replace the stored rows that have the keys of `changes`, and add the others.
+        stack = [self.spark.read.parquet(folder) for folder in folders]
+        return layers.resolved(stack if wanted is None else layers.narrowed(stack, wanted), keys)
+
+    def replace(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """Store `rows` as the table, in place of an earlier one, and return the stored rows.
 
-        The first upsert lays the table out in buckets of `keys`, or of the part of them named in
-        `bucket_by`. Later ones read and write only the buckets that they change. `changes` is
-        computed once, and upserting the same rows again changes nothing.
+        With `keys` the rows are sorted by them, so that those of a few keys lie in few files.
         """
-        changes, (generation, folder) = materialize(changes), self._live(name)
+        return self._write(name, materialize(rows) if keys else rows, keys, below=[])
 
-        def merged(stored: DataFrame) -> DataFrame:
-            same = [stored[key].eqNullSafe(changes[key]) for key in keys]
-            return stored.join(changes, same, "left_anti").unionByName(changes)
+    def upsert(self, name: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Replace the stored rows that have the keys of `changes`, and add the others.
 
-        layout = self._layout(generation, folder)
-        if layout is None:
-            rows = merged(self.read(name)) if generation else changes
-            return self.replace_in_buckets(name, rows, bucket_by or keys)
-        touched = _buckets_of(changes, layout)
-        kept_slots = [slot for slot in layout["slots"] if slot // 2 not in touched]
-        rows = merged(self._read_buckets(folder, layout, touched))
-        return self._write_buckets(name, rows, layout, touched, kept_slots)
+        The changes, which hold no key twice, become a new layer. It takes in the layers that are
+        due to be merged, and leaves the others alone. `changes` is computed once, and upserting the
+        same rows again changes nothing.
+        """
+        _, folders = self._layers(name)
+        if not folders:
+            return self.replace(name, changes, keys)
+        changes = materialize(self.spark.read.parquet(folders[-1]).limit(0).unionByName(changes))
+        n_settled = layers.n_settled([files.size(self.spark, folder) for folder in folders])
+        due = [self.spark.read.parquet(folder) for folder in folders[n_settled:]]
+        merged = layers.resolved([*due, changes], keys)
+        return self._write(name, merged, keys, below=folders[:n_settled])
+
+    def compact(self, name: str) -> DataFrame:
+        """Merge all layers of a table now, as is worth doing before it is read whole many times."""
+        rows, (keys, folders) = self.read(name), self._layers(name)
+        return self._write(name, rows, keys, below=[]) if len(folders) > 1 else rows
 
     def analyze(self, name: str, columns: Sequence[str] | None = None) -> None:
         """Collect size, row count and the statistics of `columns`, by default all.
@@ -141,12 +125,13 @@ class Warehouse:
 
     def write_note(self, name: str, subject: str, value: object) -> None:
         """Keep a small JSON value with the live copy of a table, until it is next written."""
-        generation, folder = self._live(name)
-        self._write_note(generation, folder, subject, value)
+        self._write_note(self._live(name)[1], subject, value)
 
     def read_note(self, name: str, subject: str) -> Any:
         """What `write_note` has kept, or None."""
-        return self._read_note(*self._live(name), subject)
+        generation, folder = self._live(name)
+        content = files.read_bytes(self.spark, _note_path(folder, subject)) if generation else b""
+        return json.loads(content) if content.endswith(b"\n") else None
 
     def write_partition(self, name: str, column: str, value: object, rows: DataFrame) -> None:
         """Store `rows` as the partition `column=value` of a table, replacing only that one."""
@@ -184,70 +169,52 @@ class Warehouse:
         writes = ((int(marker.rpartition("_")[2]), posixpath.dirname(marker)) for marker in markers)
         return max(writes, default=(0, ""))
 
-    def _complete(self, name: str, generation: int, folder: str) -> str:
-        """Make a write count, and return the table's name, which is then free in the catalog."""
-        table = self.catalog_name(name)
-        files.touch(self.spark, f"{folder}/{_GENERATION}{generation}")
-        _log.info("stored table %s in %s", table, folder)
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :root", {"root": self.root}
-        )
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        return table
-
-    def _write_note(self, generation: int, folder: str, subject: str, value: object) -> None:
-        path = f"{folder}/_{_checked_name(subject)}_{generation % 2}.json"
-        files.write_bytes(self.spark, path, json.dumps({generation: value}).encode() + b"\n")
-
-    def _read_note(self, generation: int, folder: str, subject: str) -> Any:
-        path = f"{folder}/_{_checked_name(subject)}_{generation % 2}.json"
-        content = files.read_bytes(self.spark, path) if generation else b""
-        return json.loads(content).get(str(generation)) if content.endswith(b"\n") else None
-
-    def _layout(self, generation: int, folder: str) -> dict | None:
-        """The keys, bucket count, schema and live slots of an upserted table; None for others."""
-        in_buckets = posixpath.basename(folder) == _BUCKETS
-        return self._read_note(generation, folder, "layout") if in_buckets else None
-
-    def _read_buckets(self, folder: str, layout: dict, buckets: Container[int]) -> DataFrame:
-        paths = [f"{folder}/{_SLOT}={slot}" for slot in layout["slots"] if slot // 2 in buckets]
-        return self.spark.read.schema(StructType.fromJson(layout["schema"])).parquet(*paths)
+    def _layers(self, name: str) -> tuple[list[str], list[str]]:
+        """The keys of a table and the folders of its layers, oldest first."""
+        generation, top = self._live(name)
+        note = self.read_note(name, "layers") or {"keys": [], "below": []}
+        below = [f"{self.path('tables', name)}/{folder}" for folder in note["below"]]
+        return note["keys"], [*below, top] if generation else []
 
-    def _write_buckets(
-        self, name: str, rows: DataFrame, layout: dict, buckets: set[int], kept_slots: list[int]
+    def _write(
+        self, name: str, rows: DataFrame, keys: Sequence[str], below: Sequence[str]
     ) -> DataFrame:
-        """Write the whole content of some buckets into their spare slots, then switch to these."""
-        live = self._live(name)
-        taken = (self._layout(*live) or {}).get("slots", [])
-        in_first_slot = {slot // 2 for slot in taken if slot % 2 == 0} & buckets
-        generation, folder = live[0] + 1, f"{self.path('tables', name)}/{_BUCKETS}"
-        slot = 2 * _bucket(layout) + _bucket(layout).isin(in_first_slot).cast("int")
-        writer = rows.withColumn(_SLOT, slot).hint("rebalance", _SLOT).write.partitionBy(_SLOT)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
-
-        slots = kept_slots + [2 * bucket + (bucket in in_first_slot) for bucket in buckets]
-        self._write_note(generation, folder, "layout", layout | {"slots": slots})
-        table = self._complete(name, generation, folder)
-        columns = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
-        self.spark.sql(
-            f"CREATE TABLE {table} ({columns}) USING parquet"
-            f" PARTITIONED BY ({_SLOT} int) LOCATION :folder",
-            {"folder": folder},
-        )
-        if slots:
-            partitions = " ".join(f"PARTITION ({_SLOT} = {slot})" for slot in slots)
-            self.spark.sql(f"ALTER TABLE {table} ADD {partitions}")
+        """Store `rows` in a spare folder, then make it the layer on top of those `below`."""
+        _, taken = self._layers(name)
+        slots = (f"{self.path('tables', name)}/layer_{number}" for number in itertools.count())
+        folder = next(slot for slot in slots if slot not in taken)
+        in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else rows
+        in_order.write.mode("overwrite").parquet(folder)
+        if keys:
+            note = {"keys": list(keys), "below": list(map(posixpath.basename, below))}
+            self._write_note(folder, "layers", note)
+        files.touch(self.spark, f"{folder}/{_GENERATION}{self.generation(name) + 1}")
+        _log.info("stored table %s in %s", name, folder)
+
+        table = self._free_in_catalog(name)
+        if not below:
+            return self.spark.catalog.createTable(table, folder, "parquet", rows.schema)
+        self.spark.sql(f"CREATE VIEW {table} AS {layers.view_of([*below, folder], keys)}")
         return self.read(name)
 
+    def _write_note(self, folder: str, subject: str, value: object) -> None:
+        content = json.dumps(value).encode() + b"\n"
+        files.write_bytes(self.spark, _note_path(folder, subject), content)
 
-def _bucket(layout: dict) -> Column:
-    schema = StructType.fromJson(layout["schema"])
-    keys = (F.col(key).cast(schema[key].dataType) for key in layout["keys"])
-    return F.pmod(F.xxhash64(*keys), F.lit(layout["n_buckets"])).cast("int")
+    def _free_in_catalog(self, name: str) -> str:
+        """Drop a table's catalog entry, which leaves its files alone, and return its name."""
+        table, catalog = self.catalog_name(name), self.spark.catalog
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :root", {"root": self.root}
+        )
+        if catalog.tableExists(table):
+            kind = "VIEW" if catalog.getTable(table).tableType == "VIEW" else "TABLE"
+            self.spark.sql(f"DROP {kind} {table}")
+        return table
 
 
-def _buckets_of(rows: DataFrame, layout: dict) -> set[int]:
-    return {bucket for (bucket,) in rows.select(_bucket(layout)).distinct().collect()}
+def _note_path(folder: str, subject: str) -> str:
+    return f"{folder}/_{_checked_name(subject)}.json"
 
 
 def _checked_name(name: str) -> str:

@@ -10,7 +10,7 @@ from newsrank import schemas
 from newsrank.config import Settings
 from newsrank.operators.cleaning import TEXT_COLUMNS, with_source_and_date
 from newsrank.operators.merging import merge_versions
-from newsrank.operators.topics import lexicon_matcher, topic_hits, with_article_topic
+from newsrank.operators.topics import lexicon_search, with_article_topic
 from newsrank.plans.updates import NEWS_VERSION, stored_rows
 from newsrank.sources.scratch import materialize
 from newsrank.sources.warehouse import Warehouse
@@ -32,11 +32,10 @@ def count_daily_topics(
     """Keep, per day and topic, the numbers of distinct articles and headlines that hit it."""
     rows = with_source_and_date(news.fillna(settings.null_text, TEXT_COLUMNS))
     dated = rows.dropna(subset=["new_id", "news_date"])
-    hits = topic_hits(dated, lexicon_matcher(lexicon, settings, all_topics=True), "news_date")
+    search = lexicon_search(lexicon, settings, all_topics=True)
+    hits = search.occurrences(dated, "new_id", "news_date")
     # A hit in the title counts towards both numbers, so it stands once for each.
-    counts_towards = F.when(F.size("title_hits") > 0, F.lit([False, True])).when(
-        F.size("body_hits") > 0, F.lit([False])
-    )
+    counts_towards = F.when(F.col("in_title"), F.lit([False, True])).otherwise(F.lit([False]))
     key = ["news_date", "topic"]
     daily = (
         hits.select(*key, "new_id", F.explode(counts_towards).alias("headlines"))
@@ -66,7 +65,7 @@ def track_recrawl_topics(
     The stream itself has no state. Each batch is merged with the stored versions and fetch times
     of its own articles, so versions of the same instant are compared as in the batch jobs.
     """
-    matcher = lexicon_matcher(lexicon, settings)
+    search = lexicon_search(lexicon, settings)
 
     def store_batch(batch: DataFrame, number: int) -> None:
         batch = batch.select(schemas.RECRAWLS.names)
@@ -76,11 +75,11 @@ def track_recrawl_topics(
         latest = materialize(merge_versions(stored, batch, "new_id", NEWS_VERSION).drop("outcome"))
         fetch = ["new_id", "fetched_at"]
         warehouse.upsert(RECRAWL_VERSIONS, latest, ["new_id"])
-        warehouse.upsert(RECRAWL_FETCHES, batch.select(fetch).distinct(), fetch, ["new_id"])
+        warehouse.upsert(RECRAWL_FETCHES, batch.select(fetch).distinct(), fetch)
 
         fetches = stored_rows(warehouse, RECRAWL_FETCHES, latest, "new_id").groupBy("new_id")
         readable = latest.fillna(settings.null_text, TEXT_COLUMNS)
-        topical = with_article_topic(readable, matcher, settings)
+        topical = with_article_topic(readable, search, settings)
         current = topical.select(*fetch, "categoria_2").join(
             fetches.agg(F.count("*").alias("n_fetches")), "new_id"
         )

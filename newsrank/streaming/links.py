@@ -18,7 +18,7 @@ from newsrank.operators.counting import count_mentions, count_table_columns
 from newsrank.operators.ranking import best_per_client
 from newsrank.operators.signals import signal_inputs
 from newsrank.operators.skew import having_key, lacking_key, lookup
-from newsrank.operators.topics import lexicon_matcher, topic_count_columns, with_topic_counts
+from newsrank.operators.topics import lexicon_search, topic_count_columns
 from newsrank.plans.stages import score_links
 from newsrank.plans.updates import stored_rows
 from newsrank.schemas import LINK_KEY, Inputs
@@ -59,7 +59,8 @@ def track_top_recommendations(
 
     def store_batch(links: DataFrame, number: int) -> None:
         facts = classify_batch(links).select(signal_inputs(settings))
-        all_facts = warehouse.upsert(LIVE_LINK_FACTS, facts, LINK_KEY)
+        warehouse.write_partition(LIVE_LINK_FACTS, BATCH, number, facts)
+        all_facts = warehouse.read_partitions(LIVE_LINK_FACTS)
         best = best_per_client(score_links(all_facts, settings))
         warehouse.replace(LIVE_TOP, best.select(*LINK_KEY, "categoria", "score1", "recomendacion"))
 
@@ -90,7 +91,7 @@ def match_late_articles(
             waiting = stored_rows(warehouse, UNMATCHED_ARRIVALS, touched, "new_id")
             pooled = touched.unionByName(waiting).groupBy(LINK_KEY)
             touched = materialize(pooled.agg(earliest.alias("fetched_at")))
-        warehouse.upsert(UNMATCHED_ARRIVALS, touched, LINK_KEY, bucket_by=["new_id"])
+        warehouse.upsert(UNMATCHED_ARRIVALS, touched, ["new_id", "nit"])
         fetches = touched.groupBy("new_id").agg(earliest.alias("first_fetched_at")).dropna()
         matches = lookup(distinct_links(touched), fetches, "new_id")
         warehouse.upsert(LATE_MATCHES, matches.select(*LINK_KEY, "first_fetched_at"), LINK_KEY)
@@ -103,15 +104,16 @@ def _batch_classifier(
 ) -> Callable[[DataFrame], DataFrame]:
     """Store the articles, cleaned and with their topics counted, unless an earlier start has.
 
-    The function that is returned classifies some links, and reads only their articles' buckets.
+    The function that is returned classifies some links, and reads only their articles' files.
     """
-    table, matcher = f"{job}_articles", lexicon_matcher(inputs.lexicon, settings)
-    rules = matcher.terms, matcher.endings, topic_count_columns(settings), settings.null_text
+    table = f"{job}_articles"
+    (terms,) = inputs.lexicon.agg(F.bit_xor(F.xxhash64("topic", "terms"))).first()
+    rules = terms, settings.plurals, topic_count_columns(settings), settings.null_text
     edition = repr((_files_of(inputs.news), rules))
     if warehouse.read_note(table, "edition") != edition:
         articles = clean_articles(inputs.news, settings.null_text)
-        counted = with_topic_counts(articles, matcher, settings)
-        warehouse.replace_in_buckets(table, counted, ["new_id"])
+        counted = lexicon_search(inputs.lexicon, settings).with_counts(articles, settings.topics)
+        warehouse.replace(table, counted, ["new_id"])
         warehouse.write_note(table, "edition", edition)
 
     def classify_batch(links: DataFrame) -> DataFrame:

@@ -89,6 +89,7 @@ def test_merges_and_streams_resume_in_their_warehouse(spark, awkward, output):
     for _ in range(2):
         main(["merge", "links", "--tables", awkward, *output])
         main(["stream", "daily_topics", "--files-per-batch", "1", "--tables", awkward, *output])
+    main(["compact", "daily_topics", "quarantine", *output])
     warehouse = Warehouse(spark, output[1])
     links = rows_of(warehouse.read_partitions("links").select("nit", "new_id", "file_id"))
     assert_same_rows(links, stated_rows(awkward, "append_link_batches"))

@@ -1,11 +1,15 @@
 """What the batch jobs store, and that running them again or after a stop changes nothing."""
 
+import operator
+from contextlib import suppress
+from dataclasses import replace
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from newsrank import read_inputs, schemas
+from newsrank import Inputs, Warehouse, read_inputs, schemas
 from newsrank.plans import backfill, intake, model, recurring, updates
 from newsrank.plans.stages import link_facts
 from newsrank.queries import SETTINGS
@@ -16,16 +20,45 @@ from tests.support import (
     assert_same_rows,
     frame,
     rows_of,
+    sample_folder,
+    share_written,
     stated_rows,
     stopping_at,
+    stopping_once_at_each_write,
+    stored_files,
     write_tables,
 )
 
+DELIVERABLES = (model.CATEGORIZATION, model.RECOMMENDATION)
+MODEL_TABLES = (
+    *(model.COUNTS, model.CLASSIFIED, model.CATEGORIZATION),
+    *(model.SIGNALS, model.RANKED, model.RECOMMENDATION),
+)
+
 
 def assert_as_stated(result, folder, name, columns="*"):
     assert_same_rows(rows_of(result), stated_rows(folder, name, columns))
 
 
+def assert_as_if_rebuilt(warehouse, settings):
+    """Compare the tables and exports of a recurring run with those built anew from its inputs."""
+    companies, news, lexicon = map(
+        warehouse.read, (updates.COMPANY_TABLE, updates.NEWS_TABLE, recurring.LEXICON_TABLE)
+    )
+    links, anew = warehouse.read_partitions(intake.LINK_TABLE), Warehouse.fresh(warehouse.spark)
+    model.publish_counts(anew, Inputs(companies, news, links, lexicon), settings)
+    model.rebuild_model(anew, settings)
+
+    def content(table):
+        return table.toArrow().sort_by([(key, "ascending") for key in LINK_KEY])
+
+    for name in MODEL_TABLES:
+        assert content(warehouse.read(name)) == content(anew.read(name)), name
+    for name in DELIVERABLES:
+        exports = (place.read_export(name, anew.read(name).schema) for place in (warehouse, anew))
+        assert operator.eq(*map(content, exports)), name
+
+
 def test_a_restarted_rebuild_stores_analyzes_and_exports_every_stage(spark, warehouse, awkward):
     model.publish_counts(warehouse, read_inputs(spark, awkward), SETTINGS, "conteo")
     with pytest.raises(Stopped), stopping_at(model.SIGNALS):
@@ -55,11 +88,30 @@ def test_rebuild_refuses_a_count_table_without_a_required_column(spark, warehous
 def test_no_link_file_is_appended_twice(spark, warehouse, awkward):
     links, files = (read_table(spark, awkward, name) for name in ("company_news", "csv_files"))
     intake.append_link_files(warehouse, links, files.where("file_id < 7"))
-    with pytest.raises(Stopped), stopping_at(intake.LINK_TABLE):
-        intake.append_link_files(warehouse, links, files)
+    for table in (intake.LINK_LEDGER, intake.LINK_TABLE):
+        with pytest.raises(Stopped), stopping_at(table):
+            intake.append_link_files(warehouse, links, files)
+    intake.append_link_files(warehouse, links, files.where("file_id = 8"))
     for _ in range(2):
         stored = intake.append_link_files(warehouse, links, files)
         assert_as_stated(stored, awkward, "append_link_batches")
+    per_file = stored.dropna(subset="file_id").groupBy("file_id").count()
+    assert rows_of(intake.appended_files(warehouse).drop("batch")) == rows_of(per_file)
+
+
+def test_an_append_reads_none_of_the_stored_links(spark, warehouse):
+    texts = [(number, "links", None, "nit,new_id\n" + "1,a\n" * number) for number in (1, 2)]
+    files, initial = frame(spark, texts, schemas.CSV_FILES), frame(spark, [(9, "z")], schemas.LINKS)
+    intake.append_link_files(warehouse, initial, files.where("file_id = 1"))
+    # All but the footers is spoilt on purpose, so reading a stored link would fail.
+    for file, size in stored_files(warehouse, intake.LINK_TABLE).items():
+        footer = file.read_bytes()[-8 - pq.read_metadata(file).serialized_size :]
+        file.write_bytes(b"PAR1".ljust(size - len(footer), b"?") + footer)
+        file.with_name(f".{file.name}.crc").write_bytes(b"")
+    stored = intake.append_link_files(warehouse, initial, files)
+    assert rows_of(intake.appended_files(warehouse)) == [(1, 1, 1), (2, 2, 2)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        stored.collect()
 
 
 def test_recrawls_merge_to_the_same_articles_in_any_order(spark, warehouse, awkward):
@@ -158,6 +210,55 @@ def test_a_restarted_recurring_run_recounts_only_affected_links(spark, warehouse
     assert rows_of(warehouse.read(intake.QUARANTINE).select("raw")) == [("bad",)]
 
 
+def test_a_stop_at_any_write_of_a_recurring_run_ends_as_a_full_rebuild(spark, warehouse, awkward):
+    recurring.set_up(warehouse, read_inputs(spark, awkward), SETTINGS)
+    files = read_table(spark, awkward, "csv_files")
+    with stopping_once_at_each_write() as stops:
+        while True:
+            with suppress(Stopped):
+                recurring.apply_deliveries(files, warehouse, SETTINGS)
+                break
+    assert set(stops) == {
+        *(intake.QUARANTINE, intake.LINK_LEDGER, intake.LINK_TABLE, recurring.APPLIED_FILES),
+        *(updates.COMPANY_TABLE, updates.NEWS_TABLE, *MODEL_TABLES),
+        *(f"{name}.csv" for name in DELIVERABLES),
+    }
+    links = warehouse.read_partitions(intake.LINK_TABLE).drop("batch")
+    companies = warehouse.read(updates.COMPANY_TABLE).select(*schemas.COMPANIES.names, "file_id")
+    categorized = warehouse.read(model.CATEGORIZATION)
+    assert_as_stated(links, awkward, "append_link_batches")
+    assert_as_stated(companies, awkward, "upsert_companies", "* EXCLUDE (outcome)")
+    assert_as_stated(categorized, awkward, "apply_deliveries", "* EXCLUDE (recomendacion, outcome)")
+    assert_as_stated(warehouse.read(intake.QUARANTINE), awkward, "delivery_quarantine")
+    assert_as_if_rebuilt(warehouse, SETTINGS)
+
+
+def test_a_small_delivery_writes_little_and_a_new_team_relabels_all(spark, warehouse):
+    inputs = read_inputs(spark, sample_folder("sf0.1"))
+    recurring.set_up(warehouse, inputs, SETTINGS)
+    # One article in a thousand, spread over all ids: a smaller version of it, and a new one.
+    ids = sorted(new_id for (new_id,) in inputs.news.select("new_id").dropna().collect())[::2_000]
+    ids += [f"{new_id}b" for new_id in ids]
+    nit, name = inputs.companies.select("nit", "nombre").dropna().first()
+    texts = {
+        "news": [",".join(schemas.NEWS.names), *(f"{new_id},!,,,Ley,{name}" for new_id in ids)],
+        "links": ["nit,new_id", *(f"{nit},{new_id}" for new_id in ids)],
+    }
+    rows = [(n, kind, datetime(2022, 8, 3), "\n".join(texts[kind])) for n, kind in enumerate(texts)]
+    files = frame(spark, rows, schemas.CSV_FILES)
+
+    grown = (updates.NEWS_TABLE, intake.LINK_TABLE, *MODEL_TABLES[:3])
+    before = {name: stored_files(warehouse, name) for name in grown}
+    recurring.apply_deliveries(files, warehouse, SETTINGS)
+    for name in grown:
+        assert 0 < share_written(before[name], stored_files(warehouse, name)) < 0.02, name
+    assert warehouse.read(updates.NEWS_TABLE).where("news_url_absolute = '!'").count() == len(ids)
+    assert_as_if_rebuilt(warehouse, SETTINGS)
+
+    tables = recurring.apply_deliveries(files, warehouse, replace(SETTINGS, team="otro"))
+    assert rows_of(tables[model.CATEGORIZATION].select("nombre_equipo").distinct()) == [("otro",)]
+
+
 def test_backfilling_one_date_again_replaces_only_that_date(spark, warehouse, awkward):
     facts = link_facts(read_inputs(spark, awkward), SETTINGS)
     first, second = date(2022, 8, 1), date(2022, 8, 8)

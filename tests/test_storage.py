@@ -1,17 +1,28 @@
 """The warehouse and the scratch folder."""
 
 import csv
+import posixpath
+import random
 from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from newsrank import Warehouse, read_inputs
 from newsrank.sources.scratch import materialize, scratch_scope, shared_folder
-from tests.support import Stopped, frame, rows_of, stopping_at
+from tests.support import (
+    Stopped,
+    frame,
+    in_order,
+    rows_of,
+    session_settings,
+    share_written,
+    stopping_at,
+    stored_files,
+)
 
 
 def failing_rows(spark):
@@ -49,23 +60,69 @@ def test_upsert_replaces_and_adds_by_key(spark, warehouse):
     assert rows_of(stored) == [(1, "a"), (2, "c"), (3, "d")]
 
 
-def test_a_one_row_change_leaves_the_other_buckets_untouched(spark, warehouse):
-    def files_of(table):
-        paths = (Path(unquote(urlparse(address).path)) for address in table.inputFiles())
-        return {(path, path.stat().st_mtime_ns) for path in paths}
+def numbered_rows(spark, *bounds, edition=0):
+    return spark.range(*bounds).withColumn("value", F.md5(F.concat_ws(" ", "id", F.lit(edition))))
 
-    rows = spark.range(200).withColumn("value", F.lit(0))
-    before = files_of(warehouse.upsert("numbers", rows, ["id"]))
-    change = rows.where("id = 7").withColumn("value", F.lit(1))
+
+def test_scattered_changes_to_a_large_table_write_only_themselves(spark, warehouse):
+    warehouse.upsert("numbers", numbered_rows(spark, 1_000_000), ["id"])
+    before, changes = stored_files(warehouse, "numbers"), numbered_rows(spark, 0, 1_001_000, 1_001)
+    changes = changes.withColumn("value", F.lit("changed"))
     with pytest.raises(Stopped), stopping_at("numbers"):
-        warehouse.upsert("numbers", change, ["id"])
-    assert files_of(warehouse.read("numbers")) == before
-
-    after = files_of(warehouse.upsert("numbers", change, ["id"]))
-    assert (len(after), len(after & before)) == (8, 7)
-    assert files_of(warehouse.read("numbers", near=change)) == after - before
-    by_sql = spark.table(warehouse.catalog_name("numbers")).groupBy("value").count()
-    assert rows_of(by_sql) == [(0, 199), (1, 1)]
+        warehouse.upsert("numbers", changes, ["id"])
+    assert warehouse.read("numbers").where("value = 'changed'").isEmpty()
+
+    stored = warehouse.upsert("numbers", changes, ["id"])
+    after = stored_files(warehouse, "numbers")
+    assert before.items() <= after.items() and share_written(before, after) < 0.005
+    for table in (stored, spark.table(warehouse.catalog_name("numbers"))):
+        changed = table.groupBy(F.col("value") == "changed").count()
+        assert rows_of(changed) == [(False, 999_000), (True, 1_000)]
+
+
+def test_many_upserts_equal_a_dictionary_and_keep_few_layers(spark, warehouse):
+    dice, schema = random.Random(2), "a int, b string, value string"
+    expected = {(a, b): str(dice.random()) for a in (None, *range(999)) for b in (None, "x")}
+    rows = frame(spark, [(*key, text) for key, text in expected.items()], schema)
+    warehouse.replace("pairs", rows)
+    n_layers = []
+    for _ in range(12):
+        keys = [(a, dice.choice([None, "x"])) for a in (None, *dice.sample(range(1_200), 120))]
+        changes = {key: str(dice.random()) for key in keys}
+        expected |= changes
+        rows = frame(spark, [(*key, text) for key, text in changes.items()], schema)
+        stored = warehouse.upsert("pairs", rows.select("value", "b", "a"), ["a", "b"])
+        n_layers.append(len({posixpath.dirname(file) for file in stored.inputFiles()}))
+    assert 1 in n_layers[3:] and 3 <= max(n_layers) <= 5
+
+    wanted = in_order((*key, text) for key, text in expected.items())
+    assert rows_of(stored) == rows_of(spark.table(warehouse.catalog_name("pairs"))) == wanted
+    assert rows_of(Warehouse(spark, warehouse.root, "other").read("pairs")) == wanted
+    compacted = warehouse.compact("pairs")
+    assert rows_of(compacted) == wanted and len(compacted.inputFiles()) == 1
+
+
+def test_wanted_keys_are_read_from_their_own_files_alone(spark, warehouse):
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "100"}):
+        warehouse.upsert("numbers", numbered_rows(spark, 0, 4_000, 2), ["id"])
+    warehouse.upsert("numbers", numbered_rows(spark, 10, 11, edition=1), ["id"])
+    absent = [(key,) for key in range(1, 4_000, 2)]
+    found = warehouse.read("numbers", frame(spark, [(10,), (3_000,), (None,), *absent], "id long"))
+    expected = numbered_rows(spark, 10, 11, edition=1).union(numbered_rows(spark, 3_000, 3_001))
+
+    # The other files are spoilt on purpose, so reading one of them would fail.
+    files = stored_files(warehouse, "numbers")
+    ids = {file: pq.read_table(file)["id"].to_pylist() for file in files}
+    others = [file for file in files if {10, 3_000}.isdisjoint(ids[file])]
+    for file in others:
+        file.write_bytes(b"?" * files[file])
+    assert len(others) == 18 and rows_of(found) == rows_of(expected)
+
+
+def test_changes_with_other_columns_are_refused(spark, warehouse):
+    warehouse.upsert("numbers", numbered_rows(spark, 3), ["id"])
+    with pytest.raises(PySparkException, match="value"):
+        warehouse.upsert("numbers", spark.range(3), ["id"])
 
 
 def test_statistics_outlive_the_catalog_but_not_the_rows(spark, warehouse):
