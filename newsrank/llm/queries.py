@@ -7,17 +7,20 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsrank.llm import piece_encoding, warc
+from newsrank.llm import lexical_search, piece_encoding, token_store, warc
 from newsrank.llm.decontamination import contamination
 from newsrank.llm.embedding_dedup import near_duplicate_vectors
 from newsrank.llm.languages import fit_languages, with_languages
 from newsrank.llm.licenses import with_licenses
 from newsrank.llm.line_templates import drop_template_lines
 from newsrank.llm.simhash import near_duplicate_groups
+from newsrank.llm.token_encoding import read_tokenizer
 from newsrank.llm.toxicity import fit_toxicity, with_toxicity
 from newsrank.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from newsrank.llm.vector_codes import fit_codebooks, with_codes
+from newsrank.operators.skew import lookup
 from newsrank.session import tune
-from newsrank.sources.scratch import scratch_folder
+from newsrank.sources.scratch import materialize, scratch_folder
 
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
@@ -115,6 +118,36 @@ def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     return drop_template_lines(docs)
 
 
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, by BM25."""
+    docs, items = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return lexical_search.search(lexical_search.index_documents(docs), items, k=20)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as a code of eight bytes, with its error and that of all with its label."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    codebooks = fit_codebooks(embeddings, n_parts=8, n_entries=16, rounds=6, scale=4096)
+    # In an array, a null label is a key like any other.
+    label = F.array("label").alias("label")
+    coded = materialize(with_codes(embeddings, codebooks).select("vec_id", label, "code", "error"))
+    per_label = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    return lookup(coded, per_label, "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all documents as compressed token ids, and describe each as it is read back."""
+    docs = read_corpus_table(spark, folder, "documents")
+    store = token_store.write_tokens(docs, scratch_folder(spark), read_tokenizer())
+    return token_store.read_documents(store).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 QUERIES = (
     url_verdicts,
     language_mixtures,
@@ -126,6 +159,9 @@ QUERIES = (
     warc_round_trip,
     embedding_groups,
     texts_without_boilerplate,
+    best_documents,
+    embedding_codes,
+    token_round_trip,
 )
 
 

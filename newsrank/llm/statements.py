@@ -66,3 +66,34 @@ SELECT doc_id, count(item) > 0 AS contaminated
 FROM texts LEFT JOIN items ON contains(words, item)
 GROUP BY doc_id
 """
+
+BEST_DOCUMENTS = r"""
+WITH words AS MATERIALIZED (
+    SELECT is_item, id,
+           unnest(regexp_extract_all(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL
+          SELECT true, item_id, text FROM benchmark)
+), postings AS MATERIALIZED (
+    SELECT id AS doc_id, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df,
+           sum(count(*)) OVER (PARTITION BY id)::BIGINT AS n
+    FROM words WHERE NOT is_item GROUP BY id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_documents, sum(tf)::BIGINT AS n_terms FROM postings
+), scores AS (
+    SELECT id AS item_id, doc_id,
+           sum(floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * n * n_documents // n_terms)))
+           )::BIGINT AS score
+    FROM words JOIN postings USING (term), corpus
+    WHERE is_item
+    GROUP BY id, doc_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 20
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from newsrank.functions.arrays import ranges, scramble
+from newsrank.functions.arrays import offsets_of, ranges, scramble
+from newsrank.operators.batches import PIECE_BYTES
 
 
 def byte_class(belongs: Callable[[bytes], bool]) -> bytes:
@@ -41,6 +42,24 @@ def end_to_end(texts: pa.Array, before: str, after: str) -> tuple[bytes, np.ndar
     return data[: offsets[-1]].to_pybytes(), offsets
 
 
+def spaced_words(texts: pa.Array, spacing: bytes) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """The words of texts in portions of about a megabyte, each with how many belong to each text.
+
+    `spacing` is a table for `bytes.translate` that turns every byte between words into a space.
+    """
+    data, offsets = end_to_end(texts, "", " ")
+    data, begin = data.translate(spacing), 0
+    while begin < len(data):
+        end = data.index(b" ", min(begin + PIECE_BYTES, len(data) - 1)) + 1
+        portion = data[begin:end]
+        edges = np.flatnonzero(np.diff(np.frombuffer(portion, np.uint8) != 32, prepend=False))
+        starts, ends = edges[::2], edges[1::2]
+        buffers = offsets_of(ends - starts).astype(np.int32), portion.translate(None, b" ")
+        words = pa.StringArray.from_buffers(len(starts), *map(pa.py_buffer, buffers))
+        yield np.diff(np.searchsorted(starts, offsets - begin)), words
+        begin = end
+
+
 def sliding(data: bytes | np.ndarray, width: int) -> np.ndarray:
     """A view with the `width` bytes from each position on as one little-endian integer."""
     return np.ndarray(max(len(data) - width + 1, 0), f"<u{width}", data, strides=(1,))

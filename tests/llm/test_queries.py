@@ -18,6 +18,7 @@ STATED = {
     queries.warc_round_trip: statements.WARC_RECORDS,
     queries.embedding_groups: statements.EMBEDDING_GROUPS,
     queries.benchmark_contamination: statements.VERBATIM_CONTAMINATION,
+    queries.best_documents: statements.BEST_DOCUMENTS,
 }
 MEASURED = (queries.language_mixtures, queries.toxicity_scores, queries.piece_ids)
 
@@ -84,7 +85,7 @@ def test_empty_tables_give_empty_results(spark, sample, tmp_path):
         schema = pq.read_schema(f"{sample}/{name}.parquet")
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
     empty = run_together(spark, dict.fromkeys(queries.QUERIES, str(tmp_path)))
-    assert [table.num_rows for table in empty.values()] == [0] * 10
+    assert [table.num_rows for table in empty.values()] == [0] * 13
 
 
 def test_the_command_line_saves_a_result(spark, sample, tmp_path):
