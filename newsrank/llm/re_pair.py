@@ -12,7 +12,7 @@ from functools import cached_property
 
 import numpy as np
 
-from newsrank.functions.arrays import offsets_of, run_offsets
+from newsrank.functions.arrays import offsets_of, ranges, run_offsets
 
 # Two symbols and a position are sorted as one 64-bit number, which bounds both.
 MAX_LENGTH = 1 << 20
@@ -22,6 +22,7 @@ _SYMBOL_BITS, _POSITION_BITS = 22, 20
 # A rule takes the room of about three symbols, so a pair must occur more often to be worth one.
 MIN_COUNT = 4
 _COUNT_FACTOR = 64
+_TOO_RARE, _NOT_YET = 0, 1
 
 
 @dataclass(frozen=True)
@@ -74,62 +75,61 @@ def compress(ids: np.ndarray) -> tuple[Grammar, np.ndarray]:
     # A pair never gets more frequent, so one that is too rare is not counted again.
     is_live = np.ones(len(symbols), bool)
     while len(live := np.flatnonzero(is_live[:-1])):
-        places, pairs, counts = _count_pairs(symbols, live)
-        is_live[places[(counts < MIN_COUNT)[pairs]]] = False
-        places, rules, first_uses = _choose(len(symbols), places, pairs, counts)
+        ranks = _rank_pairs(symbols, live)
+        places, rules, examples = _choose(ranks)
         if not len(places):
             break
-        lefts.append(symbols[first_uses])
-        rights.append(symbols[first_uses + 1])
+        lefts.append(symbols[examples])
+        rights.append(symbols[examples + 1])
         symbols[places] = len(lengths) + rules
         lengths = np.concatenate([lengths, lengths[lefts[-1]] + lengths[rights[-1]]])
-        is_live[places] = is_live[places - 1] = True
-        stays = np.ones(len(symbols), bool)
-        stays[places + 1] = False
+        is_live, stays = ranks != _TOO_RARE, np.ones(len(symbols), bool)
+        is_live[places - 1], stays[places + 1] = True, False
         staying = np.flatnonzero(stays)
-        symbols, is_live = symbols[staying], is_live[staying]
+        symbols, is_live = symbols.take(staying), is_live.take(staying)
     rules = np.concatenate(lefts), np.concatenate(rights), lengths[n_terminals:]
     return Grammar(n_terminals, *rules), symbols
 
 
-def _count_pairs(symbols: np.ndarray, live: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The places in `live` ordered by their pair, the number of each one's pair, and its count."""
-    keys = symbols[live].astype(np.int64) << _SYMBOL_BITS
-    keys |= symbols[live + 1]
+def _rank_pairs(symbols: np.ndarray, live: np.ndarray) -> np.ndarray:
+    """For each place, the rank of the pair that begins there; a more frequent pair ranks higher."""
+    keys = symbols.take(live).astype(np.int64)
+    keys <<= _SYMBOL_BITS
+    keys |= symbols[1:].take(live)
     keys <<= _POSITION_BITS
     keys |= live
     keys.sort()
     counts = np.diff(run_offsets(keys >> _POSITION_BITS))
-    return keys & (MAX_LENGTH - 1), np.repeat(np.arange(len(counts)), counts), counts
+
+    due = np.flatnonzero(counts >= max(MIN_COUNT, counts.max() // _COUNT_FACTOR))
+    # Equal counts are put in a scattered order, or a rising run of ids would lose one pair a pass.
+    by_count = due[np.argsort((counts[due] << _POSITION_BITS) | (due * 0x9E377 % MAX_LENGTH))]
+    of_pair = np.where(counts >= MIN_COUNT, np.int32(_NOT_YET), np.int32(_TOO_RARE))
+    of_pair[by_count] = _NOT_YET + 1 + np.arange(len(due))
+    ranks = np.full(len(symbols), _TOO_RARE, np.int32)
+    keys &= MAX_LENGTH - 1
+    ranks[keys] = np.repeat(of_pair, counts)
+    return ranks
 
 
-def _choose(
-    length: int, places: np.ndarray, pairs: np.ndarray, counts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _choose(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The places to replace in this pass, the new rule of each, and one place for each rule.
 
     Of two pairs that overlap the more frequent is replaced, and in a run of one symbol every other
     pair. A pair that keeps too few places waits for a later pass.
     """
-    is_due = counts >= max(MIN_COUNT, counts.max() // _COUNT_FACTOR)
-    due = np.flatnonzero(is_due[pairs])
-    places, pairs = places[due], pairs[due]
-    # Equal counts are put in a scattered order, or a rising run of ids would lose one pair a pass.
-    lots = np.arange(len(counts)) * 0x9E377 % MAX_LENGTH
-    own = ((counts << _POSITION_BITS) | lots)[pairs]
-    priorities = np.zeros(length, np.int64)
-    priorities[places] = own
-    before, after = priorities[places - 1], priorities[places + 1]
-    wins = (own >= before) & (own >= after)
-
-    repeats = np.flatnonzero(own == before)
-    runs = run_offsets(repeats - np.arange(len(repeats)))
-    depths = np.arange(len(repeats)) - np.repeat(runs[:-1], np.diff(runs))
+    wins = ranks > _NOT_YET
+    repeats = 1 + np.flatnonzero(wins[1:] & (ranks[1:] == ranks[:-1]))
+    depths = ranges(0, np.diff(run_offsets(repeats - np.arange(len(repeats)))))
     wins[repeats[depths % 2 == 0]] = False
-
-    won = np.flatnonzero(wins)
-    uses = run_offsets(pairs[won])
-    n_uses = np.diff(uses)
-    is_worth = n_uses >= MIN_COUNT
-    rules = np.repeat(np.arange(np.count_nonzero(is_worth)), n_uses[is_worth])
-    return places[won[np.repeat(is_worth, n_uses)]], rules, places[won[uses[:-1][is_worth]]]
+    wins[1:] &= ranks[1:] >= ranks[:-1]
+    wins[:-1] &= ranks[:-1] >= ranks[1:]
+
+    places = np.flatnonzero(wins)
+    winners = ranks.take(places).astype(np.intp)
+    is_worth = np.bincount(winners) >= MIN_COUNT
+    kept = np.flatnonzero(is_worth.take(winners))
+    places, rules = places.take(kept), (np.cumsum(is_worth) - 1).take(winners.take(kept))
+    examples = np.empty(np.count_nonzero(is_worth), np.intp)
+    examples[rules] = places
+    return places, rules, examples

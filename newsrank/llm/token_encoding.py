@@ -5,24 +5,22 @@ from __future__ import annotations
 import json
 import os
 import re
-import string
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from newsrank.functions.arrays import offsets_of
-from newsrank.llm.words import spaced_words
+from newsrank.llm.words import hash_spans, spaced_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# A worker forgets the words that it has encoded once they take about so much memory.
-REMEMBERED_BYTES = 160 << 20
-_ENTRY_BYTES = 130
+# A worker remembers up to so many words, in about 70 bytes each, and then begins anew.
+REMEMBERED_WORDS = 1 << 21
 
 # The steps of a tokenizer that lower-cases text and cuts it into runs of letters, single digits and
 # runs of other signs. None of them looks across white space.
@@ -38,6 +36,14 @@ _WORD_SPLITTERS = [
 ]
 _SPACING = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
+# Latin and Cyrillic letters, of which those steps change nothing but the case, and closing marks.
+_LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-įı-žЀ-џ", ".,:;!?"
+# The byte-level step writes each byte as a character: itself, or if that is invisible a later one.
+_INVISIBLE_BYTES = [*range(33), *range(127, 161), 173]
+_STAND_INS = [
+    256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)
+]
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The text of a tokenizer file; by default that of `DEFAULT_TOKENIZER` in `TOKENIZER_DIR`."""
@@ -51,7 +57,7 @@ def encode(texts: pa.Array, tokenizer: str) -> Iterator[tuple[np.ndarray, np.nda
     A null text is empty, and no special tokens are added. A tokenizer that works word by word gets
     only the words that are new to this worker. Any other gets the texts whole.
     """
-    loaded, word_ids = _load(tokenizer)
+    loaded, word_ids = _load(tokenizer, REMEMBERED_WORDS)
     if word_ids is None:
         encodings = loaded.encode_batch_fast(texts.fill_null("").to_pylist(), False, False)
         ids = [np.array(encoding.ids, np.uint32) for encoding in encodings]
@@ -59,39 +65,85 @@ def encode(texts: pa.Array, tokenizer: str) -> Iterator[tuple[np.ndarray, np.nda
         return
     for n_words, words in spaced_words(texts, _SPACING):
         distinct = words.dictionary_encode()
-        known = map(word_ids.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False))
-        _, ends, data = pa.array(list(known), pa.binary()).take(distinct.indices).buffers()
-        offsets = np.frombuffer(ends, np.int32)[offsets_of(n_words)] // 4
-        yield np.diff(offsets), np.frombuffer(data, np.uint32, offsets[-1])
+        ids = word_ids.of(distinct.dictionary).take(distinct.indices)
+        yield np.diff(ids.offsets.to_numpy()[offsets_of(n_words)]), ids.values.to_numpy()
+
+
+class _WordIds:
+    """A cache of words and their ids in flat arrays. A word's hash tells the one entry to try."""
+
+    def __init__(self, tokenizer: Tokenizer, capacity: int):
+        self._tokenizer, self._size = tokenizer, 1
+        self._entries = np.zeros(4 * capacity, np.int32)
+        self._text_ends, self._id_ends = np.zeros((2, capacity + 2), np.int32)
+        self._text, self._ids = np.zeros(20 * capacity, np.uint8), np.zeros(7 * capacity, np.uint32)
+
+    def of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. 'Cat,' is looked up as 'cat' and ',', as the tokenizer cuts it."""
+        is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]?$")
+        letters = pc.ascii_rtrim(words, _MARKS)
+        has_mark = pc.and_(is_plain, pc.not_equal(letters, words))
+        heads = pc.if_else(is_plain, pc.utf8_lower(letters), words)
+        marks = pc.if_else(has_mark, pc.utf8_slice_codeunits(words, -1), "")
+        parts = pa.concat_arrays([heads, marks]).dictionary_encode()
+        in_turn = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        ids = self._look_up(parts.dictionary).take(in_turn)
+        return pa.ListArray.from_arrays(ids.offsets.to_numpy()[::2], ids.values)
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        text, ends = _flat(words)
+        hashes = hash_spans(text.tobytes() + bytes(8), ends[:-1], np.diff(ends))
+        slots = (hashes % len(self._entries)).view(np.int64)
+        entries = self._entries[slots]
+        buffers = map(pa.py_buffer, (self._text_ends, self._text))
+        held = pa.StringArray.from_buffers(self._size, *buffers).take(entries)
+        known = pa.ListArray.from_arrays(self._id_ends[: self._size + 1], self._ids).take(entries)
+
+        new, places = np.flatnonzero(pc.not_equal(held, words)), np.arange(len(words))
+        learned = self._encode(words.take(new))
+        self._remember(slots[new], words.take(new), learned)
+        places[new] = len(words) + np.arange(len(new))
+        return pa.concat_arrays([known, learned]).take(places)
+
+    def _encode(self, words: pa.Array) -> pa.ListArray:
+        """Lower-case letters go straight to the model, and other words through all the steps."""
+        merge, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        are_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+$")
+        for word, is_plain in zip(words.to_numpy(False), are_plain.to_numpy(False), strict=True):
+            if is_plain:
+                ids += [token.id for token in merge(word if word.isascii() else _byte_level(word))]
+            else:
+                ids += self._tokenizer.encode(word, add_special_tokens=False).ids
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(np.array(ends, np.int32), np.array(ids, np.uint32))
 
+    def _remember(self, slots: np.ndarray, words: pa.Array, ids: pa.ListArray) -> None:
+        first, stop = self._size, self._size + len(words)
+        additions = (
+            (self._text, self._text_ends, *_flat(words)),
+            (self._ids, self._id_ends, ids.values.to_numpy(), ids.offsets.to_numpy()),
+        )
+        for pool, pool_ends, values, ends in additions:
+            used = pool_ends[first]
+            if stop >= len(pool_ends) or len(values) > len(pool) - used:
+                self._entries[:], self._size = 0, 1
+                return
+            pool[used : used + len(values)], pool_ends[first : stop + 1] = values, used + ends
+        self._entries[slots], self._size = np.arange(first, stop), stop
 
-class _WordIds(dict[str, bytes]):
-    """The ids of words as 32-bit integers. A word is encoded when it is first asked for."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._encode, self._merge, self._n_bytes = tokenizer.encode, tokenizer.model.tokenize, 0
+def _flat(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a new string array, and where its strings begin and end."""
+    ends = offsets_of(pc.binary_length(words).to_numpy())
+    return np.frombuffer(words.buffers()[2] or b"", np.uint8, ends[-1]), ends
 
-    def __missing__(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():
-            # The steps before the model would do nothing but lower the case.
-            if word.islower():
-                ids = array("I", [token.id for token in self._merge(word)]).tobytes()
-            else:
-                ids = self[word.lower()]
-        elif len(word) > 1 and word[-1] in ".,:;!?" and word[-2] in string.ascii_letters:
-            ids = self[word[:-1]] + self[word[-1]]
-        else:
-            ids = array("I", self._encode(word, add_special_tokens=False).ids).tobytes()
-        if self._n_bytes > REMEMBERED_BYTES:
-            self.clear()
-            self._n_bytes = 0
-        self._n_bytes += len(word) + len(ids) + _ENTRY_BYTES
-        self[word] = ids
-        return ids
+
+def _byte_level(word: str) -> str:
+    return word.encode().decode("latin-1").translate(_STAND_INS)
 
 
 @lru_cache(maxsize=1)
-def _load(tokenizer: str) -> tuple[Tokenizer, _WordIds | None]:
+def _load(tokenizer: str, capacity: int) -> tuple[Tokenizer, _WordIds | None]:
     loaded, steps = Tokenizer.from_str(tokenizer), json.loads(tokenizer)
     loaded.no_truncation()
     loaded.no_padding()
@@ -101,4 +153,4 @@ def _load(tokenizer: str) -> tuple[Tokenizer, _WordIds | None]:
         and not steps["model"].get("dropout")
         and all(re.fullmatch(r"<\|\w+\|>", added["content"]) for added in steps["added_tokens"])
     )
-    return loaded, _WordIds(loaded) if word_by_word else None
+    return loaded, _WordIds(loaded, capacity) if word_by_word else None

@@ -100,13 +100,16 @@ def test_a_short_stretch_is_decoded_from_a_small_part_of_the_file():
 
 @pytest.mark.parametrize("file", [token_encoding.DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
 def test_any_text_gets_the_ids_of_encoding_it_whole(file, monkeypatch):
-    monkeypatch.setattr(token_encoding, "REMEMBERED_BYTES", 50_000)
+    monkeypatch.setattr(token_encoding, "REMEMBERED_WORDS", 3_000)
     dice, tokenizer = random.Random(3), read_tokenizer(f"{os.environ['TOKENIZER_DIR']}/{file}")
     parts = [*"aJsİΣé.,:?'7<|>_  \n\t\x0b\x1c\x00\x85\xa0\u0301\u030c\u2003市📈", "The", "'re", "cat"]
     parts += ["<|endoftext|>", "<|ENDOFTEXT|>", "</w>"]
     texts = ["".join(dice.choices(parts, k=dice.randint(0, 14))) for _ in range(8_000)]
-    [(counts, ids)] = token_encoding.encode(pa.array(texts), tokenizer)
-    found = [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])]
+    texts += [f"{letter} a{letter}{letter}," for letter in map(chr, range(0x600))] * 2
+    found = []
+    for start in range(0, len(texts), 500):
+        [(counts, ids)] = token_encoding.encode(pa.array(texts)[start : start + 500], tokenizer)
+        found += [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])]
     assert found == ids_of_whole(texts, tokenizer)
 
 
