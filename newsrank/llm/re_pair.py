@@ -85,8 +85,9 @@ def compress(ids: np.ndarray) -> tuple[Grammar, np.ndarray]:
         lengths = np.concatenate([lengths, lengths[lefts[-1]] + lengths[rights[-1]]])
         is_live, stays = ranks != _TOO_RARE, np.ones(len(symbols), bool)
         is_live[places - 1], stays[places + 1] = True, False
-        staying = np.flatnonzero(stays)
-        symbols, is_live = symbols.take(staying), is_live.take(staying)
+        # A mask copies long runs fastest, and a list of places short ones.
+        staying = stays if 20 * len(places) < len(symbols) else np.flatnonzero(stays)
+        symbols, is_live = symbols[staying], is_live[staying]
     rules = np.concatenate(lefts), np.concatenate(rights), lengths[n_terminals:]
     return Grammar(n_terminals, *rules), symbols
 

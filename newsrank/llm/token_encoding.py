@@ -36,8 +36,10 @@ _WORD_SPLITTERS = [
 ]
 _SPACING = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
-# Latin and Cyrillic letters, of which those steps change nothing but the case, and closing marks.
-_LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-įı-žЀ-џ", ".,:;!?"
+# Latin and Cyrillic letters, of which those steps change nothing but the case, and the signs that
+# are no part of a contraction or a special token.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-žЀ-џ"
+_SIGNS = '!"#$%&()*+,-./:;=?@[]^_`{}~'
 # The byte-level step writes each byte as a character: itself, or if that is invisible a later one.
 _INVISIBLE_BYTES = [*range(33), *range(127, 161), 173]
 _STAND_INS = [
@@ -80,14 +82,16 @@ class _WordIds:
 
     def of(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word. 'Cat,' is looked up as 'cat' and ',', as the tokenizer cuts it."""
-        is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]?$")
-        letters = pc.ascii_rtrim(words, _MARKS)
-        has_mark = pc.and_(is_plain, pc.not_equal(letters, words))
-        heads = pc.if_else(is_plain, pc.utf8_lower(letters), words)
-        marks = pc.if_else(has_mark, pc.utf8_slice_codeunits(words, -1), "")
-        parts = pa.concat_arrays([heads, marks]).dictionary_encode()
-        in_turn = parts.indices.to_numpy().reshape(2, -1).T.ravel()
-        ids = self._look_up(parts.dictionary).take(in_turn)
+        letters = pc.ascii_rtrim(words, _SIGNS)
+        is_plain = _are_letters(letters)
+        text, ends = _flat(words)
+        # Each word is cut in two where it lies: after its letters if it is plain, or at its end.
+        cuts = np.repeat(ends, 2)[1:].astype(np.int32)
+        cuts[1::2] = np.where(is_plain, ends[:-1] + pc.binary_length(letters), ends[1:])
+        halves = pa.StringArray.from_buffers(2 * len(words), *map(pa.py_buffer, (cuts, text)))
+        lowered = pc.if_else(np.repeat(is_plain, 2), pc.utf8_lower(halves), halves)
+        parts = lowered.dictionary_encode()
+        ids = self._look_up(parts.dictionary).take(parts.indices)
         return pa.ListArray.from_arrays(ids.offsets.to_numpy()[::2], ids.values)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
@@ -108,8 +112,7 @@ class _WordIds:
     def _encode(self, words: pa.Array) -> pa.ListArray:
         """Lower-case letters go straight to the model, and other words through all the steps."""
         merge, ids, ends = self._tokenizer.model.tokenize, [], [0]
-        are_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+$")
-        for word, is_plain in zip(words.to_numpy(False), are_plain.to_numpy(False), strict=True):
+        for word, is_plain in zip(words.to_numpy(False), _are_letters(words).tolist(), strict=True):
             if is_plain:
                 ids += [token.id for token in merge(word if word.isascii() else _byte_level(word))]
             else:
@@ -138,6 +141,13 @@ def _flat(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(words.buffers()[2] or b"", np.uint8, ends[-1]), ends
 
 
+def _are_letters(words: pa.Array) -> np.ndarray:
+    found = pc.ascii_is_alpha(words).to_numpy(False)
+    others = np.flatnonzero(~found)
+    found[others] = pc.match_substring_regex(words.take(others), f"^[{_LETTERS}]+$")
+    return found
+
+
 def _byte_level(word: str) -> str:
     return word.encode().decode("latin-1").translate(_STAND_INS)
 

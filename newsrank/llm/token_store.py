@@ -9,9 +9,10 @@ of little-endian unsigned 32-bit integers, which a trainer can use as they are.
 from __future__ import annotations
 
 import itertools
+import operator
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -19,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsrank.functions.arrays import offsets_of, portions
@@ -31,6 +32,7 @@ from newsrank.operators.skew import lookup, spread
 from newsrank.sources import files
 from newsrank.sources.scratch import materialize
 
+_SAMPLED_PER_PART = 100
 _WRITTEN = "part int, number int, file string, n_documents long, n_tokens long, n_bytes long"
 
 
@@ -58,9 +60,7 @@ def write_tokens(
     folder = files.qualify(spark, folder)
     if files.glob(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} holds tokens already")
-    order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order = _by_id(docs.select(F.col("doc_id").cast("long"), "text"))
     shared = spark.sparkContext.broadcast(tokenizer)
     write = partial(_write_partition, folder=folder, tokenizer=shared, layout=layout)
     written = materialize(map_batches(in_order, write, _WRITTEN).withColumn("store", F.lit(0)))
@@ -138,6 +138,34 @@ def read_spans(store: DataFrame, spans: DataFrame) -> DataFrame:
     return read.groupBy("start", "n_tokens").agg(joined.alias("ids"))
 
 
+def _by_id(texts: DataFrame) -> DataFrame:
+    """Sort texts by id, and equal ids by a hash of the text, over all shuffle partitions.
+
+    Spark's own range partitioning would read all texts just to sample their ids. The sample decides
+    only how even the partitions are. An id that fills several of them is shared out by that hash.
+    """
+    n_parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = min(_SAMPLED_PER_PART * n_parts / max(texts.count(), 1), 1.0)
+    sample = texts.select("doc_id").sample(share, seed=0).toArrow()["doc_id"].sort()
+    bounds = sample.take(np.arange(1, n_parts if len(sample) else 0) * len(sample) // n_parts)
+    listed = F.from_json(F.lit(str(bounds.drop_null().to_pylist())), "array<long>")
+    steps = F.lit([1 << power for power in reversed(range(n_parts.bit_length()))])
+
+    def n_bounds(precedes: Callable[[Column, Column], Column]) -> Column:
+        def halve(count: Column, step: Column) -> Column:
+            is_passed = precedes(F.get(listed, count + step - 1), F.col("doc_id"))
+            return F.when(is_passed, count + step).otherwise(count)
+
+        return F.aggregate(steps, F.lit(0), halve)
+
+    no_id, lot = F.isnull("doc_id"), F.xxhash64("text")
+    first = F.when(no_id, F.size(listed)).otherwise(n_bounds(operator.lt))
+    last = F.when(no_id, len(bounds)).otherwise(n_bounds(operator.le))
+    part = first + F.shiftright((F.shiftright(lot, 32) + 2**31) * (last - first + 1), 32)
+    ranged = texts.repartitionById(n_parts, part.cast("int"))
+    return ranged.sortWithinPartitions(F.asc_nulls_last("doc_id"), lot)
+
+
 def _write_partition(
     batches: Batches, folder: str, tokenizer: Broadcast[str], layout: Layout
 ) -> Iterator[Columns]:

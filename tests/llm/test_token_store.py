@@ -103,7 +103,7 @@ def test_any_text_gets_the_ids_of_encoding_it_whole(file, monkeypatch):
     monkeypatch.setattr(token_encoding, "REMEMBERED_WORDS", 3_000)
     dice, tokenizer = random.Random(3), read_tokenizer(f"{os.environ['TOKENIZER_DIR']}/{file}")
     parts = [*"aJsİΣé.,:?'7<|>_  \n\t\x0b\x1c\x00\x85\xa0\u0301\u030c\u2003市📈", "The", "'re", "cat"]
-    parts += ["<|endoftext|>", "<|ENDOFTEXT|>", "</w>"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>", "</w>", "$$", "-", "'"]
     texts = ["".join(dice.choices(parts, k=dice.randint(0, 14))) for _ in range(8_000)]
     texts += [f"{letter} a{letter}{letter}," for letter in map(chr, range(0x600))] * 2
     found = []
