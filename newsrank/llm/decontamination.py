@@ -1,9 +1,10 @@
 """Finding copies of benchmark items in training documents, also where they were edited.
 
-Every word n-gram of an item is a seed that joins a passage to it, and Smith-Waterman alignment of
-their words decides. Seeds are not chosen by rarity, since a much-copied leak makes its own wording
-common. Chance hits are ruled out by an upper bound on their score instead, so a document's verdict
-does not depend on the rest of the corpus.
+Word n-grams are seeds that join a passage to an item, and Smith-Waterman alignment of their words
+decides. A rare seed suffices: one that is the rarest within a short window of its item, by the word
+frequencies of the benchmark. Every stretch of an item thus has one, however many items share it.
+The other n-grams, which chance often hits, count only in pairs on nearby diagonals. Rarity is not
+taken from the corpus, where a much-copied leak would make its own wording common.
 
 The items are broadcast in shards of bounded size, so the documents are scanned but not shuffled.
 Items with the same text are searched once.
@@ -32,7 +33,10 @@ SHARD_BYTES = 16 << 20
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-_POSTINGS_AT_ONCE = 1 << 19
+# Two seeds support each other if at most so many words were inserted or deleted between them.
+_DIAGONAL_BAND = 4
+
+_POSTINGS_AT_ONCE = 1 << 16
 _WORDS_AT_ONCE = 1 << 17
 
 _MATCHES = "doc_id long, item_id long, n_copies long, score double, start long, end long"
@@ -42,19 +46,27 @@ _MATCHES = "doc_id long, item_id long, n_copies long, score double, start long,
 class Sensitivity:
     """What counts as a seed and as a copy.
 
-    A passage is compared with an item if they share a seed, any `seed_words` consecutive words. It
-    is a copy if its alignment reaches `min_score` of what the whole item would score, or as much
-    as `verbatim_words` unchanged words do.
+    A seed has `seed_words` consecutive words, and is rare if it is the rarest of `rare_window`
+    consecutive ones; with a window of 1 every seed is. A passage is a copy if its alignment reaches
+    `min_score` of what the whole item would score, or as much as `verbatim_words` unchanged words
+    do. A few words match by chance, though, so it must also score as much as `min_words` do, or
+    `short_item_score` of the item. In a script without spaces, characters are aligned instead of
+    words, and two of them count as one word.
     """
 
     seed_words: int = 3
+    rare_window: int = 8
     min_score: float = 0.5
     verbatim_words: int = 13
+    min_words: int = 8
+    short_item_score: float = 0.9
 
-    def accepts(self, points: np.ndarray | int, item_words: np.ndarray | int) -> np.ndarray | bool:
-        """Whether alignments with so many points are copies of items of so many words."""
-        score = points / (MATCH * item_words)
-        return (score >= self.min_score) | (points >= MATCH * self.verbatim_words)
+    def points_needed(self, lengths: np.ndarray, n_unspaced: np.ndarray) -> np.ndarray:
+        """For items of so many words, some of them single characters, the points of a copy."""
+        per_word = lengths / np.maximum(lengths - n_unspaced / 2, 1)
+        enough = np.minimum(self.min_score * lengths, self.verbatim_words * per_word)
+        least = np.minimum(self.short_item_score * lengths, self.min_words * per_word)
+        return MATCH * np.maximum(enough, least)
 
 
 def contamination(
@@ -97,7 +109,8 @@ def benchmark_matches(
     copies that directly follow each other the best is given, the first on a tie. Null and empty
     texts, and items shorter than a seed, match nothing. A text that `n_copies` item ids share is
     reported under the smallest. Repeated items count once, repeated documents match again, and
-    null ids are passed on.
+    null ids are passed on. If either table is empty, nothing matches. A text is held whole while it
+    is searched, in about twelve times its size.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     items = materialize(
@@ -134,6 +147,7 @@ class _SeedIndex:
 
     item_ids: pa.Array
     n_copies: np.ndarray
+    points_needed: np.ndarray
     words: np.ndarray
     first_word: np.ndarray
     held_words: pd.Index
@@ -142,15 +156,16 @@ class _SeedIndex:
     first_posting: np.ndarray
     posted_item: np.ndarray
     posted_position: np.ndarray
+    posted_is_rare: np.ndarray
 
 
 def _search(texts: DataFrame, items: pa.Table, sensitivity: Sensitivity) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(_index_seeds(items, sensitivity.seed_words))
+    shared = texts.sparkSession.sparkContext.broadcast(_index_seeds(items, sensitivity))
 
     def search(batches: Batches) -> Iterator[Columns]:
         index = shared.value
         for piece in pieces(batches, "text"):
-            if copies := list(_copies(Words.plain(piece["text"]), index, sensitivity)):
+            if copies := list(_copies(_words(piece["text"]), index, sensitivity.seed_words)):
                 text, item, *measures = map(list, zip(*copies, strict=True))
                 ids = piece["doc_id"].take(text), index.item_ids.take(item)
                 yield *ids, index.n_copies[item], *measures
@@ -160,15 +175,22 @@ def _search(texts: DataFrame, items: pa.Table, sensitivity: Sensitivity) -> Data
     return matches
 
 
-def _index_seeds(items: pa.Table, length: int) -> _SeedIndex:
-    words = Words.plain(items["text"].combine_chunks())
+def _words(texts: pa.Array) -> Words:
+    return Words.plain(texts).by_character_if_unspaced()
+
+
+def _index_seeds(items: pa.Table, sensitivity: Sensitivity) -> _SeedIndex:
+    words, length = _words(items["text"].combine_chunks()), sensitivity.seed_words
     hashes, owner, start = words.hashes(), owners_of(words.counts), words.gram_starts(length)
     grams, held = hash_grams(hashes, length)[start], _for_item(hashes, owner)
     seeds, n_postings = np.unique(grams, return_counts=True)
-    posted = start[np.argsort(grams, kind="stable")]
+    by_seed = np.argsort(grams, kind="stable")
+    posted = start[by_seed]
+    n_unspaced = np.bincount(owner, words.are_unspaced(words.starts), len(items))
     return _SeedIndex(
         item_ids=items["item_id"].combine_chunks(),
         n_copies=items["n_copies"].to_numpy(),
+        points_needed=sensitivity.points_needed(words.counts, n_unspaced),
         words=hashes,
         first_word=words.first,
         held_words=pd.Index(np.unique(held)),
@@ -177,9 +199,25 @@ def _index_seeds(items: pa.Table, length: int) -> _SeedIndex:
         first_posting=offsets_of(n_postings),
         posted_item=owner[posted],
         posted_position=posted - words.first[owner[posted]],
+        posted_is_rare=_are_rare(hashes, start, owner[start], sensitivity)[by_seed],
     )
 
 
+def _are_rare(
+    hashes: np.ndarray, start: np.ndarray, item: np.ndarray, sensitivity: Sensitivity
+) -> np.ndarray:
+    """Whether each seed is the rarest in some window; a short item is one window."""
+    _, word, frequency = np.unique(hashes, return_inverse=True, return_counts=True)
+    commonness = sum(np.log(frequency)[word[start + at]] for at in range(sensitivity.seed_words))
+    n_seeds = np.diff(bounds := run_offsets(item))
+    n_windows = np.maximum(n_seeds - sensitivity.rare_window + 1, 1)
+    rarest = first = ranges(bounds[:-1], n_windows)
+    for step in range(1, sensitivity.rare_window):
+        rival = np.minimum(first + step, np.repeat(bounds[1:] - 1, n_windows))
+        rarest = np.where(commonness[rival] < commonness[rarest], rival, rarest)
+    return np.bincount(rarest, minlength=len(start)) > 0
+
+
 def _for_item(hashes: np.ndarray, item: np.ndarray) -> np.ndarray:
     """A hash of each word together with an item's number."""
     return hashes + item.astype(np.uint64)
@@ -195,16 +233,21 @@ def _seeded_passages(words: Words, hashes: np.ndarray, index: _SeedIndex, length
     n_postings = (index.first_posting[seed[hit] + 1] - first_posting) * within_text
 
     # Wording that many items share multiplies the hits, so they are reduced portion by portion.
-    stretches = np.empty((4, 0), np.int64)
+    stretches, earlier = np.empty((4, 0), np.int64), np.empty((5, 0), np.int64)
+    sizes = np.diff(index.first_word)
     for part in portions(n_postings, _POSTINGS_AT_ONCE):
         posting = ranges(first_posting[part], n_postings[part])
-        owner, item = np.repeat(text[part], n_postings[part]), index.posted_item[posting]
-        origin = np.repeat(hit[part], n_postings[part]) - index.posted_position[posting]
+        owner, place = (np.repeat(values[part], n_postings[part]) for values in (text, hit))
+        origin, is_rare = place - index.posted_position[posting], index.posted_is_rare[posting]
+        hits = np.hstack([earlier, [owner, index.posted_item[posting], origin, place, is_rare]])
+        owner, item, lowest, highest = _chains(hits, length)
+        may_go_on = hits[2] + sizes[hits[1]] + _DIAGONAL_BAND > hit[part.stop - 1]
+        earlier = hits.take(np.flatnonzero(may_go_on), axis=1)
+
         # No alignment through a seed reaches further: its gaps would cost more than it earns.
-        size = index.first_word[item + 1] - index.first_word[item]
-        reach = size * MATCH // -GAP
-        begin = np.maximum(origin - reach, words.first[owner])
-        end = np.minimum(origin + size + reach, words.first[owner + 1])
+        reach = sizes[item] * MATCH // -GAP
+        begin = np.maximum(lowest - reach, words.first[owner])
+        end = np.minimum(highest + sizes[item] + reach, words.first[owner + 1])
         stretches = _merged(np.hstack([stretches, np.stack([owner, item, begin, end])]))
         finished = stretches[0] < text[part.stop - 1]
         yield stretches[:, finished]
@@ -212,6 +255,26 @@ def _seeded_passages(words: Words, hashes: np.ndarray, index: _SeedIndex, length
     yield stretches
 
 
+def _chains(hits: np.ndarray, length: int) -> np.ndarray:
+    """Chain the columns `(text, item, origin, place, is_rare)` whose origins are near each other.
+
+    An origin is where the item would begin. The chains that have a rare seed, or two seeds that do
+    not overlap, are returned as `(text, item, lowest origin, highest origin)`.
+    """
+    diagonals = (hits[1] << 34) + hits[2]
+    order = np.argsort(diagonals)
+    is_near = np.diff(diagonals[order], prepend=-(1 << 33)) <= _DIAGONAL_BAND
+    kept = np.flatnonzero(is_near | np.roll(is_near, -1) | hits[4, order])
+    order, band = order[kept], np.cumsum(~is_near[kept])
+    # The ends of two texts can share diagonals, and are kept apart within such a band.
+    text, item, origin, place, is_rare = hits[:, order[np.lexsort([hits[0, order], band])]]
+    bounds = run_offsets(band, text)
+    first, last = bounds[:-1], bounds[1:] - 1
+    extent = np.maximum.reduceat(place, first) - np.minimum.reduceat(place, first)
+    counts = (extent >= length) | (np.add.reduceat(is_rare, first) > 0)
+    return np.stack([text[first], item[first], origin[first], origin[last]])[:, counts]
+
+
 def _merged(stretches: np.ndarray) -> np.ndarray:
     """Unite the columns `(text, item, first word, end)` of one text and item that overlap."""
     text, item, begin, end = stretches[:, np.lexsort(stretches[::-1])]
@@ -242,25 +305,24 @@ def _most_points(stretches: np.ndarray, hashes: np.ndarray, index: _SeedIndex) -
 
 
 def _possible_copies(
-    words: Words, hashes: np.ndarray, index: _SeedIndex, sensitivity: Sensitivity
+    words: Words, hashes: np.ndarray, index: _SeedIndex, seed_words: int
 ) -> Iterator[np.ndarray]:
     """`(text, item, first word, end)` of each seeded stretch that could score as a copy."""
-    for seeded in _seeded_passages(words, hashes, index, sensitivity.seed_words):
+    for seeded in _seeded_passages(words, hashes, index, seed_words):
         _, item, begin, end = seeded
-        size = index.first_word[item + 1] - index.first_word[item]
         for part in portions(end - begin, _WORDS_AT_ONCE):
             points = _most_points(seeded[:, part], hashes, index)
-            yield from seeded.T[part][sensitivity.accepts(points, size[part])]
+            yield from seeded.T[part][points >= index.points_needed[item[part]]]
 
 
-def _copies(words: Words, index: _SeedIndex, sensitivity: Sensitivity) -> Iterator[tuple]:
+def _copies(words: Words, index: _SeedIndex, seed_words: int) -> Iterator[tuple]:
     hashes = words.hashes()
-    for text, item, begin, end in _possible_copies(words, hashes, index, sensitivity):
+    for text, item, begin, end in _possible_copies(words, hashes, index, seed_words):
         wanted = index.words[index.first_word[item] : index.first_word[item + 1]]
         passage = hashes[begin:end]
         points, item_end, passage_end = align(wanted, passage)
         score = points / (MATCH * len(wanted))
-        if sensitivity.accepts(points, len(wanted)):
+        if points >= index.points_needed[item]:
             *_, n_words = align(wanted[:item_end][::-1], passage[:passage_end][::-1])
             after = begin + passage_end
             span = words.starts[after - n_words], words.ends[after - 1]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,11 @@ LETTER_OR_DIGIT = byte_class(lambda byte: byte.isalnum() or not byte.isascii())
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 32
 
+# Where the scripts that put no space between words begin and end: Thai and Lao, Myanmar, Khmer,
+# and kana and Han. Their characters have three bytes, of which the first two tell the script.
+_UNSPACED = (0x0E00, 0x0F00, 0x1000, 0x1080, 0x1780, 0x1800, 0x3040, 0xA000)
+_UNSPACED_PREFIXES = [int.from_bytes(chr(bound).encode()[:2]) for bound in _UNSPACED]
+
 
 def folded(texts: pa.Array) -> pa.Array:
     """Lower-case texts, with a space for each character beyond ASCII that is not part of a word.
@@ -90,6 +95,24 @@ class Words:
         """The lower-cased runs of letters and digits, in any script."""
         return cls.split(folded(texts), LETTER_OR_DIGIT)
 
+    def by_character_if_unspaced(self) -> Words:
+        """These words, with each character of a script without spaces as a word of its own."""
+        data = np.frombuffer(self.data, np.uint8)
+        wide = np.flatnonzero(data >= 0xE0)
+        alone = wide[self.are_unspaced(wide)]
+        if not len(alone):
+            return self
+        cuts = np.union1d(alone, alone + 3)
+        inner = np.setdiff1d(cuts, np.concatenate([self.starts, self.ends]))
+        starts, ends = np.union1d(self.starts, inner), np.union1d(self.ends, inner)
+        first = np.append(np.searchsorted(starts, self.text_starts), len(starts))
+        return replace(self, starts=starts, ends=ends, first=first)
+
+    def are_unspaced(self, positions: np.ndarray) -> np.ndarray:
+        """Whether the characters at some positions in `data` are of a script without spaces."""
+        prefixes = sliding(self.data, 2)[positions].byteswap()
+        return np.searchsorted(_UNSPACED_PREFIXES, prefixes, "right") % 2 == 1
+
     @property
     def counts(self) -> np.ndarray:
         """The number of words of each text."""

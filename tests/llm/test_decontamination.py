@@ -1,6 +1,7 @@
 """Made-up benchmark items, planted in made-up documents whole, edited and in part."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from newsrank.llm import decontamination
@@ -138,6 +139,41 @@ def test_copies_made_of_common_words_are_found_as_by_aligning_every_pair(spark):
     matches = decontamination.benchmark_matches(
         documents(spark, enumerate(map(" ".join, docs))),
         frame(spark, enumerate(map(" ".join, items)), ITEMS),
-        decontamination.Sensitivity(seed_words=1),
+        decontamination.Sensitivity(seed_words=1, rare_window=1, min_words=0),
     )
     assert set(matches.select("doc_id", "item_id").collect()) == expected
+
+
+def test_a_short_item_must_be_copied_nearly_whole_in_any_script(spark):
+    items = ["What is the capital of France?", "法国的首都是哪一座城市？", "東京は日本のしゅとですか"]
+    texts = [
+        "Nobody knows what is the best way to cook rice.",
+        "So what is the capital of Spain?",
+        "Quiz: what is the CAPITAL of France, then?",
+        "老师问我们abc法国的首都是哪一座城市然后下课了。",
+        "中国的首都是北京。",
+        "はい、東京は日本のしゅとですかと聞いた",
+    ]
+    matches = decontamination.benchmark_matches(
+        documents(spark, enumerate(texts)), frame(spark, enumerate(items), ITEMS)
+    ).collect()
+    assert sorted((row.doc_id, texts[row.doc_id][row.start : row.end]) for row in matches) == [
+        (2, "what is the CAPITAL of France"),
+        (3, "法国的首都是哪一座城市"),
+        (5, "東京は日本のしゅとですか"),
+    ]
+
+
+def test_common_seeds_count_only_in_pairs_however_the_hits_are_portioned(monkeypatch):
+    writer = Writer(7)
+    items = [f"one of the {writer.text(12)} as well as {writer.text(3)}" for _ in range(50)]
+    table = pa.table({"item_id": range(50), "n_copies": [1] * 50, "text": items})
+    index = decontamination._index_seeds(table, decontamination.Sensitivity())
+    filler = " unrelated" * 13
+    texts = [f"one of the{filler * 3} as well as", f"one of the{filler} as well as"]
+    texts += ["one of the", f"{filler} as well as", " ".join(items[9].split()[3:13])]
+    words = decontamination._words(pa.array(texts))
+    for postings_at_once in (1, 10**6):
+        monkeypatch.setattr(decontamination, "_POSTINGS_AT_ONCE", postings_at_once)
+        seeded = np.hstack([*decontamination._seeded_passages(words, words.hashes(), index, 3)])
+        assert sorted(zip(*seeded[:2])) == [*((1, item) for item in range(50)), (4, 9)]
