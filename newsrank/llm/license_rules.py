@@ -47,7 +47,7 @@ FAMILIES = {
 LEGAL_WORDING = (
     "licen[cs]|copyright|reserv[ea]d|réservés|vorbehalten|permission|permitted|redistribut"
     r"|warrant|liab(?:le|ility)|advertising|endorse|misrepresent|unencumbered|altered|commons"
-    r"|public\s+domain|gpl|\bcc[ _-]?(?:by|0)|\bapache\b|\bbsd\b"
+    r"|public\W+domain|gpl|\bcc[ _-]?(?:by|0)|\bapache\b|\bbsd\b"
 )
 
 # Variants of a word or phrase, and the one spelling that the sentences use.
@@ -65,35 +65,60 @@ SPELLINGS = {
     "(?:gnu )?general public license": "gpl",
     "(?:gnu )?free documentation license": "gfdl",
     "gnu (?=[al]?gpl)": "",
+    "mozilla public license": "mpl license",
+    "eclipse public license": "epl license",
 }
 
-_UNDER = "(?:(?:under|subject to|governed by|covered by)(?: the terms of)?(?: the| an?)?|license)"
+# What stands before the name of a licence that is granted, and what before that denies it.
+NEGATION = r"\b(?:not|never|no longer|neither|nor|cannot|\w+n t)(?: \S+){0,4} $"
+# What stands between the names of licences that one sentence grants.
+ALTERNATIVE = r"(?: (?:licenses?|version|[\d.+]+|or later))* (?:and or|or|and)(?: the| an?)? "
+
+_UNDER = "(?:under|subject to|governed by|covered by)(?: either)?(?: the terms of)?(?: the| an?)?"
+_GRANTED = f"(?:licensed|released|distributed|available) {_UNDER}"
 _FEW_WORDS = r"(?: \S+){0,12}?"
+_THIS_WORK = (
+    r"(?:this|these) (?:\w+ )?"
+    "(?:work|software|code|file|program|library|document|text|article|book|image|content|dataset)s?"
+)
+_DATED = r"(?=$| (?:\d+ )?[a-z]+ \d{4}\b)"
+
+
+def _granted(name: str) -> str:
+    """The grant of a licence whose name is also that of a school, a server or a system."""
+    called_licence = rf"{_UNDER} {name}(?= (?:\w+ ){{0,2}}license| version| \d\.\d)"
+    return f"{called_licence}|{_GRANTED} {name}(?=$| or | and | see )|{name} licensed"
+
+
+def _title(name: str) -> str:
+    """The heading of a licence's own text."""
+    return rf"^{name}(?: license)? version \d(?:\.\d)?{_DATED}"
+
 
 # Sentence ids, with the normalised wording by which each is known.
 SENTENCES = {
-    "denied": rf"(?:not|never|no longer|isn t) (?:\w+ ){{1,2}}under(?: the| an?)?(?: \S+){{1,3}}",
+    **{f"{name}_title": _title(name) for name in ("agpl", "lgpl", "gpl", "gfdl", "mpl", "apache")},
     "reserved": (
         "all rights reserved|todos los derechos reservados|tous droits réservés"
         "|alle rechte vorbehalten"
     ),
-    "copyright": r"copyright (?:c )?\d{4}",
-    "apache_grant": f"{_UNDER} apache",
+    "copyright": r"copyright (?:c|\d{4})|^copyright",
+    "apache_grant": _granted("apache"),
     "apache_compliance": "you may not use this file except in compliance with the license",
     "apache_copy": r"you may obtain a copy of the license at|apache org licenses license \S+",
     "apache_as_is": "unless required by applicable law or agreed to in writing",
     "apache_see": "see the license for the specific language governing permissions",
-    "mit_grant": f"{_UNDER} (?:mit|expat)|mit licensed",
+    "mit_grant": _granted("(?:mit|expat)"),
     "mit_permission": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "the above copyright notice and this permission notice shall be included",
-    "isc_grant": f"{_UNDER} isc",
+    "isc_grant": _granted("isc"),
     "isc_permission": (
         "permission to use copy modify and (?:or )?distribute this software for any purpose"
         " with or without fee"
     ),
     "bsd2_grant": f"{_UNDER} (?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "bsd3_grant": f"{_UNDER} (?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)",
-    "bsd_grant": f"{_UNDER} bsd",
+    "bsd_grant": _granted("bsd"),
     "bsd_use": "redistribution and use in source and binary forms",
     "bsd_source": "redistributions of source code must retain",
     "bsd_binary": "redistributions in binary form must reproduce",
@@ -108,12 +133,21 @@ SENTENCES = {
     "gnu_no_warranty": "is distributed in the hope that it will be useful",
     "gnu_see": f"see the [al]?gpl{_FEW_WORDS} for more details",
     "gnu_copy": "you should have received a copy of the",
-    "mpl_grant": f"{_UNDER} (?:mozilla public license|mpl)",
-    "epl_grant": f"{_UNDER} (?:eclipse public license|epl)",
-    "cc0_grant": "cc ?0|cc zero",
-    "cc_grant": rf"(?:{_UNDER} cc by|cc by(?= nc| nd| sa| \d| version| license))(?: nc| nd| sa)*",
+    "mpl_grant": _granted("mpl"),
+    "epl_grant": _granted("epl"),
+    "cc0_grant": (
+        f"(?:{_UNDER}|{_THIS_WORK} (?:is|are)) cc(?: ?0| zero)"
+        r"|cc(?:0| zero)(?= 1\.0| license| public domain| waiver)"
+    ),
+    "cc_grant": (
+        rf"(?:{_UNDER} cc by|cc by(?= nc| nd| sa\b| \d\.\d| version| license))(?: nc| nd| sa)*"
+    ),
     "unlicense": f"{_UNDER} unlicense|unencumbered software released into the public domain",
-    "public_domain": "(?:released|placed|dedicated|is) (?:in|into|to) the public domain",
+    "public_domain": (
+        f"(?:(?:{_THIS_WORK} (?:is|are|was|were|ha(?:s|ve) been) |hereby |^)"
+        f"(?:hereby )?(?:released|placed|dedicated)|{_THIS_WORK} (?:is|are)"
+        f"|(?:release|place|dedicate)[sd]? {_THIS_WORK}) (?:in|into|to) the public domain"
+    ),
     "as_is": f"provided{_FEW_WORDS} as is",
     "no_liability": "in no event (?:shall|will)",
 }
@@ -124,18 +158,27 @@ class LicenseRule:
     """A licence, and a regular expression over the ids of consecutive sentences that declare it.
 
     `{version}` is the first version that these sentences name, and `{name}` the licence that the
-    first of them spells out.
+    first of them spells out. A licence's own text cites others and has sample notices, so after its
+    title the licences whose ids begin as those in `cites` are not taken as declared.
     """
 
     license: str
     ids: str
+    cites: tuple[str, ...] = ()
 
 
 # "All rights reserved" is part of a copyright line where a licence follows it directly.
 _HOLDERS = "(copyright reserved?){0,8}"
+_GNU = ("AGPL", "LGPL", "GPL")
 
 # Each sentence goes to the first rule that matches it, so a rule precedes those that it contains.
 RULES = (
+    LicenseRule("AGPL{version}", "agpl_title", _GNU),
+    LicenseRule("LGPL{version}", "lgpl_title", _GNU),
+    LicenseRule("GPL{version}", "gpl_title", _GNU),
+    LicenseRule("GFDL{version}", "gfdl_title", (*_GNU, "GFDL", "CC-BY-SA")),
+    LicenseRule("MPL{version}", "mpl_title", (*_GNU, "MPL", "LicenseRef-All-Rights-Reserved")),
+    LicenseRule("Apache{version}", "apache_title", ("Apache",)),
     LicenseRule("{name}", "spdx_tag (copyright reserved?)*"),
     LicenseRule("{name}{version}", "cc_grant"),
     LicenseRule("BSD-4-Clause", f"{_HOLDERS} bsd_use bsd_source bsd_binary bsd_advertising"),

@@ -1,7 +1,7 @@
 """Recognising licences from the order of their sentences.
 
-Text near legal wording is normalised and split into sentences, and each is mapped to the ids of
-the known sentences that it contains. Rules then claim runs of ids, the most specific rule first
+A text with any legal wording is normalised and split into sentences, and each is mapped to the ids
+of the known sentences that it contains. Rules then claim runs of ids, the most specific rule first
 (German et al., "A Sentence-Matching Method for Automatic License Identification", 2010). The
 sentences and rules themselves are in `license_rules`.
 """
@@ -18,11 +18,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from newsrank.functions.arrays import owners_of, run_offsets
 from newsrank.llm.license_rules import (
+    ALTERNATIVE,
     CATEGORIES,
     FAMILIES,
     LEGAL_WORDING,
+    NEGATION,
     RULES,
     SENTENCES,
     SPELLINGS,
@@ -30,10 +31,7 @@ from newsrank.llm.license_rules import (
 from newsrank.operators.batches import Columns, with_computed
 
 UNKNOWN = "unknown"
-_OTHER = "other"
-
-# A wrapped sentence is followed so many lines before and after each line with legal wording.
-_WRAPPED_LINES = 4
+_OTHER, _DENIED = "other", "denied"
 
 _COMMENT_MARKS = re.compile(r"(?m)^[ \t]*(?:<!--|[/*#;%!|>=-]+)")
 _SENTENCE_END = re.compile(r"(?<!\bv)(?<!\bver)(?<!\binc)(?<!\bltd)[.!?][\"')]*(?:\s|$)|\n\s*\n")
@@ -41,6 +39,10 @@ _PUNCTUATION = re.compile(r"(?:[^\w.+]|_|\.(?!\d)|(?<!\d)\.)+")
 _SPDX_TAG = re.compile(
     r"spdx-license-identifier:[ \t(]*([\w.+-]+(?:[ )]+(?:or|and|with)[ (]+[\w.+-]+)*)"
 )
+_LABEL = re.compile(r"\blicen[cs]e[\"']?\s*[:=]")
+_NEGATION, _ALTERNATIVE = re.compile(NEGATION), re.compile(ALTERNATIVE)
+_NEGATION_REACH = 120
+_GRANTS = ("_grant", "unlicense", "public_domain")
 _LEGAL = re.compile(LEGAL_WORDING)
 _KNOWN = re.compile("|".join(rf"\b(?P<{name}>{wording})\b" for name, wording in SENTENCES.items()))
 _SPELLINGS = [(re.compile(rf"\b(?:{variants})"), usual) for variants, usual in SPELLINGS.items()]
@@ -70,7 +72,7 @@ def with_licenses(docs: DataFrame) -> DataFrame:
 
     Without a licence, as for a null or empty text, `license` is null and `category` is `none`, or
     `unknown` if there are legal sentences that no rule explains. Repeated rows get equal results,
-    and existing columns with these names are replaced.
+    an empty table gives no rows, and existing columns with these names are replaced.
     """
     return with_computed(docs, "text", _scan, _RESULT)
 
@@ -78,10 +80,9 @@ def with_licenses(docs: DataFrame) -> DataFrame:
 def _scan(texts: pa.Array) -> Columns:
     found: list[set[tuple[str, str]]] = [set() for _ in texts]
     ids: list[list[str]] = [[] for _ in found]
-    for text, passage in _legal_passages(texts):
-        licenses, sentence_ids = _recognise(passage)
-        found[text] |= licenses
-        ids[text] += sentence_ids
+    is_legal = pc.match_substring_regex(texts, LEGAL_WORDING, ignore_case=True).fill_null(False)
+    for text in np.flatnonzero(is_legal):
+        found[text], ids[text] = _recognise(texts[text].as_py())
     ordered = [sorted(own, key=lambda one: (CATEGORIES.index(one[1]), one)) for own in found]
     leading = [
         own[0] if own else (None, UNKNOWN if legal else "none")
@@ -91,33 +92,27 @@ def _scan(texts: pa.Array) -> Columns:
     return *map(list, zip(*leading, strict=True)), names, ids, [own.count(UNKNOWN) for own in ids]
 
 
-def _legal_passages(texts: pa.Array) -> Iterator[tuple[int, str]]:
-    """The runs of lines around legal wording, with the number of their text."""
-    split = pc.split_pattern(texts.fill_null(""), "\n")
-    lines, owner = split.flatten(), owners_of(np.diff(split.offsets))
-    legal = np.flatnonzero(pc.match_substring_regex(lines, LEGAL_WORDING, ignore_case=True))
-    reach = np.arange(-_WRAPPED_LINES, _WRAPPED_LINES + 1)
-    around = np.clip(legal[:, None] + reach, 0, len(lines) - 1)
-    near = np.unique(around[owner[around] == owner[legal, None]])
-    for run in np.split(near, run_offsets(owner[near], near - np.arange(len(near)))[:-1])[1:]:
-        yield owner[run[0]], "\n".join(lines[run[0] : run[-1] + 1].to_pylist())
-
-
-def _recognise(passage: str) -> tuple[set[tuple[str, str]], list[str]]:
-    """A passage's `(licence, category)` pairs, and the ids of its legal sentences."""
+def _recognise(text: str) -> tuple[set[tuple[str, str]], list[str]]:
+    """A text's `(licence, category)` pairs, and the ids of its legal sentences."""
     sentences = [
         known
-        for sentence in _SENTENCE_END.split(_COMMENT_MARKS.sub("", passage).lower())
+        for sentence in _SENTENCE_END.split(_COMMENT_MARKS.sub("", text).lower())
         for known in _identify(sentence)
     ]
     unclaimed, licenses = "".join(f"<{sentence.id}>" for sentence in sentences), set()
+    cited_from: dict[str, int] = {}
     for rule, pattern in _RULES:
         first = seen = 0
         for match in pattern.finditer(unclaimed):
             first, seen = first + unclaimed.count("<", seen, match.start()), match.start()
             run = sentences[first : first + match[0].count("<")]
             version = next((sentence.version for sentence in run if sentence.version), "")
-            licenses.add(_classified(rule.license.format(name=run[0].name, version=version)))
+            name = rule.license.format(name=run[0].name, version=version)
+            cited = tuple(family for family, title in cited_from.items() if title < first)
+            if rule.cites or not name.startswith(cited):
+                licenses.add(_classified(name))
+            for family in rule.cites:
+                cited_from[family] = min(first, cited_from.get(family, first))
         unclaimed = pattern.sub(lambda match: "<>" * match[0].count("<"), unclaimed)
     return licenses, [sentence.id for sentence in sentences if sentence.id != _OTHER]
 
@@ -131,15 +126,32 @@ def _identify(sentence: str) -> Iterator[_Sentence]:
     for expression in _SPDX_TAG.findall(sentence):
         for name in re.split(r"[ ()]+(?:or|and)[ (]+", expression):
             yield _Sentence("spdx_tag", name.split()[0].rstrip(".)"))
-    plain = _PUNCTUATION.sub(" ", _SPDX_TAG.sub(" ", sentence))
+    unlabelled = _LABEL.sub(" licensed under ", _SPDX_TAG.sub(" ", sentence))
+    plain = _PUNCTUATION.sub(" ", unlabelled).strip()
     for variants, usual in _SPELLINGS:
         plain = variants.sub(usual, plain)
     matches = list(_KNOWN.finditer(plain))
     if not matches and _LEGAL.search(plain):
         yield _Sentence(UNKNOWN)
     for match, following in zip(matches, [*matches[1:], None], strict=False):
-        scope = plain[match.start() : following.start() if following else None]
+        before = plain[max(match.start() - _NEGATION_REACH, 0) : match.start()]
+        if match.lastgroup.endswith(_GRANTS) and _NEGATION.search(before):
+            yield _Sentence(_DENIED)
+        else:
+            yield from _with_alternatives(match, following.start() if following else len(plain))
+
+
+def _with_alternatives(match: re.Match | None, end: int) -> Iterator[_Sentence]:
+    """A known sentence that runs to `end` and, as in 'under the MIT or GPL', its further grants."""
+    while match:
+        wording, joint = match.string[:end], _ALTERNATIVE.match(match.string, match.end(), end)
+        further = None
+        if joint and match.lastgroup.endswith(_GRANTS):
+            rest = f"licensed under {wording[joint.end() :]}"
+            further = _KNOWN.match(rest) or _KNOWN.match(rest, len("licensed "))
+        scope = wording[match.start() : joint.end() if further else end]
         yield _Sentence(match.lastgroup, _commons_terms(match[0]), _version(match.lastgroup, scope))
+        match, end = further, further and len(further.string)
 
 
 def _commons_terms(wording: str) -> str:

@@ -1,5 +1,8 @@
 """Licence notices with made-up copyright holders."""
 
+import random
+import textwrap
+
 import pytest
 
 from newsrank.llm.licenses import with_licenses
@@ -22,6 +25,7 @@ GPL = """# This is free software: you can redistribute it under the terms of the
 # either version 2.1 of the License, or (at your option)
 # any later version."""
 RESERVED = "LicenseRef-All-Rights-Reserved"
+FREE = "LicenseRef-Public-Domain"
 
 CASES = {
     "three clauses": (BSD_START + SOURCE + BINARY + ENDORSE, ["BSD-3-Clause"], "permissive"),
@@ -45,6 +49,37 @@ CASES = {
         "noncommercial",
     ),
     "denied": ("This is not licensed under the MIT License.", [], "unknown"),
+    "a colour": ("body { color: #cc0; }", [], "unknown"),
+    "an engine": ("Engine: 125 cc 0 km. It grew to 250 cc by 2020.", [], "unknown"),
+    "denied waiver": ("This work is not CC0. It isn't released under CC0 1.0.", [], "unknown"),
+    "waiver": ("This work is marked with CC0 1.0 Universal.", ["CC0-1.0"], "public_domain"),
+    "a school": ("To get a driving license, MIT students must apply.", [], "unknown"),
+    "a server": ("The site runs under Apache.", [], "unknown"),
+    "label": ('{"license": "MIT"}', ["MIT"], "permissive"),
+    "news": ("The information is in the public domain, the minister said.", [], "unknown"),
+    "dedication": ("This code is hereby placed in the public domain.", [FREE], "public_domain"),
+    "either of two": (
+        "Dual licensed under the MIT or GPL Version 2 licenses.",
+        ["GPL-2.0-only", "MIT"],
+        "copyleft",
+    ),
+    "no year": (BSD_START.replace("2020 ", "") + SOURCE + BINARY, ["BSD-2-Clause"], "permissive"),
+    "own text with a sample notice": (
+        "MOZILLA PUBLIC LICENSE\nVersion 1.1\n\nParts are Copyright (C) __. All Rights Reserved.",
+        ["MPL-1.1"],
+        "copyleft",
+    ),
+    "own text that cites another": (
+        "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nOr under the GNU GPL.",
+        ["LGPL-3.0-only"],
+        "copyleft",
+    ),
+    "own text and a further grant": (
+        "GNU Free Documentation License\nVersion 1.3, 3 November 2008\n\n"
+        "A site may republish under CC-BY-SA. The pictures are under CC BY-NC 4.0.",
+        ["CC-BY-NC-4.0", "GFDL-1.3-only"],
+        "noncommercial",
+    ),
     "unknown": ("Ask Zorva for a license.", [], "unknown"),
     "very long": (Writer().text(200_000) + "\nAll rights reserved.", [RESERVED], "proprietary"),
     "plain": ("Er kam mit dem Zug.", [], "none"),
@@ -72,3 +107,15 @@ def test_declared_licenses(scanned, case):
 def test_the_sentences_are_given_as_evidence(scanned):
     assert scanned["with notice"].sentence_ids == ["mit_permission", "mit_notice", "as_is"]
     assert (scanned["unknown"].sentence_ids, scanned["unknown"].n_unknown) == (["unknown"], 1)
+
+
+def test_a_notice_is_recognised_however_it_is_wrapped_and_wherever_it_stands(spark):
+    dice, writer, expected = random.Random(1), Writer(1), {}
+    for case in ["with notice", "wrapped", "either of two", "dedication", "denied"] * 30:
+        notice, licenses, _ = CASES[case]
+        unmarked = " ".join(word for word in notice.split() if word != "#")
+        lines = textwrap.wrap(unmarked, dice.choice([1, 12, 40, 80]), break_long_words=False)
+        wrapped = textwrap.indent("\n".join(lines), dice.choice(["", "# ", " * ", "// "]))
+        expected[f"{writer.text(dice.randint(0, 90))}.\n{wrapped}\n{writer.text(30)}"] = licenses
+    found = with_licenses(documents(spark, enumerate(expected))).select("text", "licenses")
+    assert dict(found.collect()) == expected
