@@ -24,7 +24,7 @@ from newsrank.sources.scratch import materialize
 # Up to this size a lexicon is compiled. An expression tries its terms one after the other, so
 # beyond it the join is faster.
 COMPILED_TOPICS = 50
-COMPILED_CHARACTERS = 5_000
+COMPILED_CHARACTERS = 30_000
 
 # A text is searched in stretches of so many words, each of which carries only its own words along.
 WORDS_PER_STRETCH = 256
