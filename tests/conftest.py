@@ -6,7 +6,7 @@ import pytest
 
 from newsrank import Warehouse, build_session
 from tests.awkward import awkward_tables
-from tests.support import plans_for_large_data, sample_folder, write_tables
+from tests.support import plans_for_large_data, sample_folder, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +46,16 @@ def awkward(tmp_path_factory):
 def as_if_large(spark):
     with plans_for_large_data(spark):
         yield
+
+
+@pytest.fixture
+def few_tasks(spark):
+    """For tests of many steps on tiny tables, whose time goes into planning and starting tasks."""
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.codegen.wholeStage": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
+        "spark.sql.shuffle.partitions": "1",
+    }
+    with session_settings(spark, settings):
+        yield

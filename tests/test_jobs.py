@@ -175,6 +175,7 @@ def test_successive_refreshes_follow_the_latest_version(spark, warehouse, tmp_pa
     assert mentions_after("acme acme acme", 3) == 1
 
 
+@pytest.mark.usefixtures("few_tasks")
 def test_a_restarted_recurring_run_recounts_only_affected_links(spark, warehouse, tmp_path):
     tables = {
         "companies": [(nit, "ACME SA", None, None, None, None) for nit in (1, 2)],
@@ -210,6 +211,7 @@ def test_a_restarted_recurring_run_recounts_only_affected_links(spark, warehouse
     assert rows_of(warehouse.read(intake.QUARANTINE).select("raw")) == [("bad",)]
 
 
+@pytest.mark.usefixtures("few_tasks")
 def test_a_stop_at_any_write_of_a_recurring_run_ends_as_a_full_rebuild(spark, warehouse, awkward):
     recurring.set_up(warehouse, read_inputs(spark, awkward), SETTINGS)
     files = read_table(spark, awkward, "csv_files")
