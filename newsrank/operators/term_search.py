@@ -210,7 +210,7 @@ class JoinedSearch(TermSearch):
         n_topics = max(self._topics.count(), 1)
         numbered = self._topics.withColumn("number", F.pmod(F.hash("topic"), F.lit(n_topics)))
         numbers = F.explode(F.sequence(F.lit(0), F.lit(n_topics - 1))).alias("number")
-        zeros = articles.select("new_id", numbers).join(numbered, "number").drop("number")
+        zeros = skew.lookup(articles.select("new_id", numbers), numbered, "number").drop("number")
         hits = self._hits(articles).unionByName(zeros, allowMissingColumns=True)
         return hits.groupBy("new_id", "topic").agg(*_by_place("count_tittle", "count_text"))
 
