@@ -242,7 +242,7 @@ def _seeded_passages(words: Words, hashes: np.ndarray, index: _SeedIndex, length
         hits = np.hstack([earlier, [owner, index.posted_item[posting], origin, place, is_rare]])
         owner, item, lowest, highest = _chains(hits, length)
         may_go_on = hits[2] + sizes[hits[1]] + _DIAGONAL_BAND > hit[part.stop - 1]
-        earlier = hits.take(np.flatnonzero(may_go_on), axis=1)
+        earlier = hits.take(np.flatnonzero(may_go_on & (hits[0] == text[part.stop - 1])), axis=1)
 
         # No alignment through a seed reaches further: its gaps would cost more than it earns.
         reach = sizes[item] * MATCH // -GAP
