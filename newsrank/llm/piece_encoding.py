@@ -8,8 +8,7 @@ finds the best state at every cut, and then each chunk traces its own part of th
 
 For a unigram model this is the Viterbi path. A BPE model's segmentation is the only path whose
 neighbouring pieces all survive being encoded together, so there the other transitions score minus
-infinity, and the ids are exactly those that SentencePiece gives for the whole text. (A model
-without byte fallback gives a run of unknown characters one id, and here one for each chunk.)
+infinity, and the ids are exactly those that SentencePiece gives for the whole text.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -70,7 +69,7 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = 16_384) -> DataFram
     text has null ids and an empty one none; both have 0 tokens and are lossless. Of equally good
     unigram paths one is taken, always the same. Repeated rows and null ids are encoded like any
     other, and other columns are ignored. A text of up to `chunk_chars` is its own only chunk and
-    is not shuffled.
+    is not shuffled. An empty table gives no rows.
     """
     if chunk_chars < 2 * _vocabulary(model).width:
         raise ValueError("a chunk must be at least twice as long as the longest piece")
@@ -250,10 +249,22 @@ def _encode_in_chunks(texts: DataFrame, model: Broadcast, chunk_chars: int) -> D
         .groupBy("row", "doc_id", "digest")
         .agg(F.flatten(parts["ids"]).alias("ids"))
     )
+    processor = _vocabulary(model.value).processor
+    if not processor.is_byte(processor.piece_to_id("<0x00>")):
+        joined = joined.withColumn("ids", _runs_merged(F.col("ids"), processor.unk_id()))
     lossless = (F.md5("text") == F.col("digest")).alias("lossless")
     return decode(joined, model.value).select("doc_id", "ids", lossless)
 
 
+def _runs_merged(ids: Column, unknown: int) -> Column:
+    """Without byte fallback a run of unknown characters is one id, also where a cut divides it."""
+
+    def begins_piece(own: Column, at: Column) -> Column:
+        return (own != unknown) | ~F.get(ids, at - 1).eqNullSafe(unknown)
+
+    return F.filter(ids, begins_piece)
+
+
 def _cut_into_chunks(batches: Batches, model: Broadcast, chunk_chars: int) -> Iterator[Columns]:
     """Each chunk's `window`, with margins for the pieces that may cross its two cuts.
 

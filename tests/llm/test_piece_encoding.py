@@ -79,6 +79,14 @@ def test_chunks_give_the_viterbi_score_of_a_unigram_model(spark):
         assert sum(map(processor.get_score, row.ids)) == best_score(normalised)
 
 
+def test_a_run_of_unknown_characters_is_one_id_wherever_it_is_cut(spark):
+    model = unigram_model({"▁": -1.0, "a": -2.0, "b": -2.0, "ab": -3.0})
+    texts = ["ab" + "x" * length + "ab" for length in range(1, 30)] + ["x" * 20 + " " + "y" * 20]
+    encoded = piece_encoding.encode(documents(spark, enumerate(texts)), model, chunk_chars=7)
+    whole = SentencePieceProcessor(model_proto=model).encode(texts)
+    assert [row.ids for row in sorted(encoded.collect())] == whole
+
+
 def test_decoding_restores_the_text_or_says_that_it_cannot(spark, model):
     texts = [" dos  espacios\n📈 ", "", None, "a▁b", "a▁b" * 20]
     encoded = piece_encoding.encode(documents(spark, enumerate(texts)), model, chunk_chars=32)
