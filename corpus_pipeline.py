@@ -28,11 +28,15 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are mainly in one of the languages that `lang` teaches.
 
-    Texts that are null or have no letter go, and so do all if no row has a `lang`. Being the first,
-    this stage also applies the library's runtime defaults to the session.
+    Texts that are null or have no letter go. If no row has a `lang`, there is nothing to judge the
+    others by, and they stay. Being the first, this stage also applies the library's runtime
+    defaults to the session.
     """
     tune(spark)
-    identified = with_languages(packed(docs), fit_languages(docs))
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = with_languages(packed(docs), model)
     return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
 
 
