@@ -79,8 +79,13 @@ def test_no_repeated_passage_outlasts_the_line_and_near_duplicate_stages(spark):
     assert sorted(docs.collect()) == expected
 
 
+def test_without_any_language_label_all_texts_with_a_letter_stay(spark):
+    docs = frame(spark, [(1, "kaki", None), (2, "12", None), (3, None, None)], DOCUMENTS)
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").collect() == [(1, "kaki", None)]
+
+
 def test_a_run_in_which_nothing_passes_the_first_stage(spark, tmp_path):
-    frame(spark, [(1, "kaki", None)], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, [(1, "12 3", "aa")], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     write_benchmark(spark, tmp_path, [(None, None)])
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert (result.columns, result.count()) == (["doc_id", "ids", "n_tokens", "lossless"], 0)
