@@ -71,6 +71,7 @@ def drop_template_lines(
 
     Every row is returned with its other columns; the two new ones replace any of the same name.
     A null text stays null and has no lines, and a text that loses all of its lines becomes empty.
+    An empty table gives no rows. A text is held whole, in about eleven times its size.
     """
     return _without_lines(docs, recurring_lines(docs, tree, keep_first, spare_copies))
 
@@ -104,8 +105,8 @@ def recurring_lines(
     template counts once per document, and rows that repeat both id and text are one document;
     `row_key` is the hash of the two, and the id may be null.
 
-    A repeated passage stays in its document with the smallest id. With `keep_first` boilerplate
-    does too, so that a group of copies does not vanish altogether.
+    A repeated passage stays in its document with the smallest id, however many have it. With
+    `keep_first` shorter boilerplate does too, so that no group of copies vanishes altogether.
 
     `spare_copies` is for texts that go on to `near_duplicate_groups`, which recognises a copy only
     while it is whole. A copy is a document that, without boilerplate, this puts in the group of a
@@ -128,7 +129,8 @@ def recurring_lines(
     boilerplate = F.col("n_documents") >= tree.min_documents
     later = ~F.col("doc_id").eqNullSafe(F.col("first_id"))
     repeated = materialize(lookup(parsed, shared, "template").distinct())
-    common = repeated.where(boilerplate & later if keep_first else boilerplate)
+    common = repeated.where(boilerplate)
+    common = common.where(later) if keep_first else _without_own_passages(common, later, tree)
     passages = _passage_lines(repeated, tree)
     if spare_copies:
         passages = materialize(passages)
@@ -141,6 +143,15 @@ def recurring_lines(
     return found.select("doc_id", "row_key", "line_no", "template", "n_documents")
 
 
+def _without_own_passages(common: DataFrame, later: Column, tree: TemplateTree) -> DataFrame:
+    """Of boilerplate lines, leave out those that form a passage in their first document."""
+    run = F.col("place") - F.row_number().over(Window.partitionBy("row_key").orderBy("place"))
+    own_tokens = F.sum(F.when(~later, F.col("n_tokens"))).over(Window.partitionBy("row_key", "run"))
+    measured = common.withColumn("run", run).withColumn("own_tokens", own_tokens)
+    is_short = F.col("own_tokens") <= tree.passage_tokens
+    return measured.where(later | is_short).select(common.columns)
+
+
 def _passage_lines(repeated: DataFrame, tree: TemplateTree) -> DataFrame:
     """Of the lines with a shared template, those in a repeated passage that are no boilerplate."""
     in_few = F.col("n_documents") < tree.min_documents

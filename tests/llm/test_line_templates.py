@@ -114,3 +114,12 @@ def test_a_passage_of_several_short_lines_stays_only_in_its_first_document(spark
     ]
     cleaned = drop_template_lines(documents(spark, rows * 2)).select("doc_id", "text")
     assert rows_of(cleaned) == in_order(expected * 2)
+
+
+def test_one_copy_of_a_long_text_stays_however_many_there_are(spark):
+    writer = Writer(3)
+    footer = writer.text(8)
+    texts = {n: "\n".join(map(writer.text, (20, 20, 11))) for n in (2, 4, 5, 6, 300)}
+    rows = [(1_000 * n + copy, f"{texts[n]}\n{footer}") for n in texts for copy in range(n)]
+    left = drop_template_lines(documents(spark, rows)).where("text <> ''").select("doc_id", "text")
+    assert rows_of(left) == in_order((1_000 * n, text) for n, text in texts.items())
