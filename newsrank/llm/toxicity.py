@@ -6,6 +6,9 @@ over the telling terms: the words and word beginnings that are significantly mor
 examples. One more dimension stands for the rest of the text, so a lone telling word in a long text
 finds the harmless examples that have one too. Votes are weighted by distance, and calibrated on
 examples that took no part in choosing the terms or in voting.
+
+`Training.plain_weight` puts every other term of the examples into the vectors too. Then each text
+has neighbours and a copy of an example finds it first, but no block of the index can be skipped.
 """
 
 from __future__ import annotations
@@ -50,6 +53,9 @@ class Training:
     texts would exceed `max_bytes`. The model holds nothing but terms of these texts, so the two
     also bound its size. A term is telling if its G statistic reaches `significance` and the share
     of toxic examples that hold it is `lift` times that of the others. Every telling term is used.
+
+    With a `plain_weight` above 0 so is every other term, at that share of its TF-IDF weight and in
+    place of the one dimension for the rest of the text.
     """
 
     max_examples: int = 20_000
@@ -57,14 +63,20 @@ class Training:
     significance: float = 14.0
     lift: float = 10.0
     neighbours: int = 15
+    plain_weight: float = 0.0
+
+    def term_weights(self, idf: np.ndarray, telling: np.ndarray) -> np.ndarray:
+        """What one occurrence of each term weighs and, last, the rest of a text of one word."""
+        rest = 0.0 if self.plain_weight else _REST_WEIGHT
+        return np.append(idf * np.where(telling, 1.0, self.plain_weight), rest)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The telling terms with their IDF, the indexed examples, and the calibration of votes."""
+    """The terms with their weights, the indexed examples, and the calibration of votes."""
 
     terms: pd.Index
-    idf: np.ndarray
+    weights: np.ndarray
     index: BlockMaxIndex
     doc_ids: np.ndarray
     labels: np.ndarray
@@ -73,7 +85,7 @@ class ToxicityModel:
 
     def vectors(self, texts: pa.Array) -> SparseRows:
         """The texts' unit vectors, with weights (1 + ln count) * IDF; the rest comes last."""
-        return _weighted(_term_counts(texts, self.terms), self.idf)
+        return _weighted(_term_counts(texts, self.terms), self.weights)
 
 
 def fit_toxicity(
@@ -102,13 +114,14 @@ def fit_toxicity(
 
     votes = np.zeros(len(toxic))
     for number, telling in enumerate(without_fold):
-        vectors = _weighted(counts, idf * telling)
+        vectors = _weighted(counts, training.term_weights(idf, telling))
         own, others = np.flatnonzero(fold == number), np.flatnonzero(fold != number)
         index = BlockMaxIndex(vectors.take(others), len(terms) + 1)
         votes[own] = _votes(index.search(vectors.take(own), training.neighbours), toxic[others])
-    index = BlockMaxIndex(_weighted(counts, idf * overall), len(terms) + 1)
+    weights = training.term_weights(idf, overall)
+    index = BlockMaxIndex(_weighted(counts, weights), len(terms) + 1)
     voting = doc_ids, toxic, training.neighbours, _fit_calibration(votes, toxic)
-    return ToxicityModel(terms, idf * overall, index, *voting)
+    return ToxicityModel(terms, weights, index, *voting)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -117,7 +130,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     The evidence lists the examples that voted, the nearest first and ties by id. A null or empty
     text, like any without a telling term, has none and scores the rate of toxic examples among
     such texts. No other column is looked at, repeated rows get equal results, and existing columns
-    with these names are replaced.
+    with these names are replaced. An empty table gives no rows. A text is held whole, in about
+    twenty times its size.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_computed(docs, "text", lambda texts: _score(texts, shared.value), _RESULT)
@@ -184,12 +198,12 @@ def _term_counts(texts: pa.Array, terms: pd.Index) -> SparseRows:
     return SparseRows(term, counts, np.bincount(owner))
 
 
-def _weighted(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    """Unit vectors over the terms with an IDF above 0; a text without any has no vector."""
-    owner, is_rest = owners_of(counts.counts), counts.terms == len(idf)
-    weights = (1 + np.log(np.maximum(counts.weights, 1))) * np.append(idf, 0)[counts.terms]
+def _weighted(counts: SparseRows, term_weights: np.ndarray) -> SparseRows:
+    """Unit vectors over the terms with a weight above 0; a text without any has no vector."""
+    owner, is_rest = owners_of(counts.counts), counts.terms == len(term_weights) - 1
+    weights = (1 + np.log(np.maximum(counts.weights, 1))) * term_weights[counts.terms] * ~is_rest
     has_term = np.bincount(owner, weights) > 0
-    weights[is_rest] = _REST_WEIGHT * np.sqrt(counts.weights[is_rest]) * has_term
+    weights[is_rest] = term_weights[-1] * np.sqrt(counts.weights[is_rest]) * has_term
     kept = weights > 0
     lengths = np.bincount(owner[kept], minlength=len(counts.counts))
     return SparseRows(counts.terms[kept], weights[kept], lengths).normalised()
@@ -261,7 +275,7 @@ def _telling_terms(examples: DataFrame, training: Training) -> pa.Table:
     return (
         holders.groupBy("term")
         .agg(statistics)
-        .where(F.array_max("statistics") >= training.significance)
+        .where(F.array_contains(telling, True) | F.lit(training.plain_weight > 0))
         .select("term", telling.alias("telling"))
         .toArrow()
         .sort_by("term")

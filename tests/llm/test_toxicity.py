@@ -1,5 +1,8 @@
 """Neighbours against all dot products, and toxicity on texts with made-up insults."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -103,3 +106,33 @@ def test_every_telling_term_is_used_however_many_there_are(spark):
     labels = frame(spark, [(n, int(n < 10)) for n in range(110)], LABELS)
     model = fit_toxicity(documents(spark, enumerate(texts)), labels)
     assert len(np.unique(model.vectors(pa.array(insults)).terms)) > len(insults)
+
+
+def test_over_all_terms_the_evidence_is_that_of_tf_idf_worked_out_from_the_text(spark):
+    writer = Writer(5)
+    texts = [writer.text(30 + n % 40) + " blorf" * (n % 4 == 0) for n in range(260)]
+    texts += texts[:8]
+    labels = frame(spark, [(n, int(n % 4 == 0)) for n in range(200)], LABELS)
+    docs = documents(spark, enumerate(texts))
+    model = fit_toxicity(docs, labels, Training(plain_weight=1.0))
+    evidence = {row.doc_id: row.evidence for row in with_toxicity(docs, model).collect()}
+
+    def terms_of(text):
+        stems = [f"{word[:size]}-" for word in text.split() for size in (4, 6) if len(word) >= size]
+        return Counter(text.split() + stems)
+
+    held = list(map(terms_of, texts))
+    df, known = Counter(term for terms in held for term in terms), set().union(*held[:200])
+
+    def vector(terms):
+        idf = {term: 1 + math.log((len(texts) + 1) / (df[term] + 1)) for term in known & set(terms)}
+        weights = {term: (1 + math.log(terms[term])) * idf[term] for term in idf}
+        return Counter({term: weights[term] / math.hypot(*weights.values()) for term in weights})
+
+    vectors = list(map(vector, held))
+    for n, own in enumerate(vectors[200:], 200):
+        cosines = [sum(own[term] * other[term] for term in own) for other in vectors[:200]]
+        nearest = sorted(range(200), key=lambda other: -cosines[other])[:15]
+        assert [one.doc_id for one in evidence[n]] == nearest
+        assert [one.similarity for one in evidence[n]] == pytest.approx(np.take(cosines, nearest))
+    assert [evidence[260 + n][0].doc_id for n in range(8)] == list(range(8))
