@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from newsrank import schemas
 from newsrank.analytics import network, related
 from newsrank.functions.columns import append_batches
+from newsrank.operators import patterns
 from newsrank.queries import learned, model, reports, sites
 from newsrank.queries.sql import statement
 from tests.support import connect, frame, in_order, rows_of, sample_folder, stated_rows
@@ -30,11 +31,21 @@ def test_mentions_as_patterns_match_pythons_expressions(spark, folder):
         except re.error:
             return count(re.escape(term), text)
 
+    def mode(term):
+        if not term or set(term).isdisjoint(r"\.^$*+?()[]{}|"):
+            return patterns.LITERAL if term else None
+        try:
+            with warnings.catch_warnings(action="ignore"):
+                return patterns.MATCHES_EMPTY if re.match(term, "") else patterns.PATTERN
+        except re.error:
+            return patterns.INVALID
+
     terms = stated_rows(folder, "company_profiles", "nit, [nombre, subsec, desc_ciuu_grupo]")
     texts = stated_rows(folder, "clean_articles", "new_id, [news_title, news_text_content]")
     terms, texts = dict(terms), dict(texts)
     expected = [
         (nit, new_id, *(count(term, text) for term in terms[nit] for text in texts[new_id]))
+        + tuple(map(mode, terms[nit]))
         for nit, new_id in stated_rows(folder, "valid_links")
     ]
     assert rows_of(model.mention_counts_as_patterns(spark, folder)) == in_order(expected)
