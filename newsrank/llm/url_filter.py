@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsrank.functions.columns import computed_once
@@ -37,30 +38,32 @@ class Rule:
         if self.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"a rule must {ALLOW} or {BLOCK}, not {self.verdict}")
 
-    @property
-    def name(self) -> str:
-        return self.host + self.path
-
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[Rule],
+    rules: Sequence[Rule] | DataFrame,
     threshold: float = 0.1,
     damping: float = 0.85,
     iterations: int = 20,
 ) -> DataFrame:
     """`(page_id, host, path, rule, verdict, trust, distrust)` per row of `(page_id, url, html)`.
 
-    The longest fitting rule decides, and of two equally long ones that which blocks. Any other URL
-    is blocked if its host's distrust exceeds its trust by more than `threshold`. A host is a
-    trusted seed with the share of its pages that rules allow, and a blocked seed likewise.
+    `rules` is a list, or a table of any size as `deciding_rules` takes it. A URL that none fits is
+    blocked if its host's distrust exceeds its trust by more than `threshold`. A host is a trusted
+    seed with the share of its pages that rules allow, and a blocked seed likewise.
 
     A URL that is null or lacks `://` has an empty host and path, no scores above 0, and is
-    allowed. A null or empty `html` has no links. Each repeated row is judged and counted, a null
-    id is passed on, and other columns are ignored.
+    allowed. A null or empty `html` has no links, and a very long one is searched whole. Each
+    repeated row is judged and counted, a null id is passed on, and other columns are ignored. An
+    empty table gives no rows.
     """
+    if not isinstance(rules, DataFrame):
+        rules = rule_table(pages.sparkSession, rules)
     located = with_host_and_path(pages.select("page_id", "url", "html"))
-    ruled = located.select("page_id", "host", "path", F.inline(F.array(_longest_fit(rules))))
+    addresses = materialize(located.select("page_id", "host", "path"))
+    ruled = materialize(
+        lookup(addresses, deciding_rules(addresses, rules), ["host", "path"], "left")
+    )
     seeds = (
         ruled.where(F.col("host") != "")
         .groupBy("host")
@@ -83,6 +86,56 @@ def judge_urls(
     )
 
 
+def rule_table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
+    """Listed rules as a table of `(verdict, host, path)`."""
+    layout = pa.schema(dict.fromkeys(("verdict", "host", "path"), pa.string()))
+    return spark.createDataFrame(pa.Table.from_pylist([vars(rule) for rule in rules], layout))
+
+
+def deciding_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """`(host, path, rule, verdict)` for each distinct `(host, path)` that one of the rules fits.
+
+    A rule `(verdict, host, path)` fits its host and all subdomains, if the path starts with its
+    own. The longest decides; of equally long ones that which blocks, and then that with the longer
+    host. Repeated rules count once. A rule with a null or an unknown verdict is refused.
+
+    An address is looked up once for each length of path that the rules of its domains have, so the
+    work for it does not grow with the number of rules.
+    """
+    is_whole = F.col("verdict").isin(ALLOW, BLOCK) & F.isnotnull("host") & F.isnotnull("path")
+    known = materialize(
+        rules.groupBy(F.col("host").alias("domain"), F.col("path").alias("prefix")).agg(
+            F.bool_or(F.col("verdict") == BLOCK).alias("blocks"),
+            F.bool_and(is_whole.eqNullSafe(True)).alias("is_whole"),
+        )
+    )
+    n_faulty, depth = known.agg(F.count_if(~F.col("is_whole")), F.max(_n_labels("domain"))).first()
+    if n_faulty:
+        raise ValueError(f"{n_faulty} rules lack a host or a path, or neither {ALLOW} nor {BLOCK}")
+
+    depths = F.sequence(F.lit(1), F.least(_n_labels("host"), F.lit(depth or 1)))
+    domains = F.transform(
+        depths, lambda count: F.call_function("substring_index", F.col("host"), F.lit("."), -count)
+    )
+    within = addresses.select("host").distinct().withColumn("domain", F.explode(domains))
+    lengths = known.select("domain", F.length("prefix").alias("length")).distinct()
+    reaches = materialize(lookup(within, lengths, "domain"))
+    tried = (
+        lookup(addresses.select("host", "path"), reaches, "host")
+        .where(F.col("length") <= F.length("path"))
+        .withColumn("prefix", F.left("path", "length"))
+    )
+    name = F.concat("domain", "prefix").alias("rule")
+    precedence = F.struct(F.length(name), "blocks", F.length("domain"), name)
+    verdict = F.when(F.col("best.blocks"), BLOCK).otherwise(ALLOW)
+    return (
+        lookup(tried, known, ["domain", "prefix"])
+        .groupBy("host", "path")
+        .agg(F.max(precedence).alias("best"))
+        .select("host", "path", "best.rule", verdict.alias("verdict"))
+    )
+
+
 def with_host_and_path(pages: DataFrame) -> DataFrame:
     """Add the `host`, with A-Z lower-cased, and the `path` that follow the first `://` of `url`."""
     url = F.coalesce("url", F.lit(""))
@@ -167,17 +220,8 @@ def _flows(edges: DataFrame, start: DataFrame) -> DataFrame:
     return materialize(onward.unionByName(dead_ends))
 
 
-def _longest_fit(rules: Sequence[Rule]) -> Column:
-    """A struct of the `rule` that decides a row's host and path, and of its `verdict`."""
-    host, path = F.col("host"), F.col("path")
-    fits = [
-        F.when(
-            ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK))
-    ]
-    return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
+def _n_labels(host: str) -> Column:
+    return F.size(F.split(host, r"\."))
 
 
 def _ascii_lower(text: Column) -> Column:

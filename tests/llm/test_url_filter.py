@@ -1,6 +1,9 @@
 """URL rules by hand, and trust against a dense power iteration. All sites are made up."""
 
+from random import Random
+
 import numpy as np
+import pytest
 
 from newsrank.llm import url_filter
 from newsrank.llm.queries import URL_RULES
@@ -9,6 +12,8 @@ from tests.llm.corpus import with_clashes
 from tests.support import frame, in_order, rows_of
 
 PAGES = "page_id bigint, url string, html string"
+ADDRESSES = "host string, path string"
+RULES = "verdict string, host string, path string"
 
 
 def test_the_longest_fitting_rule_decides(spark):
@@ -33,6 +38,48 @@ def test_the_longest_fitting_rule_decides(spark):
     assert found == in_order([*cases.values()] * 3)
 
 
+def test_a_table_of_rules_decides_as_trying_each_rule_does(spark, as_if_large):
+    dice = Random(0)
+
+    def address(depth):
+        labels = dice.choices(["a", "b", "ab", "é", ""], k=dice.randint(1, depth))
+        return ".".join(labels), "".join(dice.choices("/a📈", k=dice.randint(0, depth)))
+
+    rules = [(dice.choice([ALLOW, BLOCK]), *address(3)) for _ in range(120)]
+    addresses = [address(5) for _ in range(600)] + [("a." * 100_000 + "b", "/" * 100_000)]
+    expected = []
+    for host, path in set(addresses):
+        fitting = [
+            (len(domain + prefix), verdict == BLOCK, len(domain), domain + prefix, verdict)
+            for verdict, domain, prefix in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        expected += [(host, path, *max(fitting)[3:])] if fitting else []
+    table = with_clashes(frame(spark, rules, RULES), "domain", "prefix", "blocks")
+    found = url_filter.deciding_rules(frame(spark, addresses, ADDRESSES), table)
+    assert len(expected) > 200 and rows_of(found) == in_order(expected)
+
+
+def test_a_hundred_thousand_rules_of_which_half_are_for_one_host(spark):
+    host = "if(id % 2 = 0, 'hot.test', 'site' || id || '.test')"
+    path = "'/' || id || '/'"
+    rules = spark.range(100_000).selectExpr("'block' verdict", f"{host} host", f"{path} path")
+    addresses = spark.range(50_000, 150_000).selectExpr(
+        f"'www.' || {host} host", f"{path} || 'page' path"
+    )
+    decided = url_filter.deciding_rules(addresses, rules)
+    tally = decided.selectExpr("count(*)", "count_if('www.' || rule || 'page' = host || path)")
+    assert tally.first() == (50_000, 50_000)
+
+
+def test_no_rules_decide_nothing_and_faulty_ones_are_refused(spark):
+    addresses = frame(spark, [("a.test", "/")], ADDRESSES)
+    assert url_filter.deciding_rules(addresses, url_filter.rule_table(spark, [])).isEmpty()
+    faulty = [("deny", "a", "/"), (None, "b", "/"), (BLOCK, None, "/"), (BLOCK, "c", None)]
+    with pytest.raises(ValueError, match="4 rules"):
+        url_filter.deciding_rules(addresses, frame(spark, [*faulty, (ALLOW, "a", "/")], RULES))
+
+
 def test_linking_to_a_blocked_host_is_held_against_a_host_but_being_linked_is_not(spark):
     links = {
         "spam.test": '<a href="http://victim.test/">',
