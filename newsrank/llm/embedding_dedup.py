@@ -3,10 +3,11 @@
 Iterative quantisation (Gong and Lazebnik, 2011) learns rotations under which the signs of the
 centred vectors make balanced codes. A code is cut into substrings, each the key of one table
 (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing", 2012). Vectors that share
-a key and whose whole codes are close are candidates, and their original values decide.
+a key and whose codes begin alike are candidates, and their original values decide.
 
-The tables are first searched with the codes alone, so a vector is fetched only where it has a
-candidate. Equal vectors are indexed once, and tasks return counts and spanning forests, not pairs.
+An entry of a table carries only the head of its code, so its size does not depend on the number of
+tables. A vector is fetched only where it has a candidate, and its other keys are then computed
+anew. Equal vectors are indexed once, and tasks return counts and spanning forests, not pairs.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ from newsrank.sources.scratch import materialize
 # Substrings are just long enough to leave about so many vectors of the largest label in a bucket.
 BUCKET_SIZE = 32
 
+_HEAD_BITS = 256
+# Components are rounded to this grid, on which products add up exactly in any order.
+_GRID = 2.0**24
 _CROWDED_TILE = 256
 _BLOCK_SIDE = 512
 _MOST_TABLES = 128
@@ -46,8 +50,8 @@ _VALUES_AT_ONCE = 1 << 20
 class BinaryCoder:
     """Turns unit vectors into one key of `key_bits` bits per table.
 
-    Codes that differ in more than `radius` bits are no candidates. `recall` is the share of pairs
-    right at the similarity threshold that were retrieved when the coder was fitted.
+    Codes whose heads differ in more than `radius` bits are no candidates. `recall` is the share of
+    pairs right at the similarity threshold that were retrieved when the coder was fitted.
     """
 
     centre: np.ndarray
@@ -58,18 +62,18 @@ class BinaryCoder:
     recall: float
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
-        bits = (vectors - self.centre) @ self.projection > 0
+        """Each vector's key in every table; it is the same in any batch and on any machine."""
+        bits = self._bits(vectors, self.n_tables * self.key_bits)
         by_table = bits.reshape(len(vectors), self.n_tables, self.key_bits)
         return by_table @ (1 << np.arange(self.key_bits, dtype=np.int32))
 
-    def distances(self, keys: np.ndarray, other_keys: np.ndarray) -> np.ndarray:
-        """The Hamming distances between two lists of codes, as one product of their signs."""
-        places, signs = np.arange(self.key_bits, dtype=np.int32), np.array([-1, 1], np.float32)
-        left, right = (
-            signs[codes[:, :, None] >> places & 1].reshape(len(codes), -1)
-            for codes in (keys, other_keys)
-        )
-        return (left.shape[1] - left @ right.T) / 2
+    def heads(self, vectors: np.ndarray) -> np.ndarray:
+        """The first bits of each vector's code, as a row of 64-bit words."""
+        return np.packbits(self._bits(vectors, _HEAD_BITS), axis=1).view(np.uint64)
+
+    def _bits(self, vectors: np.ndarray, count: int) -> np.ndarray:
+        planes = np.rint(self.projection[:, :count] * _GRID)
+        return np.rint((vectors - self.centre) * _GRID) @ planes > 0
 
 
 def near_duplicate_vectors(
@@ -85,7 +89,7 @@ def near_duplicate_vectors(
     `component_id` is the smallest id that links lead to, and that row is `kept`. A row links with
     nothing if its id or label is null, or its vector is null, empty, zero, or holds a null or
     non-finite value. Repeated rows link with each other like any copies, rows that share an id
-    share a component, and other columns are ignored.
+    share a component, and other columns are ignored. An empty table gives no rows.
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
@@ -147,7 +151,7 @@ def fit_coder(sample: np.ndarray, threshold: float, recall: float, key_bits: int
     for bits in range(key_bits, -1, -1):
         found = np.zeros(len(probes), bool)
         for n_tables in range(1, _MOST_TABLES + 1):
-            while projection.shape[1] < (length := bits * n_tables):
+            while projection.shape[1] < max(length := bits * n_tables, _HEAD_BITS):
                 # Each rotation has its own random subspace, so the codes see all directions alike.
                 basis = np.linalg.qr(random.standard_normal((len(centre), _ROTATION_BITS))).Q
                 planes = basis @ learn_rotation(centred @ basis, random)
@@ -155,13 +159,30 @@ def fit_coder(sample: np.ndarray, threshold: float, recall: float, key_bits: int
                 flips = np.hstack([flips, np.not_equal(*(pairs @ planes > 0))])
             found |= ~flips[:, length - bits : length].any(axis=1)
             if (retrieved := found.reshape(2, -1).mean(axis=1).min()) >= recall:
-                distances = flips[:, :length].sum(axis=1)
+                distances = flips[:, :_HEAD_BITS].sum(axis=1)
                 radius = math.ceil(distances.max() + distances.std())
                 fitted = n_tables, bits, radius, float(retrieved)
-                return BinaryCoder(centre, projection[:, :length], *fitted)
+                return BinaryCoder(centre, projection[:, : max(length, _HEAD_BITS)], *fitted)
     raise ValueError("the recall must be at most 1")
 
 
+def table_entries(vectors: DataFrame, coder: BinaryCoder) -> DataFrame:
+    """`(content, group, member, head, table, bucket)`: a row of one size per vector and table."""
+
+    def encode(embeddings: pa.Array) -> Columns:
+        units = _unit_vectors(embeddings, len(coder.centre))
+        codes = coder.heads(units).view(np.int64), coder.keys(units)
+        return [to_lists(rows.ravel(), np.full(len(rows), rows.shape[1])) for rows in codes]
+
+    coded = with_computed(vectors, "embedding", encode, "head array<long>, keys array<int>")
+    return (
+        materialize(coded.select("content", "group", "member", "head", "keys"))
+        .select("*", F.posexplode("keys").alias("table", "key"))
+        .withColumn("bucket", F.xxhash64("group", "table", "key"))
+        .drop("keys", "key")
+    )
+
+
 def _can_link() -> Column:
     # NaN sorts above infinity, so the two extremes reveal every value that is not finite.
     lowest, highest = F.array_min("embedding"), F.array_max("embedding")
@@ -192,42 +213,33 @@ def _links(distinct: DataFrame, threshold: float, recall: float, sample_rows: in
     sample = _unit_vectors(drawn["embedding"], width) if len(drawn) else np.ones((1, 1))
     key_bits = min(max(math.ceil(math.log2(largest / BUCKET_SIZE)), 1), _MOST_KEY_BITS)
     coder = fit_coder(sample, threshold, recall, key_bits)
-
-    def encode(embeddings: pa.Array) -> Columns:
-        keys = coder.keys(_unit_vectors(embeddings, width))
-        return [to_lists(keys.ravel(), np.full(len(keys), coder.n_tables))]
-
-    coded = with_computed(distinct, "embedding", encode, "keys array<int>")
-    entries = (
-        materialize(coded.select("content", "group", "member", "keys"))
-        .select("*", F.posexplode("keys").alias("table", "key"))
-        .withColumn("bucket", F.xxhash64("group", "table", "key"))
-        .drop("key")
-    )
-    tiles = by_tile(into_tiles(entries))
+    tiles = by_tile(into_tiles(table_entries(distinct, coder)))
     wanted = map_batches(tiles, partial(_with_candidate, coder=coder), tiles.schema.toDDL())
     fetched = lookup(wanted, distinct.select("content", "copies", "embedding"), "content")
     layout = f"{distinct.select('content').schema.toDDL()}, member long, partner long, n_links long"
     return map_batches(by_tile(fetched), partial(_rerank, coder=coder, threshold=threshold), layout)
 
 
+def _heads(tiles: pa.RecordBatch) -> np.ndarray:
+    return from_lists(tiles["head"])[0].view(np.uint64).reshape(len(tiles), _HEAD_BITS // 64)
+
+
+def _head_distances(heads: np.ndarray, other_heads: np.ndarray) -> np.ndarray:
+    """The Hamming distances between heads, whose words lie along the last axis."""
+    words = (heads[..., word] ^ other_heads[..., word] for word in range(heads.shape[-1]))
+    return sum(np.bitwise_count(differing).astype(np.int16) for differing in words)
+
+
 def _candidates(tiles: pa.RecordBatch, coder: BinaryCoder) -> Iterator[tuple[np.ndarray, ...]]:
-    """Portions of the pairs of rows with close codes; a pair is its first common table's."""
-    keys = from_lists(tiles["keys"])[0].reshape(len(tiles), coder.n_tables)
-    group, table = tiles["group"].to_numpy(), tiles["table"].to_numpy()
+    """Portions of the pairs of rows that meet in a tile and have close heads."""
+    heads, group, table = _heads(tiles), tiles["group"].to_numpy(), tiles["table"].to_numpy()
     starts, ends = partner_ranges(tiles)
-    for number in np.unique(table):
-        rows = np.flatnonzero(table == number)
-        counts = ends[rows] - starts[rows]
-        for part in portions(counts, _VALUES_AT_ONCE // max(coder.n_tables, len(coder.centre))):
-            left = np.repeat(rows[part], counts[part])
-            right = ranges(starts[rows[part]], counts[part])
-            for earlier in keys.T[:number]:
-                unseen = np.flatnonzero(earlier[left] != earlier[right])
-                left, right = left[unseen], right[unseen]
-            close = np.bitwise_count(keys[left] ^ keys[right]).sum(axis=1) <= coder.radius
-            close &= group[left] == group[right]
-            yield left[close], right[close]
+    rows, counts = np.arange(len(tiles)), ends - starts
+    for part in portions(counts, _VALUES_AT_ONCE // max(coder.n_tables, len(coder.centre))):
+        left, right = np.repeat(rows[part], counts[part]), ranges(starts[part], counts[part])
+        close = _head_distances(heads[left], heads[right]) <= coder.radius
+        close &= (group[left] == group[right]) & (table[left] == table[right])
+        yield left[close], right[close]
 
 
 def _in_crowded_tile(tiles: pa.RecordBatch) -> np.ndarray:
@@ -235,10 +247,9 @@ def _in_crowded_tile(tiles: pa.RecordBatch) -> np.ndarray:
     return np.repeat(sizes > _CROWDED_TILE, sizes)
 
 
-def _candidate_blocks(tiles: pa.RecordBatch, coder: BinaryCoder) -> Iterator[tuple]:
-    """The same pairs as `_candidates`, as `(rows, columns, matrix)`, which suits crowded tiles."""
-    keys = from_lists(tiles["keys"])[0].reshape(len(tiles), coder.n_tables)
-    group, table = tiles["group"].to_numpy(), tiles["table"].to_numpy()
+def _candidate_blocks(tiles: pa.RecordBatch, keys: np.ndarray, radius: int) -> Iterator[tuple]:
+    """The candidates that no earlier table has, as `(rows, columns, matrix)` for crowded tiles."""
+    heads, group, table = _heads(tiles), tiles["group"].to_numpy(), tiles["table"].to_numpy()
     starts, ends = partner_ranges(tiles)
 
     def cut(first: int, end: int) -> list[np.ndarray]:
@@ -253,7 +264,7 @@ def _candidate_blocks(tiles: pa.RecordBatch, coder: BinaryCoder) -> Iterator[tup
                 if not own.any():
                     break
             if own.any():
-                close = coder.distances(keys[rows], keys[columns]) <= coder.radius
+                close = _head_distances(heads[rows, None], heads[columns]) <= radius
                 yield rows, columns, own & close
 
 
@@ -282,10 +293,16 @@ def _rerank(batches: Batches, coder: BinaryCoder, threshold: float) -> Iterator[
 def _confirm_pairs(
     tiles: pa.RecordBatch, forest: Forest, coder: BinaryCoder, threshold: float
 ) -> np.ndarray:
-    """Connect the candidates whose cosine reaches the threshold, and count each row's links."""
+    """Connect the candidates whose cosine reaches the threshold, and count each row's links.
+
+    A pair counts in the first table in which it shares a key.
+    """
     vectors = _unit_vectors(tiles["embedding"], len(coder.centre))
     copies, n_links = tiles["copies"].to_numpy(), np.zeros(len(tiles), np.int64)
+    keys, table = coder.keys(vectors), tiles["table"].to_numpy()
     for left, right in _candidates(tiles, coder):
+        is_first = (keys[left] == keys[right]).argmax(axis=1) == table[left]
+        left, right = left[is_first], right[is_first]
         similar = np.einsum("ij,ij->i", vectors[left], vectors[right]) >= threshold
         left, right = left[similar], right[similar]
         forest.connect(left, right)
@@ -300,7 +317,7 @@ def _confirm_blocks(
     """As `_confirm_pairs`, by matrix products that never list the pairs."""
     vectors = _unit_vectors(tiles["embedding"], len(coder.centre))
     copies, n_links = tiles["copies"].to_numpy().astype(float), np.zeros(len(tiles))
-    for rows, columns, candidates in _candidate_blocks(tiles, coder):
+    for rows, columns, candidates in _candidate_blocks(tiles, coder.keys(vectors), coder.radius):
         linked = candidates & (vectors[rows] @ vectors[columns].T >= threshold)
         forest.connect_block(rows, columns, linked)
         n_links[rows] += linked @ copies[columns]

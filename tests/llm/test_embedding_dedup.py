@@ -22,6 +22,12 @@ def at_cosine(vectors, cosines, random):
     return cosines * vectors + np.sqrt(1 - cosines**2) * aside
 
 
+def retrieved(coder, vectors, partners):
+    share_a_key = (coder.keys(vectors) == coder.keys(partners)).any(axis=1)
+    distances = np.bitwise_count(coder.heads(vectors) ^ coder.heads(partners)).sum(axis=1)
+    return share_a_key & (distances <= coder.radius)
+
+
 def test_nearly_all_links_are_found_and_no_false_one(spark, monkeypatch):
     random = np.random.default_rng(0)
     bases = unit(random.standard_normal((600, 48)) + 0.4)
@@ -95,8 +101,7 @@ def test_the_recall_holds_for_the_long_keys_of_large_tables(key_bits):
     random = np.random.default_rng(2)
     sample, unseen = (unit(random.standard_normal((1_000, 96)) + 0.3) for _ in range(2))
     coder = embedding_dedup.fit_coder(sample, 0.93, 0.99, key_bits)
-    distances = np.bitwise_count(coder.keys(unseen) ^ coder.keys(at_cosine(unseen, 0.93, random)))
-    assert ((distances.min(axis=1) == 0) & (distances.sum(axis=1) <= coder.radius)).mean() > 0.97
+    assert retrieved(coder, unseen, at_cosine(unseen, 0.93, random)).mean() > 0.97
 
 
 @pytest.mark.parametrize("key_bits, n_differing", [(6, 768), (14, 768), (22, 768), (14, 32)])
@@ -110,6 +115,23 @@ def test_the_recall_holds_for_wide_vectors_of_uneven_variance(key_bits, n_differ
     left, right = np.nonzero(np.triu(vectors @ vectors.T >= 0.93, 1))
 
     coder = embedding_dedup.fit_coder(sample, 0.93, 0.99, key_bits)
-    keys = coder.keys(vectors)
-    distances = np.bitwise_count(keys[left] ^ keys[right])
-    assert ((distances.min(axis=1) == 0) & (distances.sum(axis=1) <= coder.radius)).mean() > 0.97
+    assert retrieved(coder, vectors[left], vectors[right]).mean() > 0.97
+
+
+def test_an_entry_has_the_same_size_however_many_tables_there_are(spark):
+    sample = unit(np.random.default_rng(5).standard_normal((200, 64)))
+    rows = [(n, 0, n, vector) for n, vector in enumerate(sample.tolist())]
+    vectors = frame(spark, rows, "content long, group long, member long, embedding array<double>")
+    few, many = (embedding_dedup.fit_coder(sample, 0.93, 0.99, bits) for bits in (4, 22))
+    small, large = (embedding_dedup.table_entries(vectors, one).toArrow() for one in (few, many))
+    assert len(large) == 200 * many.n_tables > 10 * len(small)
+    assert large.nbytes / len(large) == pytest.approx(small.nbytes / len(small), rel=0.02)
+
+
+def test_a_vector_on_a_plane_gets_the_same_keys_alone_and_in_a_batch():
+    sample = unit(np.random.default_rng(6).standard_normal((300, 64)))
+    coder = embedding_dedup.fit_coder(sample, 0.93, 0.99, 8)
+    planes = coder.projection[:, :32]
+    undecided = coder.centre + sample - sample @ planes @ planes.T
+    alone = np.vstack([coder.keys(vector[None]) for vector in undecided])
+    assert (coder.keys(undecided) == alone).all()
