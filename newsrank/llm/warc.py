@@ -10,7 +10,6 @@ Archives lie wherever `pyarrow.fs` reaches: a mounted folder, HDFS or an object
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import io
 import re
@@ -29,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsrank.llm import gzip_members
 from newsrank.operators.batches import PIECE_BYTES, Batches, Columns, map_batches, pieces
 from newsrank.operators.skew import lookup, spread
 from newsrank.sources import files
@@ -49,7 +49,6 @@ _HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
 _MAX_HEAD_BYTES = 16 << 20
-_GZIP_MAGIC, _GZIP_FORMAT = b"\x1f\x8b", 31
 
 _CHUNK_TABLE = (
     "archive string, record_no long, record_id string, chunk_no int, headers map<string, string>,"
@@ -131,8 +130,11 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
 
     Records are numbered from 0 in each `archive`. `payload_bytes` and `payload_digest`, a SHA-1 in
     hexadecimal, cover the payload up to and including the row, so they are the whole record's
-    where `is_last`. Repeated headers are joined by commas. Where a file is damaged or cut off, a
-    last row states the `problem`, and the records before it are kept. Null paths are skipped.
+    where `is_last`. Repeated headers are joined by commas. Null paths are skipped.
+
+    A record that is damaged or cut off ends with a row that states the `problem`. Reading goes on
+    at the next gzip member that begins a record, and all that is passed over counts as that one
+    record. An uncompressed file ends at its damage, as a payload's text could pass for a record.
     """
     paths = spread(archives.select("path").dropna(), "path")
     return map_batches(paths, partial(_read_partition, chunk_bytes=chunk_bytes), _CHUNK_TABLE)
@@ -260,7 +262,7 @@ def _write_record(stream: BinaryIO, rows: Iterable[dict]) -> None:
     head = next(chunks)
     headers = dict(head["headers"] or ())
     lines = [_VERSION, *(f"{name}: {value}" for name, value in headers.items()), "", ""]
-    packer, written = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=_GZIP_FORMAT), 0
+    packer, written = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=gzip_members.FORMAT), 0
     stream.write(packer.compress("\r\n".join(lines).encode()))
     for chunk in chain([head], () if _field(headers, "WARC-Type") == "revisit" else chunks):
         stream.write(packer.compress(data := chunk["data"] or b""))
@@ -291,22 +293,39 @@ def _read_partition(batches: Batches, chunk_bytes: int) -> Iterator[Columns]:
 def stream_archive(address: str, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple]:
     """The rows that `read_archives` gives for one file, one at a time."""
     system, path = _locate(address)
-    with io.BufferedReader(system.open_input_stream(path, None), PIECE_BYTES) as stored:
-        packed = stored.peek(2).startswith(_GZIP_MAGIC)
-        stream = gzip.GzipFile(fileobj=stored) if packed else stored
+    with io.BufferedReader(system.open_input_file(path), PIECE_BYTES) as stored:
+        members = gzip_members.Members(stored) if _is_packed(stored, path) else None
+        stream = io.BufferedReader(members, CHUNK_BYTES) if members else stored
         for record_no in count():
-            record_id, chunk_no = None, 0
+            record_id, chunk_no, member_start = None, 0, None
             try:
+                if members:
+                    while stream.peek(1)[:1].isspace():
+                        stream.read(1)
+                    # A false length leads into later members, which must then be read again.
+                    member_start = members.start
                 if (headers := _read_headers(stream)) is None:
                     return
                 record_id = _field(headers, "WARC-Record-ID") or None
                 for chunk in _read_block(stream, headers, chunk_bytes):
                     yield address, record_no, record_id, chunk_no, headers, *chunk, None
                     headers, chunk_no = None, chunk_no + 1
-            except (DamagedArchive, EOFError, gzip.BadGzipFile, zlib.error) as error:
+            except (DamagedArchive, EOFError, zlib.error) as error:
                 nothing = None, b"", None, None, False
                 yield address, record_no, record_id, chunk_no, *nothing, str(error)
-                return
+                if members is None:
+                    return
+                damaged = members.start if member_start is None else member_start
+                gzip_members.seek_member(stored, damaged + 1, b"WARC/")
+                members = gzip_members.Members(stored)
+                stream = io.BufferedReader(members, CHUNK_BYTES)
+
+
+def _is_packed(stored: io.BufferedReader, path: str) -> bool:
+    """Whether a file is compressed; its name decides only if its first bytes do not."""
+    opening = stored.peek(8)
+    by_name = path.endswith(".gz") and not opening.lstrip().startswith(b"WARC/")
+    return by_name or opening.startswith(gzip_members.MAGIC)
 
 
 def _read_head(stream: BinaryIO, limit: int) -> bytes:

@@ -91,6 +91,48 @@ def test_foreign_archives_are_read_and_damage_is_reported(spark, tmp_path):
     assert whole == {("resource", "1, 2 3")}
 
 
+def whole_and_damaged(path):
+    rows = list(warc.stream_archive(str(path)))
+    return [row[7] for row in rows if row[8]], [row[1] for row in rows if row[9]]
+
+
+def with_false_length(member):
+    return gzip.compress(gzip.decompress(member).replace(b"length: ", b"length: 1", 1))
+
+
+@pytest.mark.parametrize("n_words", [30, 30_000])
+@pytest.mark.parametrize(
+    "damage",
+    [
+        lambda member: member[: len(member) // 2],
+        lambda member: member[:60] + bytes(20) + member[80:],
+        lambda member: member[:-8] + bytes(8),
+        lambda member: b"??" + member[2:],
+        lambda member: b"\x1f\x8b\x08" * 20_000,
+        lambda member: gzip.compress(b"no record"),
+        with_false_length,
+    ],
+    ids=["cut", "overwritten", "checksum", "magic", "false starts", "foreign", "length"],
+)
+def test_reading_goes_on_after_a_damaged_member(tmp_path, damage, n_words):
+    payloads = [Writer(seed).text(n_words).encode() for seed in range(7)]
+    members = [gzip.compress(record(payload)) for payload in payloads]
+    for number in (0, 3, 6):
+        members[number] = damage(members[number])
+    (path := tmp_path / "damaged.warc.gz").write_bytes(b"".join(members))
+    assert whole_and_damaged(path) == ([sha1(payloads[n]) for n in (1, 2, 4, 5)], [0, 3, 6])
+
+
+@pytest.mark.parametrize("member_bytes", [7, 10_000])
+def test_members_may_be_padded_and_need_not_match_the_records(tmp_path, member_bytes):
+    payloads = [Writer(seed).text(20).encode() for seed in range(3)]
+    content = b"\r\n".join(map(record, payloads))
+    parts = (content[at : at + member_bytes] for at in range(0, len(content), member_bytes))
+    path = tmp_path / "recut.warc.gz"
+    path.write_bytes(b"".join(gzip.compress(part) + bytes(3) for part in parts))
+    assert whole_and_damaged(path) == (list(map(sha1, payloads)), [])
+
+
 def test_a_huge_record_is_read_in_little_memory(tmp_path):
     payload, path = bytes(48 << 20), tmp_path / "huge.warc.gz"
     path.write_bytes(gzip.compress(record(payload), 1))
