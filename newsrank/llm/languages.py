@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsrank.functions.arrays import offsets_of, ranges, to_lists
-from newsrank.llm.words import end_to_end, folded, sliding
+from newsrank.functions.arrays import from_lists, offsets_of, ranges, to_lists
+from newsrank.llm.words import end_to_end, folded, is_long, slices, sliding
 from newsrank.operators.batches import Batches, Columns, map_batches, pieces, with_computed
 
 UNDETERMINED = "und"
@@ -31,6 +31,7 @@ MAX_LANGUAGES = 256
 
 _GRAM_BYTES = (2, 4)
 _WINDOW_BYTES = 24
+_WINDOWS_AT_ONCE = 1 << 15
 # An n-gram that no language has seen is equally likely in all of them.
 _UNSEEN_SHARE = 0.01
 # No window, such as a name or an address, speaks against a language more strongly than this.
@@ -61,14 +62,12 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     if labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).count() > MAX_LANGUAGES:
         raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
     partial_counts = map_batches(labelled, _count_grams, "lang string, bucket int, n long")
-    totals = partial_counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
-
-    languages = sorted(totals["lang"].unique().to_pylist())
-    row = pc.index_in(totals["lang"], pa.array(languages, totals["lang"].type)).to_numpy()
-    counts = np.zeros((len(languages), 1 << BUCKET_BITS), np.float32)
-    counts[row, totals["bucket"].to_numpy()] = totals["n"].to_numpy()
-    counts *= (1 - _UNSEEN_SHARE) / counts.sum(axis=1, keepdims=True)
-    return LanguageModel(tuple(languages), np.log(counts + _UNSEEN_SHARE / counts.shape[1]))
+    totals = partial_counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
+    gathered = totals.groupBy("lang").agg(F.collect_list(F.struct("bucket", "n")).alias("seen"))
+    per_language = gathered.select("lang", "seen.bucket", "seen.n")
+    tables = sorted(map_batches(per_language, _log_tables, "lang string, logs binary").collect())
+    logs = np.frombuffer(b"".join(table.logs for table in tables), np.float32)
+    return LanguageModel(tuple(table.lang for table in tables), logs.reshape(-1, 1 << BUCKET_BITS))
 
 
 def with_languages(docs: DataFrame, model: LanguageModel, penalty: float = 8.0) -> DataFrame:
@@ -80,7 +79,9 @@ def with_languages(docs: DataFrame, model: LanguageModel, penalty: float = 8.0)
 
     A further language must gain `penalty` + ln(windows) / 2 in log-likelihood. A null text, a text
     without letters and any text under a model without languages get `und`, score 0 and an empty
-    list. Repeated rows get equal results, and existing columns with these names are replaced.
+    list. Repeated rows get equal results, and existing columns with these names are replaced. An
+    empty table gives no rows. A very long text is read in slices, with the same result; what is
+    kept of it takes a third of its size for each language of the model.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_computed(docs, "text", lambda text: _identify(text, shared.value, penalty), _RESULT)
@@ -90,19 +91,37 @@ def _has_letter(texts: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
 
 
-def _gram_buckets(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each n-gram length the bucket at every position, and each text's number of positions.
+def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Texts reduced to their lower-case words, end to end, and the number of bytes of each.
 
-    The texts are reduced to their lower-case words, with one space before and after each.
+    One space stands before each word, and three after the last.
     """
     data, offsets = end_to_end(folded(texts), " ", "   ")
     letters = np.frombuffer(data.translate(_LETTERS_ONLY), np.uint8)
     wanted = letters != ord(" ")
     wanted[1:] |= wanted[:-1].copy()
     wanted[np.concatenate([offsets[:-1], offsets[1:] - 1, offsets[1:] - 2])] = True
-    sizes = np.add.reduceat(wanted, offsets[:-1], dtype=np.int64)
+    return letters[wanted], np.add.reduceat(wanted, offsets[:-1], dtype=np.int64)
+
+
+def _gram_portions(texts: pa.Array) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """The `_gram_buckets` of texts at once, or those of one long text in runs of whole windows."""
+    if not is_long(texts):
+        yield _gram_buckets(*_letters(texts))
+        return
+    step, pending = _WINDOWS_AT_ONCE * _WINDOW_BYTES, bytearray(b" ")
+    for part in slices(texts[0]):
+        pending += _letters(pa.array([part], pa.string()))[0][1:-2].tobytes()
+        while len(pending) >= step + 3:
+            yield _gram_buckets(np.frombuffer(pending[: step + 3], np.uint8), np.array([step + 3]))
+            del pending[:step]
+    yield _gram_buckets(np.frombuffer(pending + b"  ", np.uint8), np.array([len(pending) + 2]))
+
+
+def _gram_buckets(letters: np.ndarray, sizes: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each n-gram length the bucket at every position, and each text's number of positions."""
     across_texts = (np.cumsum(sizes)[:-1, None] - [1, 2, 3]).ravel()
-    grams = np.delete(sliding(letters[wanted], 4).copy(), across_texts)
+    grams = np.delete(sliding(letters, 4).copy(), across_texts)
     buckets = [
         ((grams & (1 << 8 * length) - 1) * 0x9E3779B1 >> 32 - BUCKET_BITS).astype(np.intp)
         for length in _GRAM_BYTES
@@ -116,18 +135,26 @@ def _count_grams(batches: Batches) -> Iterator[Columns]:
         piece = piece.filter(_has_letter(piece["text"]))
         for language in piece["lang"].unique():
             texts = piece["text"].filter(pc.equal(piece["lang"], language))
-            for buckets in _gram_buckets(texts)[0]:
-                np.add.at(counts[language.as_py()], buckets, 1)
+            for by_length, _ in _gram_portions(texts):
+                for buckets in by_length:
+                    np.add.at(counts[language.as_py()], buckets, 1)
     for name, seen in counts.items():
         buckets = np.flatnonzero(seen)
         yield pa.repeat(name, len(buckets)), buckets, seen[buckets]
 
 
-class _Windows:
-    """The windows of some texts with their likelihoods. Matrices have a row per language."""
+def _log_tables(batches: Batches) -> Iterator[Columns]:
+    for language in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        (buckets, _), (counts, _) = from_lists(language["bucket"]), from_lists(language["n"])
+        shares = np.full(1 << BUCKET_BITS, _UNSEEN_SHARE / (1 << BUCKET_BITS))
+        shares[buckets] += (1 - _UNSEEN_SHARE) * counts / counts.sum()
+        yield language["lang"], [np.log(shares).astype(np.float32).tobytes()]
 
-    def __init__(self, texts: pa.Array, model: LanguageModel) -> None:
-        buckets, sizes = _gram_buckets(texts)
+
+class _Portion:
+    """Windows of some texts with their likelihoods. Matrices have a row per language."""
+
+    def __init__(self, buckets: list[np.ndarray], sizes: np.ndarray, model: LanguageModel) -> None:
         self.counts = -(-sizes // _WINDOW_BYTES)
         self._first = offsets_of(self.counts)[:-1]
         text_starts = np.repeat(offsets_of(sizes)[:-1], self.counts)
@@ -156,6 +183,24 @@ class _Windows:
     def log_likelihood(self, shares: np.ndarray) -> np.ndarray:
         return self.per_text(np.log(self._joint(shares).sum(axis=0)))
 
+    def evidence(self, shares: np.ndarray) -> np.ndarray:
+        """Each language's log-likelihood on the windows that a text's main one accounts for."""
+        main = np.repeat(shares.argmax(axis=0), self.counts)
+        weights = self.responsibilities(shares)[main, np.arange(len(main))]
+        return self.per_text(np.log(self.odds) * weights)
+
+
+class _Windows:
+    """All windows of some texts; what is measured on them adds up over the portions."""
+
+    def __init__(self, texts: pa.Array, model: LanguageModel) -> None:
+        self.portions = [_Portion(*grams, model) for grams in _gram_portions(texts)]
+        self.counts = sum(portion.counts for portion in self.portions)
+        self.n_languages = len(model.languages)
+
+    def log_likelihood(self, shares: np.ndarray) -> np.ndarray:
+        return sum(portion.log_likelihood(shares) for portion in self.portions)
+
     def best_shares(self, allowed: np.ndarray) -> np.ndarray:
         """Expectation-maximisation over the allowed languages; each text stops by itself."""
         shares = allowed / allowed.sum(axis=0)
@@ -163,7 +208,8 @@ class _Windows:
         for _ in range(_MOST_ITERATIONS):
             if not moving.any():
                 break
-            change = self.per_text(self.responsibilities(shares)) / self.counts - shares
+            claimed = sum(part.per_text(part.responsibilities(shares)) for part in self.portions)
+            change = claimed / self.counts - shares
             shares += change * moving
             moving &= np.abs(change).max(axis=0) > _TOLERANCE
         return shares
@@ -172,7 +218,7 @@ class _Windows:
 def _selected_shares(windows: _Windows, penalty: float) -> np.ndarray:
     """Each text's shares under the language set that forward selection ends with."""
     texts = np.arange(len(windows.counts))
-    selected = np.zeros((len(windows.odds), len(texts)), bool)
+    selected = np.zeros((windows.n_languages, len(texts)), bool)
     unrestricted = windows.best_shares(~selected)
     ceiling = windows.log_likelihood(unrestricted)
     price = penalty + np.log(windows.counts) / 2
@@ -194,9 +240,7 @@ def _selected_shares(windows: _Windows, penalty: float) -> np.ndarray:
 def _certainty(windows: _Windows, shares: np.ndarray) -> np.ndarray:
     """The posterior of each text's main language, over the windows that it accounts for."""
     main = shares.argmax(axis=0)
-    of_window = np.repeat(main, windows.counts)
-    weights = windows.responsibilities(shares)[of_window, np.arange(len(of_window))]
-    evidence = windows.per_text(np.log(windows.odds) * weights)
+    evidence = sum(portion.evidence(shares) for portion in windows.portions)
     posterior = np.exp(evidence - evidence.max(axis=0))
     return posterior[main, np.arange(len(main))] / posterior.sum(axis=0)
 
@@ -206,7 +250,7 @@ def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> Columns:
     readable = _has_letter(texts) & bool(model.languages)
     shares, scores = np.zeros((len(texts), len(names))), np.zeros(len(texts))
     if readable.any():
-        windows = _Windows(texts.filter(readable), model)
+        windows = _Windows(texts if readable.all() else texts.filter(readable), model)
         found = np.minimum(_selected_shares(windows, penalty), 1)
         shares[readable, 1:] = found.T
         scores[readable] = found.max(axis=0) * _certainty(windows, found)

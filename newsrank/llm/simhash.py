@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from newsrank.functions.arrays import offsets_of, owners_of, portions, ranges
 from newsrank.llm.buckets import Forest, by_tile, into_tiles, partner_ranges
-from newsrank.llm.words import NOT_BLANK, Words
+from newsrank.llm.words import NOT_BLANK, Words, is_long, slices
 from newsrank.operators.batches import Batches, Columns, map_batches, whole_groups, with_computed
 from newsrank.operators.graphs import connected_components
 from newsrank.operators.skew import lookup
@@ -48,7 +48,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
     Documents are linked if their fingerprints differ in at most `radius` bits, and `component_id`
     is the smallest id that links lead to. Null and blank texts have fingerprint 0 and link like
     any other. Repeated rows give repeated results, and rows that share an id share a component.
-    A row without id links with nothing and has no component. Other columns are ignored.
+    A row without id links with nothing and has no component. Other columns are ignored, and an
+    empty table gives no rows.
     """
     if not 0 <= radius < 64:
         raise ValueError("the radius must be between 0 and 63 bits")
@@ -70,13 +71,35 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased. Every run of
     `shingle_words` words, or else the whole shorter text, is joined by spaces and hashed with
-    XXH64. A bit is set if more than half of the hashes have it, so a tie clears it.
+    XXH64. A bit is set if more than half of the hashes have it, so a tie clears it. A very long
+    text is read in overlapping slices of about a megabyte, with the same result.
     """
     compute = partial(_fingerprints, shingle_words=shingle_words)
     return with_computed(docs, "text", compute, "fingerprint long")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> Columns:
+    votes, n_shingles = (_votes_by_slice if is_long(texts) else _votes)(texts, shingle_words)
+    majority = 2 * votes > n_shingles[:, None]
+    return [np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()]
+
+
+def _votes_by_slice(text: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """`_votes` for one text. The words that begin no shingle in a slice go on to the next."""
+    tallies, carried = [], []
+    for part in slices(text[0]):
+        extended = b" ".join([*carried, part])
+        carried = extended.rsplit(None, shingle_words - 1)
+        if len(carried) == shingle_words:
+            tallies.append(_votes(pa.array([extended], pa.string()), shingle_words))
+            del carried[0]
+    if not tallies:
+        return _votes(pa.array([b" ".join(carried)], pa.string()), shingle_words)
+    return tuple(map(sum, zip(*tallies, strict=True)))
+
+
+def _votes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, how many of its shingles set each bit, and how many it has."""
     words = Words.split(pc.ascii_lower(texts), NOT_BLANK)
     spaced, word_offsets = _single_spaced(words)
     n_shingles = np.maximum(words.counts - shingle_words + 1, np.minimum(words.counts, 1))
@@ -93,8 +116,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> Columns:
         for place, values in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
             seen = np.bincount(row + values, minlength=n_rows * 256).reshape(n_rows, 256)
             votes[text[0] : text[-1] + 1, place] += seen.astype(float) @ _BITS_OF_BYTE
-    majority = 2 * votes.reshape(-1, 64) > n_shingles[:, None]
-    return [np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()]
+    return votes.reshape(-1, 64), n_shingles
 
 
 def _single_spaced(words: Words) -> tuple[bytes, np.ndarray]:

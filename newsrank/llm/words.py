@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
@@ -22,6 +23,7 @@ def byte_class(belongs: Callable[[bytes], bool]) -> bytes:
 NOT_BLANK = byte_class(lambda byte: not byte.isspace())
 LETTER_OR_DIGIT = byte_class(lambda byte: byte.isalnum() or not byte.isascii())
 
+_BLANK_OR_END = re.compile(rb"\s|\Z")
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 32
 
@@ -47,6 +49,20 @@ def end_to_end(texts: pa.Array, before: str, after: str) -> tuple[bytes, np.ndar
     return data[: offsets[-1]].to_pybytes(), offsets
 
 
+def is_long(texts: pa.Array) -> bool:
+    """Whether a piece is one text of more than a piece's size, which always stands alone."""
+    return len(texts) == 1 and (pc.binary_length(texts)[0].as_py() or 0) > PIECE_BYTES
+
+
+def slices(text: pa.Scalar) -> Iterator[bytes]:
+    """A text in parts of about a megabyte that end at white space; the whole is never copied."""
+    data, begin = memoryview(text.as_buffer()), 0
+    while begin < len(data):
+        end = _BLANK_OR_END.search(data, begin + PIECE_BYTES).end()
+        yield bytes(data[begin:end])
+        begin = end
+
+
 def spaced_words(texts: pa.Array, spacing: bytes) -> Iterator[tuple[np.ndarray, pa.Array]]:
     """The words of texts in portions of about a megabyte, each with how many belong to each text.
 

@@ -1,5 +1,11 @@
 """Language mixtures of made-up languages, on texts that the model was not shown."""
 
+import math
+import re
+from collections import Counter
+from itertools import combinations
+
+import numpy as np
 import pytest
 
 from newsrank.llm import languages
@@ -43,6 +49,55 @@ def test_proportions_are_recovered_and_a_stray_word_is_no_language(identify):
     assert stray.languages == [("aa", 1.0)]
 
 
+def grams_by_position(text):
+    data = " ".join(["", *re.findall(r"[^\W\d_]+", text.lower()), "  "]).encode()
+    return [
+        [int.from_bytes(data[at : at + n], "little") * 0x9E3779B1 % 2**32 >> 14 for n in (2, 4)]
+        for at in range(len(data) - 3)
+    ]
+
+
+def best_of_all_subsets(text, counts):
+    """The shares under the language set with the highest penalised likelihood, by plain EM."""
+    grams, names = grams_by_position(text), sorted(counts)
+    windows = [sum(grams[at : at + 24], []) for at in range(0, len(grams), 24)]
+
+    def log_likelihoods(seen, total):
+        return [sum(math.log(0.99 * seen[g] / total + 0.01 / 2**18) for g in w) for w in windows]
+
+    logs = np.array([log_likelihoods(counts[name], counts[name].total()) for name in names])
+    odds = dict(zip(names, np.maximum(np.exp((logs - logs.max(axis=0)) / 6), 1e-4), strict=True))
+
+    def fitted(subset):
+        own, shares = np.array([odds[name] for name in subset]), np.ones(len(subset)) / len(subset)
+        for _ in range(200):
+            shares = shares * (own / (shares @ own)).mean(axis=1)
+        price = len(subset) * (8 + math.log(len(windows)) / 2)
+        return np.log(shares @ own).sum() - price, dict(zip(subset, shares, strict=True))
+
+    subsets = (subset for size in range(len(names)) for subset in combinations(names, size + 1))
+    return max(map(fitted, subsets), key=lambda fit: fit[0])[1]
+
+
+def test_mixtures_equal_a_search_over_all_language_sets(spark):
+    writer = Writer(4)
+    taught = {lang: writer.text(1_500, lang) for lang in SYLLABLES}
+    counts = {
+        lang: Counter(gram for both in grams_by_position(text) for gram in both)
+        for lang, text in taught.items()
+    }
+    texts = [
+        ", 7 ".join(writer.text(writer.dice.choice([1, 1, 4, 12, 60]), lang) for lang in SYLLABLES)
+        for _ in range(60)
+    ]
+    model = languages.fit_languages(frame(spark, [row[::-1] for row in taught.items()], LABELLED))
+    found = sorted(languages.with_languages(documents(spark, enumerate(texts)), model).collect())
+    assert {len(row.languages) for row in found} == {1, 2, 3}
+    for row in found:
+        expected = best_of_all_subsets(row.text, counts)
+        assert dict(row.languages) == pytest.approx(expected, abs=0.005)
+
+
 def test_the_end_of_a_long_text_counts(identify):
     writer = Writer(3)
     [row] = identify(f"{writer.text(20_000)} {writer.text(40_000, 'bb')}")
