@@ -30,7 +30,7 @@ from newsrank.functions.arrays import (
 from newsrank.llm.simhash import near_duplicate_groups
 from newsrank.llm.words import NOT_BLANK, Words, byte_class
 from newsrank.operators.batches import Batches, Columns, map_batches, pieces, whole_groups
-from newsrank.operators.skew import lookup, spread
+from newsrank.operators.skew import having_key, lookup, spread
 from newsrank.sources.scratch import materialize
 
 # The tokens of a larger leaf are counted by an aggregation over many tasks, with equal results.
@@ -77,7 +77,8 @@ def drop_template_lines(
 
 
 def _without_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    dropped = lines.groupBy("row_key").agg(F.collect_set("line_no").alias("dropped"))
+    # Once stored, the lists have a known size, and the texts stay where they are if it is small.
+    dropped = materialize(lines.groupBy("row_key").agg(F.collect_set("line_no").alias("dropped")))
     whole_row = F.struct("*").alias("row")
     keyed = docs.drop("n_lines", "n_dropped").select(_row_key(), whole_row)
     split = lookup(keyed, dropped, "row_key", "left").select(
@@ -109,9 +110,10 @@ def recurring_lines(
     `keep_first` shorter boilerplate does too, so that no group of copies vanishes altogether.
 
     `spare_copies` is for texts that go on to `near_duplicate_groups`, which recognises a copy only
-    while it is whole. A copy is a document that, without boilerplate, this puts in the group of a
-    smaller id, and it keeps its passages. If the group's first document loses a passage, though,
-    the link may break, and so all lines of its copies are returned, recurring or not.
+    while it is whole. Only the documents that hold a line of a repeated passage are fingerprinted.
+    A copy is one of these that, without boilerplate, falls in the group of a smaller id, and it
+    keeps its passages. If the group's first document loses a passage, though, the link may break,
+    and so all lines of its copies are returned, recurring or not.
     """
     texts = docs.select(F.col("doc_id").cast("long"), _row_key(), "text")
     layout = "doc_id long, row_key long, line_no int, place int, leaf long, line long, n_tokens int"
@@ -134,7 +136,9 @@ def recurring_lines(
     passages = _passage_lines(repeated, tree)
     if spare_copies:
         passages = materialize(passages)
-        copies = _copies(_without_lines(texts.drop("row_key"), common), passages)
+        keys = materialize(having_key(repeated, passages, "template").select("row_key").distinct())
+        sharing, lost = (lookup(rows, keys, "row_key", "left_semi") for rows in (texts, common))
+        copies = _copies(_without_lines(sharing.drop("row_key"), lost), passages)
         cut_off = lookup(parsed, copies.where("first_changes"), "doc_id", "left_semi")
         passages = lookup(passages, copies, "doc_id", "left_anti").unionByName(
             lookup(cut_off, shared, "template", "left").fillna(1, "n_documents").distinct()
