@@ -3,6 +3,8 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -56,6 +58,20 @@ def test_a_query_matches_its_statement(results, sample, query):
     assert_same_rows([tuple(row.values()) for row in found], stated)
 
 
+def test_embedding_groups_match_their_statement_where_there_are_links(spark, tmp_path, few_tasks):
+    # Made-up groups of six close vectors: three with one label, two with another and one without.
+    random = np.random.default_rng(0)
+    vectors = np.repeat(random.standard_normal((40, 32)), 6, axis=0)
+    vectors += 0.05 * random.standard_normal(vectors.shape)
+    columns = random.permutation(240), vectors.tolist(), [1, 1, 1, 2, 2, None] * 40
+    table = pa.table(list(columns), ["vec_id", "embedding", "label"])
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    with duckdb.connect() as database:
+        stated = database.register("embeddings", table).sql(statements.EMBEDDING_GROUPS).fetchall()
+    assert sum(n_links for _, n_links, *_ in stated) == 320
+    assert_same_rows([*map(tuple, queries.embedding_groups(spark, tmp_path).collect())], stated)
+
+
 def test_held_out_languages_are_recognised(results, sample):
     sql = """
         SELECT avg((lang = lang_pred)::INT)
