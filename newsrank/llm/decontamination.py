@@ -13,7 +13,7 @@ Items with the same text are searched once.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from newsrank.functions.arrays import offsets_of, owners_of, portions, ranges, run_offsets
 from newsrank.functions.columns import append_batches
-from newsrank.llm.words import Words, hash_grams
+from newsrank.llm.words import Words, hash_grams, in_parts, is_long
 from newsrank.operators.batches import Batches, Columns, map_batches, pieces
 from newsrank.operators.skew import lookup
 from newsrank.sources.scratch import materialize
@@ -109,8 +109,8 @@ def benchmark_matches(
     copies that directly follow each other the best is given, the first on a tie. Null and empty
     texts, and items shorter than a seed, match nothing. A text that `n_copies` item ids share is
     reported under the smallest. Repeated items count once, repeated documents match again, and
-    null ids are passed on. If either table is empty, nothing matches. A text is held whole while it
-    is searched, in about twelve times its size.
+    null ids are passed on. If either table is empty, nothing matches. A very long text is read a
+    megabyte at a time, with the same result; only eight bytes for each word are kept of it.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     items = materialize(
@@ -165,7 +165,7 @@ def _search(texts: DataFrame, items: pa.Table, sensitivity: Sensitivity) -> Data
     def search(batches: Batches) -> Iterator[Columns]:
         index = shared.value
         for piece in pieces(batches, "text"):
-            if copies := list(_copies(_words(piece["text"]), index, sensitivity.seed_words)):
+            if copies := list(_copies(_Piece(piece["text"]), index, sensitivity.seed_words)):
                 text, item, *measures = map(list, zip(*copies, strict=True))
                 ids = piece["doc_id"].take(text), index.item_ids.take(item)
                 yield *ids, index.n_copies[item], *measures
@@ -179,6 +179,34 @@ def _words(texts: pa.Array) -> Words:
     return Words.plain(texts).by_character_if_unspaced()
 
 
+class _Piece:
+    """The words of some texts as `hashes`, of which text i has `first[i]:first[i + 1]`."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        self._texts = texts
+        self._whole = None if is_long(texts) else [_words(texts)]
+        hashes, counts = bytearray(), 0
+        for words in self._parts():
+            hashes += words.hashes().data
+            counts += words.counts
+        self.hashes, self.first = np.frombuffer(hashes, np.uint64), offsets_of(counts)
+
+    def spans(self, text: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Two rows: the characters of their texts at which some runs of words begin and end."""
+        spans, n_words, n_characters = np.zeros((2, len(text)), np.int64), 0, 0
+        for words in self._parts():
+            for found, word, edges in zip(spans, (first, last), (words.starts, words.ends)):
+                for run in np.flatnonzero((word >= n_words) & (word < n_words + len(edges))):
+                    within = words.characters_before(text[run], edges[word[run] - n_words])
+                    found[run] = n_characters + within
+            n_words += len(words.starts)
+            n_characters += words.characters_before(0, words.text_ends[0])
+        return spans
+
+    def _parts(self) -> Iterable[Words]:
+        return self._whole or map(_words, in_parts(self._texts))
+
+
 def _index_seeds(items: pa.Table, sensitivity: Sensitivity) -> _SeedIndex:
     words, length = _words(items["text"].combine_chunks()), sensitivity.seed_words
     hashes, owner, start = words.hashes(), owners_of(words.counts), words.gram_starts(length)
@@ -223,33 +251,42 @@ def _for_item(hashes: np.ndarray, item: np.ndarray) -> np.ndarray:
     return hashes + item.astype(np.uint64)
 
 
-def _seeded_passages(words: Words, hashes: np.ndarray, index: _SeedIndex, length: int) -> Iterator:
+def _seed_hits(piece: _Piece, index: _SeedIndex, length: int) -> Iterator[Columns]:
+    """The columns `(text, place, posting)` at which a text has an item's seed, in reading order.
+
+    Wording that many items share multiplies the hits, so they come in portions of bounded size.
+    """
+    for begin in range(0, len(piece.hashes), _WORDS_AT_ONCE):
+        hashes = piece.hashes[begin : begin + _WORDS_AT_ONCE + length - 1]
+        seed = index.seeds.get_indexer(hash_grams(hashes, length))
+        place = begin + np.flatnonzero(seed >= 0)
+        text = np.searchsorted(piece.first, place, "right") - 1
+        hits = np.stack([text, place])[:, place + length <= piece.first[text + 1]]
+        first, stop = (index.first_posting[seed[hits[1] - begin] + step] for step in (0, 1))
+        for part in portions(n_postings := stop - first, _POSTINGS_AT_ONCE):
+            repeated = np.repeat(hits[:, part], n_postings[part], axis=1)
+            yield *repeated, ranges(first[part], n_postings[part])
+
+
+def _seeded_passages(piece: _Piece, index: _SeedIndex, length: int) -> Iterator[np.ndarray]:
     """Portions of the columns `(text, item, first word, end)` in which seeds suggest a copy."""
-    seed = index.seeds.get_indexer(hash_grams(hashes, length))
-    hit = np.flatnonzero(seed >= 0)
-    text = np.searchsorted(words.first, hit, "right") - 1
-    first_posting = index.first_posting[seed[hit]]
-    within_text = hit + length <= words.first[text + 1]
-    n_postings = (index.first_posting[seed[hit] + 1] - first_posting) * within_text
-
-    # Wording that many items share multiplies the hits, so they are reduced portion by portion.
     stretches, earlier = np.empty((4, 0), np.int64), np.empty((5, 0), np.int64)
     sizes = np.diff(index.first_word)
-    for part in portions(n_postings, _POSTINGS_AT_ONCE):
-        posting = ranges(first_posting[part], n_postings[part])
-        owner, place = (np.repeat(values[part], n_postings[part]) for values in (text, hit))
+    for text, place, posting in _seed_hits(piece, index, length):
         origin, is_rare = place - index.posted_position[posting], index.posted_is_rare[posting]
-        hits = np.hstack([earlier, [owner, index.posted_item[posting], origin, place, is_rare]])
+        hits = np.hstack([earlier, [text, index.posted_item[posting], origin, place, is_rare]])
         owner, item, lowest, highest = _chains(hits, length)
-        may_go_on = hits[2] + sizes[hits[1]] + _DIAGONAL_BAND > hit[part.stop - 1]
-        earlier = hits.take(np.flatnonzero(may_go_on & (hits[0] == text[part.stop - 1])), axis=1)
+        may_go_on = hits[2] + sizes[hits[1]] + _DIAGONAL_BAND > place[-1]
+        earlier = hits.take(np.flatnonzero(may_go_on & (hits[0] == text[-1])), axis=1)
 
         # No alignment through a seed reaches further: its gaps would cost more than it earns.
         reach = sizes[item] * MATCH // -GAP
-        begin = np.maximum(lowest - reach, words.first[owner])
-        end = np.minimum(highest + sizes[item] + reach, words.first[owner + 1])
+        begin = np.maximum(lowest - reach, piece.first[owner])
+        end = np.minimum(highest + sizes[item] + reach, piece.first[owner + 1])
         stretches = _merged(np.hstack([stretches, np.stack([owner, item, begin, end])]))
-        finished = stretches[0] < text[part.stop - 1]
+        # The stretch of a later seed begins at most so far before that seed.
+        back = (2 + MATCH // -GAP) * sizes[stretches[1]] + _DIAGONAL_BAND
+        finished = (stretches[0] < text[-1]) | (stretches[3] + back < place[-1])
         yield stretches[:, finished]
         stretches = stretches[:, ~finished]
     yield stretches
@@ -304,26 +341,29 @@ def _most_points(stretches: np.ndarray, hashes: np.ndarray, index: _SeedIndex) -
     return MATCH + np.maximum.reduceat(after_first_word, offsets_of(end - begin)[:-1])
 
 
-def _possible_copies(
-    words: Words, hashes: np.ndarray, index: _SeedIndex, seed_words: int
-) -> Iterator[np.ndarray]:
+def _possible_copies(piece: _Piece, index: _SeedIndex, seed_words: int) -> Iterator[np.ndarray]:
     """`(text, item, first word, end)` of each seeded stretch that could score as a copy."""
-    for seeded in _seeded_passages(words, hashes, index, seed_words):
+    for seeded in _seeded_passages(piece, index, seed_words):
         _, item, begin, end = seeded
         for part in portions(end - begin, _WORDS_AT_ONCE):
-            points = _most_points(seeded[:, part], hashes, index)
+            points = _most_points(seeded[:, part], piece.hashes, index)
             yield from seeded.T[part][points >= index.points_needed[item[part]]]
 
 
-def _copies(words: Words, index: _SeedIndex, seed_words: int) -> Iterator[tuple]:
-    hashes = words.hashes()
-    for text, item, begin, end in _possible_copies(words, hashes, index, seed_words):
+def _aligned(piece: _Piece, index: _SeedIndex, seed_words: int) -> Iterator[tuple]:
+    """`(text, item, points, first word, last word)` of each passage that copies an item."""
+    for text, item, begin, end in _possible_copies(piece, index, seed_words):
         wanted = index.words[index.first_word[item] : index.first_word[item + 1]]
-        passage = hashes[begin:end]
+        passage = piece.hashes[begin:end]
         points, item_end, passage_end = align(wanted, passage)
-        score = points / (MATCH * len(wanted))
         if points >= index.points_needed[item]:
             *_, n_words = align(wanted[:item_end][::-1], passage[:passage_end][::-1])
-            after = begin + passage_end
-            span = words.starts[after - n_words], words.ends[after - 1]
-            yield text, item, score, *(words.characters_before(text, at) for at in span)
+            yield text, item, points, begin + passage_end - n_words, begin + passage_end - 1
+
+
+def _copies(piece: _Piece, index: _SeedIndex, seed_words: int) -> Iterator[tuple]:
+    """`(text, item, score, start, end)` of each passage that copies an item."""
+    if aligned := list(_aligned(piece, index, seed_words)):
+        text, item, points, first, last = np.array(aligned).T
+        score = points / (MATCH * np.diff(index.first_word)[item])
+        yield from zip(text, item, score, *piece.spans(text, first, last), strict=True)

@@ -28,7 +28,7 @@ from newsrank.functions.arrays import (
     to_lists,
 )
 from newsrank.llm.simhash import near_duplicate_groups
-from newsrank.llm.words import NOT_BLANK, Words, byte_class
+from newsrank.llm.words import NOT_BLANK, Words, byte_class, in_parts, is_long
 from newsrank.operators.batches import Batches, Columns, map_batches, pieces, whole_groups
 from newsrank.operators.skew import having_key, lookup, spread
 from newsrank.sources.scratch import materialize
@@ -36,6 +36,7 @@ from newsrank.sources.scratch import materialize
 # The tokens of a larger leaf are counted by an aggregation over many tasks, with equal results.
 LEAF_TOKENS_PER_TASK = 1_000_000
 
+_TOKENS_AT_ONCE = 1 << 18
 _VARIABLE = 0
 _DIGIT = byte_class(bytes.isdigit)
 _TEMPLATES = "line long, template long"
@@ -71,7 +72,8 @@ def drop_template_lines(
 
     Every row is returned with its other columns; the two new ones replace any of the same name.
     A null text stays null and has no lines, and a text that loses all of its lines becomes empty.
-    An empty table gives no rows. A text is held whole, in about eleven times its size.
+    An empty table gives no rows. A very long text is parsed a megabyte at a time, with the same
+    result; of a line that goes on, four bytes for each token are kept.
     """
     return _without_lines(docs, recurring_lines(docs, tree, keep_first, spare_copies))
 
@@ -199,14 +201,17 @@ def _row_key() -> Column:
 
 def _generalised_lines(texts: DataFrame, occurrences: DataFrame, tree: TemplateTree) -> DataFrame:
     """`(line, template)` for the distinct lines in which their leaf shows a variable field."""
-    sizes = occurrences.groupBy("leaf").agg(F.sum("n_tokens").alias("n_tokens"))
-    crowded = materialize(sizes.where(F.col("n_tokens") > LEAF_TOKENS_PER_TASK).select("leaf"))
+    varied = (F.min("line") != F.max("line")).alias("varied")
+    sizes = occurrences.groupBy("leaf").agg(F.sum("n_tokens").alias("n_tokens"), varied)
+    crowded = materialize(sizes.where(F.col("n_tokens") > LEAF_TOKENS_PER_TASK).drop("n_tokens"))
     layout = "leaf long, line long, tokens array<int>"
     lines = map_batches(texts.select("text"), partial(_distinct_lines, tree=tree), layout)
 
     ordinary = spread(lookup(lines, crowded, "leaf", "left_anti"), "leaf")
     by_leaf = ordinary.sortWithinPartitions("leaf", "line")
     templates = map_batches(by_leaf, partial(_generalise_leaves, tree=tree), _TEMPLATES)
+    # A leaf of one distinct line, however long or frequent, shows no variable field.
+    crowded = crowded.where("varied")
     if crowded.isEmpty():
         return templates
     supported = _with_support(materialize(lookup(lines, crowded, "leaf", "left_semi").distinct()))
@@ -229,35 +234,74 @@ def _with_support(lines: DataFrame) -> DataFrame:
 
 
 class _Lines:
-    """The lines of some texts that have a token, with hashes of their masked tokens."""
+    """Of some consecutive lines, those that have a token, with hashes of their masked tokens.
 
-    def __init__(self, texts: pa.Array, tree: TemplateTree) -> None:
-        words = Words.split(texts, NOT_BLANK)
-        # A line feed precedes each text, and so each line.
-        feeds = np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n"))
-        counts = np.diff(np.searchsorted(words.starts, feeds))
-        filled = np.flatnonzero(counts)
-        first_line = np.searchsorted(feeds, words.text_starts - 1)
+    The arguments are those of `_tokens`. `number` counts all lines of a text, `place` only these.
+    """
 
+    def __init__(
+        self, tokens: np.ndarray, counts: np.ndarray, first_line: np.ndarray, tree: TemplateTree
+    ) -> None:
+        filled = np.flatnonzero(counts)
         self.counts = counts[filled]
         self.text = np.searchsorted(first_line, filled, "right") - 1
         self.number = filled - first_line[self.text]
         self.place = ranges(0, np.bincount(self.text))
-        self.tokens = _masked_tokens(words, self.counts)
+        self.tokens = _masked(tokens, self.counts)
         self.key = _sequence_keys(self.tokens, self.counts)
         depth = np.minimum(self.counts, tree.leading_tokens)
         leading = self.tokens[ranges(offsets_of(self.counts)[:-1], depth)]
         self.leaf = _sequence_keys(leading, depth) + self.counts
 
 
-def _masked_tokens(words: Words, counts: np.ndarray) -> np.ndarray:
+def _lines_of(texts: pa.Array, tree: TemplateTree) -> Iterator[_Lines]:
+    """The lines of a piece; those of a long text come a slice at a time."""
+    if not is_long(texts):
+        yield _Lines(*_tokens(texts), tree)
+        return
+    n_lines = n_filled = 0
+    for tokens, counts in _finished_lines(texts):
+        lines = _Lines(tokens, counts, np.zeros(1, np.int64), tree)
+        lines.number += n_lines
+        lines.place += n_filled
+        n_lines, n_filled = n_lines + len(counts), n_filled + len(lines.counts)
+        yield lines
+
+
+def _finished_lines(text: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each slice of a long text, the tokens and token counts of the lines that end in it."""
+    unfinished = []
+    for tokens, counts, _ in map(_tokens, in_parts(text)):
+        finished, rest = np.split(tokens, [len(tokens) - counts[-1]])
+        if len(counts) > 1:
+            counts[0] += sum(map(len, unfinished))
+            finished, unfinished = np.concatenate([*unfinished, finished]), []
+            yield finished, counts[:-1]
+        unfinished.append(rest)
+    last, unfinished = np.concatenate(unfinished), []
+    yield last, np.array([len(last)])
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Token hashes, even if the token has a digit; how many each line has; texts' first lines."""
+    words = Words.split(texts, NOT_BLANK)
+    # A line feed precedes each text, and so each line, and another follows the last.
+    feeds = np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n"))
+    feeds = feeds[feeds <= words.text_ends[-1]]
     digits = np.flatnonzero(np.frombuffer(words.data.translate(_DIGIT), bool))
-    numeric = np.unique(np.searchsorted(words.starts, digits, "right") - 1)
-    line = np.searchsorted(offsets_of(counts), numeric, "right") - 1
-    has_constant = np.bincount(line, minlength=len(counts)) < counts
     tokens = (words.hashes() | 1).astype(np.int32)
-    tokens[numeric[has_constant[line]]] = _VARIABLE
-    return tokens
+    tokens[np.searchsorted(words.starts, digits, "right") - 1] &= ~1
+    counts = np.diff(np.searchsorted(words.starts, feeds))
+    return tokens, counts, np.searchsorted(feeds, words.text_starts - 1)
+
+
+def _masked(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Make the tokens with a digit variable, unless their line has no other."""
+    is_constant = (tokens.astype(np.int8) & 1).view(bool)
+    has_constant = np.logical_or.reduceat(is_constant, offsets_of(counts)[:-1])
+    masked = tokens | 1
+    masked[np.repeat(has_constant, counts) & ~is_constant] = _VARIABLE
+    return masked
 
 
 def _placed(tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -266,23 +310,29 @@ def _placed(tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def _sequence_keys(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    running = np.zeros(len(tokens) + 1, np.uint64)
-    np.cumsum(scramble(_placed(tokens, ranges(0, counts))), out=running[1:])
-    return np.diff(running[offsets_of(counts)]).view(np.int64)
+    offsets, keys = offsets_of(counts), np.zeros(len(counts), np.uint64)
+    for begin in range(0, len(tokens), _TOKENS_AT_ONCE):
+        portion = tokens[begin : begin + _TOKENS_AT_ONCE]
+        bounds = np.clip(offsets - begin, 0, len(portion))
+        places = ranges(np.maximum(begin - offsets[:-1], 0), np.diff(bounds))
+        running = np.zeros(len(portion) + 1, np.uint64)
+        np.cumsum(scramble(_placed(portion, places)), out=running[1:])
+        keys += np.diff(running[bounds])
+    return keys.view(np.int64)
 
 
 def _occurrences(batches: Batches, tree: TemplateTree) -> Iterator[Columns]:
     for piece in pieces(batches, "text"):
-        lines = _Lines(piece["text"], tree)
-        owners = (piece[name].take(lines.text) for name in ("doc_id", "row_key"))
-        yield *owners, lines.number, lines.place, lines.leaf, lines.key, lines.counts
+        for lines in _lines_of(piece["text"], tree):
+            owners = (piece[name].take(lines.text) for name in ("doc_id", "row_key"))
+            yield *owners, lines.number, lines.place, lines.leaf, lines.key, lines.counts
 
 
 def _distinct_lines(batches: Batches, tree: TemplateTree) -> Iterator[Columns]:
     for piece in pieces(batches, "text"):
-        lines = _Lines(piece["text"], tree)
-        keys, first = np.unique(lines.key, return_index=True)
-        yield lines.leaf[first], keys, to_lists(lines.tokens, lines.counts).take(first)
+        for lines in _lines_of(piece["text"], tree):
+            keys, first = np.unique(lines.key, return_index=True)
+            yield lines.leaf[first], keys, to_lists(lines.tokens, lines.counts).take(first)
 
 
 def _generalise_leaves(batches: Batches, tree: TemplateTree) -> Iterator[Columns]:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsrank.functions.arrays import from_lists, owners_of, run_offsets, scramble, to_lists
+from newsrank.functions.arrays import from_lists, owners_of, ranges, run_offsets, scramble, to_lists
 from newsrank.llm.neighbours import BlockMaxIndex, Neighbours, SparseRows
 from newsrank.llm.selection import bounded_sample
-from newsrank.llm.words import Words, hash_grams, hash_spans
+from newsrank.llm.words import Words, hash_grams, hash_spans, in_parts, is_long
 from newsrank.operators.batches import Batches, Columns, map_batches, pieces, with_computed
 from newsrank.sources.scratch import materialize
 
@@ -130,8 +131,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     The evidence lists the examples that voted, the nearest first and ties by id. A null or empty
     text, like any without a telling term, has none and scores the rate of toxic examples among
     such texts. No other column is looked at, repeated rows get equal results, and existing columns
-    with these names are replaced. An empty table gives no rows. A text is held whole, in about
-    twenty times its size.
+    with these names are replaced. An empty table gives no rows. A very long text is counted a
+    megabyte at a time, here and in fitting, with the same result as at once.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_computed(docs, "text", lambda texts: _score(texts, shared.value), _RESULT)
@@ -187,6 +188,17 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def _term_counts(texts: pa.Array, terms: pd.Index) -> SparseRows:
     """How often each text holds each of the terms and, as one more term, its number of words."""
+    if not is_long(texts):
+        return _count_at_once(texts, terms)
+    totals = np.zeros(len(terms) + 1, np.int64)
+    for part in in_parts(texts):
+        counted = _count_at_once(part, terms)
+        totals[counted.terms] += counted.weights
+    held = np.append(np.flatnonzero(totals[:-1]), len(terms))
+    return SparseRows(held, totals[held], np.array([len(held)]))
+
+
+def _count_at_once(texts: pa.Array, terms: pd.Index) -> SparseRows:
     words, rest = Words.plain(texts), len(terms)
     owner, hashes = _terms(words)
     term = terms.get_indexer(hashes)
@@ -232,19 +244,31 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
 
 def _signatures(texts: pa.Array) -> Columns:
     """The least hash of each text's word shingles, which near copies are likely to share."""
-    words = Words.plain(texts)
-    hashes, owner = words.hashes(), owners_of(words.counts)
-    signatures = np.zeros(len(texts), np.uint64)
-    np.add.at(signatures, owner, hashes)
-    starts = words.gram_starts(_SIGNATURE_WORDS)
-    np.minimum.at(signatures, owner[starts], scramble(hash_grams(hashes, _SIGNATURE_WORDS)[starts]))
-    return [signatures.view(np.int64)]
+    sums, before = np.zeros(len(texts), np.uint64), np.zeros(0, np.uint64)
+    least = ~sums
+    for words in map(Words.plain, in_parts(texts)):
+        hashes = np.concatenate([before, words.hashes()])
+        np.add.at(sums, owners_of(words.counts), hashes[len(before) :])
+        n_shingles = np.maximum(words.counts + len(before) - _SIGNATURE_WORDS + 1, 0)
+        shingles = hash_grams(hashes, _SIGNATURE_WORDS)[ranges(words.first[:-1], n_shingles)]
+        np.minimum.at(least, owners_of(n_shingles), scramble(shingles))
+        before = hashes[1 - _SIGNATURE_WORDS :]
+    return [np.minimum(sums, least).view(np.int64)]
+
+
+def _held_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """`_terms` of some texts; a long one gives each of its terms only once."""
+    if not is_long(texts):
+        return _terms(Words.plain(texts))
+    by_part = (_terms(Words.plain(part))[1] for part in in_parts(texts))
+    hashes = reduce(lambda seen, more: pd.unique(np.concatenate([seen, more])), by_part)
+    return np.zeros(len(hashes), np.int64), hashes
 
 
 def _count_holders(batches: Batches) -> Iterator[Columns]:
     """How many examples of each fold and label hold each term, piece by piece."""
     for piece in pieces(batches, "text"):
-        owner, hashes = _terms(Words.plain(piece["text"]))
+        owner, hashes = _held_terms(piece["text"])
         term, distinct = pd.factorize(hashes)
         holdings = np.sort(term * len(piece) + owner)
         term, owner = np.divmod(holdings[run_offsets(holdings)[:-1]], len(piece))

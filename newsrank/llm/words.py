@@ -26,6 +26,7 @@ LETTER_OR_DIGIT = byte_class(lambda byte: byte.isalnum() or not byte.isascii())
 _BLANK_OR_END = re.compile(rb"\s|\Z")
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 32
+_PADDING = b"\n" * 8
 
 # Where the scripts that put no space between words begin and end: Thai and Lao, Myanmar, Khmer,
 # and kana and Han. Their characters have three bytes, of which the first two tell the script.
@@ -63,6 +64,13 @@ def slices(text: pa.Scalar) -> Iterator[bytes]:
         begin = end
 
 
+def in_parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """A piece as it is or, if it `is_long`, each of its `slices` as a piece of one text."""
+    if not is_long(texts):
+        return iter([texts])
+    return (pa.array([part], pa.string()) for part in slices(texts[0]))
+
+
 def spaced_words(texts: pa.Array, spacing: bytes) -> Iterator[tuple[np.ndarray, pa.Array]]:
     """The words of texts in portions of about a megabyte, each with how many belong to each text.
 
@@ -100,7 +108,7 @@ class Words:
     def split(cls, texts: pa.Array, word_bytes: bytes) -> Words:
         """Take every longest run of the bytes of a `byte_class` as a word."""
         data, offsets = end_to_end(texts, "\n", "")
-        data += b"\n" * 8
+        data += _PADDING
         inside = np.frombuffer(data.translate(word_bytes), bool)
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = edges[::2] + 1, edges[1::2] + 1
@@ -134,6 +142,11 @@ class Words:
         """The number of words of each text."""
         return np.diff(self.first)
 
+    @property
+    def text_ends(self) -> np.ndarray:
+        """Where each text ends in `data`."""
+        return np.append(self.text_starts[1:] - 1, len(self.data) - len(_PADDING))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         return hash_spans(self.data, self.starts, self.ends - self.starts)

@@ -172,8 +172,8 @@ def test_common_seeds_count_only_in_pairs_however_the_hits_are_portioned(monkeyp
     filler = " unrelated" * 13
     texts = [f"one of the{filler * 3} as well as", f"one of the{filler} as well as"]
     texts += ["one of the", f"{filler} as well as", " ".join(items[9].split()[3:13])]
-    words = decontamination._words(pa.array(texts))
+    piece = decontamination._Piece(pa.array(texts))
     for postings_at_once in (1, 10**6):
         monkeypatch.setattr(decontamination, "_POSTINGS_AT_ONCE", postings_at_once)
-        seeded = np.hstack([*decontamination._seeded_passages(words, words.hashes(), index, 3)])
+        seeded = np.hstack([*decontamination._seeded_passages(piece, index, 3)])
         assert sorted(zip(*seeded[:2])) == [*((1, item) for item in range(50)), (4, 9)]

@@ -3,10 +3,11 @@
 import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
-from newsrank.llm import languages, simhash, words
+from newsrank.llm import decontamination, languages, line_templates, simhash, toxicity, words
 from tests.llm.corpus import Writer
 
 MODEL = languages.LanguageModel(
@@ -24,22 +25,95 @@ def mixture(text):
     return [names[0].as_py(), scores[0], *(x for one in shares[0].as_py() for x in one.values())]
 
 
-@pytest.mark.parametrize("slice_bytes", [1, 13, 200])
-def test_slices_give_the_results_of_the_whole_text(monkeypatch, slice_bytes):
+def rows_from(function, text, **arguments):
+    """The rows that the function of a task makes of one text, portion by portion."""
+    row = {"text": text, "doc_id": [1], "row_key": [2], "fold": [3], "toxic": [1]}
+    for columns in function([pa.record_batch(row)], **arguments):
+        yield pa.table(list(columns), names=list(map(str, range(len(columns)))))
+
+
+def listed(tables):
+    return sorted(str(row) for table in tables for row in table.to_pylist())
+
+
+def lines(text):
+    return list(rows_from(line_templates._occurrences, text, tree=line_templates.TemplateTree()))
+
+
+def line_tokens(text):
+    return list(rows_from(line_templates._distinct_lines, text, tree=line_templates.TemplateTree()))
+
+
+def toxicity_inputs(text):
+    terms = pd.Index(np.unique(toxicity._terms(words.Words.plain(pa.array([Writer().text(5)])))[1]))
+    counts = [values.tolist() for values in vars(toxicity._term_counts(text, terms)).values()]
+    holders = listed(rows_from(toxicity._count_holders, text))
+    return counts, toxicity._signatures(text)[0].tolist(), holders
+
+
+def leaks(text, items=(" ".join(3 * word for word in Writer().words(9)),)):
+    table = pa.table({"text": items, "item_id": range(len(items)), "n_copies": [1] * len(items)})
+    index = decontamination._index_seeds(table, decontamination.Sensitivity())
+    return sorted(decontamination._copies(decontamination._Piece(text), index, 3))
+
+
+def odd_texts():
     writer = Writer()
     parts = [*writer.words(9), *writer.words(9, "cc"), "É", "漢字", "📈", "7,", *" \n\t \xa0" * 4]
     texts = ["".join(writer.dice.choices(parts, k=size)) for size in (*range(1, 40), 300, 900)]
     texts += [None, "", " " * 500, "x" * 500, f"a{' ' * 500}b{' ' * 500}", "12 " * 200 + "z"]
-    alone = [pa.array([text], pa.string()) for text in texts]
+    texts += ["\n" * 300, "12 " * 200 + "\n\n3 z\n"]
+    return [pa.array([text], pa.string()) for text in texts]
+
+
+@pytest.mark.parametrize("slice_bytes", [1, 13, 200])
+def test_slices_give_the_results_of_the_whole_text(monkeypatch, slice_bytes):
+    alone = odd_texts()
     whole = [(fingerprint(text), pytest.approx(mixture(text))) for text in alone]
     monkeypatch.setattr(words, "PIECE_BYTES", slice_bytes)
     monkeypatch.setattr(languages, "_WINDOWS_AT_ONCE", 2)
     assert [(fingerprint(text), mixture(text)) for text in alone] == whole
 
 
-@pytest.mark.parametrize("measure", [lambda text: simhash._fingerprints(text, 4), mixture])
-def test_twenty_megabytes_need_less_than_a_hundred_more(measure):
-    paragraph = " ".join(3 * word for word in Writer().words(1_000)) + "\n"
+@pytest.mark.parametrize("slice_bytes", [1, 13, 200])
+def test_slices_give_the_lines_and_terms_of_the_whole_text(monkeypatch, slice_bytes):
+    def results():
+        return [
+            (listed(lines(text)), set(listed(line_tokens(text))), toxicity_inputs(text))
+            for text in odd_texts()
+        ]
+
+    whole = results()
+    monkeypatch.setattr(words, "PIECE_BYTES", slice_bytes)
+    monkeypatch.setattr(line_templates, "_TOKENS_AT_ONCE", 3)
+    assert results() == whole
+
+
+@pytest.mark.parametrize("slice_bytes", [1, 13, 200])
+def test_leaks_across_slices_keep_their_scores_and_spans(monkeypatch, slice_bytes):
+    writer = Writer(1)
+    unspaced = "".join(chr(0x4E00 + 7 * n) for n in range(30))
+    items = [writer.text(30), writer.text(20, "cc"), unspaced]
+    edited = " ".join(word for n, word in enumerate(items[0].split()) if n % 7 != 3)
+    quotes = [*items, edited, items[0]]
+    text = "".join(f"{writer.text(300, 'bb')} 📈 {quote}.\n" for quote in quotes)
+    whole = leaks(pa.array([text]), items)
+    assert sorted(text[start:end] for *_, start, end in whole) == sorted(quotes)
+    monkeypatch.setattr(words, "PIECE_BYTES", slice_bytes)
+    monkeypatch.setattr(decontamination, "_WORDS_AT_ONCE", slice_bytes)
+    assert leaks(pa.array([text]), items) == whole
+
+
+@pytest.mark.parametrize(
+    ("measure", "line_end"),
+    [
+        (lambda text: simhash._fingerprints(text, 4), "\n"),
+        *((measure, "\n") for measure in (mixture, toxicity_inputs, leaks, line_tokens)),
+        (line_tokens, " "),
+    ],
+)
+def test_twenty_megabytes_need_less_than_a_hundred_more(measure, line_end):
+    paragraph = " ".join(3 * word for word in Writer().words(1_000)) + line_end
     text = pa.array([paragraph * (20_000_000 // len(paragraph))])
     tracemalloc.start()
     measure(text)
