@@ -30,7 +30,7 @@ from newsrank.functions.arrays import (
 from newsrank.llm.simhash import near_duplicate_groups
 from newsrank.llm.words import NOT_BLANK, Words, byte_class, in_parts, is_long
 from newsrank.operators.batches import Batches, Columns, map_batches, pieces, whole_groups
-from newsrank.operators.skew import having_key, lookup, spread
+from newsrank.operators.skew import having_key, lacking_key, lookup, spread
 from newsrank.sources.scratch import materialize
 
 # The tokens of a larger leaf are counted by an aggregation over many tasks, with equal results.
@@ -115,7 +115,7 @@ def recurring_lines(
     while it is whole. Only the documents that hold a line of a repeated passage are fingerprinted.
     A copy is one of these that, without boilerplate, falls in the group of a smaller id, and it
     keeps its passages. If the group's first document loses a passage, though, the link may break,
-    and so all lines of its copies are returned, recurring or not.
+    and so its copies lose theirs like any other document. A line that does not recur always stays.
     """
     texts = docs.select(F.col("doc_id").cast("long"), _row_key(), "text")
     layout = "doc_id long, row_key long, line_no int, place int, leaf long, line long, n_tokens int"
@@ -140,11 +140,8 @@ def recurring_lines(
         passages = materialize(passages)
         keys = materialize(having_key(repeated, passages, "template").select("row_key").distinct())
         sharing, lost = (lookup(rows, keys, "row_key", "left_semi") for rows in (texts, common))
-        copies = _copies(_without_lines(sharing.drop("row_key"), lost), passages)
-        cut_off = lookup(parsed, copies.where("first_changes"), "doc_id", "left_semi")
-        passages = lookup(passages, copies, "doc_id", "left_anti").unionByName(
-            lookup(cut_off, shared, "template", "left").fillna(1, "n_documents").distinct()
-        )
+        copies = _sure_copies(_without_lines(sharing.drop("row_key"), lost), passages)
+        passages = lookup(passages, copies, "doc_id", "left_anti")
     found = common.unionByName(passages)
     return found.select("doc_id", "row_key", "line_no", "template", "n_documents")
 
@@ -187,12 +184,11 @@ def _passage_lines(repeated: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _copies(texts: DataFrame, passages: DataFrame) -> DataFrame:
-    """`(doc_id, first_changes)` of near duplicates: whether their group's first has `passages`."""
+def _sure_copies(texts: DataFrame, passages: DataFrame) -> DataFrame:
+    """The `doc_id` of the near duplicates whose group's first document loses no `passages`."""
     copies = near_duplicate_groups(texts).where(F.col("component_id") < F.col("doc_id"))
-    changing = passages.select(F.col("doc_id").alias("component_id"), F.lit(True).alias("changes"))
-    judged = lookup(copies, changing.distinct(), "component_id", "left")
-    return materialize(judged.select("doc_id", F.isnotnull("changes").alias("first_changes")))
+    changing = passages.select(F.col("doc_id").alias("component_id"))
+    return materialize(lacking_key(copies, changing, "component_id").select("doc_id"))
 
 
 def _row_key() -> Column:

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import defaultdict
+from itertools import groupby
 
 import pytest
 
@@ -12,7 +13,7 @@ from tests.llm.corpus import Writer, documents, with_clashes
 from tests.support import in_order, rows_of
 
 
-def cleaned_in_python(texts, min_documents):
+def cleaned_in_python(texts, min_documents, passage_tokens=50, keep_first=False):
     def masked(line):
         tokens = tuple("*" if any(map(str.isdigit, token)) else token for token in line.split())
         return tokens if set(tokens) - {"*"} else tuple(line.split())
@@ -30,10 +31,29 @@ def cleaned_in_python(texts, min_documents):
         for line in filter(str.split, text.split("\n")):
             holders[templates[masked(line)]].add(number)
 
-    def stays(line):
-        return len(holders[templates.get(masked(line))]) < min_documents
+    def runs(lines, chosen):
+        grouped = groupby(lines, lambda line: line[1] in chosen)
+        return [list(run) for is_chosen, run in grouped if is_chosen]
 
-    return ["\n".join(filter(stays, text.split("\n"))) for text in texts]
+    def is_passage(run):
+        return sum(len(template) for _, template in run) > passage_tokens
+
+    boilerplate = {template for template, ids in holders.items() if len(ids) >= min_documents}
+    held = [{template for template in holders if n in holders[template]} for n in range(len(texts))]
+
+    def cleaned(number, text):
+        numbered = list(enumerate(text.split("\n")))
+        lines = [(at, templates[masked(line)]) for at, line in numbered if line.split()]
+        dropped = set()
+        for run in runs(lines, boilerplate):
+            own = [line for line in run if min(holders[line[1]]) == number]
+            dropped |= set(run) - set(own if keep_first or is_passage(own) else [])
+        for earlier in held[:number]:
+            for run in filter(is_passage, runs(lines, earlier)):
+                dropped |= {line for line in run if line[1] not in boilerplate}
+        return "\n".join(line for at, line in numbered if at not in dict(dropped))
+
+    return [cleaned(*row) for row in enumerate(texts)]
 
 
 @pytest.mark.parametrize("leaf_tokens", [1_000_000, 40])
@@ -50,6 +70,28 @@ def test_random_lines_are_dropped_as_by_one_tree(spark, as_if_large, monkeypatch
     assert [row.text for row in sorted(cleaned.collect())] == cleaned_in_python(texts, 3)
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_random_quotations_go_as_by_comparing_every_two_documents(spark, few_tasks, keep_first):
+    writer, texts = Writer(4), []
+    for _ in range(120):
+        lines = [writer.text(writer.dice.randint(0, 9)) for _ in range(5)]
+        for source in writer.dice.choices(texts, k=2) if texts else []:
+            at, begin = writer.dice.randrange(6), writer.dice.randrange(5)
+            lines[at:at] = source.split("\n")[begin : begin + writer.dice.randint(1, 5)]
+        texts.append("\n".join(lines))
+    tree, expected = TemplateTree(passage_tokens=12), cleaned_in_python(texts, 5, 12, keep_first)
+    cleaned = drop_template_lines(documents(spark, enumerate(texts)), tree, keep_first)
+    assert [row.text for row in sorted(cleaned.collect())] == expected
+    assert expected != cleaned_in_python(texts, 5, math.inf, keep_first)
+
+
+def test_a_near_copy_of_a_text_that_loses_a_passage_keeps_its_own_line(spark, few_tasks):
+    quoted, other, long, own = map(Writer(5).text, (60, 300, 3_000, 2))
+    texts = [f"{quoted}\n{other}", f"{quoted}\n{long}", f"{quoted}\n{long}\n{own}"]
+    cleaned = drop_template_lines(documents(spark, enumerate(texts)), spare_copies=True)
+    assert [row.text for row in sorted(cleaned.collect())] == [texts[0], long, own]
+
+
 def test_variable_fields_do_not_hide_boilerplate_and_odd_rows_stay(spark):
     writer = Writer()
     sizes = (5, 9, 9, 9, 9, 200_000)
