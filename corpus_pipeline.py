@@ -44,8 +44,8 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Remove lines with a recurring template, and the documents of which nothing else is left.
 
     A template stays in its first document, or a text with many copies would be lost altogether.
-    Only copies that the next stage is sure to remove keep their repeated passages; copies of a text
-    that itself loses a passage go here. `n_chars`, if any, follows the text.
+    Only copies that the next stage is sure to remove keep their repeated passages, and no line goes
+    that does not recur. `n_chars`, if any, follows the text.
     """
     # The rows are shuffled, and need their text only once.
     rows = packed(docs).withColumn("row", F.col("row").withField("text", F.lit("")))
