@@ -47,7 +47,11 @@ def source_volume(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def source_reliability(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each source's volume and its percentile among the sources."""
-    volumes = source_volume(links, scope)
+    return rated_sources(source_volume(links, scope), scope)
+
+
+def rated_sources(volumes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """`source_reliability` from the volumes, for links that have been counted already."""
     # One row per distinct volume: under 1.5 million even for a trillion links.
     percentiles = F.broadcast(value_percentiles(volumes, "cnt_noticias", scope))
     return volumes.join(percentiles, [*scope, "cnt_noticias"]).select(
@@ -56,10 +60,10 @@ def source_reliability(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame
 
 
 def with_source_reliability(
-    links: DataFrame, population: DataFrame, scope: Sequence[str] = ()
+    links: DataFrame, sources: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the source's volume and reliability in `population`; null and 0 without a source."""
-    rated = lookup(links, source_reliability(population, scope), [*scope, "fuente"], "left")
+    """Add the source's volume and reliability from rated `sources`; null and 0 without a source."""
+    rated = lookup(links, sources, [*scope, "fuente"], "left")
     return rated.withColumn("rank_fiabilidad_fuente", F.zeroifnull("rank_fiabilidad_fuente"))
 
 
@@ -79,12 +83,24 @@ def with_topic_percentiles(
     One pass builds all histograms. They return to the links as maps from intensity to percentile,
     whose size is bounded by the hits that the longest article can hold, so no link is shuffled.
     """
-    intensities = links.select(
-        "*",
-        F.posexplode(F.array(*(topic.intensity for topic in settings.topics))).alias(
-            "_topic", "_intensity"
-        ),
-    )
+    intensities = topic_intensities(links, settings)
+    return with_percentiles_among(links, intensities, settings, scope, weight)
+
+
+def topic_intensities(links: DataFrame, settings: Settings) -> DataFrame:
+    """Each link once per category, with its position `_topic` and the link's `_intensity`."""
+    intensities = F.array(*(topic.intensity for topic in settings.topics))
+    return links.select("*", F.posexplode(intensities).alias("_topic", "_intensity"))
+
+
+def with_percentiles_among(
+    links: DataFrame,
+    intensities: DataFrame,
+    settings: Settings,
+    scope: Sequence[str] = (),
+    weight: Column | None = None,
+) -> DataFrame:
+    """`with_topic_percentiles` among the `topic_intensities` of these and any other links."""
     tables = (
         value_percentiles(intensities, "_intensity", [*scope, "_topic"], weight)
         .groupBy(*scope, "_topic")
@@ -118,7 +134,7 @@ def with_signals(
         with_recency(dated, as_of, scope)
         .where(is_relevant())
         .transform(with_topic_percentiles, settings, scope, weight)
-        .transform(with_source_reliability, classified, scope)
+        .transform(with_source_reliability, source_reliability(classified, scope), scope)
         .transform(with_public_labels)
         .withColumn("fecha_new", F.col("news_date").cast("timestamp_ntz"))
     )

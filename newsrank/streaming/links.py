@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsrank.config import Settings
+from newsrank.operators import standings
 from newsrank.operators.classification import categorization, classify
 from newsrank.operators.cleaning import clean_articles, distinct_links
 from newsrank.operators.counting import count_mentions, count_table_columns
@@ -19,7 +20,6 @@ from newsrank.operators.ranking import best_per_client
 from newsrank.operators.signals import signal_inputs
 from newsrank.operators.skew import having_key, lacking_key, lookup
 from newsrank.operators.topics import lexicon_search, topic_count_columns
-from newsrank.plans.stages import score_links
 from newsrank.plans.updates import stored_rows
 from newsrank.schemas import LINK_KEY, Inputs
 from newsrank.sources.scratch import materialize
@@ -27,7 +27,8 @@ from newsrank.sources.warehouse import Warehouse
 from newsrank.streaming.runner import BATCH, start
 
 LIVE_CATEGORIZATION = "live_categorization"
-LIVE_LINK_FACTS = "live_link_facts"
+LIVE_TALLY = "live_link_tally"
+LIVE_CONTENDERS = "live_contenders"
 LIVE_TOP = "live_top_recommendations"
 UNMATCHED_ARRIVALS = "unmatched_arrivals"
 LATE_MATCHES = "late_article_links"
@@ -52,19 +53,42 @@ def track_top_recommendations(
 ) -> StreamingQuery:
     """Keep every client's three best links current for the stream `inputs.links`.
 
-    Text is searched once, when a link first arrives. A new link can shift source volumes, the
-    greatest age and percentiles for everyone, so each batch scores the stored facts of all links.
+    Text is searched once, when a link first arrives; see `update_top_recommendations` for the rest.
     """
     classify_batch = _batch_classifier(inputs, warehouse, LIVE_TOP, settings)
 
     def store_batch(links: DataFrame, number: int) -> None:
-        facts = classify_batch(links).select(signal_inputs(settings))
-        warehouse.write_partition(LIVE_LINK_FACTS, BATCH, number, facts)
-        all_facts = warehouse.read_partitions(LIVE_LINK_FACTS)
-        best = best_per_client(score_links(all_facts, settings))
-        warehouse.replace(LIVE_TOP, best.select(*LINK_KEY, "categoria", "score1", "recomendacion"))
+        update_top_recommendations(classify_batch(links), number, warehouse, settings)
 
-    return start(distinct_links(inputs.links), store_batch, warehouse, LIVE_TOP, interval)
+    return start(distinct_links(inputs.links), store_batch, warehouse, LIVE_CONTENDERS, interval)
+
+
+def update_top_recommendations(
+    classified: DataFrame, number: int, warehouse: Warehouse, settings: Settings
+) -> DataFrame:
+    """Take in a numbered batch of new classified links, and store every client's three best.
+
+    The batch is added to the tally, and meets the contenders of its own clients, of which only the
+    changed places are written. As all scores may move, all contenders are then scored, but no other
+    earlier link is kept or read. The last batch may be repeated, wherever it has stopped.
+    """
+    facts = materialize(classified.select(signal_inputs(settings)))
+    tally = warehouse.read(LIVE_TALLY) if warehouse.exists(LIVE_TALLY) else None
+    if tally is None or tally.where(F.col(BATCH) == number).isEmpty():
+        added = standings.tally(facts, settings, tally).withColumn(BATCH, F.lit(number))
+        tally = warehouse.replace(LIVE_TALLY, added)
+
+    if warehouse.exists(LIVE_CONTENDERS):
+        earlier = materialize(stored_rows(warehouse, LIVE_CONTENDERS, facts, "nit"))
+        merged = standings.contenders(facts, settings, earlier)
+        changed = lookup(merged, earlier, [*LINK_KEY, "place"], "left_anti")
+    else:
+        changed = standings.contenders(facts, settings)
+    contenders = warehouse.upsert(LIVE_CONTENDERS, changed, standings.CONTENDER_KEY)
+
+    best = best_per_client(standings.score_contenders(contenders, tally, settings))
+    published = best.select(*LINK_KEY, "categoria", "score1", "recomendacion")
+    return warehouse.replace(LIVE_TOP, published)
 
 
 def match_late_articles(
