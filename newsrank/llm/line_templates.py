@@ -29,6 +29,7 @@ from newsrank.functions.arrays import (
 )
 from newsrank.llm.simhash import near_duplicate_groups
 from newsrank.llm.words import NOT_BLANK, Words, byte_class, in_parts, is_long
+from newsrank.operators import skew
 from newsrank.operators.batches import Batches, Columns, map_batches, pieces, whole_groups
 from newsrank.operators.skew import having_key, lacking_key, lookup, spread
 from newsrank.sources.scratch import materialize
@@ -36,6 +37,7 @@ from newsrank.sources.scratch import materialize
 # The tokens of a larger leaf are counted by an aggregation over many tasks, with equal results.
 LEAF_TOKENS_PER_TASK = 1_000_000
 
+_KEY_BYTES = 96
 _TOKENS_AT_ONCE = 1 << 18
 _VARIABLE = 0
 _DIGIT = byte_class(bytes.isdigit)
@@ -79,11 +81,10 @@ def drop_template_lines(
 
 
 def _without_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    # Once stored, the lists have a known size, and the texts stay where they are if it is small.
     dropped = materialize(lines.groupBy("row_key").agg(F.collect_set("line_no").alias("dropped")))
     whole_row = F.struct("*").alias("row")
     keyed = docs.drop("n_lines", "n_dropped").select(_row_key(), whole_row)
-    split = lookup(keyed, dropped, "row_key", "left").select(
+    split = _joined_to_texts(keyed, dropped, "left", F.size("dropped")).select(
         "row", "dropped", F.split("row.text", "\n").alias("lines")
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
@@ -95,6 +96,13 @@ def _without_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     ).select("row.*", "n_lines", "n_dropped")
 
 
+def _joined_to_texts(texts: DataFrame, stored: DataFrame, how: str, n_lines: Column) -> DataFrame:
+    """Join by `row_key`. The texts move only if the stored rows are too large to broadcast."""
+    (size,) = stored.agg(F.zeroifnull(F.sum(_KEY_BYTES + 4 * n_lines))).first()
+    fits = size <= skew.BROADCAST_BYTES
+    return lookup(texts, F.broadcast(stored) if fits else stored, "row_key", how)
+
+
 def recurring_lines(
     docs: DataFrame,
     tree: TemplateTree = TemplateTree(),
@@ -139,7 +147,8 @@ def recurring_lines(
     if spare_copies:
         passages = materialize(passages)
         keys = materialize(having_key(repeated, passages, "template").select("row_key").distinct())
-        sharing, lost = (lookup(rows, keys, "row_key", "left_semi") for rows in (texts, common))
+        sharing = _joined_to_texts(texts, keys, "left_semi", F.lit(0))
+        lost = lookup(common, keys, "row_key", "left_semi")
         copies = _sure_copies(_without_lines(sharing.drop("row_key"), lost), passages)
         passages = lookup(passages, copies, "doc_id", "left_anti")
     found = common.unionByName(passages)
