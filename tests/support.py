@@ -5,6 +5,8 @@ from __future__ import annotations
 import io
 import math
 import os
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -145,6 +147,25 @@ def share_written(before: dict[Path, int], after: dict[Path, int]) -> float:
     return sum(size for file, size in after.items() if file not in before) / sum(before.values())
 
 
+@contextmanager
+def moved_bytes(spark: SparkSession) -> Iterator[Counter[str]]:
+    """Once a block has ended, how much its jobs have `shuffled`, `spilled` and `written`."""
+    context, group, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        moved["shuffled"] += stage.shuffleWriteBytes()
+        moved["spilled"] += stage.diskBytesSpilled()
+        moved["written"] += stage.outputBytes()
+
+
 def final_plan(result: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution ended with."""
     result.collect()
