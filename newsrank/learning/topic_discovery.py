@@ -14,10 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsrank.analytics.wording import with_rarity, word_counts, word_rarity
-from newsrank.functions.arrays import from_lists, offsets_of, to_lists
+from newsrank.analytics.wording import (
+    WordFacts,
+    map_tallies,
+    with_rarity,
+    word_rarity,
+    word_rows,
+    word_tallies,
+)
+from newsrank.functions.arrays import from_lists, offsets_of, owners_of, to_lists
 from newsrank.learning.features import SEED, WORD_SLOTS, subject_weight
 from newsrank.operators.batches import Batches, Columns, map_batches, pieces
+from newsrank.operators.cleaning import distinct_articles
 from newsrank.operators.ordering import top_k
 from newsrank.operators.skew import lookup, spread
 from newsrank.sources.scratch import materialize
@@ -64,22 +72,26 @@ def discover_topics(
 
 def _weighted_words(articles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each article's `slots` and `weights`, stored, and each word's `slot` and total `mass`."""
-    counts = word_counts(articles)
-    vocabulary = materialize(word_rarity(counts, articles))
-    rarity = F.col("rarity")
-    weight = subject_weight(rarity, F.exp(-rarity), max(articles.count(), 1)) + 0.01
-    weighted = with_rarity(counts, vocabulary, "left").withColumns(
-        {
-            "slot": F.pmod(F.hash("word"), F.lit(WORD_SLOTS)),
-            "weight": F.zeroifnull((1 + F.ln("n")) * weight).cast("float"),
-        }
-    )
-    entries = F.sort_array(F.collect_list(F.struct("slot", "weight")))
-    vectors = weighted.groupBy("new_id").agg(
-        entries["slot"].alias("slots"), entries["weight"].alias("weights")
-    )
-    masses = weighted.dropna().groupBy("word", "slot").agg(F.sum("weight").alias("mass"))
-    return materialize(spread(vectors, "new_id")), masses
+    tallies = word_tallies(distinct_articles(articles))
+    counts, rarity = word_rows(tallies), F.col("rarity")
+    weight = subject_weight(rarity, F.exp(-rarity), max(tallies.count(), 1)) + 0.01
+    facts = {"slot": F.pmod(F.hash("word"), F.lit(WORD_SLOTS)), "weight": weight}
+    vocabulary = materialize(word_rarity(counts, tallies).withColumns(facts).drop("rarity"))
+    layout = "new_id string, slots array<int>, weights array<float>"
+    vectors = spread(map_tallies(tallies, vocabulary, _weigh, layout), "new_id")
+    mass = F.sum(((1 + F.ln("n")) * F.col("weight")).cast("float"))
+    masses = with_rarity(counts, vocabulary).groupBy("word", "slot").agg(mass.alias("mass"))
+    return materialize(vectors.sortWithinPartitions("new_id")), masses
+
+
+def _weigh(articles: pa.RecordBatch, facts: WordFacts) -> Columns:
+    """The slots and weights of some articles. A wordless one gets one slot without weight."""
+    times, counts = from_lists(articles["times"])
+    gaps, counts = offsets_of(counts)[:-1][counts == 0], np.maximum(counts, 1)
+    slots = np.insert(facts["slot"], gaps, 0)
+    weights = np.insert((1 + np.log(times)) * facts["weight"], gaps, 0).astype(np.float32)
+    order = np.lexsort((weights, owners_of(counts) * WORD_SLOTS + slots))
+    return articles["new_id"], to_lists(slots[order], counts), to_lists(weights[order], counts)
 
 
 def _assignments(articles: pa.RecordBatch, topics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

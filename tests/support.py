@@ -59,6 +59,19 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def engine_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Give the tasks of the local session settings that it has not set, for a block."""
+    conf = spark.sparkContext._jsc.sc().conf()
+    for key, value in settings.items():
+        conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            conf.remove(key)
+
+
 @contextmanager
 def plans_for_large_data(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of large ones: no broadcasts, split keys, split files."""

@@ -9,9 +9,11 @@ import pytest
 from newsrank import read_inputs, schemas
 from newsrank.analytics import related
 from newsrank.functions.packing import pack_tallies, unpack_tallies
+from newsrank.learning import topic_discovery
 from newsrank.operators import cleaning, skew
 from tests.support import (
     assert_same_rows,
+    engine_settings,
     frame,
     moved_bytes,
     plans_for_large_data,
@@ -79,3 +81,13 @@ def test_articles_left_in_place_are_the_distinct_ones(spark, awkward, monkeypatc
     news = read_inputs(spark, awkward).news
     in_place = cleaning.distinct_articles_in_place(news)
     assert rows_of(in_place) == rows_of(cleaning.distinct_articles(news))
+
+
+def test_topic_discovery_never_sorts_the_words_of_all_articles(spark, warehouse, wordy):
+    # More rows than there are articles or distinct words, but fewer than all articles' words.
+    little_room = {"spark.shuffle.spill.numElementsForceSpillThreshold": "50000"}
+    with engine_settings(spark, little_room), moved_bytes(spark) as moved:
+        articles = cleaning.clean_articles(wordy.news)
+        shares = topic_discovery.discover_topics(warehouse, articles, k=2, passes=1)
+        assert len(shares.collect()) == 2 * N_ARTICLES
+    assert moved["shuffled"] > 0 and moved["spilled"] == 0
