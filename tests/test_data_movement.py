@@ -7,13 +7,14 @@ import numpy as np
 import pytest
 
 from newsrank import read_inputs, schemas
-from newsrank.analytics import related
+from newsrank.analytics import related, wording
 from newsrank.functions.packing import pack_tallies, unpack_tallies
 from newsrank.learning import topic_discovery
 from newsrank.operators import cleaning, skew
 from tests.support import (
     assert_same_rows,
     engine_settings,
+    final_plan,
     frame,
     moved_bytes,
     plans_for_large_data,
@@ -91,3 +92,10 @@ def test_topic_discovery_never_sorts_the_words_of_all_articles(spark, warehouse,
         shares = topic_discovery.discover_topics(warehouse, articles, k=2, passes=1)
         assert len(shares.collect()) == 2 * N_ARTICLES
     assert moved["shuffled"] > 0 and moved["spilled"] == 0
+
+
+def test_sector_similarity_neither_shuffles_texts_nor_regroups_their_words(spark, wordy):
+    with moved_bytes(spark) as moved:
+        plan = final_plan(wording.sector_similarity(wordy))
+    assert "collect_list" not in plan
+    assert 0 < moved["shuffled"] < 400 * N_ARTICLES
