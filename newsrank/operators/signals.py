@@ -18,7 +18,8 @@ from newsrank.config import Settings
 from newsrank.functions.dates import age_in_days, article_date, recency
 from newsrank.operators.classification import is_relevant, with_public_labels
 from newsrank.operators.ordering import value_percentiles
-from newsrank.operators.skew import lookup
+from newsrank.operators.skew import fits_broadcast, lookup
+from newsrank.sources.scratch import materialize
 
 
 def signal_inputs(settings: Settings) -> list[str]:
@@ -121,28 +122,38 @@ def with_signals(
     settings: Settings,
     as_of_column: str | None = None,
     weight: Column | None = None,
+    sources: DataFrame | None = None,
 ) -> DataFrame:
     """The relevant links with all signals added and their labels under the public names.
 
     With `as_of_column`, the rows of each of its dates are a population of their own, seen from
-    that date. A link counts `weight` times in the topic percentiles.
+    that date. A link counts `weight` times in the topic percentiles. `sources` is the links'
+    `source_reliability`, if that is at hand.
     """
     scope = [as_of_column] if as_of_column else []
     as_of = F.col(as_of_column) if as_of_column else F.lit(settings.as_of)
+    sources = source_reliability(classified, scope) if sources is None else sources
     dated = classified.withColumn("news_date", article_date("news_final_date"))
     return (
         with_recency(dated, as_of, scope)
         .where(is_relevant())
         .transform(with_topic_percentiles, settings, scope, weight)
-        .transform(with_source_reliability, source_reliability(classified, scope), scope)
+        .transform(with_source_reliability, sources, scope)
         .transform(with_public_labels)
         .withColumn("fecha_new", F.col("news_date").cast("timestamp_ntz"))
     )
 
 
 def link_signals(classified: DataFrame, settings: Settings) -> DataFrame:
-    """The signals table: one row per relevant link."""
-    return with_signals(classified, settings).select(signal_table_columns(settings))
+    """The signals table: one row per relevant link.
+
+    Its rows are wide, so the sources are measured first and sent to the links if they are few.
+    """
+    sources = materialize(source_reliability(classified))
+    if fits_broadcast(sources, "fuente"):
+        sources = F.broadcast(sources)
+    signals = with_signals(classified, settings, sources=sources)
+    return signals.select(signal_table_columns(settings))
 
 
 def _as_map(key: Column | str, value: str) -> Column:

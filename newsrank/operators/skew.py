@@ -17,6 +17,9 @@ _ROW_OVERHEAD = 64
 # Up to this many crowded keys become a constant of the plan; more are kept as a stored table.
 _LISTED_KEYS = 1_000
 
+# A sieve has at most so many rows of 64 bits, however many keys it stands for.
+_SIEVE_ROWS = 1 << 19
+
 
 def lookup(
     rows: DataFrame, details: DataFrame, keys: str | Sequence[str], how: str = "inner"
@@ -43,6 +46,27 @@ def lacking_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return lookup(rows, others.select(key).distinct(), key, "left_anti")
 
 
+def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose keys may occur in `others`, and those whose keys surely do not.
+
+    A broadcast bitmap of the keys' hashes tells them apart, so no row is shuffled. Nulls match.
+    """
+    hashed = F.xxhash64(*(F.col(key).try_cast(others.schema[key].dataType) for key in keys))
+    place = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_ROWS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    sieve = F.broadcast(others.groupBy(place.alias("_sieve")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (place == F.col("_sieve")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(sieve, is_set, "left_semi"), rows.join(sieve, is_set, "left_anti")
+
+
+def key_filter(others: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """`having_key` for picking a small part of large tables, whose other rows stay in place."""
+    wanted = others.select(key).distinct()
+    if fits_broadcast(wanted, key):
+        return lambda rows: lookup(rows, F.broadcast(wanted), key, "left_semi")
+    return lambda rows: lookup(sift(rows, others, [key])[0], wanted, key, "left_semi")
+
+
 def fits_broadcast(details: DataFrame, key: str) -> bool:
     """Whether a stored table's keys, with a few numbers each, are small enough to broadcast."""
     return details.agg(F.zeroifnull(F.sum(_row_bytes(key)))).first()[0] <= BROADCAST_BYTES

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from newsrank import schemas
 from newsrank.config import Settings
 from newsrank.functions.columns import append_batches
-from newsrank.operators.cleaning import distinct_articles, distinct_companies, distinct_links
+from newsrank.operators.cleaning import (
+    distinct_articles_in_place,
+    distinct_companies,
+    distinct_links,
+)
 from newsrank.operators.counting import count_links
 from newsrank.operators.merging import UNCHANGED, merge_versions
-from newsrank.operators.skew import having_key, lacking_key
+from newsrank.operators.skew import key_filter, lacking_key
 from newsrank.plans import intake, model, updates
 from newsrank.plans.updates import COMPANY_TABLE, NEWS_TABLE
 from newsrank.schemas import LINK_KEY, Inputs
@@ -34,13 +38,13 @@ def set_up(warehouse: Warehouse, inputs: Inputs, settings: Settings) -> dict[str
     companies = distinct_companies(inputs.companies).withColumns(
         {"sent_at": no_instant, "file_id": F.lit(None).cast("bigint"), "outcome": unchanged}
     )
-    news = distinct_articles(inputs.news).withColumns(
+    news = distinct_articles_in_place(inputs.news).withColumns(
         {"fetched_at": no_instant, "outcome": unchanged}
     )
     intake.start_links(warehouse, inputs.links)
-    for name, rows, key in ((COMPANY_TABLE, companies, "nit"), (NEWS_TABLE, news, "new_id")):
+    for name, rows in ((COMPANY_TABLE, companies), (NEWS_TABLE, news)):
         if not warehouse.exists(name):
-            updates.store_merged(warehouse, name, rows, key)
+            updates.store_first(warehouse, name, rows)
     stored = Inputs(
         companies=warehouse.read(COMPANY_TABLE),
         news=warehouse.read(NEWS_TABLE),
@@ -107,13 +111,15 @@ class _Pending:
 
     def affecting(self, links: DataFrame) -> DataFrame:
         """The links to a row that is new or has changed."""
-        return having_key(links, self._merged.where(F.col("outcome") != UNCHANGED), self._key)
+        return key_filter(self._merged.where(F.col("outcome") != UNCHANGED), self._key)(links)
 
     def named_by(self, links: DataFrame) -> DataFrame:
         """The rows that links point to, as they will be stored."""
-        stored = updates.stored_rows(self._warehouse, self._name, links, self._key)
-        untouched = lacking_key(stored.select(self._merged.columns), self._merged, self._key)
-        return untouched.unionByName(having_key(self._merged, links, self._key))
+        named = links.select(self._key).distinct()
+        others = materialize(lacking_key(named, self._merged, self._key))
+        untouched = updates.stored_rows(self._warehouse, self._name, others, self._key)
+        merged = key_filter(links, self._key)(self._merged)
+        return untouched.select(self._merged.columns).unionByName(merged)
 
     def store(self) -> DataFrame:
         """Upsert the changes, and return the table."""

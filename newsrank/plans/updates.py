@@ -65,6 +65,11 @@ def stored_rows(warehouse: Warehouse, name: str, wanted: DataFrame, key: str) ->
     return warehouse.read(name, wanted.select(key))
 
 
+def store_first(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+    """Start a table for `store_merged` with rows that hold no key twice, written as they lie."""
+    warehouse.replace(name, rows.withColumn("merge_no", F.lit(warehouse.generation(name) + 1)))
+
+
 def store_merged(warehouse: Warehouse, name: str, merged: DataFrame, key: str) -> DataFrame:
     """Upsert the result of `merge_versions`, and return the table with this merge's outcomes.
 

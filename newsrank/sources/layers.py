@@ -1,7 +1,7 @@
 """Reading a table that is kept as layers: a base, followed by the changes made to it since.
 
-Each layer is a folder of Parquet files that are sorted by the table's key and hold no key twice. Of
-a key that is in several layers, the newest has the current row.
+Each layer is a folder of Parquet files that hold no key twice; layers of changes are sorted by the
+table's key. Of a key that is in several layers, the newest has the current row.
 """
 
 from __future__ import annotations
@@ -12,20 +12,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsrank.functions.columns import append_batches
-from newsrank.operators.skew import having_key
+from newsrank.operators.skew import key_filter, sift
 
 # A layer is merged with the newer ones once these have this share of its size.
 MERGE_SHARE = 0.5
+# Sifting a smaller base would cost more than shuffling all of it.
+SIFTED_BYTES = 1 << 20
 
 
-def resolved(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """The current rows of some layers, oldest first. Only keys are read more than once."""
+def resolved(layers: Sequence[DataFrame], keys: Sequence[str], sifted: bool = False) -> DataFrame:
+    """The current rows of some layers, oldest first. Only keys are read more than once.
+
+    A `sifted` base is read twice, so that only the rows that may have been replaced are shuffled.
+    """
     *older, newest = layers
     kept = []
     for age, layer in enumerate(older, 1):
-        newer = append_batches(*layers[age:]).select(F.struct(*keys).alias("_new"))
+        newer = append_batches(*layers[age:])
+        if sifted and age == 1:
+            layer, untouched = sift(layer, newer, keys)
+            kept.append(untouched)
         same_key = [F.col(key).eqNullSafe(F.col("_new")[key]) for key in keys]
-        kept.append(layer.join(newer, same_key, "left_anti"))
+        kept.append(layer.join(newer.select(F.struct(*keys).alias("_new")), same_key, "left_anti"))
     return append_batches(*kept, newest)
 
 
@@ -47,14 +55,15 @@ def narrowed(layers: Sequence[DataFrame], wanted: DataFrame) -> list[DataFrame]:
     read only from the files that hold one, so keys that are new cost no wide read at all.
     """
     (key,) = wanted.columns
+    pick = key_filter(wanted, key)
     lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
     in_range = [layer.where(F.col(key).between(lowest, highest)) for layer in layers]
     file = F.col("_metadata.file_name")
     placed = append_batches(*(layer.select(key, file.alias("_file")) for layer in in_range))
     # These are some of the names that the application has just listed to plan the scans.
-    names = having_key(placed, wanted, key).select("_file").distinct().collect()
+    names = pick(placed).select("_file").distinct().collect()
     holds_one = file.isin([name for (name,) in names])
-    return [having_key(layer.where(holds_one), wanted, key) for layer in in_range]
+    return [pick(layer.where(holds_one)) for layer in in_range]
 
 
 def n_settled(sizes: Sequence[int]) -> int:

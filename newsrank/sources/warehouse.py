@@ -75,7 +75,10 @@ class Warehouse:
         if not folders:
             raise FileNotFoundError(f"no table {name} under {self.root}")
         stack = [self.spark.read.parquet(folder) for folder in folders]
-        return layers.resolved(stack if wanted is None else layers.narrowed(stack, wanted), keys)
+        if wanted is not None:
+            return layers.resolved(layers.narrowed(stack, wanted), keys)
+        is_large = len(folders) > 1 and files.size(self.spark, folders[0]) > layers.SIFTED_BYTES
+        return layers.resolved(stack, keys, sifted=is_large)
 
     def replace(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Store `rows` as the table, in place of an earlier one, and return the stored rows.
@@ -184,7 +187,7 @@ class Warehouse:
         slots = (f"{self.path('tables', name)}/layer_{number}" for number in itertools.count())
         folder = next(slot for slot in slots if slot not in taken)
         in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else rows
-        in_order.write.mode("overwrite").parquet(folder)
+        in_order.write.mode("overwrite").parquet(folder, compression="zstd")
         if keys:
             note = {"keys": list(keys), "below": list(map(posixpath.basename, below))}
             self._write_note(folder, "layers", note)

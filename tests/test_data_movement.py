@@ -5,12 +5,15 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from newsrank import read_inputs, schemas
 from newsrank.analytics import related, wording
 from newsrank.functions.packing import pack_tallies, unpack_tallies
 from newsrank.learning import topic_discovery
 from newsrank.operators import cleaning, skew
+from newsrank.plans import recurring
+from newsrank.queries import SETTINGS
 from tests.support import (
     assert_same_rows,
     engine_settings,
@@ -99,3 +102,25 @@ def test_sector_similarity_neither_shuffles_texts_nor_regroups_their_words(spark
         plan = final_plan(wording.sector_similarity(wordy))
     assert "collect_list" not in plan
     assert 0 < moved["shuffled"] < 400 * N_ARTICLES
+
+
+def test_setting_up_a_warehouse_shuffles_the_texts_once(spark, warehouse, wordy):
+    with moved_bytes(spark) as once:
+        cleaning.distinct_articles(wordy.news).collect()
+    with moved_bytes(spark) as moved:
+        recurring.set_up(warehouse, wordy, SETTINGS)
+    assert 0 < moved["shuffled"] < 1.5 * once["shuffled"]
+
+
+def test_reading_a_changed_table_leaves_its_other_rows_in_place(spark, warehouse, as_if_large):
+    key, value = F.nullif("id", F.lit(0)).alias("id"), F.sha2(F.col("id").cast("string"), 512)
+    warehouse.replace("digests", spark.range(30_000).select(key, value.alias("value")))
+    changes = spark.range(0, 30_200, 100).select(key, F.lit("changed").alias("value"))
+    warehouse.upsert("digests", changes, ["id"])
+    with moved_bytes(spark) as moved:
+        whole = warehouse.read("digests").toPandas()
+        few, more = (warehouse.read("digests", spark.range(n)).toPandas() for n in (5, 500))
+    assert len(whole) == 30_002 and whole.id.is_unique and (whole.value == "changed").sum() == 302
+    assert sorted(few.id) == [1, 2, 3, 4] and sorted(more.id) == list(range(1, 500))
+    assert sorted(more.id[more.value == "changed"]) == [100, 200, 300, 400]
+    assert 0 < moved["shuffled"] < 0.1 * whole.value.str.len().sum()
